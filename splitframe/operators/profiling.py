@@ -59,7 +59,9 @@ def column_profile(df: DataFrame, position: str | None = None) -> DataFrame:
         F.count("value").alias("n_distinct"),
         _suits_grouping(F.count("value"), F.sum("count")).alias("is_grouping"),
     )
-    return described.join(counts, "column_name", "left").fillna(False, "is_grouping")
+    none_seen = F.when(F.col("column_name").isin(text), 0)
+    profile = described.join(counts, "column_name", "left").fillna(False, "is_grouping")
+    return profile.withColumn("n_distinct", F.coalesce("n_distinct", none_seen))
 
 
 def approx_column_cardinality(df: DataFrame) -> DataFrame:

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from splitframe.errors import InputError
+from splitframe.functions.columns import column
 from splitframe.functions.text import or_empty
 from splitframe.operators.tidy import nullify_nans
 from splitframe.sources.cell_types import SPARK_TYPES, TEXT, inferred_type
+from splitframe.sources.delimited import split_cells
 from splitframe.sources.positions import with_file_position
 from splitframe.sources.storage import Location
 from splitframe.vocabulary import MISSING_TEXT
@@ -16,6 +18,7 @@ from splitframe.vocabulary import MISSING_TEXT
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "nullValue": MISSING_TEXT,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -23,6 +26,9 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
+# Holds the text of a record whose number of cells is not the header's.
+_RAGGED = "__ragged_record"
+
 
 def write_csv(df: DataFrame, path: str, separator: str = ",", **options: str) -> int:
     """Replace ``path`` by a folder of UTF-8 CSV files with headers, and return the row count.
@@ -76,24 +82,33 @@ def read_csv(
     boolean, int, double and string that fits all of its cells, unless ``infer_types`` is off.
     """
     names = _header(spark, path, separator)
-    slots = [f"column_{index}" for index in range(len(names))]
+    # Spark compares every file's header with the schema, but only if the names can serve as one.
+    checkable = all(names) and len({name.lower() for name in names}) == len(names)
+    slots = names if checkable else [f"column_{index}" for index in range(len(names))]
     reader = spark.read.options(**{**_DIALECT, "nullValue": ""}, sep=separator)
     raw = reader.csv(
         path,
-        StructType([StructField(slot, StringType()) for slot in slots]),
+        StructType([StructField(slot, StringType()) for slot in (*slots, _RAGGED)]),
         multiLine=_may_span_lines(spark, path),
+        enforceSchema=not checkable,
+        columnNameOfCorruptRecord=_RAGGED,
     )
 
-    def type_of(slot: str) -> Column:
-        return inferred_type(lambda fits: F.count_if(~fits(F.col(slot))) == 0)
+    def type_of(cell: Column) -> Column:
+        return inferred_type(lambda fits: F.count_if(~fits(cell)) == 0)
 
-    def value(slot: str, cell_type: str) -> Column:
+    def value(cell: Column, cell_type: str) -> Column:
         if cell_type == TEXT:
-            return F.nullif(or_empty(F.col(slot)), F.lit(MISSING_TEXT))
-        return F.nullif(F.col(slot), F.lit(MISSING_TEXT)).try_cast(SPARK_TYPES[cell_type])
-
-    types = raw.agg(*map(type_of, slots)).first() if infer_types else [TEXT] * len(slots)
-    values = [value(slot, cell_type).alias(name) for slot, cell_type, name in zip(slots, types, names)]
+            return F.nullif(or_empty(cell), F.lit(MISSING_TEXT))
+        return F.nullif(cell, F.lit(MISSING_TEXT)).try_cast(SPARK_TYPES[cell_type])
+
+    types = [TEXT] * len(slots)
+    if infer_types:
+        widest = F.max(F.array_size(split_cells(F.col(_RAGGED), separator)))
+        n_cells, *types = raw.agg(widest, *(type_of(column(slot)) for slot in slots)).first()
+        if (n_cells or 0) > len(names):
+            raise InputError(f"Cannot read {path}: more cells than headers.")
+    values = [value(column(slot), cell_type).alias(name) for slot, cell_type, name in zip(slots, types, names)]
     if position is None or position in names:
         return raw.select(*values)
     return with_file_position(raw, "__position").select(F.col("__position").alias(position), *values)

@@ -3,10 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from splitframe.session import small_table
 from splitframe.sources.formats import PARQUET, format_by_name
 from splitframe.sources.storage import Location
 
 
+def read_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` and ``content`` of every file of a folder."""
+    scan = spark.read.format("binaryFile").load(path)
+    files = scan.select("path", "content")
+    # The scan skips files of zero bytes, which must still be reported. Spark's listing has them.
+    listed = small_table(spark, [(file,) for file in scan.inputFiles()], "path string")
+    return files.union(listed.join(files, "path", "left_anti").withColumn("content", F.lit(b"")))
+
+
 def read_collection(spark: SparkSession, path: str, key: str, name: str, content: str) -> DataFrame:
     """One row per file, with its ``key``, ``name`` and ``content``.
 
@@ -14,9 +24,9 @@ def read_collection(spark: SparkSession, path: str, key: str, name: str, content
     """
     location = Location(spark, path).require()
     if format_by_name(location) != PARQUET:
-        file_name = F.substring_index("path", "/", -1)
-        files = spark.read.format("binaryFile").load(path)
-        return files.select(file_name.alias(key), file_name.alias(name), F.col("content").alias(content))
+        escaped_name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
+        file_name = F.url_decode(escaped_name)
+        return read_folder(spark, path).select(file_name, file_name, "content").toDF(key, name, content)
 
     # Parsing costs far more than scanning, so a table too small to occupy every core is dealt out.
     packed = spark.read.parquet(path)
