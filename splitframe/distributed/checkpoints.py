@@ -31,3 +31,11 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute a table once and cut its lineage, for a result that several jobs read."""
     checkpoint_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def materialize_columns(df: DataFrame) -> DataFrame:
+    """``materialize`` as Parquet, for a wide table of which later jobs each read a few columns."""
+    spark = df.sparkSession
+    path = scratch_folder(spark, "columns")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

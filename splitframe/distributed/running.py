@@ -68,16 +68,27 @@ def previous(value: Column) -> Running:
     return Running(value, adds=False, last_row=-1)
 
 
-def _slice_hot_groups(df: DataFrame, is_hot: Column, order: str) -> DataFrame:
-    """Number the slices of the hot groups, cut at quantiles of the order; others are slice 0."""
-    count = 4 * parallelism(df)
-    ordered = df.withColumn("__order", column(order).cast("double"))
-    levels = [index / count for index in range(1, count)]
-    cuts = probe(ordered).where(is_hot).approxQuantile("__order", levels, 0.25 / count)
+def _plan_slices(df: DataFrame, keys: Sequence[str], order: str) -> tuple[Column | None, list[float]]:
+    """Which rows are in hot groups, and the quantiles of their order at which to cut them."""
+    probed = probe(df.select(*map(column, keys), column(order))).persist()
+    try:
+        is_hot = find_hot_keys(probed, keys)
+        if is_hot is None:
+            return None, []
+        count = 4 * parallelism(df)
+        positions = probed.where(is_hot).select(column(order).alias("position"))
+        return is_hot, positions.approxQuantile("position", [n / count for n in range(1, count)], 0.25 / count)
+    finally:
+        probed.unpersist()
+
+
+def _with_slice(df: DataFrame, is_hot: Column, order: str, cuts: Sequence[float]) -> DataFrame:
+    """Number the slices of the hot groups. Any other group is a single slice."""
     inner = sorted({cut for cut in cuts if math.isfinite(cut)}) or [0.0]
     slicer = Bucketizer(splits=[-math.inf, *inner, math.inf], inputCol="__order", outputCol=_SLICE)
-    number = F.when(is_hot, F.col(_SLICE).cast("int")).otherwise(0)
-    return slicer.transform(ordered).withColumn(_SLICE, number).drop("__order")
+    position = F.when(is_hot, column(order).cast("double")).otherwise(math.inf)
+    sliced = slicer.transform(df.withColumn("__order", position))
+    return sliced.withColumn(_SLICE, F.col(_SLICE).cast("int")).drop("__order")
 
 
 def with_running(
@@ -98,9 +109,9 @@ def with_running(
     rows = df.withColumns({name: spec.value for name, spec in inputs.items()})
     rows = rows.withColumn(_IS_CARRY, F.lit(False))
 
-    is_hot = find_hot_keys(df, keys) if may_be_hot else None
+    is_hot, cuts = _plan_slices(df, keys, order) if may_be_hot else (None, [])
     if is_hot is not None:
-        rows = _slice_hot_groups(rows, is_hot, order)
+        rows = _with_slice(rows, is_hot, order, cuts)
         slices = Window.partitionBy(*group).orderBy(_SLICE)
         group.append(F.col(_SLICE))
         reduced = rows.where(is_hot).groupBy(*group).agg(

@@ -19,19 +19,19 @@ def probe(df: DataFrame) -> DataFrame:
     return df.sample(PROBE_FRACTION.of(df), seed=0)
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that picks the rows of the hot keys, or None if no key is hot.
+def find_hot_keys(probed: DataFrame, keys: Sequence[str]) -> Column | None:
+    """From a table's ``probe``, a condition that picks the rows of its hot keys; None without any.
 
     A key is hot if it alone would fill half of a task's fair share, so at most twice as many keys
     as there are tasks can be hot. The answer is an estimate, which is safe because callers give
     the same result whichever keys they treat as hot.
     """
-    most = 2 * parallelism(df)
+    most = 2 * parallelism(probed)
     fingerprint = F.xxhash64(*map(column, keys))
-    counts = probe(df).rollup(fingerprint.alias("key")).agg(F.count("*").alias("seen"))
+    counts = probed.rollup(fingerprint.alias("key")).agg(F.count("*").alias("seen"))
     largest = counts.orderBy(F.desc("seen")).take(most + 1)
     total = max((row.seen for row in largest), default=0)
-    threshold = max(total / most, MIN_HOT_ROWS.of(df) * PROBE_FRACTION.of(df))
+    threshold = max(total / most, MIN_HOT_ROWS.of(probed) * PROBE_FRACTION.of(probed))
     hot = [row.key for row in largest if row.key is not None and row.seen >= threshold]
     return fingerprint.isin(hot) if hot else None
 
@@ -62,7 +62,7 @@ def salted_join(
     to meet them. ``how`` is left, inner, left_semi or left_anti. If the facts are costly to
     compute, ``like`` names a cheaper table with the same keys in which to look for the hot ones.
     """
-    is_hot = find_hot_keys(facts if like is None else like, keys)
+    is_hot = find_hot_keys(probe(facts if like is None else like), keys)
     if is_hot is None:
         return _join(facts, lookup, keys, how, null_safe)
     salts = 4 * parallelism(facts)

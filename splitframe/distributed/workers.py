@@ -1,11 +1,21 @@
-"""Getting the library's few Python helpers to the executors."""
+"""Getting work to the executors: the library's few Python helpers, and several jobs at once."""
 
 import sys
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import SparkSession
 
 
 def ship_by_value(*module_names: str) -> None:
     """Send the modules' functions along with their tasks, so executors need not install them."""
     for name in module_names:
         cloudpickle.register_pickle_by_value(sys.modules[name])
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in started]

@@ -39,7 +39,9 @@ def _date_in_layout(text: Column, layout: str) -> Column:
     ordered = F.regexp_replace(text, pattern, "${year}-${month}-${day}")
     named_month = "month_name" in layout
     date = F.try_to_date(ordered, "yyyy-MMM-d") if named_month else ordered.try_cast("date")
-    return F.when(text.rlike(pattern), date)
+    # Looking for the layout's separator is far cheaper than a failed match.
+    separator = layout.partition("}")[2][0]
+    return F.when(text.contains(separator) & text.rlike(pattern), date)
 
 
 def parse_date(text: Column) -> Column:

@@ -23,7 +23,8 @@ REAL_SOURCES = ("real", REAL_USER)
 def normalize_event_name(name: Column, fallback: str = NAMELESS_EVENT) -> Column:
     """An event name as the analytics feed accepts it: short, lower case and led by a letter."""
     words = F.regexp_replace(F.lower(join_words(name, "_")), r"\A(?=[0-9])", DIGIT_PREFIX)
-    usable = F.when(name.rlike("[A-Za-z0-9]"), words).otherwise(fallback)
+    is_canonical = name.rlike(r"\A[a-z][a-z0-9]*+(?:_[a-z0-9]++)*+\z")
+    usable = F.when(is_canonical, name).when(name.rlike("[A-Za-z0-9]"), words).otherwise(fallback)
     return F.substring(usable, 1, EVENT_NAME_LENGTH)
 
 
@@ -34,11 +35,19 @@ def spells_event(name: Column, event: str) -> Column:
     return F.coalesce(name.rlike(pattern), F.lit(False))
 
 
+def variant_slug(variant: Column) -> Column:
+    """An arm as the first part of a page path."""
+    return F.concat(F.lit("variant-"), F.lower(or_empty(variant)))
+
+
+def tab_slug(tab: Column) -> Column:
+    """A tab's name as the last part of a page path."""
+    return F.substring(F.lower(F.coalesce(non_empty(join_words(tab, "-")), F.lit(START_TAB))), 1, SLUG_LENGTH)
+
+
 def page_path(variant: Column, tab: Column) -> Column:
     """The virtual page ``/variant-<arm>/<tab slug>`` under which a tab view is reported."""
-    slug = F.lower(F.coalesce(non_empty(join_words(tab, "-")), F.lit(START_TAB)))
-    arm = F.lower(or_empty(variant))
-    return F.concat(F.lit("/variant-"), arm, F.lit("/"), F.substring(slug, 1, SLUG_LENGTH))
+    return F.concat(F.lit("/"), variant_slug(variant), F.lit("/"), tab_slug(tab))
 
 
 def is_real_source(source: Column) -> Column:
@@ -80,5 +89,7 @@ def key_value_text(entries: Mapping[str, Column]) -> Column:
 
 def event_params(entries: Mapping[str, Column]) -> Column:
     """A map of event parameters as text, without the entries that are null or empty."""
-    values = F.array(*(value.cast("string") for value in entries.values()))
-    return F.map_filter(F.map_from_arrays(F.lit(list(entries)), values), lambda _, text: text != "")
+    texts = {key: or_empty(value.cast("string")) for key, value in entries.items()}
+    keys = F.array(*(F.when(text != "", key).otherwise("") for key, text in texts.items()))
+    # Unlike map_filter, array_remove is compiled with the rest of the stage.
+    return F.map_from_arrays(F.array_remove(keys, ""), F.array_remove(F.array(*texts.values()), ""))

@@ -1,16 +1,20 @@
 """Reading parameters from the query text of a URL."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from splitframe.functions.text import or_empty, without_prefix
-
-_BROKEN_ESCAPE = "%(?![0-9A-Fa-f]{2})"
-_ESCAPE_RUN = "(?:%[0-9A-Fa-f]{2})++"
-
-
-def _is_utf8(escape_run: Column) -> Column:
-    return F.is_valid_utf8(F.unhex(F.translate(escape_run, "%", "")).cast("string"))
+# The percent escapes of one character: the well-formed byte sequences of UTF-8 (RFC 3629).
+_TAIL = "(?:%[89ab][0-9a-f])"
+_ESCAPED_CHARACTER = "|".join(
+    (
+        "%[0-7][0-9a-f]",
+        f"%(?:c[2-9a-f]|d[0-9a-f]){_TAIL}",
+        f"(?!%e0%[89]|%ed%[ab])%e[0-9a-f]{_TAIL}{{2}}",
+        f"(?!%f0%8|%f4%[9ab])%f[0-4]{_TAIL}{{3}}",
+    )
+)
 
 
 def decode_component(piece: Column) -> Column:
@@ -18,18 +22,19 @@ def decode_component(piece: Column) -> Column:
 
     A piece with any malformed escape was probably never encoded, so it keeps all of its escapes.
     """
-    escape_runs = F.regexp_extract_all(piece, F.lit(_ESCAPE_RUN), 0)
-    well_formed = ~piece.rlike(_BROKEN_ESCAPE) & F.forall(escape_runs, _is_utf8)
-    decoded = F.when(piece.contains("%") & well_formed, F.try_url_decode(piece))
-    return decoded.otherwise(F.translate(piece, "+", " "))
+    is_encoded = piece.contains("%") & piece.rlike(rf"(?i)\A(?:[^%]++|{_ESCAPED_CHARACTER})*+\z")
+    return F.when(is_encoded, F.url_decode(piece)).otherwise(F.replace(piece, F.lit("+"), F.lit(" ")))
+
+
+def _any_spelling(character: str) -> str:
+    plain = {" ": "[ +]", "+": "(?!)"}.get(character, re.escape(character))
+    return f"(?:{plain}|(?i:%{character.encode().hex('%')}))"
 
 
 def query_param(query: Column, key: str) -> Column:
-    """The decoded value of the first parameter named exactly ``key``.
+    """The decoded value of the first parameter whose decoded name is exactly ``key``.
 
     The result is empty text for a parameter without a value, and null if there is none.
     """
-    pairs = F.split(without_prefix(query, "?"), "&")
-    matches = F.filter(pairs, lambda pair: decode_component(F.substring_index(pair, "=", 1)) == key)
-    values = F.transform(matches, lambda pair: or_empty(F.get(F.split(pair, "="), 1)))
-    return F.get(F.transform(values, decode_component), 0)
+    pattern = rf"(?:\A\??|&){''.join(map(_any_spelling, key))}(?:=([^&=]*+)|&|\z)"
+    return F.when(query.rlike(pattern), decode_component(F.regexp_extract(query, pattern, 1)))

@@ -22,6 +22,7 @@ from splitframe.operators.outliers import FENCE_DISTANCE
 from splitframe.session import small_table
 
 HISTOGRAM_BINS = 20
+SCATTER_GRID = 200
 
 
 def histogram(df: DataFrame, x: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
@@ -67,20 +68,46 @@ def linear_trend(df: DataFrame, x: str, y: str) -> DataFrame:
     )
 
 
+def scatter_density(df: DataFrame, x: str, y: str, colour: str | None = None, grid: int = SCATTER_GRID) -> DataFrame:
+    """A scatter plot's finite points, merged into the occupied cells of a square grid over their range.
+
+    Each row is one mark: its cell, its colour, how many points it stands for and their centre. No
+    point is left out, so a lone outlier shows, yet the result is small enough to draw.
+    """
+    require_numeric(df, x, y)
+    require_columns(df, [colour] if colour else [])
+    colours = [column(colour).alias("colour")] if colour else []
+    points = df.select(*colours, finite(number(x)).alias("x"), finite(number(y)).alias("y")).dropna(subset=["x", "y"])
+    x_low, x_high, y_low, y_high = points.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
+
+    def cell(axis: str, low: float | None, high: float | None) -> Column:
+        offset = F.lit(0) if low == high else F.floor((F.col(axis) - low) / (high - low) * grid)
+        return F.least(offset + 1, F.lit(grid)).cast("int").alias(f"{axis}_cell")
+
+    placed = points.select(cell("x", x_low, x_high), cell("y", y_low, y_high), "*")
+    return placed.groupBy(*placed.drop("x", "y").columns).agg(
+        F.count("*").alias("n_points"), F.avg("x").alias("x_centre"), F.avg("y").alias("y_centre")
+    )
+
+
 def _is_outside(value: Column, q1: Column, q3: Column) -> Column:
     reach = FENCE_DISTANCE * (q3 - q1)
     return ~value.between(q1 - reach, q3 + reach)
 
 
+def _counts_and_boxes(df: DataFrame, y: str, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    require_numeric(df, y)
+    require_columns(df, by)
+    counts = value_counts(df, by, finite(number(y)))
+    return counts, materialize(group_quantiles(counts, by, QUARTILES))
+
+
 def boxplot_stats(df: DataFrame, y: str, by: Sequence[str]) -> DataFrame:
     """Per group with finite values: their count, exact quartiles, whiskers and outlier count.
 
     Whiskers reach the furthest values inside the fences, but never end inside the box.
     """
-    require_numeric(df, y)
-    require_columns(df, by)
-    counts = value_counts(df, by, finite(number(y)))
-    boxes = materialize(group_quantiles(counts, by, QUARTILES))
+    counts, boxes = _counts_and_boxes(df, y, by)
     outside = _is_outside(F.col(VALUE), F.col("q1"), F.col("q3"))
     inside = F.when(~outside, F.col(VALUE))
     values = lookup_join(counts, boxes, by, "inner", null_safe=True)
@@ -91,9 +118,10 @@ def boxplot_stats(df: DataFrame, y: str, by: Sequence[str]) -> DataFrame:
     )
 
 
-def boxplot_outliers(df: DataFrame, boxes: DataFrame, y: str, by: Sequence[str]) -> DataFrame:
-    """The rows that a box plot draws as points, given the result of ``boxplot_stats``."""
-    quartiles = materialize(boxes.select(*map(column, by), F.struct("q1", "q3").alias("__box")))
+def boxplot_outliers(df: DataFrame, y: str, by: Sequence[str]) -> DataFrame:
+    """The rows that a box plot draws as single points."""
+    _, boxes = _counts_and_boxes(df, y, by)
+    quartiles = boxes.select(*map(column, by), F.struct("q1", "q3").alias("__box"))
     rows = lookup_join(df, quartiles, by, "inner", null_safe=True)
     outside = _is_outside(finite(number(y)), F.col("__box.q1"), F.col("__box.q3"))
     return rows.where(outside).drop("__box")

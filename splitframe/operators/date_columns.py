@@ -52,15 +52,14 @@ def profile_date_columns(df: DataFrame, min_share: float = MIN_DATE_SHARE) -> Da
         [(index, name, name in text) for index, name in enumerate(names)],
         "column_index int, column_name string, is_text boolean",
     )
-    # A typed value is a date whatever it is, so any well-formed date can stand for it.
-    values = [
-        column(name) if name in text else F.when(column(name).isNotNull(), "2000-01-01")
-        for name in names
-    ]
+    # A typed value is a date whatever it is, so only its presence is carried along.
+    values = [column(name) if name in text else F.when(column(name).isNotNull(), "date") for name in names]
+    value = F.col("value")
+    is_typed = F.col("column_index").isin([index for index, name in enumerate(names) if name not in text])
     counts = stacked(df, values).groupBy("column_index").agg(
         F.count("*").alias("n_rows"),
-        F.count_if(is_blank(F.col("value"))).alias("n_blank"),
-        F.count(parse_date(F.col("value"))).alias("n_parsed"),
+        F.count_if(is_blank(value)).alias("n_blank"),
+        F.sum((value.isNotNull() & (is_typed | parse_date(value).isNotNull())).cast("int")).alias("n_parsed"),
     )
     share = F.try_divide(F.col("n_parsed") + F.col("n_blank"), F.col("n_rows"))
     converted = ~F.col("is_text") | ((F.col("n_parsed") > 0) & (share >= min_share))

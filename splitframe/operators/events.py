@@ -4,13 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitframe.distributed.running import count_so_far, latest, previous, with_running
-from splitframe.functions.labels import event_params, normalize_event_name, page_path, spells_event
+from splitframe.functions.labels import (
+    event_params,
+    normalize_event_name,
+    page_path,
+    spells_event,
+    tab_slug,
+    variant_slug,
+)
 from splitframe.functions.text import is_blank, non_empty
-from splitframe.operators.sessions import identified
-from splitframe.vocabulary import MISSING_TEXT, OUTCOME_EVENTS, START_TAB
+from splitframe.operators.sessions import identified, is_event
+from splitframe.vocabulary import MISSING_TEXT, OUTCOME_EVENTS, SESSION_START, START_TAB
 
 # The log columns that travel with every analytics event.
-PAYLOAD_COLUMNS = ("session_id", "variant", "run_label", "data_source", "tab_name", "event_value")
+SESSION_PARAMS = ("session_id", "variant", "run_label", "data_source", "tab_name")
 
 # The labels that a browser remembers, and what it assumes until it is told.
 CONTEXT_DEFAULTS = {
@@ -36,7 +43,7 @@ def event_payloads(log: DataFrame, extra_params: dict[str, Column] | None = None
 
     ``extra_params`` add to the standard parameters or replace them. Empty ones are left out.
     """
-    params = {name: F.col(name) for name in PAYLOAD_COLUMNS}
+    params = {name: F.col(name) for name in (*SESSION_PARAMS, "event_value")}
     params["event_count"] = F.when(F.col("session_id") != "", F.col("event_count"))
     return _with_event_count(log).select(
         "log_seq",
@@ -45,17 +52,43 @@ def event_payloads(log: DataFrame, extra_params: dict[str, Column] | None = None
     )
 
 
+def _with_previous_tab(log: DataFrame) -> DataFrame:
+    on_a_tab = identified(log).where(F.col("tab_name") != "")
+    tabs = with_running(on_a_tab, ["session_id"], "log_seq", {"previous_tab": previous(F.col("tab_name"))})
+    return tabs.fillna(START_TAB, "previous_tab")
+
+
 def tab_transitions(log: DataFrame) -> DataFrame:
     """One tab view, with the previous tab and a page path, whenever a session changes tab."""
-    on_a_tab = identified(log).where(F.col("tab_name") != "")
-    tabs = with_running(
-        on_a_tab, ["session_id"], "log_seq", {"previous_tab": previous(F.col("tab_name"))}
-    ).fillna(START_TAB, "previous_tab")
+    changes = _with_previous_tab(log).where(F.col("tab_name") != F.col("previous_tab"))
     path = page_path(F.col("variant"), F.col("tab_name")).alias("page_path")
-    changes = tabs.where(F.col("tab_name") != F.col("previous_tab"))
     return changes.select("log_seq", "session_id", "previous_tab", "tab_name", path)
 
 
+def navigation_payloads(log: DataFrame) -> DataFrame:
+    """The analytics events that report where a session is; the log itself never holds them.
+
+    A session's start and each change of tab send a ``page_view`` and an ``experiment_assignment``,
+    and a change also sends a ``tab_view``. ``log_seq`` is that of the event that caused them.
+    """
+    variant, tab, page = F.col("variant"), F.col("tab_name"), F.col("page")
+    is_start, is_change = is_event(SESSION_START), tab != F.col("previous_tab")
+    mode = F.when(is_start, F.regexp_extract("event_value", r"\Aassignment_mode=([^;]*)", 1))
+    placement = {"virtual_page": page, "page_variant": variant_slug(variant), "page_tab": tab_slug(tab)}
+
+    def payload(name: str, **extras: Column) -> Column:
+        params = event_params({**{label: F.col(label) for label in SESSION_PARAMS}, **extras})
+        return F.struct(F.lit(name).alias("analytics_name"), params.alias("params"))
+
+    payloads = F.array(
+        payload("page_view", page_location=page, page_path=page),
+        payload("experiment_assignment", assignment_mode=mode, **placement),
+        F.when(is_change, payload("tab_view", previous_tab=F.col("previous_tab"))),
+    )
+    moves = _with_previous_tab(log).where(is_start | is_change).withColumn("page", page_path(variant, tab))
+    return moves.select("log_seq", F.inline(payloads)).dropna(subset="analytics_name")
+
+
 def carry_session_context(events: DataFrame, order: str = "export_seq") -> DataFrame:
     """Give each analytics event the labels and milestone flags known to its session by then."""
     labels = {name: latest(non_empty(F.col(name))) for name in CONTEXT_DEFAULTS}

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from splitframe.functions.aggregates import any_true, last_where
+from splitframe.functions.aggregates import last_where
 from splitframe.functions.labels import is_real_source
-from splitframe.functions.logic import all_of
+from splitframe.functions.logic import all_of, any_of
 from splitframe.functions.text import or_empty
 from splitframe.operators.sessions import identified, is_event, outcome_flags
 from splitframe.vocabulary import (
@@ -25,24 +25,26 @@ def audit_sessions(log: DataFrame) -> DataFrame:
     A sound session has one start, one end, one arm and one run, and logs each milestone exactly
     once if it has earned it and never otherwise.
     """
-
-    def times(*events: str) -> Column:
-        return F.count_if(is_event(*events))
-
-    run_label = or_empty(F.col("run_label"))
-    earned_first = times(*KEY_ACTIONS) > 0
-    earned_completion = all_of(times(step) > 0 for step in TASK_STEPS)
+    counted = (SESSION_START, SESSION_END, FIRST_KEY_ACTION, TASK_COMPLETED, *KEY_ACTIONS)
+    # Grouping by the label, rather than aggregating it, spares Spark a sort of the whole log.
+    per_run = identified(log).groupBy("session_id", or_empty(F.col("run_label"))).agg(
+        F.count("*").alias("n_events"),
+        *(F.count_if(is_event(name)).alias(name) for name in counted),
+        *(F.count_if(F.col("variant") == arm).alias(arm) for arm in ARMS),
+    )
+    earned_first = any_of(F.sum(action) > 0 for action in KEY_ACTIONS)
+    earned_completion = all_of(F.sum(step) > 0 for step in TASK_STEPS)
     issues = {
-        "start_count": times(SESSION_START) != 1,
-        "end_count": times(SESSION_END) != 1,
-        "first_key_action_count": times(FIRST_KEY_ACTION) != earned_first.cast("int"),
-        "task_completed_count": times(TASK_COMPLETED) != earned_completion.cast("int"),
-        "mixed_variant": all_of(any_true(F.col("variant") == arm) for arm in ARMS),
-        "mixed_run": F.min(run_label) != F.max(run_label),
+        "start_count": F.sum(SESSION_START) != 1,
+        "end_count": F.sum(SESSION_END) != 1,
+        "first_key_action_count": F.sum(FIRST_KEY_ACTION) != earned_first.cast("int"),
+        "task_completed_count": F.sum(TASK_COMPLETED) != earned_completion.cast("int"),
+        "mixed_variant": all_of(F.sum(arm) > 0 for arm in ARMS),
+        "mixed_run": F.count("*") > 1,
     }
-    sessions = identified(log).groupBy("session_id").agg(
+    sessions = per_run.groupBy("session_id").agg(
         F.array(*(F.when(broken, issue) for issue, broken in issues.items())).alias("issues"),
-        F.count("*").alias("n_events"),
+        F.sum("n_events").alias("n_events"),
     )
     listed = sessions.select("session_id", F.explode("issues").alias("issue"), "n_events")
     return listed.dropna(subset="issue")

@@ -34,8 +34,9 @@ _SKETCH_BITS = 14
 
 def _started_sessions(log: DataFrame, events: Sequence[str], *measures: Column) -> DataFrame:
     """The sessions that started in an arm, with ``measures`` aggregated over the named events."""
+    # Aggregating text makes Spark sort the log, so the arm travels as a flag.
     start = {
-        "variant": F.col("variant"),
+        "is_control": F.when(in_an_arm(), F.col("variant") == ARMS[0]),
         "run_label": or_empty(F.col("run_label")),
         "started_at": F.col("logged_at"),
         "is_random": or_empty(F.col("event_value")).startswith(f"assignment_mode={RANDOM_MODE};"),
@@ -45,7 +46,8 @@ def _started_sessions(log: DataFrame, events: Sequence[str], *measures: Column)
         for name, value in start.items()
     )
     relevant = identified(log).where(is_event(SESSION_START, *events))
-    return relevant.groupBy("session_id").agg(*firsts, *measures).where(in_an_arm())
+    sessions = relevant.groupBy("session_id").agg(*firsts, *measures).dropna(subset="is_control")
+    return sessions.withColumn("variant", F.when(F.col("is_control"), ARMS[0]).otherwise(ARMS[1]))
 
 
 def sample_ratio_check(log: DataFrame) -> DataFrame:

@@ -50,33 +50,25 @@ def _with_progress(actions: DataFrame) -> DataFrame:
 def _caused_events(actions: DataFrame) -> DataFrame:
     """The events that actions cause: their own, followed by any milestone that they reach."""
 
-    def event(logged: Column, name: Column, value: Column) -> Column:
-        return F.when(logged, F.struct(name.alias("event_name"), value.alias("event_value")))
+    def event(is_logged: Column, count: Column, name: Column | str, value: Column | str) -> Column:
+        fields = {"event_count": count, "event_name": name, "event_value": value}
+        return F.when(is_logged, F.struct(*(F.lit(field).alias(label) for label, field in fields.items())))
 
-    is_first_key_action = is_action(*KEY_ACTIONS) & (F.col("key_actions") == 1)
-    is_new_step = any_of(is_action(step) & (F.col(step) == 1) for step in TASK_STEPS)
+    is_first = is_action(*KEY_ACTIONS) & (F.col("key_actions") == 1)
+    completes = F.col("task_completed") & any_of(is_action(step) & (F.col(step) == 1) for step in TASK_STEPS)
+    counters = ("landings", "key_actions", "disconnects", *OUTCOMES)
+    # The start event and all that was logged since. No action reaches both milestones at once.
+    last_count = 1 + sum(F.col(name).cast("bigint") for name in counters)
+    own_count = last_count - (is_first | completes).cast("bigint")
     own_name = F.when(is_action(DISCONNECT), SESSION_END).otherwise(F.col("action_name"))
-    caused = F.array_compact(
-        F.array(
-            event(F.lit(True), own_name, F.col("action_value")),
-            event(is_first_key_action, F.lit(FIRST_KEY_ACTION), first_key_action_value()),
-            event(is_new_step & F.col("task_completed"), F.lit(TASK_COMPLETED), F.lit(TASK_COMPLETED_VALUE)),
-        )
+    caused = F.array(
+        event(F.lit(True), own_count, own_name, F.col("action_value")),
+        event(is_first, last_count, FIRST_KEY_ACTION, first_key_action_value()),
+        event(completes, last_count, TASK_COMPLETED, TASK_COMPLETED_VALUE),
     )
-    counters = ("landings", "key_actions", "disconnects", *OUTCOMES)
-    logged_by_now = 1 + sum(F.col(name).cast("bigint") for name in counters)
-
     logged = _with_progress(actions).where(is_action(LANDING_VIEW, *KEY_ACTIONS, DISCONNECT))
-    events = logged.withColumn("caused", caused).select(
-        "visit_id",
-        "acted_at",
-        "tab_name",
-        *OUTCOMES,
-        (logged_by_now - F.size("caused") + 1).alias("first_count"),
-        F.posexplode("caused").alias("offset", "event"),
-    )
-    event_count = (F.col("first_count") + F.col("offset")).alias("event_count")
-    return events.select("visit_id", event_count, "acted_at", "tab_name", *OUTCOMES, "event.*")
+    events = logged.select("visit_id", "acted_at", "tab_name", *OUTCOMES, F.inline(caused))
+    return events.where(F.col("event_name").isNotNull())
 
 
 def derive_session_events(sessions: DataFrame, actions: DataFrame) -> DataFrame:

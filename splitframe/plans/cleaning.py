@@ -7,7 +7,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splitframe.distributed.checkpoints import materialize
+from splitframe.distributed.checkpoints import materialize_columns
 from splitframe.errors import require_choice
 from splitframe.functions.columns import data_columns, require_columns
 from splitframe.operators import missing, outliers, scaling, tidy
@@ -141,7 +141,7 @@ def clean(df: DataFrame, options: CleaningOptions = CleaningOptions(), position:
         df = applied("coerce_dates", convert_dates(df, dates), dates)
     if options.remove_duplicates:
         # The only step that shuffles whole rows: every later fit starts from its stored result.
-        df = applied("remove_duplicates", materialize(tidy.drop_duplicate_rows(df, position)))
+        df = applied("remove_duplicates", materialize_columns(tidy.drop_duplicate_rows(df, position)))
 
     data = data_columns(df, position)
     if options.numeric_missing == "drop":

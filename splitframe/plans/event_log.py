@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from splitframe import schemas
+from splitframe.distributed.checkpoints import materialize
 from splitframe.functions.draws import DEFAULT_SEED
 from splitframe.operators.assignment import enroll_visits
 from splitframe.operators.session_log import derive_session_events, ended_session_summaries
@@ -50,7 +51,7 @@ def write_session_log(
     spark = visits.sparkSession
     log = log_store(spark, log_path)
     derived = derive_session_events(enroll_visits(visits, seed, default_run_label), actions)
-    events = positioned_after(log.read(), derived, ["session_id", "event_count"])
+    events = positioned_after(log.read(), materialize(derived), ["visit_id", "event_count"])
     summaries = ended_session_summaries(events)
     log.append(events, delivery)
     summary_store(spark, summary_path).append(summaries, delivery)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from splitframe.distributed.checkpoints import materialize
+from splitframe.distributed.workers import run_together
 from splitframe.errors import InputError
 from splitframe.functions.columns import column, columns_of_type
 from splitframe.functions.numbers import to_number
@@ -37,7 +38,7 @@ def write_persona_breakdown(cohort: DataFrame, path: str) -> DataFrame:
     return breakdown
 
 
-def results_text(tests: Sequence[Row], run_label: str, cohort_size: int) -> str:
+def _results_text(tests: Sequence[Row], run_label: str, cohort_size: int) -> str:
     """A short Markdown account of the tests that quotes each arm's mean and the p-value."""
 
     def shown(value: float | None, decimals: int) -> str:
@@ -60,6 +61,32 @@ def results_text(tests: Sequence[Row], run_label: str, cohort_size: int) -> str:
     )
 
 
+def _publish_tests(cohort: DataFrame, output: Location, run_label: str, cohort_size: int) -> DataFrame:
+    """Write the test table, the rate charts and the results text, all from one row per metric."""
+    comparison = inference.compare_arms(cohort).drop("ci_low", "ci_high")
+    per_metric = comparison.collect()
+    tests = small_table(output.spark, per_metric, comparison.schema).select(
+        "metric",
+        "test_name",
+        F.col("mean_a").alias("variant_a"),
+        F.col("mean_b").alias("variant_b"),
+        "difference_b_minus_a",
+        "p_value",
+        "statistic",
+    )
+    rates = [
+        (test.metric, arm, rate)
+        for test in per_metric
+        for arm, rate in zip(ARMS, (test.mean_a, test.mean_b))
+        if test.metric in OUTCOMES
+    ]
+    rate_charts = small_table(output.spark, rates, "metric string, variant string, rate double")
+    write_csv(rounded(tests).coalesce(1), (output / "arm_tests").path)
+    write_csv(rate_charts.coalesce(1), (output / "rate_charts").path)
+    (output / "results.md").write_text(_results_text(per_metric, run_label, cohort_size))
+    return tests
+
+
 @dataclass(frozen=True)
 class ExperimentResult:
     """The test table, unrounded, and the number of sessions in the analysed run."""
@@ -97,30 +124,12 @@ def analyze_experiment(
     if not cohort_size:
         raise InputError(f"No scripted session has the run label {run_label!r}; nothing to analyse.")
 
-    comparison = inference.compare_arms(cohort).drop("ci_low", "ci_high")
-    per_metric = comparison.collect()
-    tests = small_table(spark, per_metric, comparison.schema).select(
-        "metric",
-        "test_name",
-        F.col("mean_a").alias("variant_a"),
-        F.col("mean_b").alias("variant_b"),
-        "difference_b_minus_a",
-        "p_value",
-        "statistic",
+    tests, _, _ = run_together(
+        spark,
+        lambda: _publish_tests(cohort, output, run_label, cohort_size),
+        lambda: write_csv(inference.metric_boxplots(cohort), (output / "box_plots").path),
+        lambda: write_persona_breakdown(cohort, (output / "persona_breakdown").path),
     )
-    rates = [
-        (test.metric, arm, rate)
-        for test in per_metric
-        for arm, rate in zip(ARMS, (test.mean_a, test.mean_b))
-        if test.metric in OUTCOMES
-    ]
-    rate_charts = small_table(spark, rates, "metric string, variant string, rate double")
-
-    write_csv(rounded(tests).coalesce(1), (output / "arm_tests").path)
-    write_csv(rate_charts.coalesce(1), (output / "rate_charts").path)
-    write_csv(inference.metric_boxplots(cohort), (output / "box_plots").path)
-    write_persona_breakdown(cohort, (output / "persona_breakdown").path)
-    (output / "results.md").write_text(results_text(per_metric, run_label, cohort_size))
     return ExperimentResult(tests, cohort_size)
 
 
@@ -141,13 +150,19 @@ def analyze_real_users(summaries: DataFrame, output_dir: str, source: str = IMPU
     the box plots of the event count.
     """
     sessions = materialize(reported_sessions(summaries, source))
-    tests = materialize(inference.compare_arms(sessions))
-    outputs = {
-        "arm_tests": rounded(tests),
-        "sessions_per_arm": sessions.groupBy("variant").agg(F.count("*").alias("n_sessions")),
-        "outcome_tables": inference.outcome_contingency(sessions),
-        "box_plots": inference.metric_boxplots(sessions, ["num_events"]),
-    }
-    for name, table in outputs.items():
+
+    def publish(name: str, table: DataFrame) -> None:
         write_csv(table, f"{output_dir}/{name}")
-    return tests
+
+    def publish_tests() -> DataFrame:
+        tests = materialize(inference.compare_arms(sessions))
+        publish("arm_tests", rounded(tests))
+        return tests
+
+    return run_together(
+        summaries.sparkSession,
+        publish_tests,
+        lambda: publish("sessions_per_arm", inference.segment_means(sessions, ["variant"], metrics=())),
+        lambda: publish("outcome_tables", inference.outcome_contingency(sessions)),
+        lambda: publish("box_plots", inference.metric_boxplots(sessions, ["num_events"])),
+    )[0]

@@ -13,11 +13,12 @@ from splitframe.functions.columns import computed_once
 from splitframe.functions.names import base_name_of, distinct_names_of
 from splitframe.functions.text import non_empty, trimmed
 from splitframe.operators.missing import MISSING_LABEL
-from splitframe.session import parallelism
 from splitframe.sources.cell_types import BOOLEAN, NUMBERS, TEXT
 from splitframe.sources.csv_tables import write_csv
 from splitframe.sources.formats import CSV, UPLOAD_FORMATS, upload_format
 from splitframe.sources.records import cells, data_rows, file_rows, rejected_files
+from splitframe.sources.storage import Location
+from splitframe.sources.text_files import write_text_files
 from splitframe.sources.uploads import UPLOAD_ID, read_uploads, upload_records
 from splitframe.vocabulary import MISSING_TEXT
 
@@ -64,6 +65,7 @@ def ingest_uploads(spark: SparkSession, input_path: str, output_dir: str) -> Ing
     by_format = (upload_records(uploads, name) for name in dict.fromkeys(UPLOAD_FORMATS.values()))
     records = materialize(reduce(DataFrame.unionByName, by_format))
     result = IngestedUploads(cells(records, UPLOAD_ID), materialize(_file_report(uploads, records)))
+    Location(spark, f"{output_dir}/cells").require_replaceable(result.cells)
     result.cells.write.parquet(f"{output_dir}/cells", mode="overwrite")
     write_csv(result.files, f"{output_dir}/files")
     return result
@@ -113,7 +115,7 @@ def clean_records(records: DataFrame) -> DataFrame:
 
 
 def _write_one_csv_per_upload(records: DataFrame, cleaned: DataFrame, path: str) -> None:
-    """Write ``file=<upload_id>.csv`` folders. The files differ in columns, so lines are built here."""
+    """Write ``<upload_id>.cleaned.csv``. The files differ in columns, so lines are built here."""
 
     def csv_cell(kind: Column, text: Column) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
@@ -124,14 +126,8 @@ def _write_one_csv_per_upload(records: DataFrame, cleaned: DataFrame, path: str)
         UPLOAD_ID, "row_no", distinct_names_of(F.col("base")).alias("line")
     )
     body = cleaned.select(UPLOAD_ID, "row_no", F.zip_with("kinds", "texts", csv_cell).alias("line"))
-    lines = (
-        headers.union(body)
-        .withColumn("file", F.concat(F.col(UPLOAD_ID).cast("string"), F.lit(".csv")))
-        .repartition(parallelism(records), "file")
-        .sortWithinPartitions("file", "row_no")
-        .select("file", F.array_join("line", ","))
-    )
-    lines.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("file").text(path)
+    file_name = F.concat(F.col(UPLOAD_ID).cast("string"), F.lit(".cleaned.csv"))
+    write_text_files(headers.union(body), path, file_name, F.col("row_no"), F.array_join("line", ","))
 
 
 @dataclass(frozen=True)

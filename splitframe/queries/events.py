@@ -61,3 +61,8 @@ def event_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def tab_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of tab in the log, as a virtual page view."""
     return events.tab_transitions(load(spark, data_dir, "event_log"))
+
+
+def navigation_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page, assignment and tab events that web analytics gets as sessions start and move."""
+    return events.navigation_payloads(load(spark, data_dir, "event_log"))

@@ -87,12 +87,23 @@ def linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.linear_trend(load(spark, data_dir, "air_readings"), "temperature", "ozone")
 
 
+def scatter_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The marks of a scatter plot of ozone against temperature, coloured by land use."""
+    return charts.scatter_density(load(spark, data_dir, "air_readings"), "temperature", "ozone", "land_use")
+
+
 def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box plots of bud count by species and habitat."""
     plants = load(spark, data_dir, "plant_samples")
     return charts.boxplot_stats(plants, "bud_count", ["species", "habitat"])
 
 
+def boxplot_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plants that the box plots of bud count draw as single points."""
+    plants = load(spark, data_dir, "plant_samples").select(ROW_POSITION, "species", "habitat", "bud_count")
+    return charts.boxplot_outliers(plants, "bud_count", ["species", "habitat"])
+
+
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The air readings counted by station and land use."""
     return charts.category_counts(load(spark, data_dir, "air_readings"), "station", "land_use")

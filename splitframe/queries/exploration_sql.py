@@ -97,10 +97,31 @@ FROM (
     FROM air_readings WHERE isfinite(temperature) AND ozone IS NOT NULL
 )"""
 
+_CELL = """1 + least(199, floor(
+    coalesce((@ - min(@) OVER ()) / nullif(max(@) OVER () - min(@) OVER (), 0), 0) * 200
+))::INTEGER AS @_cell"""
+
+SCATTER_DENSITY = f"""
+SELECT x_cell, y_cell, colour, count(*) AS n_points, avg(x) AS x_centre, avg(y) AS y_centre
+FROM (
+    SELECT *, {each(_CELL, "xy")}
+    FROM (SELECT temperature AS x, ozone::DOUBLE AS y, land_use AS colour FROM air_readings)
+    WHERE isfinite(x) AND isfinite(y)
+)
+GROUP BY ALL"""
+
 BOXPLOT_STATS = boxplots(
     "SELECT species, habitat, bud_count::DOUBLE AS value FROM plant_samples", ("species", "habitat")
 )
 
+BOXPLOT_OUTLIERS = """
+SELECT * EXCLUDE (q1, q3) FROM (
+    SELECT row_pos, species, habitat, bud_count,
+        quantile_cont(bud_count, 0.25) OVER box AS q1, quantile_cont(bud_count, 0.75) OVER box AS q3
+    FROM plant_samples WINDOW box AS (PARTITION BY species, habitat)
+)
+WHERE bud_count NOT BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)"""
+
 CATEGORY_COUNTS = """
 SELECT station, land_use, count(*) AS n_rows,
     (sum(count(*)) OVER (PARTITION BY station))::BIGINT AS station_rows

@@ -40,6 +40,11 @@ def close_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.missing_session_ends(load(spark, data_dir, "event_log"))
 
 
+def repaired_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole log, with an end event appended for each unfinished session."""
+    return sessions.close_sessions(load(spark, data_dir, "event_log"))
+
+
 def latest_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session that each run started most recently."""
     return sessions.latest_sessions(load(spark, data_dir, "event_log"))

@@ -37,6 +37,14 @@ SELECT session_id,
 FROM event_log WHERE session_id <> ''
 GROUP BY session_id HAVING NOT bool_or(event_name = 'session_end')"""
 
+REPAIRED_EVENT_LOG = f"""
+SELECT * FROM event_log
+UNION ALL
+SELECT (SELECT max(log_seq) FROM event_log) + row_number() OVER (ORDER BY ended_at, session_id),
+    session_id, variant, run_label, ended_at, 'session_end',
+    'duration_seconds=' || rtrim(rtrim(printf('%.2f', duration_seconds), '0'), '.'), tab_name, data_source
+FROM ({CLOSE_SESSIONS})"""
+
 LATEST_SESSION = """
 SELECT *, count(*) OVER (PARTITION BY run_label) AS n_sessions
 FROM (

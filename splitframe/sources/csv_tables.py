@@ -36,6 +36,7 @@ def write_csv(df: DataFrame, path: str, separator: str = ",", **options: str) ->
     Null and NaN are written as ``NA``, and an empty table still gives a header. All other values
     read back unchanged, except text that is itself exactly ``NA``.
     """
+    Location(df.sparkSession, path).require_replaceable(df)
     written = Observation()
     counted = nullify_nans(df).observe(written, F.count("*").alias("rows"))
     writer = counted.write.options(**{**_DIALECT, **options}, sep=separator, lineSep="\n")

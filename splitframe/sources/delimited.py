@@ -15,7 +15,7 @@ from splitframe.functions.text import or_empty, without_prefix
 from splitframe.sources.cell_types import TEXT, inferred_type
 from splitframe.vocabulary import MISSING_TEXT
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 # Quantifiers are possessive throughout, so matching takes linear time and no stack.
 _OPEN_QUOTE = r'"(?:[^"]++|"")*+'

@@ -1,5 +1,8 @@
 """Collections of small files, held in a folder or packed as the rows of a Parquet table."""
 
+import re
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,14 +10,20 @@ from splitframe.session import small_table
 from splitframe.sources.formats import PARQUET, format_by_name
 from splitframe.sources.storage import Location
 
+_SCHEME_AND_HOST = re.compile(r"^[^/]+:(//[^/]*)?")
+
+
+def _read_folder(location: Location) -> DataFrame:
+    """The ``name``, relative to the folder, and the ``content`` of every file below it."""
+    scan = location.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location.path)
+    root = location.qualified if location.is_folder() else location.qualified.rpartition("/")[0]
+    files = scan.select(F.substr("path", F.lit(len(root) + 2)).alias("name"), "content")
 
-def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path`` and ``content`` of every file of a folder."""
-    scan = spark.read.format("binaryFile").load(path)
-    files = scan.select("path", "content")
     # The scan skips files of zero bytes, which must still be reported. Spark's listing has them.
-    listed = small_table(spark, [(file,) for file in scan.inputFiles()], "path string")
-    return files.union(listed.join(files, "path", "left_anti").withColumn("content", F.lit(b"")))
+    folder = _SCHEME_AND_HOST.sub("", root)
+    names = [(unquote(urlsplit(url).path).removeprefix(f"{folder}/"),) for url in scan.inputFiles()]
+    skipped = small_table(location.spark, names, "name string").join(files, "name", "left_anti")
+    return files.union(skipped.withColumn("content", F.lit(b"")))
 
 
 def read_collection(spark: SparkSession, path: str, key: str, name: str, content: str) -> DataFrame:
@@ -24,9 +33,7 @@ def read_collection(spark: SparkSession, path: str, key: str, name: str, content
     """
     location = Location(spark, path).require()
     if format_by_name(location) != PARQUET:
-        escaped_name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
-        file_name = F.url_decode(escaped_name)
-        return read_folder(spark, path).select(file_name, file_name, "content").toDF(key, name, content)
+        return _read_folder(location).select("name", "name", "content").toDF(key, name, content)
 
     # Parsing costs far more than scanning, so a table too small to occupy every core is dealt out.
     packed = spark.read.parquet(path)

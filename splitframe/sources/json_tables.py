@@ -31,7 +31,7 @@ def _first_of_each_key(pairs: list[tuple[str, object]]) -> dict:
 
 
 def _encodable(text: str) -> str:
-    return text if text.isascii() else _LONE_SURROGATE.sub("�", text)
+    return text if text.isascii() else _LONE_SURROGATE.sub("\ufffd", text)
 
 
 def _reject_constant(name: str) -> None:
@@ -40,7 +40,7 @@ def _reject_constant(name: str) -> None:
 
 def _parse(content: bytes) -> object:
     return json.loads(
-        content.decode("utf-8"),
+        content.decode("utf-8-sig"),
         object_pairs_hook=_first_of_each_key,
         parse_int=_Number,
         parse_float=_Number,
@@ -132,8 +132,8 @@ def _line_objects(content: bytes) -> list[dict]:
     return objects
 
 
-def decode_json_line(content: bytes) -> DecodedTable:
-    """One line of a large file that holds one object per line."""
+def decode_json_lines(content: bytes) -> DecodedTable:
+    """All or some of the lines of a file that holds one object per line."""
     return _table(JSON_LINES, _line_objects(content))
 
 
@@ -146,4 +146,4 @@ def decode_json(content: bytes) -> DecodedTable:
     except RecursionError as error:
         raise ValueError("nested too deeply") from error
     except ValueError:
-        return _table(JSON_LINES, _as_records(_line_objects(content)))
+        return decode_json_lines(content)

@@ -27,11 +27,11 @@ class SourceStore:
 
         Naming the ``delivery`` makes the append safe to repeat: it replaces its own earlier attempt.
         """
-        self._create_absent()
         ordered = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         named = ordered.withColumn("delivery", F.lit(delivery or uuid.uuid4().hex))
         writer = named.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=["data_source", "delivery"])
+        self._create_absent()
 
     def read(self) -> DataFrame:
         """All rows. A filter on ``data_source`` reads only that source's folder."""
@@ -41,6 +41,7 @@ class SourceStore:
 
     def reset(self) -> None:
         """Overwrite the table with an empty one that has the schema."""
+        Location(self.spark, self.path).require_replaceable(self._no_rows())
         writer = self._no_rows().write.option("partitionOverwriteMode", "static")
         writer.parquet(self.path, mode="overwrite", partitionBy="data_source")
         self._create_absent()

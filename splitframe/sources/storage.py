@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from splitframe.errors import InputError
 
@@ -25,6 +25,11 @@ class Location:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path, with its scheme."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -34,6 +39,17 @@ class Location:
             raise InputError(f"Nothing found at {self.path}.")
         return self
 
+    def require_replaceable(self, by: DataFrame) -> None:
+        """Refuse to let Spark overwrite anything but its own earlier output, or what ``by`` reads."""
+        data_file = self.any_data_file()
+        if data_file is None:
+            return
+        *folders, file_name = data_file.path.removeprefix(self.path.rstrip("/")).lstrip("/").split("/")
+        if not (file_name.startswith("part-") and all("=" in folder for folder in folders)):
+            raise InputError(f"{self.path} holds something other than an earlier output; choose another path.")
+        if any(url.endswith(f"/{file_name}") for url in by.inputFiles()):
+            raise InputError(f"{self.path} is an input of this job, so it cannot also be its output.")
+
     def is_folder(self) -> bool:
         return self._file_system.isDirectory(self._hadoop_path)
 

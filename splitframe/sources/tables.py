@@ -11,7 +11,7 @@ from splitframe.session import small_table
 from splitframe.sources.csv_tables import read_csv, write_csv
 from splitframe.sources.decoding import decode_files
 from splitframe.sources.formats import JSON, PARQUET, SEPARATORS, XLSX, table_format
-from splitframe.sources.json_tables import decode_json, decode_json_line
+from splitframe.sources.json_tables import decode_json, decode_json_lines
 from splitframe.sources.positions import with_file_position
 from splitframe.sources.records import typed_table
 from splitframe.sources.storage import Location
@@ -48,7 +48,7 @@ def read_table(
         return table if position in (None, *table.columns) else with_file_position(table, position)
     if file_format == JSON and _holds_json_lines(location):
         lines = with_file_position(spark.read.text(path), "line").where(~is_blank(F.col("value")))
-        return typed_table(decode_files(lines, "line", "value", decode_json_line), "line", position)
+        return typed_table(decode_files(lines, "line", "value", decode_json_lines), "line", position)
     files = spark.read.format("binaryFile").load(path)
     return typed_table(decode_files(files, "path", "content", DECODERS[file_format]), "path", position)
 

@@ -74,14 +74,15 @@ def for_each_update(
     totals = stream.groupBy(*keys).agg(measures.alias("total"))
 
     def handle_batch(mixed: DataFrame, batch_id: int) -> None:
-        # The state advances as the batch is computed, so it is computed once and in full.
-        mixed.persist().count()
+        rows = mixed.persist().where(F.col("total").isNull()).drop("total")
+        so_far = mixed.where(F.col("total").isNotNull()).select(*keys, "total")
+        touched = so_far.join(rows.groupBy(*keys).agg(measures.alias("batch")), list(keys)).persist()
         try:
-            rows = mixed.where(F.col("total").isNull()).drop("total")
-            so_far = mixed.where(F.col("total").isNotNull()).select(*keys, "total")
-            alone = rows.groupBy(*keys).agg(measures.alias("batch"))
-            handle(Update(batch_id, rows, so_far.join(alone, list(keys))))
+            # The state advances as the batch is computed, so it is computed once and in full.
+            mixed.count()
+            handle(Update(batch_id, rows, touched))
         finally:
+            touched.unpersist()
             mixed.unpersist()
 
     both = totals.unionByName(stream, allowMissingColumns=True)

@@ -9,8 +9,8 @@ _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
-def _parts(folder: Path) -> list[list[tuple]]:
-    texts = (part.read_bytes().decode() for part in sorted(folder.glob("part-*")))
+def _parts(path: Path) -> list[list[tuple]]:
+    texts = (part.read_bytes().decode() for part in (sorted(path.glob("part-*")) if path.is_dir() else [path]))
     return [list(map(tuple, csv.reader(io.StringIO(text, newline="")))) for text in texts]
 
 
@@ -28,7 +28,7 @@ def split_csv(content: bytes | str | None, separator: str = ",") -> tuple[list[s
     """A file's header and its records padded to the header's length, or None if it is unreadable."""
     try:
         text = content.decode() if isinstance(content, bytes) else content or ""
-        reader = csv.reader(io.StringIO(text.removeprefix("﻿"), newline=""), delimiter=separator, strict=True)
+        reader = csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline=""), delimiter=separator, strict=True)
         header, *records = filter(None, reader)
     except (ValueError, csv.Error):
         return None
@@ -41,7 +41,7 @@ def workbook(sheet_rows: str, shared: str = "", properties: str = "") -> bytes:
     """A workbook whose first sheet, stored second, has the given XML rows. Styles 1 and 2 are dates."""
 
     def links(**targets: tuple[str, str]) -> str:
-        entries = (f'<Relationship Id="{i}" Type="{_LINKS}/{kind}" Target="{to}"/>' for i, (kind, to) in targets.items())
+        entries = (f'<Relationship Id="{i}" Type="{_LINKS}/{k}" Target="{to}"/>' for i, (k, to) in targets.items())
         return f"<Relationships>{''.join(entries)}</Relationships>"
 
     parts = {

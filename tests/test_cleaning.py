@@ -83,7 +83,7 @@ def test_peeling_goes_on_until_nothing_is_removed(table):
 
 
 def test_codes_follow_each_columns_own_order(table, either_plan):
-    data = [("b", 10), ("", 9), ("\U0001f331", None), ("ﬁ", 10), (None, 100), ("B", 9)]
+    data = [("b", 10), ("", 9), ("\U0001f331", None), ("\ufb01", 10), (None, 100), ("B", 9)]
     codes = [(3, 2), (1, 1), (5, None), (4, 2), (None, 3), (2, 1)]
     encoded = encoding.label_encode(table("`a.b` string, n int", data), ["a.b", "n"])
     assert encoded.columns == ["a.b", "n", "a.b_encoded", "n_encoded"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from splitframe.distributed import quantiles, running
 from splitframe.distributed.checkpoints import materialize, scratch_folder
 from splitframe.distributed.ranks import with_rank
-from splitframe.distributed.skew import find_hot_keys, lookup_join
+from splitframe.distributed.skew import find_hot_keys, lookup_join, probe
 from splitframe.session import BROADCAST_BYTES, PROBE_FRACTION
 from tests.compare import assert_same_rows, values
 
@@ -33,9 +33,9 @@ def largest_share(df) -> float:
 
 def test_only_a_dominant_key_is_hot(table, as_if_huge):
     df = table(SKEWED_SCHEMA, skewed_rows())
-    assert values(df.where(find_hot_keys(df, ["key"])).select("key").distinct(), "key") == ["hot"]
-    assert find_hot_keys(df, ["seq"]) is None
-    assert find_hot_keys(df.limit(0), ["key"]) is None
+    assert values(df.where(find_hot_keys(probe(df), ["key"])).select("key").distinct(), "key") == ["hot"]
+    assert find_hot_keys(probe(df), ["seq"]) is None
+    assert find_hot_keys(probe(df.limit(0)), ["key"]) is None
 
 
 @pytest.mark.parametrize("hot_key", ["hot", None])

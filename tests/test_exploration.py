@@ -55,11 +55,17 @@ def test_no_trend_without_two_distinct_x(table):
     assert rows(charts.linear_trend(df, "x", "y")) == [(30, None, None, 0.1, 0.1, None, None)]
 
 
+def test_every_finite_point_is_in_one_mark(table):
+    df = table("x int, y double", [(0, 5.0), (1, 5.0), (10, 5.0), (3, math.inf), (None, 5.0)])
+    assert_same_rows(charts.scatter_density(df, "x", "y", grid=2), [(1, 1, 2, 0.5, 5.0), (2, 1, 1, 10.0, 5.0)])
+    assert charts.scatter_density(df.limit(0), "x", "y").isEmpty()
+
+
 def test_box_plots_and_their_outlier_rows(table, either_plan):
     df = table("kind string, y int", [(None, y) for y in (1, 2, 3, 4, 5, 100, None)] + [("", 100), ("a", None)])
     boxes = charts.boxplot_stats(df, "y", ["kind"])
     assert_same_rows(boxes, [(None, 6, 2.25, 3.5, 4.75, 1.0, 5.0, 1), ("", 1, *[100.0] * 5, 0)])
-    assert rows(charts.boxplot_outliers(df, boxes, "y", ["kind"])) == [(None, 100)]
+    assert rows(charts.boxplot_outliers(df, "y", ["kind"])) == [(None, 100)]
 
 
 def test_correlations_use_the_rows_that_each_pair_has(table):

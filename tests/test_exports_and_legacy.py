@@ -15,6 +15,7 @@ from splitframe.plans.analytics_export import prepare_analytics_export, prepare_
 from splitframe.plans.summaries import merge_session_summaries
 from splitframe.queries import exports, legacy
 from splitframe.queries.inputs import load
+from splitframe.vocabulary import MEASURES
 from tests.compare import assert_same_rows, rows
 from tests.files import csv_header, csv_rows, split_csv
 
@@ -78,7 +79,7 @@ def test_export_files_are_summarised_across_files(spark, data_dir, exported):
 
     def summary(session_id: str, sent: dict) -> tuple:
         names = {"_".join(re.findall("[a-z0-9]+", name.lower())) for name in sent["event_name"]}
-        durations, counts = ([n for n in map(number, sent[m]) if n is not None] for m in ("session_duration", "num_events"))
+        durations, counts = ([n for n in map(number, sent[m]) if n is not None] for m in MEASURES)
         return (
             session_id,
             ["", *sent["variant"]][-1].upper(),

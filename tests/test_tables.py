@@ -36,7 +36,7 @@ def test_the_exported_air_readings_read_back_unchanged(spark, data_dir):
 
 def test_any_text_survives_an_export(spark, table, tmp_path):
     rng = random.Random(4)
-    texts = ["".join(rng.choices('a,"\\\r\n\t #\x00\xa0é﻿\U0001f331', k=rng.randrange(6))) for _ in range(2_000)]
+    texts = ["".join(rng.choices('a,"\\\r\n\t #\x00\xa0é\ufeff\U0001f331', k=rng.randrange(6))) for _ in range(2_000)]
     data = [(text, datetime(2025, 3, 9, 2, 30, 0, n), n / 7, text) for n, text in enumerate(texts)]
     df = table("first string, at timestamp_ntz, x double, last string", [*data, (None, None, math.inf, None)])
     assert write_csv(df, str(tmp_path)) == len(data) + 1
@@ -56,8 +56,18 @@ def test_an_export_replaces_the_last_and_always_has_a_header(table, tmp_path):
     assert (csv_header(tmp_path), csv_rows(tmp_path)) == (["a", "b"], [])
 
 
+def test_an_export_never_replaces_its_input_or_foreign_files(spark, table, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    earlier = str(tmp_path / "earlier")
+    write_csv(table("a int", [1]), earlier)
+    for path in (str(tmp_path), str(tmp_path / "notes.txt"), earlier):
+        with pytest.raises(InputError):
+            write_csv(read_table(spark, earlier), path)
+    assert (tmp_path / "notes.txt").exists() and csv_rows(tmp_path / "earlier") == [("1",)]
+
+
 def test_delimited_tables_keep_their_headers_and_infer_types(read):
-    df = read({"a.CSV": '﻿Solar.R,,ok,note\r\n 7 ,1e3,T,"two\nlines"\r\n\r\nNA,2,,\r\n8\r\n9,,false,NA\r\n'})
+    df = read({"a.CSV": '\ufeffSolar.R,,ok,note\r\n 7 ,1e3,T,"two\nlines"\r\n\r\nNA,2,,\r\n8\r\n9,,false,NA\r\n'})
     assert df.dtypes == [("Solar.R", "int"), ("", "double"), ("ok", "boolean"), ("note", "string")]
     expected = [(7, 1000.0, True, "two\nlines"), (None, 2.0, None, ""), (8, None, None, ""), (9, None, False, None)]
     assert rows(df) == expected

@@ -217,8 +217,8 @@ def test_unreadable_files_are_reported_with_their_reason(csv_records):
         ('{"m": "x", "d": {"n": 2, "rows": [{"a": 1}, {"a": 2}]}}', [["a"], ["1"], ["2"]]),
         ('{"n": 0, "rows": []}', [["value"], ["0"]]),
         ('[1, {"a": 2}]', [["value"], ["1"], ['{"a":2}']]),
-        ('"\\ud800"', [["value"], ["�"]]),
-        (' \r\n{"b": 1}\r\n\n{"a": " "}', [["b", "a"], ["1", None], [None, " "]]),
+        ('"\\ud800"', [["value"], ["\ufffd"]]),
+        (' \r\n{"b": 1}\r\n\n{"a": "\u2028"}', [["b", "a"], ["1", None], [None, "\u2028"]]),
     ],
 )
 def test_the_table_inside_a_json_file(document, expected):
@@ -280,7 +280,7 @@ def test_each_upload_replaces_its_own_cleaned_file(spark, tmp_path, either_plan)
     for content in ("old\n1", 'n (m),N.m\n3,"a,""b"""\n3.0," a,""b"""\nNA,\n4,z'):
         (tmp_path / "in" / "good.csv").write_text(content)
         prepare_uploads(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    (cleaned,) = (tmp_path / "out" / "cleaned").glob("file=*")
+    (cleaned,) = (tmp_path / "out" / "cleaned").iterdir()
     assert csv_header(cleaned) == ["n_m", "N_m__2"]
     assert csv_rows(cleaned) == [("3", 'a,"b"'), ("3.5", "Missing"), ("4", "z")]
     assert csv_rows(tmp_path / "out" / "rejected") == [("bad.csv", "more cells than headers")]
