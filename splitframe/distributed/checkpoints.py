@@ -5,6 +5,7 @@ Nothing is kept on an executor's own disk, so losing an executor loses no work.
 
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +15,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def checkpoint_folder(spark: SparkSession) -> str:
     """The session's shared checkpoint folder. Only a local session may go without the setting."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and context.master.partition("[")[0] != "local":
+    named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if named and urlsplit(named).path.rstrip("/") + "/" not in (in_use or ""):
+        context.setCheckpointDir(named)
+    elif not in_use:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="splitframe-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="splitframe-"))
     return context.getCheckpointDir()
 
 
@@ -37,5 +40,6 @@ def materialize_columns(df: DataFrame) -> DataFrame:
     """``materialize`` as Parquet, for a wide table of which later jobs each read a few columns."""
     spark = df.sparkSession
     path = scratch_folder(spark, "columns")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    plainly_named = df.toDF(*(f"column_{index}" for index in range(len(df.columns))))
+    plainly_named.write.parquet(path)
+    return spark.read.schema(plainly_named.schema).parquet(path).toDF(*df.columns)

@@ -7,10 +7,9 @@ at the wanted ranks are kept. Quantiles interpolate linearly at sorted position
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from itertools import chain
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitframe.distributed.checkpoints import materialize
@@ -18,7 +17,7 @@ from splitframe.distributed.running import group_total, sum_so_far, with_running
 from splitframe.distributed.skew import probe
 from splitframe.functions.columns import column, stacked
 from splitframe.functions.logic import any_of
-from splitframe.functions.numbers import nan_as_null, number
+from splitframe.functions.numbers import double_array, nan_as_null, number
 from splitframe.session import MIN_HOT_ROWS, parallelism
 
 VALUE = "__value"
@@ -29,6 +28,9 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 SKETCH_ACCURACY = 10_000
 _GRID_STEPS = 1_000
 
+# An inclusive range of values.
+Bracket = tuple[float, float]
+
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: Column, copies: Column | None = None) -> DataFrame:
     """Each group's distinct non-null values in ``VALUE`` and their counts in ``COPIES``.
@@ -91,62 +93,60 @@ def sketch_columns(df: DataFrame, columns: Sequence[str], levels: Column) -> Dat
     )
 
 
-@dataclass(frozen=True)
-class _Brackets:
-    """Ascending ranges of one column that very probably hold the wanted quantiles.
-
-    Values outside the ranges matter only by their count, so each gap is replaced by one stand-in.
-    That keeps every rank and lets nearly all values combine before the shuffle.
-    """
-
-    ranges: tuple[tuple[float, float], ...] = ()
-
-    @classmethod
-    def around(cls, levels: Sequence[float], sketch: Row) -> "_Brackets":
+def _probed_brackets(df: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> dict[str, list[Bracket]]:
+    """For the columns with values in a probe, a range around each level that very probably holds its quantile."""
+    grid = double_array(step / _GRID_STEPS for step in range(_GRID_STEPS + 1))
+    brackets = {}
+    for sketch in sketch_columns(probe(df), columns, grid).where("n_values > 0").collect():
         # Five standard errors of a rank in the probe, plus the coarseness of the grid.
-        margin = 2.5 / math.sqrt(sketch.n_values) + 1 / _GRID_STEPS
-        grid = [-math.inf, *sketch.estimates[1:-1], math.inf]
-
-        def at(level: float) -> float:
-            return grid[round(min(max(level, 0), 1) * _GRID_STEPS)]
+        margin = math.ceil(2.5 / math.sqrt(sketch.n_values) * _GRID_STEPS) + 1
+        edges = [-math.inf, *sketch.estimates[1:-1], math.inf]
+        steps = (round(level * _GRID_STEPS) for level in sorted(levels))
+        brackets[columns[sketch.column_index]] = [
+            (edges[max(step - margin, 0)], edges[min(step + margin, _GRID_STEPS)]) for step in steps
+        ]
+    return brackets
 
-        return cls(tuple((at(level - margin), at(level + margin)) for level in sorted(levels)))
 
-    def collapse(self, value: Column) -> Column:
-        if not self.ranges:
-            return value
-        result = F.when(value.isNotNull(), math.inf)
-        for low, high in reversed(self.ranges):
-            stand_in = math.nextafter(low, -math.inf)
-            result = F.when(value < low, stand_in).when(value <= high, value).otherwise(result)
-        return result
+def _collapsed(brackets: Sequence[Sequence[Bracket]]) -> Column:
+    """A stacked value if it lies in one of its column's ascending brackets, else a stand-in for its gap.
 
-    def kept(self, value: float) -> bool:
-        return not self.ranges or any(low <= value <= high for low, high in self.ranges)
+    Values between the brackets matter only by their count. Replacing them keeps every rank, and
+    lets nearly all values combine before the shuffle.
+    """
+    value, index = F.col("value"), F.col("column_index")
+    result = F.when(value.isNotNull(), math.inf)
+    for of_one_level in reversed(list(zip(*brackets))):
+        lows, highs = zip(*of_one_level)
+        stand_ins = [math.nextafter(low, -math.inf) for low in lows]
+        low, high, stand_in = (double_array(per_column)[index] for per_column in (lows, highs, stand_ins))
+        result = F.when(value < low, stand_in).when(value <= high, value).otherwise(result)
+    return result
 
 
 def _exact_quantiles(
-    df: DataFrame, brackets: Mapping[str, _Brackets], levels: Sequence[float], copies: Column
+    df: DataFrame,
+    columns: Sequence[str],
+    levels: Sequence[float],
+    copies: Column,
+    probed: Mapping[str, list[Bracket]],
 ) -> dict[str, list[float | None]]:
-    columns = list(brackets)
+    brackets = [probed.get(name, [(-math.inf, math.inf)] * len(levels)) for name in columns]
     named = {f"level_{index}": level for index, level in enumerate(levels)}
-    collapsed = (brackets[name].collapse(number(name)) for name in columns)
-    values = stacked(df, collapsed, copies.alias("copies"))
-    counts = value_counts(values, ["column_index"], F.col("value"), F.col("copies"))
-    rows = _neighbours(counts, ["column_index"], named).select(
+    values = stacked(df, map(number, columns), copies.alias("copies"))
+    counts = value_counts(values, ["column_index"], _collapsed(brackets), F.col("copies"))
+    results = _neighbours(counts, ["column_index"], named).select(
         "column_index",
         F.array(*named).alias("neighbours"),
         F.array(*(_interpolate(name, level) for name, level in named.items())).alias("quantiles"),
     )
 
-    found, missed = {}, {}
-    for row in rows.collect():
-        name = columns[row.column_index]
-        if all(brackets[name].kept(value) for pair in row.neighbours for value in pair):
-            found[name] = row.quantiles
-        else:
-            missed[name] = _Brackets()
-    return {**found, **(_exact_quantiles(df, missed, levels, copies) if missed else {})}
+    found, missed = {name: [None] * len(levels) for name in columns}, []
+    for index, neighbours, quantiles in results.collect():
+        found[columns[index]] = quantiles
+        if not all(any(low <= value <= high for low, high in brackets[index]) for value in chain(*neighbours)):
+            missed.append(columns[index])
+    return found | _exact_quantiles(df, missed, levels, copies, {}) if missed else found
 
 
 def column_quantiles(
@@ -158,25 +158,16 @@ def column_quantiles(
     result is checked against the brackets and a column is redone in full if they missed, so it is
     always exact. ``approximate`` takes a single pass with a sketch instead.
     """
-    empty = {name: [None] * len(levels) for name in columns}
     if not columns:
-        return empty
-    has_values = F.col("n_values") > 0
-    if approximate:
-        sketches = sketch_columns(df, columns, F.lit(list(levels))).where(has_values).collect()
-        return {**empty, **{columns[row.column_index]: row.estimates for row in sketches}}
-
-    grid = F.lit(np.linspace(0, 1, _GRID_STEPS + 1))
-    brackets = dict.fromkeys(columns, _Brackets())
-    for row in sketch_columns(probe(df), columns, grid).where(has_values).collect():
-        brackets[columns[row.column_index]] = _Brackets.around(levels, row)
-    return {**empty, **_exact_quantiles(df, brackets, levels, F.lit(1))}
+        return {}
+    if not approximate:
+        return _exact_quantiles(df, columns, levels, F.lit(1), _probed_brackets(df, columns, levels))
+    estimates = dict(sketch_columns(df, columns, double_array(levels)).select("column_index", "estimates").collect())
+    return {name: estimates.get(index) or [None] * len(levels) for index, name in enumerate(columns)}
 
 
 def counted_quantiles(
     df: DataFrame, columns: Sequence[str], levels: Sequence[float], copies: str
 ) -> dict[str, list[float | None]]:
     """Exact ``column_quantiles`` of a table whose rows each stand for ``copies`` equal rows."""
-    empty = {name: [None] * len(levels) for name in columns}
-    brackets = dict.fromkeys(columns, _Brackets())
-    return {**empty, **_exact_quantiles(df, brackets, levels, column(copies))}
+    return _exact_quantiles(df, columns, levels, column(copies), {})

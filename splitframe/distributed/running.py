@@ -5,21 +5,21 @@ order. Each slice is reduced to one row, those few rows tell every slice what li
 that carry enters the slice's own window as an extra first row. The data is shuffled once.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from splitframe.distributed.skew import find_hot_keys, probe
 from splitframe.functions.aggregates import last_where
 from splitframe.functions.columns import column
+from splitframe.functions.numbers import double_array
 from splitframe.session import parallelism
 
 _SLICE = "__slice"
 _IS_CARRY = "__is_carry"
+_MOST_SLICES = 8_192
 
 
 @dataclass(frozen=True)
@@ -72,23 +72,25 @@ def _plan_slices(df: DataFrame, keys: Sequence[str], order: str) -> tuple[Column
     """Which rows are in hot groups, and the quantiles of their order at which to cut them."""
     probed = probe(df.select(*map(column, keys), column(order))).persist()
     try:
-        is_hot = find_hot_keys(probed, keys)
-        if is_hot is None:
+        hot = find_hot_keys(probed, keys)
+        if hot is None:
             return None, []
-        count = 4 * parallelism(df)
-        positions = probed.where(is_hot).select(column(order).alias("position"))
-        return is_hot, positions.approxQuantile("position", [n / count for n in range(1, count)], 0.25 / count)
+        count = min(4 * parallelism(df), _MOST_SLICES)
+        positions = probed.where(hot.is_hot).select(column(order).alias("position"))
+        return hot.is_hot, positions.approxQuantile("position", [n / count for n in range(1, count)], 0.25 / count)
     finally:
         probed.unpersist()
 
 
 def _with_slice(df: DataFrame, is_hot: Column, order: str, cuts: Sequence[float]) -> DataFrame:
-    """Number the slices of the hot groups. Any other group is a single slice."""
-    inner = sorted({cut for cut in cuts if math.isfinite(cut)}) or [0.0]
-    slicer = Bucketizer(splits=[-math.inf, *inner, math.inf], inputCol="__order", outputCol=_SLICE)
-    position = F.when(is_hot, column(order).cast("double")).otherwise(math.inf)
-    sliced = slicer.transform(df.withColumn("__order", position))
-    return sliced.withColumn(_SLICE, F.col(_SLICE).cast("int")).drop("__order")
+    """Number each hot row's slice by a binary search of the cuts. Any other group is one slice."""
+    edges = double_array(cuts)
+    sliced = df.withColumns({"__hot_order": F.when(is_hot, column(order)), _SLICE: F.lit(0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        trial = F.col(_SLICE) + 2**bit
+        is_past = F.get(edges, trial - 1) <= F.col("__hot_order")
+        sliced = sliced.withColumn(_SLICE, F.when(is_past, trial).otherwise(F.col(_SLICE)))
+    return sliced.drop("__hot_order")
 
 
 def with_running(

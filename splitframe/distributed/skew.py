@@ -1,12 +1,15 @@
 """Finding hot keys, and joins that no hot key can unbalance."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitframe.functions.columns import column, text_columns
-from splitframe.functions.logic import all_of
+from splitframe.functions.logic import all_of, any_of
 from splitframe.session import BROADCAST_BYTES, MIN_HOT_ROWS, PROBE_FRACTION, parallelism
 
 _SALT = "__salt"
@@ -19,21 +22,38 @@ def probe(df: DataFrame) -> DataFrame:
     return df.sample(PROBE_FRACTION.of(df), seed=0)
 
 
-def find_hot_keys(probed: DataFrame, keys: Sequence[str]) -> Column | None:
-    """From a table's ``probe``, a condition that picks the rows of its hot keys; None without any.
+@dataclass(frozen=True)
+class HotKeys:
+    """Expressions over a table's key columns: whether the key is hot, and into how many pieces to split it."""
+
+    is_hot: Column
+    pieces: Column
+
+
+def find_hot_keys(probed: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The hot keys in a table's ``probe``, or None if it has none.
 
     A key is hot if it alone would fill half of a task's fair share, so at most twice as many keys
     as there are tasks can be hot. The answer is an estimate, which is safe because callers give
     the same result whichever keys they treat as hot.
     """
-    most = 2 * parallelism(probed)
+    tasks = parallelism(probed)
     fingerprint = F.xxhash64(*map(column, keys))
     counts = probed.rollup(fingerprint.alias("key")).agg(F.count("*").alias("seen"))
-    largest = counts.orderBy(F.desc("seen")).take(most + 1)
-    total = max((row.seen for row in largest), default=0)
-    threshold = max(total / most, MIN_HOT_ROWS.of(probed) * PROBE_FRACTION.of(probed))
-    hot = [row.key for row in largest if row.key is not None and row.seen >= threshold]
-    return fingerprint.isin(hot) if hot else None
+    large = counts.where(F.col("seen") >= MIN_HOT_ROWS.of(probed) * PROBE_FRACTION.of(probed))
+    seen = dict(large.orderBy(F.desc("seen")).take(2 * tasks + 1))
+    total = seen.pop(None, 0)
+
+    # Pieces follow a key's share, in powers of two so that a few set lookups classify every row.
+    by_pieces = defaultdict(list)
+    for key, count in seen.items():
+        tasks_filled = count / total * tasks
+        if tasks_filled >= 0.5:
+            by_pieces[2 ** math.ceil(math.log2(8 * tasks_filled))].append(key)
+    if not by_pieces:
+        return None
+    tiers = {pieces: fingerprint.isin(members) for pieces, members in by_pieces.items()}
+    return HotKeys(any_of(tiers.values()), F.coalesce(*(F.when(tier, n) for n, tier in tiers.items()), F.lit(1)))
 
 
 def _join(
@@ -58,19 +78,16 @@ def salted_join(
 ) -> DataFrame:
     """Join facts to a lookup table of any size that has one row per key.
 
-    The facts of a hot key are dealt out over all tasks, and only that key's lookup row is copied
+    The facts of a hot key are dealt out over many tasks, and only that key's lookup row is copied
     to meet them. ``how`` is left, inner, left_semi or left_anti. If the facts are costly to
     compute, ``like`` names a cheaper table with the same keys in which to look for the hot ones.
     """
-    is_hot = find_hot_keys(probe(facts if like is None else like), keys)
-    if is_hot is None:
+    hot = find_hot_keys(probe(facts if like is None else like), keys)
+    if hot is None:
         return _join(facts, lookup, keys, how, null_safe)
-    salts = 4 * parallelism(facts)
     # The input partition separates even identical rows and, unlike rand(), survives a retry.
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    salted = facts.withColumn(_SALT, salt)
-    copied = lookup.withColumn(_SALT, F.explode(every_salt))
+    salted = facts.withColumn(_SALT, F.spark_partition_id() % hot.pieces)
+    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
     return _join(salted, copied, [*keys, _SALT], how, null_safe).drop(_SALT)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from splitframe.functions.text import WHITESPACE
+from splitframe.functions.text import WHITESPACE_RUN
 
 # Accepted date layouts. The first that gives a real date wins, so 02/03/2024 is 3 February.
 DATE_LAYOUTS = (
@@ -35,7 +35,7 @@ _LOG_TIME_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-
 
 
 def _date_in_layout(text: Column, layout: str) -> Column:
-    pattern = rf"(?is)\A[{WHITESPACE}]*+{layout.format(**_FIELD_PATTERNS)}(?![0-9]).*"
+    pattern = rf"(?is)\A{WHITESPACE_RUN}{layout.format(**_FIELD_PATTERNS)}(?![0-9]).*"
     ordered = F.regexp_replace(text, pattern, "${year}-${month}-${day}")
     named_month = "month_name" in layout
     date = F.try_to_date(ordered, "yyyy-MMM-d") if named_month else ordered.try_cast("date")

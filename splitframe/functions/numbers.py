@@ -1,6 +1,6 @@
 """Expressions over numbers. Throughout the library NaN counts as missing, like null."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,6 +37,12 @@ def to_count(value: Column) -> Column:
     return value.try_cast("bigint")
 
 
+def double_array(values: Iterable[float]) -> Column:
+    """A constant array of doubles, sent to the JVM in one call however long it is."""
+    items = (f"double('{value!r}')" for value in values)
+    return F.expr(f"array({', '.join(items)})")
+
+
 def clamp(value: Column, low: float, high: float) -> Column:
     """The value limited to a range. Unlike with ``least`` and ``greatest``, null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # White space is space, tab, CR and LF. No-break and other Unicode spaces are ordinary text.
 WHITESPACE = " \t\r\n"
+WHITESPACE_RUN = r"[ \t\r\n]*+"
 
 # How hand-kept sheets spell a yes/no value, in any case.
 TRUE_WORDS = ("true", "1", "yes")
@@ -33,7 +34,7 @@ def is_blank(text: Column) -> Column:
 
 def is_word(text: Column, words: tuple[str, ...]) -> Column:
     """Whether the text, trimmed and in any case, is one of the plain ``words``. Never null."""
-    pattern = rf"(?i)\A[{WHITESPACE}]*(?:{'|'.join(words)})[{WHITESPACE}]*\z"
+    pattern = rf"(?i)\A{WHITESPACE_RUN}(?:{'|'.join(words)}){WHITESPACE_RUN}\z"
     return F.coalesce(text.rlike(pattern), F.lit(False))
 
 

@@ -83,7 +83,7 @@ def summarize_export(events: DataFrame, order: Sequence[str]) -> DataFrame:
     Labels are the last ones sent. Browsers report growing counters, so the measures are the
     largest ones sent; a session that reported no event count gets its number of rows.
     """
-    position = F.struct(*map(column, order))
+    position = F.struct(*map(column, order)) if len(order) > 1 else column(order[0])
     last = {
         label: last_label(F.col(label), position)
         for label in ("variant", "persona", "run_label", "data_source")

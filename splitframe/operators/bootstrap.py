@@ -3,15 +3,16 @@
 Resampling n sessions with replacement is a multinomial draw over their distinct values, so no
 session is ever copied. The draw is made exactly, in two stages: first the n picks of each resample
 are shared out among hash buckets of the values, then every bucket, in parallel, shares its picks
-among its own values. With d distinct values there are about sqrt(d) buckets of sqrt(d) values, so
-neither stage gives one task much to do.
+among its own values. Both the number of buckets and their size grow with the square root of the
+number of distinct values, so neither stage gives one task much to do.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from splitframe.distributed.checkpoints import materialize
@@ -27,6 +28,9 @@ RESAMPLES = 2_000
 # With fewer values than this in an arm, a percentile interval is too narrow to be reported.
 MIN_ARM_VALUES = 30
 
+# Handing a bucket to Python costs about as much as drawing for this many values.
+_VALUES_PER_BUCKET_COST = 64
+
 _ARM = ["metric", "variant"]
 _BUCKET = [*_ARM, "bucket"]
 
@@ -42,39 +46,51 @@ def _share_out(seed: int, picks: np.ndarray, weights: np.ndarray) -> Iterator[np
 
 
 def _pick_buckets(buckets: pd.DataFrame) -> pd.DataFrame:
+    """For one arm, how many of each resample's n picks fall in each bucket."""
     buckets = buckets.sort_values("bucket")
     sizes = buckets["size"].to_numpy()
-    picks = np.full(buckets["resamples"].iloc[0], sizes.sum())
-    return buckets[_BUCKET].assign(picks=list(_share_out(buckets["seed"].iloc[0], picks, sizes)))
+    picks = _share_out(buckets["seed"].iloc[0], np.full(buckets["resamples"].iloc[0], sizes.sum()), sizes)
+    return buckets[_BUCKET].assign(n=sizes.sum(), picks=list(picks))
 
 
 def _pick_values(values: pd.DataFrame, bucket: pd.DataFrame) -> pd.DataFrame:
+    """For one bucket, the sum of the values that each resample picks from it."""
     values = values.sort_values(VALUE)
-    shares = _share_out(bucket["seed"].iloc[0], bucket["picks"].iloc[0], values[COPIES].to_numpy())
-    return bucket[_ARM].assign(sums=[sum(value * taken for value, taken in zip(values[VALUE], shares))])
+    picks = _share_out(bucket["seed"].iloc[0], bucket["picks"].iloc[0], values[COPIES].to_numpy())
+    return bucket[[*_ARM, "n"]].assign(sums=[sum(value * taken for value, taken in zip(values[VALUE], picks))])
 
 
-def _resampled_sums(counts: DataFrame, resamples: int, seed: int) -> DataFrame:
-    """Each bucket's part of the sum of each arm's ``resample``."""
+def _resampled_means(counts: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """The ``mean`` of each ``resample`` of each arm."""
     ship_by_value(__name__)
-    n_buckets = max(1, round(counts.count() ** 0.5 / 8))
+    n_buckets = 1 + math.isqrt(counts.count() // _VALUES_PER_BUCKET_COST)
     values = counts.withColumn("bucket", F.pmod(F.xxhash64(VALUE), F.lit(n_buckets)))
-    buckets = (
+    picks = (
         values.groupBy(*_BUCKET)
         .agg(F.sum(COPIES).alias("size"))
         .withColumns({"resamples": F.lit(resamples), "seed": random_key(seed, "arm", *map(F.col, _ARM))})
         .groupBy(*_ARM)
-        .applyInPandas(_pick_buckets, "metric string, variant string, bucket bigint, picks array<bigint>")
+        .applyInPandas(_pick_buckets, "metric string, variant string, bucket bigint, n bigint, picks array<bigint>")
         .withColumn("seed", random_key(seed, "bucket", *map(F.col, _BUCKET)))
     )
-    # The work is in the draws, not the bytes, so the number of tasks must not follow the size.
-    tasks = parallelism(counts)
-    sides = (side.repartition(tasks, *_BUCKET).groupBy(*_BUCKET) for side in (values, materialize(buckets)))
-    by_value, by_bucket = sides
-    sums = by_value.cogroup(by_bucket).applyInPandas(
-        _pick_values, "metric string, variant string, sums array<double>"
+
+    def by_bucket(side: DataFrame) -> GroupedData:
+        # The work is in the draws, not the bytes, so the number of tasks must not follow the size.
+        return side.repartition(parallelism(side), *_BUCKET).groupBy(*_BUCKET)
+
+    parts = (
+        by_bucket(values)
+        .cogroup(by_bucket(materialize(picks)))
+        .applyInPandas(_pick_values, "metric string, variant string, n bigint, sums array<double>")
+        .select(*_ARM, "n", F.posexplode("sums").alias("resample", "part"))
     )
-    return sums.select(*_ARM, F.posexplode("sums").alias("resample", "part"))
+    # Adding the buckets' parts in sorted order makes the interval repeatable to the last bit.
+    total = F.aggregate(F.sort_array(F.collect_list("part")), F.lit(0.0), lambda so_far, part: so_far + part)
+    return parts.groupBy(*_ARM, "n", "resample").agg((total / F.col("n")).alias("mean"))
+
+
+def _in_arm(arm: str, name: str) -> Column:
+    return F.max(F.when(F.col("variant") == arm, F.col(name)))
 
 
 def bootstrap_intervals(
@@ -88,37 +104,22 @@ def bootstrap_intervals(
 
     The same seed and values give the same interval, however the rows are partitioned.
     """
-    in_a, in_b = (F.col("variant") == arm for arm in ARMS)
-    n_a, n_b = F.col("n_a"), F.col("n_b")
-    sum_a, sum_b = (F.sum(F.when(in_arm, F.col("part"))) for in_arm in (in_a, in_b))
-
+    arm_a, arm_b = ARMS
+    difference = (_in_arm(arm_b, "mean") - _in_arm(arm_a, "mean")).alias("difference_b_minus_a")
     counts = value_counts(metric_values(sessions, measures), _ARM, F.col("value"))
-    observed = counts.withColumn("part", F.col(VALUE) * F.col(COPIES)).groupBy("metric").agg(
-        F.sum(F.when(in_a, F.col(COPIES))).alias("n_a"),
-        F.sum(F.when(in_b, F.col(COPIES))).alias("n_b"),
-        sum_a.alias("sum_a"),
-        sum_b.alias("sum_b"),
-    )
-    difference = F.col("sum_b") / n_b - F.col("sum_a") / n_a
 
-    # Adding a resample's few parts in sorted order makes the interval repeatable to the last bit.
-    ordered_sums = (
-        F.aggregate(F.sort_array(F.collect_list(F.when(in_arm, F.col("part")))), F.lit(0.0), lambda a, b: a + b)
-        for in_arm in (in_a, in_b)
+    arms = counts.groupBy(*_ARM).agg(
+        F.sum(COPIES).alias("n"), (F.sum(F.col(VALUE) * F.col(COPIES)) / F.sum(COPIES)).alias("mean")
     )
-    resampled = _resampled_sums(counts, resamples, seed).groupBy("metric", "resample").agg(
-        *(total.alias(name) for total, name in zip(ordered_sums, ("sum_a", "sum_b")))
+    observed = arms.groupBy("metric").agg(
+        _in_arm(arm_a, "n").alias("n_a"), _in_arm(arm_b, "n").alias("n_b"), difference
     )
-    large_enough = observed.where(F.least(n_a, n_b) >= MIN_ARM_VALUES).select("metric", n_a, n_b)
-    intervals = resampled.join(large_enough, "metric").groupBy("metric").agg(
-        F.percentile(difference, (1 - confidence) / 2).alias("ci_low"),
-        F.percentile(difference, (1 + confidence) / 2).alias("ci_high"),
+
+    resampled = _resampled_means(counts, resamples, seed).where(F.col("n") >= MIN_ARM_VALUES)
+    intervals = resampled.groupBy("metric", "resample").agg(difference).groupBy("metric").agg(
+        F.percentile("difference_b_minus_a", (1 - confidence) / 2).alias("ci_low"),
+        F.percentile("difference_b_minus_a", (1 + confidence) / 2).alias("ci_high"),
     )
 
     listed = small_table(sessions.sparkSession, [(name,) for name in measures], "metric string")
-    return (
-        listed.join(observed, "metric", "left")
-        .join(intervals, "metric", "left")
-        .select("metric", n_a, n_b, difference.alias("difference_b_minus_a"), "ci_low", "ci_high")
-        .fillna(0, ["n_a", "n_b"])
-    )
+    return listed.join(observed, "metric", "left").join(intervals, "metric", "left").fillna(0, ["n_a", "n_b"])

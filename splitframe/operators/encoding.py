@@ -15,25 +15,23 @@ CODE_SUFFIX = "_encoded"
 def code_books(df: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame]:
     """For each column, a table of its distinct non-null values and their codes.
 
-    One scan and one distributed sort serve all columns, whatever their types and sizes.
+    One scan and one distributed sort serve all columns. They are stacked with a slot each, of which
+    a row fills only its own, so that every column keeps its type and with it its order.
     """
     require_columns(df, columns)
     if not columns:
         return {}
     slots = [f"value_{index}" for index in range(len(columns))]
-    spread = df.select(
+    is_own = [F.col("column_index") == index for index in range(len(columns))]
+    copies = df.select(
         F.explode(F.lit(list(range(len(columns))))).alias("column_index"),
         *(column(name).alias(slot) for name, slot in zip(columns, slots)),
     )
-    own_value = {slot: F.when(F.col("column_index") == i, F.col(slot)) for i, slot in enumerate(slots)}
-    is_present = F.get(F.array(*(F.col(slot).isNotNull() for slot in slots)), F.col("column_index"))
-    values = spread.where(is_present).withColumns(own_value).distinct()
-    codes = with_rank(values, ["column_index"], slots, "code")
+    values = copies.withColumns({slot: F.when(own, F.col(slot)) for slot, own in zip(slots, is_own)})
+    codes = with_rank(values.dropna(how="all", subset=slots).distinct(), ["column_index"], slots, "code")
     return {
-        name: codes.where(F.col("column_index") == index).select(
-            F.col(slots[index]).alias(name), F.col("code").alias(name + CODE_SUFFIX)
-        )
-        for index, name in enumerate(columns)
+        name: codes.where(own).select(slot, "code").toDF(name, name + CODE_SUFFIX)
+        for name, slot, own in zip(columns, slots, is_own)
     }
 
 

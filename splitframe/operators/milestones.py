@@ -9,15 +9,7 @@ from pyspark.sql import functions as F
 
 from splitframe.functions.logic import all_of
 from splitframe.functions.text import without_prefix
-from splitframe.vocabulary import (
-    CLEANING,
-    EXPLORATION,
-    FIRST_KEY_ACTION,
-    KEY_ACTIONS,
-    TASK_COMPLETED,
-    TASK_COMPLETED_VALUE,
-    TASK_STEPS,
-)
+from splitframe.vocabulary import CLEANING, EXPLORATION, KEY_ACTIONS, TASK_COMPLETED_VALUE, TASK_STEPS
 
 # How the value of an exploration starts when it also names the axes.
 PLOT_TYPE_PREFIX = "plot_type="
@@ -66,14 +58,3 @@ def task_completions(actions: DataFrame, steps: tuple[str, ...] = TASK_STEPS) ->
     visits = actions.where(is_action(*steps)).groupBy("visit_id").agg(cause.alias("cause"))
     completed = visits.where(F.col("cause").isNotNull())
     return completed.select("visit_id", "cause.*", F.lit(TASK_COMPLETED_VALUE).alias("event_value"))
-
-
-def visit_milestones(actions: DataFrame) -> DataFrame:
-    """One row per visit and ``milestone`` that it has reached, with the causing action."""
-    details = ("acted_at", "action_name")
-    visits = actions.where(is_action(*KEY_ACTIONS)).groupBy("visit_id").agg(
-        earliest(KEY_ACTIONS, *details).alias(FIRST_KEY_ACTION),
-        completing(TASK_STEPS, *details).alias(TASK_COMPLETED),
-    )
-    causes = visits.unpivot("visit_id", [FIRST_KEY_ACTION, TASK_COMPLETED], "milestone", "cause")
-    return causes.where(F.col("cause").isNotNull()).select("visit_id", "milestone", "cause.*")

@@ -45,17 +45,13 @@ def write_summaries(summaries: DataFrame, path: str) -> WrittenSummaries:
     return WrittenSummaries(table, write_csv(table, path))
 
 
-def measure_enrolled_sessions(spark: SparkSession, log_path: str, manifest_path: str) -> DataFrame:
-    """One summary per manifest row, measured from the stored log, without writing anything."""
-    log = read_table(spark, log_path, position="log_seq", infer_types=False)
-    return summarize_sessions(log, read_table(spark, manifest_path, infer_types=False))
-
-
 def build_session_summary(
     spark: SparkSession, log_path: str, manifest_path: str, output_path: str
 ) -> WrittenSummaries:
     """Roll the event log up to one row per enrolled session and replace the summary table."""
-    return write_summaries(measure_enrolled_sessions(spark, log_path, manifest_path), output_path)
+    log = read_table(spark, log_path, position="log_seq", infer_types=False)
+    manifest = read_table(spark, manifest_path, infer_types=False)
+    return write_summaries(summarize_sessions(log, manifest), output_path)
 
 
 def merge_session_summaries(

@@ -5,17 +5,23 @@ from pyspark.sql import functions as F
 
 from splitframe.distributed.checkpoints import scratch_folder
 from splitframe.operators import bootstrap, inference, models, monitoring
-from splitframe.operators.sessions import combine_summaries, in_cohort
+from splitframe.operators.sessions import combine_summaries, in_cohort, summarize_sessions
 from splitframe.plans import experiment
 from splitframe.queries.inputs import load
-from splitframe.queries.sessions import enrolled_sessions
 from splitframe.vocabulary import MAIN_RUN, PUBLIC_RUN, REAL_USER, SIMULATED
 
 _ARM_COLUMNS = ("metric", "n_a", "n_b", "mean_a", "mean_b", "statistic")
 
 
-def _main_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrolled_sessions(spark, data_dir).where(in_cohort(SIMULATED, MAIN_RUN))
+def _all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summarize_sessions(load(spark, data_dir, "event_log"), load(spark, data_dir, "session_manifest"))
+
+
+def main_run_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summaries of the main run's enrolled sessions. Other runs are skipped in both scans."""
+    in_run = F.col("run_label") == MAIN_RUN
+    log, manifest = load(spark, data_dir, "event_log"), load(spark, data_dir, "session_manifest")
+    return summarize_sessions(log.where(in_run), manifest.where(in_run))
 
 
 def _with_published_p(tests: DataFrame) -> DataFrame:
@@ -43,24 +49,24 @@ def outcome_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variant_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session count and mean metrics of each arm in each run."""
-    return inference.segment_means(enrolled_sessions(spark, data_dir), ["run_label", "variant"])
+    return inference.segment_means(_all_runs(spark, data_dir), ["run_label", "variant"])
 
 
 def persona_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the main run's metrics by persona and arm."""
     output = scratch_folder(spark, "personas")
-    return experiment.write_persona_breakdown(_main_run(spark, data_dir), output)
+    return experiment.write_persona_breakdown(main_run_sessions(spark, data_dir), output)
 
 
 def metric_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box plots of duration and event count in each arm of the main run."""
-    return inference.metric_boxplots(_main_run(spark, data_dir))
+    return inference.metric_boxplots(main_run_sessions(spark, data_dir))
 
 
 def persona_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four tests within every run and persona."""
     segment = ["run_label", "persona"]
-    tests = inference.compare_arms(enrolled_sessions(spark, data_dir), segment)
+    tests = inference.compare_arms(_all_runs(spark, data_dir), segment)
     return _with_published_p(tests.select(*segment, *_ARM_COLUMNS, "p_value"))
 
 
@@ -69,7 +75,7 @@ def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     collected = load(spark, data_dir, "collected_summaries")
     scripted, public = in_cohort(SIMULATED, MAIN_RUN), in_cohort(REAL_USER, run_label=None)
     tests = inference.compare_cohorts(
-        combine_summaries(enrolled_sessions(spark, data_dir), collected),
+        combine_summaries(main_run_sessions(spark, data_dir), collected),
         {SIMULATED: scripted, REAL_USER: public, "pooled": scripted | public},
     )
     return _with_published_p(tests.select("cohort", *_ARM_COLUMNS, "p_value"))
@@ -77,17 +83,17 @@ def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resampled intervals for the main run's two skewed measures, as a check on the t-tests."""
-    return bootstrap.bootstrap_intervals(_main_run(spark, data_dir))
+    return bootstrap.bootstrap_intervals(main_run_sessions(spark, data_dir))
 
 
 def completion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each persona's fitted chance of completing the task in each arm of the main run."""
-    return models.completion_model(_main_run(spark, data_dir))
+    return models.completion_model(main_run_sessions(spark, data_dir))
 
 
 def adjusted_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arm B's effect on duration in the main run, with the persona mix held equal."""
-    return models.adjusted_mean_model(_main_run(spark, data_dir), "session_duration")
+    return models.adjusted_mean_model(main_run_sessions(spark, data_dir), "session_duration")
 
 
 def sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:

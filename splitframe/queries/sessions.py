@@ -12,11 +12,6 @@ def _log_and_manifest(data_dir: str) -> tuple[str, str]:
     return table_path(data_dir, "event_log"), table_path(data_dir, "session_manifest")
 
 
-def enrolled_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary of every manifest row, left lazy so that filters on it reach the log's scan."""
-    return summaries.measure_enrolled_sessions(spark, *_log_and_manifest(data_dir))
-
-
 def build_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return one summary row per enrolled session."""
     output = scratch_folder(spark, "summaries")

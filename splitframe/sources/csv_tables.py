@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from splitframe.errors import InputError
+from splitframe.functions.aggregates import any_true
 from splitframe.functions.columns import column
 from splitframe.functions.text import or_empty
 from splitframe.operators.tidy import nullify_nans
 from splitframe.sources.cell_types import SPARK_TYPES, TEXT, inferred_type
-from splitframe.sources.delimited import split_cells
+from splitframe.sources.delimited import ends_in_open_quote, split_cells
 from splitframe.sources.positions import with_file_position
 from splitframe.sources.storage import Location
 from splitframe.vocabulary import MISSING_TEXT
@@ -44,16 +45,27 @@ def write_csv(df: DataFrame, path: str, separator: str = ",", **options: str) ->
     return written.get["rows"]
 
 
-def _may_span_lines(spark: SparkSession, path: str) -> bool:
-    """Whether files must be read whole, as quoted cells might hold line breaks.
+def _must_be_read_whole(spark: SparkSession, path: str, separator: str) -> bool:
+    """Whether reading the files line by line would go wrong, found by one parallel scan.
 
-    A file read whole is one task. If that would matter, a parallel scan looks for a line that ends
-    inside quotes, and without one the files are split like any text.
+    It would break a quoted cell that spans lines, and skip a record of only white space. Without
+    either, large files can be split across tasks. A quote that is never closed is rejected here,
+    because Spark's reader would silently take the rest of the file for that one cell.
     """
-    lines = spark.read.text(path)
-    if lines.rdd.getNumPartitions() <= len(lines.inputFiles()):
-        return True
-    return not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+    line = F.col("value")
+    looks_empty = (F.ascii(line) <= ord(" ")) & line.rlike(r"\A[\x00- ]++\z")
+    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    suspect = spark.read.text(path).where(line.contains('"') | looks_empty)
+    files = suspect.groupBy("_metadata.file_path").agg(
+        any_true(ends_in_open_quote(line, separator)).alias("spans_lines"),
+        any_true(looks_empty).alias("has_blank_record"),
+        (F.sum(n_quotes) % 2 == 1).alias("odd_quotes"),
+    )
+    awkward = files.where("spans_lines OR has_blank_record")
+    worst = awkward.withColumn("unclosed", F.expr("spans_lines AND odd_quotes")).orderBy(F.desc("unclosed")).first()
+    if worst and worst.unclosed:
+        raise InputError(f"Cannot read {worst.file_path}: unclosed quote.")
+    return worst is not None
 
 
 def _header(spark: SparkSession, path: str, separator: str) -> list[str]:
@@ -67,7 +79,7 @@ def _header(spark: SparkSession, path: str, separator: str) -> list[str]:
 def read_csv_as(spark: SparkSession, path: str, schema: StructType, separator: str = ",") -> DataFrame:
     """Read what ``write_csv`` wrote, with a known schema. A value that does not fit fails the job."""
     reader = spark.read.options(**_DIALECT, sep=separator, mode="FAILFAST")
-    return reader.csv(path, schema, multiLine=_may_span_lines(spark, path))
+    return reader.csv(path, schema, multiLine=True)
 
 
 def read_csv(
@@ -80,7 +92,8 @@ def read_csv(
     """Read a delimited file, or a folder of files with the same header, keeping names verbatim.
 
     ``NA`` is null, and so is an empty cell outside text columns. Each column gets the narrowest of
-    boolean, int, double and string that fits all of its cells, unless ``infer_types`` is off.
+    boolean, int, double and string that fits all of its cells, and the same pass rejects records
+    with more cells than headers. Without ``infer_types`` all is text and such cells are ignored.
     """
     names = _header(spark, path, separator)
     # Spark compares every file's header with the schema, but only if the names can serve as one.
@@ -90,7 +103,7 @@ def read_csv(
     raw = reader.csv(
         path,
         StructType([StructField(slot, StringType()) for slot in (*slots, _RAGGED)]),
-        multiLine=_may_span_lines(spark, path),
+        multiLine=_must_be_read_whole(spark, path, separator),
         enforceSchema=not checkable,
         columnNameOfCorruptRecord=_RAGGED,
     )

@@ -88,7 +88,8 @@ def replace_table(df: DataFrame, path: str, file_format: str = PARQUET) -> None:
 
     The rows are written beside the path and then renamed into place, in the same folder layout. A
     stop at any point leaves a complete copy, which ``finish_replacement`` restores if need be. The
-    earlier table is kept as ``<path>.replaced-<id>`` until its owner removes it.
+    earlier table is kept as ``<path>.replaced-<id>`` until its owner removes it. The file system
+    must rename folders atomically, as HDFS and local disks do.
     """
     target = Location(df.sparkSession, path)
     staged = target.with_suffix(_STAGED)

@@ -18,13 +18,29 @@ from splitframe.session import parallelism
 from splitframe.sources.storage import Location
 
 
+def _arrow_uri(folder: Location) -> str | None:
+    """The folder as Arrow names it, or None if Arrow cannot reach its file system."""
+    uri = quote(folder.qualified, safe="/:@").replace("s3a://", "s3://", 1)
+    try:
+        FileSystem.from_uri(uri)
+    except (OSError, pa.ArrowException):
+        return None
+    return uri
+
+
 def write_text_files(lines: DataFrame, folder: str, file_name: Column, order: Column, text: Column) -> None:
     """Create or replace one file in ``folder`` per name, holding its lines in order.
 
     Lines are streamed, and a file is moved into place only when it is complete, so a task can be
-    lost or run twice. The folder may be on any file system that Arrow can reach.
+    lost or run twice. On a file system that only Hadoop can reach, each file becomes a folder
+    ``name=<file>`` of a partitioned write instead.
     """
-    uri = quote(Location(lines.sparkSession, folder).qualified, safe="/:@").replace("s3a://", "s3://", 1)
+    named = lines.select(file_name.alias("name"), order.alias("order"), text.alias("text"))
+    arranged = named.repartition(parallelism(lines), "name").sortWithinPartitions("name", "order").drop("order")
+    uri = _arrow_uri(Location(lines.sparkSession, folder))
+    if uri is None:
+        arranged.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("name").text(folder)
+        return
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
@@ -37,6 +53,4 @@ def write_text_files(lines: DataFrame, folder: str, file_name: Column, order: Co
             file_system.move(draft, f"{root}/{name.replace('%', '%25').replace('/', '%2F')}")
         return iter(())
 
-    named = lines.select(file_name.alias("name"), order.alias("order"), text.alias("text"))
-    arranged = named.repartition(parallelism(lines), "name").sortWithinPartitions("name", "order")
     arranged.mapInArrow(write, "nothing int").write.format("noop").mode("append").save()

@@ -3,9 +3,8 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from splitframe.session import small_table
 from splitframe.sources.storage import Location
@@ -44,10 +43,10 @@ class KeyedTable:
         if is_snapshot:
             (folder / "_SNAPSHOT").write_text("")
 
-    def upserting(self, aggregated: DataFrame) -> DataStreamWriter:
-        """A writer that keeps this table equal to a streaming aggregation."""
-        writer = aggregated.writeStream.outputMode("update")
-        return writer.foreachBatch(lambda changed, batch_id: self.write(batch_id, changed))
+    def write_new(self, batch_id: int, rows: DataFrame, key_range: Column) -> None:
+        """Store the rows that the table does not hold yet. ``key_range`` says where to look for them."""
+        stored = self.read(before=batch_id).where(key_range)
+        self.write(batch_id, rows.join(stored, stored.columns, "left_anti"))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a batch."""

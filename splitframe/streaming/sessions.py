@@ -31,7 +31,8 @@ def upsert_sessions(events: DataFrame, output_path: str, progress: Progress) ->
     table = session_table(events.sparkSession, output_path)
     sessions = nulls_as_empty(identified(events), "run_label").groupBy(*table.keys)
     metrics = sessions.agg(*session_metrics(), F.max("log_seq").alias("last_log_seq"))
-    return progress.start(table.upserting(metrics))
+    changes = metrics.writeStream.outputMode("update")
+    return progress.start(changes.foreachBatch(lambda changed, batch_id: table.write(batch_id, changed)))
 
 
 def _newly_ended(update: Update) -> DataFrame:

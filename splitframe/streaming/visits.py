@@ -10,16 +10,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from splitframe.distributed.skew import lookup_join
 from splitframe.functions.dates import seconds_between
+from splitframe.functions.logic import any_of
 from splitframe.operators.heartbeats import heartbeats
-from splitframe.operators.milestones import completing, earliest, is_action, visit_milestones
+from splitframe.operators.milestones import completing, earliest, is_action
 from splitframe.streaming.keyed_table import KeyedTable
 from splitframe.streaming.runner import Progress, Update, for_each_update
-from splitframe.vocabulary import DISCONNECT, KEY_ACTIONS, LANDING_VIEW, OUTCOMES, PAGE_EXITS, TASK_STEPS
+from splitframe.vocabulary import (
+    DISCONNECT,
+    FIRST_KEY_ACTION,
+    KEY_ACTIONS,
+    LANDING_VIEW,
+    OUTCOMES,
+    PAGE_EXITS,
+    TASK_COMPLETED,
+    TASK_STEPS,
+)
 
 _STOPS = (*PAGE_EXITS, DISCONNECT)
 _LOGGED_ACTIONS = (LANDING_VIEW, *KEY_ACTIONS)
 
 
+def _named(actions: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    return actions.where(is_action(*names)).select("visit_id", "action_id", "action_name", "acted_at")
+
+
 def _id_range(changed: DataFrame) -> Column:
     """A filter that holds for all changed visits. Ids grow with time, so it skips old files."""
     low, high = changed.agg(F.min("visit_id"), F.max("visit_id")).first()
@@ -40,7 +54,18 @@ def milestone_table(spark: SparkSession, path: str) -> KeyedTable:
 def track_milestones(actions: DataFrame, output_path: str, progress: Progress) -> StreamingQuery:
     """Keep each visit's first key action and task completion, each once, with its cause."""
     table = milestone_table(actions.sparkSession, output_path)
-    return progress.start(table.upserting(visit_milestones(actions)))
+    details = ("acted_at", "action_name")
+    causes = {FIRST_KEY_ACTION: earliest(KEY_ACTIONS, *details), TASK_COMPLETED: completing(TASK_STEPS, *details)}
+    first_ids = {name: F.min(F.when(is_action(name), F.col("action_id"))) for name in KEY_ACTIONS}
+
+    def write(update: Update) -> None:
+        # A milestone can move only when a visit's first action of some kind arrives.
+        moved = update.keys.where(any_of(F.col("total")[name] == F.col("batch")[name] for name in first_ids))
+        reached = moved.select("visit_id", "total.*").unpivot("visit_id", list(causes), "milestone", "cause")
+        milestones = reached.dropna(subset="cause").select("visit_id", "milestone", "cause.*")
+        table.write_new(update.batch_id, milestones, _id_range(moved))
+
+    return progress.start(for_each_update(_named(actions, KEY_ACTIONS), ["visit_id"], causes | first_ids, write))
 
 
 def heartbeat_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -74,9 +99,8 @@ def emit_heartbeats(
         stored = lookup_join(nearby, revised, ["visit_id"], "left_semi")
         table.write(update.batch_id, beats.join(stored, keys, "left_anti"), stored.join(beats, keys, "left_anti"))
 
-    stops = actions.where(is_action(*_STOPS)).select("visit_id", "action_id", "action_name", "acted_at")
     state = {"stop": earliest(_STOPS, "acted_at"), "n_stops": F.count("*")}
-    return progress.start(for_each_update(stops, ["visit_id"], state, write))
+    return progress.start(for_each_update(_named(actions, _STOPS), ["visit_id"], state, write))
 
 
 def exit_summary_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -130,14 +154,12 @@ def summarize_exits(
         changed = update.keys.where(F.col("batch.first_id") <= F.col("total.exit.action_id"))
         nearby = _id_range(changed)
         openings = _openings(spark, visits_path).where(nearby)
-        table.write(update.batch_id, _exit_summaries(changed, openings, seen.read().where(nearby)))
+        table.write_new(update.batch_id, _exit_summaries(changed, openings, seen.read().where(nearby)), nearby)
 
-    relevant = actions.where(is_action(*_LOGGED_ACTIONS, *PAGE_EXITS))
     state = {
         "first_id": F.min("action_id"),
         "exit": earliest(PAGE_EXITS, "acted_at", "action_name"),
         "first_key_action_taken": earliest(KEY_ACTIONS),
         "task_completed": completing(TASK_STEPS),
     }
-    rows = relevant.select("visit_id", "action_id", "action_name", "acted_at")
-    return progress.start(for_each_update(rows, ["visit_id"], state, write))
+    return progress.start(for_each_update(_named(actions, _LOGGED_ACTIONS + PAGE_EXITS), ["visit_id"], state, write))

@@ -33,7 +33,9 @@ def largest_share(df) -> float:
 
 def test_only_a_dominant_key_is_hot(table, as_if_huge):
     df = table(SKEWED_SCHEMA, skewed_rows())
-    assert values(df.where(find_hot_keys(probe(df), ["key"])).select("key").distinct(), "key") == ["hot"]
+    hot = find_hot_keys(probe(df), ["key"])
+    assert set(values(df.where(hot.is_hot), "key")) == {"hot"}
+    assert set(values(df.where(~hot.is_hot), hot.pieces)) == {1}
     assert find_hot_keys(probe(df), ["seq"]) is None
     assert find_hot_keys(probe(df.limit(0)), ["key"]) is None
 

@@ -6,8 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from splitframe.operators import profiling
 from splitframe.queries import cleaning, experiment, exploration
 from splitframe.queries.inputs import table_path
+from tests.compare import rows
 
 
 def assert_near_quantile(estimate: float, column: pd.Series, level: float) -> None:
@@ -48,6 +50,12 @@ def test_estimated_distinct_counts(spark, data_dir):
         assert row.is_grouping == (1 < row.distinct_estimate <= max(20, math.ceil(len(air) / 10)))
 
 
+def test_estimates_skip_missing_values_but_count_empty_text(table):
+    df = table("x double, text string", [(1.0, ""), (2.0, " "), (3.0, ""), (math.nan, None), (None, "a")])
+    assert rows(profiling.approx_numeric_quartiles(df)) == [("x", 3, 2, 1.0, 1.0, 2.0, 3.0, 3.0)]
+    assert rows(profiling.approx_column_cardinality(df)) == [("text", 5, 1, 3, True)]
+
+
 def test_estimated_daily_sessions(spark, data_dir):
     log = pd.read_parquet(table_path(data_dir, "event_log"))
     log = log[(log.session_id != "") & log.variant.isin(["A", "B"])]

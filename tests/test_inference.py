@@ -11,7 +11,6 @@ from splitframe import schemas
 from splitframe.operators import inference, models
 from splitframe.operators.bootstrap import bootstrap_intervals
 from splitframe.queries import experiment
-from splitframe.queries.sessions import enrolled_sessions
 from tests.compare import rows, values
 
 
@@ -25,7 +24,7 @@ def arms(table):
 
 @pytest.fixture(scope="module")
 def main_run(spark, data_dir) -> pd.DataFrame:
-    return enrolled_sessions(spark, data_dir).where("run_label = 'full' and variant in ('A', 'B')").toPandas()
+    return experiment.main_run_sessions(spark, data_dir).where("variant in ('A', 'B')").toPandas()
 
 
 def hundred_values(total: float, squares: float) -> list[float]:

@@ -124,6 +124,15 @@ def test_a_late_stop_withdraws_or_adds_only_the_beats_that_differ(spark, table,
     assert spark.read.parquet(feed.output).where("visit_id = 2").count() == 2
 
 
+def test_a_milestone_is_written_again_only_if_a_late_action_moves_it(spark, table, tmp_path):
+    feed = Feed(spark, tmp_path, visits.track_milestones)
+    feed.deliver(table(schemas.ACTIONS, [action(5, 1, "eda_generated")]))
+    feed.deliver(table(schemas.ACTIONS, [action(5, 1, "eda_generated"), action(6, 1, "cleaning_applied")]))
+    assert values(spark.read.parquet(feed.output), "action_id") == [5]
+    feed.deliver(table(schemas.ACTIONS, [action(2, 1, "upload_clicked")]))
+    assert values(visits.milestone_table(spark, feed.output).read(), "action_id") == [2]
+
+
 def test_a_long_visit_beats_without_gaps(table):
     span = table("visit int, opened timestamp_ntz, stopped timestamp_ntz", [(1, at(0), at(250_019))])
     beats = heartbeats(span, "visit", F.col("opened"), F.col("stopped"))

@@ -113,6 +113,7 @@ def test_a_folder_of_workbooks_is_one_table(read):
         ({"a.pdf": "?"}, "supported types"),
         ({"a.csv": ""}, "no header"),
         ({"a.csv": "a,b\n1,2\n1,2,3\n"}, "more cells than headers"),
+        ({"a.csv": 'a,b\n1,"cut\n2,3\n'}, "unclosed quote"),
         ({"a.json": "[1]", "b.json": "[1"}, "b.json"),
     ],
 )

@@ -14,6 +14,7 @@ from splitframe.functions.names import base_name, safe_names
 from splitframe.plans.uploads import ingest_uploads, prepare_uploads
 from splitframe.queries import uploads as queries
 from splitframe.queries.inputs import load
+from splitframe.sources import text_files
 from splitframe.sources.json_tables import decode_json
 from splitframe.sources.records import cells, rejected_files
 from splitframe.sources.uploads import upload_records
@@ -274,6 +275,13 @@ def test_ingesting_a_folder(spark, tmp_path):
     assert reasons["c é+.xlsx"].startswith("unreadable workbook") and reasons["d.png"] == "unsupported file type"
 
 
+def test_cleaned_files_are_folders_where_only_hadoop_can_write(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "_arrow_uri", lambda folder: None)
+    (tmp_path / "a.csv").write_text("n\n" + "\n".join(map(str, range(50))))
+    prepare_uploads(spark, str(tmp_path / "a.csv"), str(tmp_path / "out"))
+    assert csv_rows(tmp_path / "out" / "cleaned" / "name=a.csv.cleaned.csv") == [(str(n),) for n in range(50)]
+
+
 def test_each_upload_replaces_its_own_cleaned_file(spark, tmp_path, either_plan):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "bad.csv").write_text("a\n1,2")
