@@ -6,7 +6,7 @@ at the wanted ranks are kept. Quantiles interpolate linearly at sorted position
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from splitframe.distributed.checkpoints import materialize
 from splitframe.distributed.running import group_total, sum_so_far, with_running
 from splitframe.distributed.skew import probe
-from splitframe.functions.columns import column, stacked
+from splitframe.distributed.stacking import column_stats, stacked
+from splitframe.functions.columns import column
 from splitframe.functions.logic import any_of
 from splitframe.functions.numbers import double_array, nan_as_null, number
-from splitframe.session import MIN_HOT_ROWS, parallelism
+from splitframe.session import MIN_HOT_ROWS
 
 VALUE = "__value"
 COPIES = "__copies"
@@ -80,29 +81,28 @@ def group_quantiles(counts: DataFrame, keys: Sequence[str], levels: Mapping[str,
     return _neighbours(counts, keys, levels).withColumns(quantiles)
 
 
-def sketch_columns(df: DataFrame, columns: Sequence[str], levels: Column) -> DataFrame:
-    """Per ``column_index``: counts, extremes and ``estimates`` of an array of quantile levels."""
-    # One sketch per task instead of one per input file keeps the final merge small.
-    values = stacked(df, map(number, columns)).coalesce(4 * parallelism(df))
-    return values.groupBy("column_index").agg(
-        F.count("value").alias("n_values"),
-        F.count_if(F.col("value").isNull()).alias("n_missing"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.percentile_approx("value", levels, SKETCH_ACCURACY).alias("estimates"),
+def sketch_columns(df: DataFrame, columns: Sequence[str], levels: Iterable[float]) -> DataFrame:
+    """Per ``column_name``: counts, extremes and an array of ``estimates`` of the quantile levels."""
+    return column_stats(
+        df,
+        {name: number(name) for name in columns},
+        n_values=F.count("value"),
+        min_value=F.min("value"),
+        max_value=F.max("value"),
+        estimates=F.percentile_approx("value", double_array(levels), SKETCH_ACCURACY),
     )
 
 
 def _probed_brackets(df: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> dict[str, list[Bracket]]:
     """For the columns with values in a probe, a range around each level that very probably holds its quantile."""
-    grid = double_array(step / _GRID_STEPS for step in range(_GRID_STEPS + 1))
+    grid = [step / _GRID_STEPS for step in range(_GRID_STEPS + 1)]
     brackets = {}
     for sketch in sketch_columns(probe(df), columns, grid).where("n_values > 0").collect():
         # Five standard errors of a rank in the probe, plus the coarseness of the grid.
         margin = math.ceil(2.5 / math.sqrt(sketch.n_values) * _GRID_STEPS) + 1
         edges = [-math.inf, *sketch.estimates[1:-1], math.inf]
         steps = (round(level * _GRID_STEPS) for level in sorted(levels))
-        brackets[columns[sketch.column_index]] = [
+        brackets[sketch.column_name] = [
             (edges[max(step - margin, 0)], edges[min(step + margin, _GRID_STEPS)]) for step in steps
         ]
     return brackets
@@ -162,8 +162,8 @@ def column_quantiles(
         return {}
     if not approximate:
         return _exact_quantiles(df, columns, levels, F.lit(1), _probed_brackets(df, columns, levels))
-    estimates = dict(sketch_columns(df, columns, double_array(levels)).select("column_index", "estimates").collect())
-    return {name: estimates.get(index) or [None] * len(levels) for index, name in enumerate(columns)}
+    estimates = dict(sketch_columns(df, columns, levels).select("column_name", "estimates").collect())
+    return {name: estimates[name] or [None] * len(levels) for name in columns}
 
 
 def counted_quantiles(

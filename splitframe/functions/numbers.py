@@ -13,8 +13,8 @@ INTEGER_PATTERN = r"\A *[+-]?[0-9]++ *\z"
 
 
 def nan_as_null(value: Column) -> Column:
-    """The value, with NaN as null."""
-    return F.when(~F.isnan(value), value)
+    """A floating-point value, with NaN as null."""
+    return F.nanvl(value, F.lit(None))
 
 
 def finite(value: Column) -> Column:

@@ -6,22 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from splitframe.distributed.stacking import column_stats
 from splitframe.errors import InputError
-from splitframe.functions.columns import (
-    TEMPORAL_TYPES,
-    column,
-    columns_of_type,
-    require_columns,
-    stacked,
-    text_columns,
-)
+from splitframe.functions.columns import TEMPORAL_TYPES, column, columns_of_type, require_columns, text_columns
 from splitframe.functions.dates import parse_date
 from splitframe.functions.text import is_blank
-from splitframe.session import small_table
 
 # The share of a text column's rows that must be dates or blank for it to count as a date column.
 MIN_DATE_SHARE = 0.8
 
+_KNOWN_DATE = "2000-01-01"
+
 
 def date_of(df: DataFrame, name: str) -> Column:
     """A text, date or timestamp column as dates. Text that is no date gives null."""
@@ -45,26 +40,20 @@ def profile_date_columns(df: DataFrame, min_share: float = MIN_DATE_SHARE) -> Da
     Date and timestamp columns are always ``converted``. A text column is if some value is a date
     and dates and blanks together make up at least ``min_share`` of the rows.
     """
-    names = columns_of_type(df, (StringType, *TEMPORAL_TYPES))
-    text = text_columns(df)
-    candidates = small_table(
-        df.sparkSession,
-        [(index, name, name in text) for index, name in enumerate(names)],
-        "column_index int, column_name string, is_text boolean",
-    )
-    # A typed value is a date whatever it is, so only its presence is carried along.
-    values = [column(name) if name in text else F.when(column(name).isNotNull(), "date") for name in names]
+    typed = columns_of_type(df, TEMPORAL_TYPES)
+    # A typed value is a date whatever it is, so one known date stands for all and is never parsed.
+    texts = {name: column(name) for name in text_columns(df)}
+    texts |= {name: F.when(column(name).isNotNull(), _KNOWN_DATE) for name in typed}
     value = F.col("value")
-    is_typed = F.col("column_index").isin([index for index, name in enumerate(names) if name not in text])
-    counts = stacked(df, values).groupBy("column_index").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(is_blank(value)).alias("n_blank"),
-        F.sum((value.isNotNull() & (is_typed | parse_date(value).isNotNull())).cast("int")).alias("n_parsed"),
-    )
+    counts = column_stats(
+        df,
+        texts,
+        n_filled=F.count_if(~is_blank(value)),
+        n_parsed=F.count(F.when((value == _KNOWN_DATE) | parse_date(value).isNotNull(), 1)),
+    ).withColumn("n_blank", F.col("n_rows") - F.col("n_filled"))
     share = F.try_divide(F.col("n_parsed") + F.col("n_blank"), F.col("n_rows"))
-    converted = ~F.col("is_text") | ((F.col("n_parsed") > 0) & (share >= min_share))
-    profile = candidates.join(counts, "column_index", "left").fillna(0)
-    return profile.select("column_name", "n_rows", "n_blank", "n_parsed", converted.alias("converted"))
+    converted = F.col("column_name").isin(typed) | ((F.col("n_parsed") > 0) & (share >= min_share))
+    return counts.select("column_name", "n_rows", "n_blank", "n_parsed", converted.alias("converted"))
 
 
 def find_date_columns(df: DataFrame, min_share: float = MIN_DATE_SHARE) -> list[str]:

@@ -2,16 +2,11 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splitframe.functions.columns import (
-    column,
-    column_stats,
-    data_columns,
-    numeric_columns,
-    stacked,
-)
+from splitframe.distributed.stacking import column_stats, stacked, stacked_name
+from splitframe.functions.columns import column, data_columns, numeric_columns
 from splitframe.functions.numbers import number
 
 PREVIEW_ROWS = 10
@@ -41,16 +36,6 @@ def filter_levels(df: DataFrame, name: str | None, levels: Collection[str] | Non
     return df.where(chosen | column(name).isNull() if None in levels else chosen)
 
 
-def _slider(value: Column) -> dict[str, Column]:
-    low, high = F.min(value), F.max(value)
-    return {
-        "min_value": low,
-        "max_value": high,
-        "slider_min": F.when(F.abs(low) < _WHOLE_FROM, F.floor(low)).otherwise(low),
-        "slider_max": F.when(F.abs(high) < _WHOLE_FROM, F.ceil(high)).otherwise(high),
-    }
-
-
 def filter_domains(df: DataFrame, position: str | None = None) -> DataFrame:
     """What each column can be filtered by.
 
@@ -59,11 +44,17 @@ def filter_domains(df: DataFrame, position: str | None = None) -> DataFrame:
     """
     numeric = numeric_columns(df, data_columns(df, position))
     others = [name for name in data_columns(df, position) if name not in numeric]
-    levels = stacked(df, (column(name).cast("string") for name in others)).distinct().select(
-        F.get(F.lit(others), F.col("column_index")).cast("string").alias("column_name"),
-        F.col("value").cast("string").alias("level_value"),
-    )
-    ranges = column_stats(df, {name: number(name) for name in numeric}, _slider)
+    distinct = stacked(df, (column(name).cast("string") for name in others)).distinct()
+    levels = distinct.select(stacked_name(others), F.col("value").cast("string").alias("level_value"))
+    low, high = F.min("value").cast("double"), F.max("value").cast("double")
+    ranges = column_stats(
+        df,
+        {name: number(name) for name in numeric},
+        min_value=low,
+        max_value=high,
+        slider_min=F.when(F.abs(low) < _WHOLE_FROM, F.floor(low)).otherwise(low),
+        slider_max=F.when(F.abs(high) < _WHOLE_FROM, F.ceil(high)).otherwise(high),
+    ).drop("n_rows")
     return levels.unionByName(ranges, allowMissingColumns=True)
 
 

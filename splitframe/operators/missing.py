@@ -9,14 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitframe.distributed.quantiles import column_quantiles
+from splitframe.distributed.stacking import column_stats, stacked
 from splitframe.errors import require_choice
-from splitframe.functions.columns import (
-    column,
-    column_stats,
-    numeric_columns,
-    stacked,
-    text_columns,
-)
+from splitframe.functions.columns import column, numeric_columns, text_columns
 from splitframe.functions.logic import all_of
 from splitframe.functions.numbers import nan_as_null, number
 from splitframe.functions.text import non_empty
@@ -43,8 +38,7 @@ def _numeric_fills(df: DataFrame, names: Sequence[str], method: str) -> dict[str
     if method == "median":
         return {name: median for name, (median,) in column_quantiles(df, names, [0.5]).items()}
     if method == "mean":
-        values = {name: number(name) for name in names}
-        means = column_stats(df, values, lambda value: {"mean": nan_as_null(F.avg(value))})
+        means = column_stats(df, {name: number(name) for name in names}, mean=nan_as_null(F.avg("value")))
         return {row.column_name: row.mean for row in means.collect()}
     return dict.fromkeys(names, 0.0)
 

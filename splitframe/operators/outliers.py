@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from splitframe.distributed.checkpoints import materialize
 from splitframe.distributed.quantiles import COPIES, column_quantiles, counted_quantiles
 from splitframe.functions.columns import numeric_columns
-from splitframe.functions.logic import any_of
+from splitframe.functions.logic import all_of
 from splitframe.functions.numbers import clamp, number
 
 # Fences lie this many interquartile ranges beyond the quartiles.
@@ -52,10 +52,11 @@ def clamp_to_fences(df: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
     return df.withColumns({name: clamp(number(name), f.low, f.high) for name, f in fences.items()})
 
 
-def has_outlier(fences: Mapping[str, Fences]) -> Column:
-    """Whether a row lies strictly beyond the fences of any column. Never null."""
-    beyond = (~number(name).between(f.low, f.high) for name, f in fences.items())
-    return F.coalesce(any_of(beyond), F.lit(False))
+def within_fences(fences: Mapping[str, Fences]) -> Column:
+    """Whether each of a row's values is missing or inside its fences. Never null."""
+    # One separate term per column: below a join, a single condition over many rescaled columns
+    # makes Catalyst derive a constraint for every subset of them.
+    return all_of(F.coalesce(number(name).between(f.low, f.high), F.lit(True)) for name, f in fences.items())
 
 
 def cap_outliers(df: DataFrame, columns: Sequence[str], approximate: bool = False) -> DataFrame:
@@ -65,7 +66,7 @@ def cap_outliers(df: DataFrame, columns: Sequence[str], approximate: bool = Fals
 
 def remove_outliers(df: DataFrame, columns: Sequence[str], approximate: bool = False) -> DataFrame:
     """Remove rows with an outlier in any chosen column. All fences come from the whole input."""
-    return df.where(~has_outlier(fit_fences(df, columns, approximate)))
+    return df.where(within_fences(fit_fences(df, columns, approximate)))
 
 
 def _successive_fences(df: DataFrame, names: Sequence[str]) -> list[dict[str, Fences]]:
@@ -75,7 +76,7 @@ def _successive_fences(df: DataFrame, names: Sequence[str]) -> list[dict[str, Fe
     allowed = dict.fromkeys(names, Fences())
     passes = []
     while True:
-        remaining = combinations.where(~has_outlier(allowed))
+        remaining = combinations.where(within_fences(allowed))
         quantiles = counted_quantiles(remaining, names, [0.0, 0.25, 0.75, 1.0], COPIES)
         allowed = {
             name: Fences.from_quartiles(q1, q3).within(allowed[name])
@@ -99,5 +100,5 @@ def peel_outliers(
     """
     names = numeric_columns(df, columns)
     passes = _successive_fences(df, names) if names else []
-    removals = (F.when(has_outlier(fences), index) for index, fences in enumerate(passes, start=1))
+    removals = (F.when(~within_fences(fences), index) for index, fences in enumerate(passes, start=1))
     return df.withColumn(output, F.coalesce(*removals, F.lit(None).cast("int")))

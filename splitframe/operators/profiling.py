@@ -4,15 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitframe.distributed.quantiles import QUARTILES, column_quantiles, sketch_columns
-from splitframe.functions.columns import (
-    column,
-    column_stats,
-    data_columns,
-    numeric_columns,
-    role_of,
-    stacked,
-    text_columns,
-)
+from splitframe.distributed.stacking import column_stats, stacked, stacked_name
+from splitframe.functions.columns import column, data_columns, numeric_columns, role_of, text_columns
 from splitframe.functions.numbers import nan_as_null, number, sample_variance
 from splitframe.operators.tidy import nullify_nans
 from splitframe.session import small_table
@@ -29,15 +22,18 @@ _SKETCH_BITS = 16
 def dataset_overview(df: DataFrame, position: str | None = None) -> DataFrame:
     """One row with the numbers of rows, data columns, and cells that are null or NaN."""
     names = data_columns(df, position)
-    present = F.array(F.lit(0).cast("bigint"), *(F.count(column(name)) for name in names))
-    n_present = F.aggregate(present, F.lit(0).cast("bigint"), lambda total, n: total + n)
+    gaps = F.size(F.array_remove(F.array(F.lit(False), *(column(name).isNull() for name in names)), False))
     return nullify_nans(df).agg(
         F.count("*").alias("n_rows"),
         F.lit(len(names)).cast("bigint").alias("n_columns"),
-        (F.count("*") * len(names) - n_present).alias("n_missing"),
+        F.zeroifnull(F.sum(gaps)).alias("n_missing"),
     )
 
 
+def _n_missing() -> Column:
+    return (F.col("n_rows") - F.col("n_values")).alias("n_missing")
+
+
 def _suits_grouping(n_distinct: Column, n_rows: Column) -> Column:
     return n_distinct.between(2, F.greatest(F.lit(GROUPING_LEVELS), F.ceil(n_rows / ROWS_PER_LEVEL)))
 
@@ -55,7 +51,7 @@ def column_profile(df: DataFrame, position: str | None = None) -> DataFrame:
         "column_name string, column_no int, data_type string, column_role string",
     )
     levels = stacked(df, map(column, text)).groupBy("column_index", "value").count()
-    counts = levels.groupBy(F.get(F.lit(text), F.col("column_index")).alias("column_name")).agg(
+    counts = levels.groupBy(stacked_name(text)).agg(
         F.count("value").alias("n_distinct"),
         _suits_grouping(F.count("value"), F.sum("count")).alias("is_grouping"),
     )
@@ -66,50 +62,36 @@ def column_profile(df: DataFrame, position: str | None = None) -> DataFrame:
 
 def approx_column_cardinality(df: DataFrame) -> DataFrame:
     """Each text column's estimated distinct count, from one pass that shuffles only sketches."""
-
-    def cardinality(value: Column) -> dict[str, Column]:
-        # The sketch skips empty text, which is a value here, so it is given hashes instead.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
-        return {
-            "n_rows": F.count("*"),
-            "n_null": F.count("*") - F.count(value),
-            "distinct_estimate": F.hll_sketch_estimate(sketch),
-        }
-
-    estimates = column_stats(df, {name: column(name) for name in text_columns(df)}, cardinality)
-    is_grouping = _suits_grouping(F.col("distinct_estimate"), F.col("n_rows"))
-    return estimates.withColumn("is_grouping", is_grouping)
+    # The sketch skips empty text, which is a value here, so it is given hashes instead.
+    sketch = F.hll_sketch_agg(F.when(F.col("value").isNotNull(), F.xxhash64("value")), _SKETCH_BITS)
+    texts = {name: column(name) for name in text_columns(df)}
+    return column_stats(df, texts, n_values=F.count("value"), distinct_estimate=F.hll_sketch_estimate(sketch)).select(
+        "column_name",
+        "n_rows",
+        _n_missing().alias("n_null"),
+        "distinct_estimate",
+        _suits_grouping(F.col("distinct_estimate"), F.col("n_rows")).alias("is_grouping"),
+    )
 
 
 def numeric_summary(df: DataFrame, position: str | None = None) -> DataFrame:
     """Each numeric column's value and missing counts, mean, exact median and sample deviation."""
-
-    def moments(value: Column) -> dict[str, Column]:
-        return {
-            "n_values": F.count(value),
-            "n_missing": F.count("*") - F.count(value),
-            "mean": nan_as_null(F.avg(value)),
-            "sd": F.sqrt(sample_variance(value)),
-        }
-
     names = numeric_columns(df, data_columns(df, position))
     medians = [median for (median,) in column_quantiles(df, names, [0.5]).values()]
-    by_name = F.map_from_arrays(
-        F.lit(names).cast("array<string>"), F.lit(medians).cast("array<double>")
+    median_of = F.map_from_arrays(F.lit(names).cast("array<string>"), F.lit(medians).cast("array<double>"))
+    moments = column_stats(
+        df,
+        {name: number(name) for name in names},
+        n_values=F.count("value"),
+        mean=nan_as_null(F.avg("value")),
+        sd=F.sqrt(sample_variance(F.col("value"))),
     )
-    summary = column_stats(df, {name: number(name) for name in names}, moments)
-    median = by_name[F.col("column_name")].alias("median")
-    return summary.select("column_name", "n_values", "n_missing", "mean", median, "sd")
+    median = median_of[F.col("column_name")].alias("median")
+    return moments.select("column_name", "n_values", _n_missing(), "mean", median, "sd")
 
 
 def approx_numeric_quartiles(df: DataFrame, position: str | None = None) -> DataFrame:
     """Each numeric column's exact counts and extremes and its estimated quartiles, in one pass."""
-    names = numeric_columns(df, data_columns(df, position))
-    listed = small_table(df.sparkSession, enumerate(names), "column_index int, column_name string")
-    sketches = sketch_columns(df, names, F.lit(list(QUARTILES.values())))
+    sketches = sketch_columns(df, numeric_columns(df, data_columns(df, position)), QUARTILES.values())
     quartiles = (F.col("estimates")[index].alias(name) for index, name in enumerate(QUARTILES))
-    return (
-        listed.join(sketches, "column_index", "left")
-        .fillna(0, ["n_values", "n_missing"])
-        .select("column_name", "n_values", "n_missing", "min_value", *quartiles, "max_value")
-    )
+    return sketches.select("column_name", "n_values", _n_missing(), "min_value", *quartiles, "max_value")

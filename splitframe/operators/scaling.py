@@ -6,37 +6,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from splitframe.functions.columns import column_stats, numeric_columns
+from splitframe.distributed.stacking import column_stats
+from splitframe.functions.columns import numeric_columns
 from splitframe.functions.numbers import finite, number, sample_variance
 
 
 def scale_zscore(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Standardise columns to mean 0 and sample deviation 1. One without spread becomes null."""
 
-    def moments(value: Column) -> dict[str, Column]:
-        return {"mean": F.avg(value), "sd": finite(F.sqrt(sample_variance(value)))}
-
     def scaled(fit: Row) -> Column:
         if not fit.sd:
             return F.lit(None).cast("double")
         return (number(fit.column_name) - fit.mean) / fit.sd
 
     values = {name: number(name) for name in numeric_columns(df, columns)}
-    fits = column_stats(df, values, moments).collect()
+    fits = column_stats(df, values, mean=F.avg("value"), sd=finite(F.sqrt(sample_variance(F.col("value"))))).collect()
     return df.withColumns({fit.column_name: scaled(fit) for fit in fits})
 
 
 def scale_minmax(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rescale columns to 0..1. Without a finite, non-zero range every row gets 0, even a null."""
 
-    def extent(value: Column) -> dict[str, Column]:
-        return {"low": F.min(value), "span": F.max(value) - F.min(value)}
-
     def scaled(fit: Row) -> Column:
         if not fit.span or not math.isfinite(fit.span):
             return F.lit(0.0)
         return (number(fit.column_name) - fit.low) / fit.span
 
     values = {name: number(name) for name in numeric_columns(df, columns)}
-    fits = column_stats(df, values, extent).collect()
+    fits = column_stats(df, values, low=F.min("value"), span=F.max("value") - F.min("value")).collect()
     return df.withColumns({fit.column_name: scaled(fit) for fit in fits})

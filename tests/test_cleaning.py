@@ -125,6 +125,15 @@ def test_an_empty_table_goes_through_every_step(table):
     assert values(cleaned.audit(), "rows_left") == [0] * 9
 
 
+def test_many_columns_can_be_scaled_fenced_and_then_joined(spark):
+    names = [f"x{n}" for n in range(40)]
+    df = spark.range(50).selectExpr("string(id) AS label", *(f"if(id = 0, 1e9, id * {n + 1}) x{n}" for n in range(40)))
+    options = CleaningOptions(
+        scaling="zscore", scaling_columns=names, outliers="remove", outlier_columns=names, encoding_columns=["label"]
+    )
+    assert sorted(values(clean(df, options).data, "label_encoded")) == list(range(1, 50))
+
+
 def test_a_table_without_text_or_numbers_is_left_alone(table):
     for method in ("drop", "mean", "median"):
         options = CleaningOptions(coerce_dates=True, numeric_missing=method, categorical_missing="mode")
