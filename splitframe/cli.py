@@ -39,9 +39,12 @@ def _from_json(build: Callable) -> Callable[[str], object]:
     return parse
 
 
+_STORES = {"log": event_log.log_store, "summaries": summaries.summary_store}
+
 # The arguments that are more than a path.
 _ARGUMENTS = {
     "kind": {"choices": list(migration.CURRENT_COLUMNS)},
+    "table": {"choices": list(_STORES)},
     "--position": {"help": "column that holds, or is to be given, each row's place in the file"},
     "--cleaning": {
         "type": _from_json(lambda fields: CleaningOptions(**fields)),
@@ -137,6 +140,19 @@ def _prune_event_log(spark: SparkSession, args: Namespace) -> Report:
     return {"rows": event_log.prune_event_log(spark, args.log, args.manifest).count()}
 
 
+@_command("repair-event-log", "log")
+def _repair_event_log(spark: SparkSession, args: Namespace) -> Report:
+    """Rewrite the log with an end event for every session that lacks one."""
+    return {"rows": event_log.repair_event_log(spark, args.log).count()}
+
+
+@_command("reset-table", "table", "store")
+def _reset_table(spark: SparkSession, args: Namespace) -> Report:
+    """Start a stored log or summary table afresh, setting its rows aside."""
+    _STORES[args.table](spark, args.store).reset()
+    return {"rows": 0}
+
+
 @_command("build-session-summary", "log", "manifest", "output")
 def _build_session_summary(spark: SparkSession, args: Namespace) -> Report:
     """Roll the event log up to one summary per enrolled session."""

@@ -9,6 +9,8 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from splitframe.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -19,7 +21,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     if named and urlsplit(named).path.rstrip("/") + "/" not in (in_use or ""):
         context.setCheckpointDir(named)
     elif not in_use:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="splitframe-"))
     return context.getCheckpointDir()

@@ -1,5 +1,6 @@
 """Jobs that write and maintain the stored event log."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +9,9 @@ from splitframe import schemas
 from splitframe.distributed.checkpoints import materialize
 from splitframe.functions.draws import DEFAULT_SEED
 from splitframe.operators.assignment import enroll_visits
+from splitframe.operators.conform import CSV_TIME_COLUMN, conform
 from splitframe.operators.session_log import derive_session_events, ended_session_summaries
-from splitframe.operators.sessions import keep_listed_runs, positioned_after
+from splitframe.operators.sessions import close_sessions, keep_listed_runs, positioned_after
 from splitframe.plans.summaries import summary_store
 from splitframe.sources.formats import table_format
 from splitframe.sources.source_store import SourceStore
@@ -58,16 +60,33 @@ def write_session_log(
     return LoggedSessions(events, summaries)
 
 
+def _rewrite_log(spark: SparkSession, path: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace a stored log by a changed one, and return it. A stop at any point loses no row."""
+    location = Location(spark, path)
+    finish_replacement(location)
+    log = read_table(spark, path, position="log_seq", infer_types=False)
+    changed = change(log)
+    if changed is log:
+        return log
+    replace_table(changed, path, table_format(location))
+    return read_table(spark, path, infer_types=False)
+
+
 def prune_event_log(spark: SparkSession, log_path: str, manifest_path: str) -> DataFrame:
-    """Rewrite the log without the runs that the manifest does not list, and return it.
+    """Rewrite the log without the runs that the manifest does not list; after a stop, just rerun.
 
-    A stop at any point loses no row: rerun the job. A log without run labels is left untouched.
+    A log without run labels is left untouched.
     """
-    location = Location(spark, log_path)
-    finish_replacement(location)
-    log = read_table(spark, log_path, position="log_seq", infer_types=False)
-    if "run_label" not in log.columns:
-        return log
-    kept = keep_listed_runs(log, read_table(spark, manifest_path, infer_types=False))
-    replace_table(kept, log_path, table_format(location))
-    return read_table(spark, log_path, infer_types=False)
+    manifest = read_table(spark, manifest_path, infer_types=False)
+    return _rewrite_log(spark, log_path, lambda log: keep_listed_runs(log, manifest))
+
+
+def repair_event_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """Rewrite the log with an end event for every session that lacks one; after a stop, just rerun."""
+
+    def repaired(log: DataFrame) -> DataFrame:
+        timed = log.withColumnRenamed(CSV_TIME_COLUMN, "logged_at")
+        extras = [name for name in timed.columns if name not in schemas.EVENT_LOG.names]
+        return close_sessions(conform(timed, schemas.EVENT_LOG, keep=extras))
+
+    return _rewrite_log(spark, log_path, repaired)

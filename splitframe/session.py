@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Streams keep one state row per session for good, so state belongs on disk, not on the heap.
-SESSION_DEFAULTS = {
+# Settings that Spark reads only as it starts.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a call site for every expression makes wide plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Streams keep one state row per session for good, so state belongs on disk, not on the heap.
+_SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -21,12 +26,23 @@ SESSION_DEFAULTS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to the library's jobs. Any other session gives the same results."""
     builder = SparkSession.builder.appName("splitframe")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(conf or {})}).getOrCreate()
+
+    one_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism} if is_local(spark) else {}
+    for key, value in {**_SQL_DEFAULTS, **one_per_core}.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 @dataclass(frozen=True)

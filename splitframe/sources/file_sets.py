@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitframe.session import small_table
-from splitframe.sources.formats import PARQUET, format_by_name
 from splitframe.sources.storage import Location
 
 _SCHEME_AND_HOST = re.compile(r"^[^/]+:(//[^/]*)?")
@@ -26,13 +25,19 @@ def _read_folder(location: Location) -> DataFrame:
     return files.union(skipped.withColumn("content", F.lit(b"")))
 
 
+def _is_packed(location: Location) -> bool:
+    """Whether this is a Parquet table, as opposed to a folder into which someone put a Parquet file."""
+    data_file = location.any_data_file() or location
+    return location.name.endswith(".parquet") or re.fullmatch(r"part-.*\.parquet", data_file.name) is not None
+
+
 def read_collection(spark: SparkSession, path: str, key: str, name: str, content: str) -> DataFrame:
     """One row per file, with its ``key``, ``name`` and ``content``.
 
     A packed table has those columns already. The files of a folder are keyed by their names.
     """
     location = Location(spark, path).require()
-    if format_by_name(location) != PARQUET:
+    if not _is_packed(location):
         return _read_folder(location).select("name", "name", "content").toDF(key, name, content)
 
     # Parsing costs far more than scanning, so a table too small to occupy every core is dealt out.

@@ -101,6 +101,6 @@ def typed_table(records: DataFrame, key: str, position: str | None = None) -> Da
         F.get("texts", at).try_cast(SPARK_TYPES[_common_type(set(found))]).alias(name)
         for name, at, found in zip(names, offsets, kinds)
     ]
-    if position is None:
+    if position in (None, *names):
         return rows.select(*values)
     return with_rank(rows, [], [key, "row_no"], "__rank").select(F.col("__rank").alias(position), *values)

@@ -40,10 +40,8 @@ class SourceStore:
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
     def reset(self) -> None:
-        """Overwrite the table with an empty one that has the schema."""
-        Location(self.spark, self.path).require_replaceable(self._no_rows())
-        writer = self._no_rows().write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, mode="overwrite", partitionBy="data_source")
+        """Start again with an empty table that has the schema. The earlier rows are set aside."""
+        Location(self.spark, self.path).set_aside()
         self._create_absent()
 
     def _no_rows(self) -> DataFrame:

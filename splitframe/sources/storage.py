@@ -1,5 +1,6 @@
 """Paths on whichever file system Spark is configured for: local, HDFS or an object store."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +83,11 @@ class Location:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not rename {self.path} to {target.path}.")
 
+    def set_aside(self) -> None:
+        """Make room here. Whatever is there is kept as ``<path>.replaced-<id>`` until its owner removes it."""
+        if self.exists():
+            self.rename_to(self.with_suffix(f".replaced-{uuid.uuid4().hex[:12]}"))
+
     def write_text(self, text: str) -> None:
         """Create or replace one small text file."""
         stream = self._file_system.create(self._hadoop_path, True)

@@ -1,7 +1,5 @@
 """Reading a table from a path, whatever its format, and replacing a stored table safely."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -88,8 +86,8 @@ def replace_table(df: DataFrame, path: str, file_format: str = PARQUET) -> None:
 
     The rows are written beside the path and then renamed into place, in the same folder layout. A
     stop at any point leaves a complete copy, which ``finish_replacement`` restores if need be. The
-    earlier table is kept as ``<path>.replaced-<id>`` until its owner removes it. The file system
-    must rename folders atomically, as HDFS and local disks do.
+    earlier table is set aside, not deleted. The file system must rename folders atomically, as HDFS
+    and local disks do.
     """
     target = Location(df.sparkSession, path)
     staged = target.with_suffix(_STAGED)
@@ -98,6 +96,5 @@ def replace_table(df: DataFrame, path: str, file_format: str = PARQUET) -> None:
         writer.parquet(staged.path, mode="overwrite", partitionBy=_partition_columns(target))
     else:
         write_csv(df, staged.path, SEPARATORS[file_format], timestampNTZFormat="yyyy-MM-dd HH:mm:ss")
-    if target.exists():
-        target.rename_to(target.with_suffix(f".replaced-{uuid.uuid4().hex[:12]}"))
+    target.set_aside()
     staged.rename_to(target)

@@ -39,6 +39,21 @@ def test_from_raw_actions_to_the_published_result(spark, table, tmp_path, run):
     assert spark.read.parquet(str(tmp_path / "beats")).count() == 8
 
 
+def test_maintaining_an_old_csv_log(tmp_path, run):
+    log, manifest = tmp_path / "log.csv", tmp_path / "manifest.csv"
+    lines = ["s,full,2025-09-01 10:00:00,session_start", "s,full,2025-09-01 10:00:30,landing_view", "t,old,,x"]
+    log.write_text("\n".join(["session_id,run_label,timestamp,event_name", *lines]))
+    manifest.write_text("session_id,run_label\ns,full\n")
+    assert run("prune-event-log", log, manifest) == {"rows": 2}
+    assert [run("repair-event-log", log) for _ in range(2)] == [{"rows": 3}] * 2
+    assert run("build-session-summary", log, manifest, tmp_path / "summary") == {"rows": 1}
+    assert csv_rows(tmp_path / "summary")[0][-2:] == ("30.0", "3")
+
+    assert run("append-session-summaries", tmp_path / "summary", tmp_path / "store") == {"stored_rows": 1}
+    run("reset-table", "summaries", tmp_path / "store")
+    assert run("append-session-summaries", tmp_path / "summary", tmp_path / "store") == {"stored_rows": 1}
+
+
 def test_preparing_and_exploring_a_table(tmp_path, run):
     source = tmp_path / "plants.csv"
     source.write_text("kind,dry mass\noak,4\nelm,NA\noak,16\n")

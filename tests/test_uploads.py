@@ -264,7 +264,7 @@ def test_odd_workbooks():
 
 
 def test_ingesting_a_folder(spark, tmp_path):
-    files = {"a.csv": b"x,y\n1,NA", "b.JSON": b"[]", "c é+.xlsx": b"cut", "d.png": b"?", "e.txt": b"", "csv": b"x"}
+    files = {"a.csv": b"x,y\n1,NA", "b.JSON": b"[]", "c é+.xlsx": b"cut", "d.parquet": b"?", "e.txt": b"", "csv": b"x"}
     (tmp_path / "in").mkdir()
     for name, content in files.items():
         (tmp_path / "in" / name).write_bytes(content)
@@ -272,7 +272,7 @@ def test_ingesting_a_folder(spark, tmp_path):
     assert result.report() == {"loaded": 2, "rejected": 2, "unsupported": 2}
     assert spark.read.parquet(str(tmp_path / "out" / "cells")).count() == 2
     reasons = {row[1]: row[-1] for row in csv_rows(tmp_path / "out" / "files")}
-    assert reasons["c é+.xlsx"].startswith("unreadable workbook") and reasons["d.png"] == "unsupported file type"
+    assert reasons["c é+.xlsx"].startswith("unreadable workbook") and reasons["d.parquet"] == "unsupported file type"
 
 
 def test_cleaned_files_are_folders_where_only_hadoop_can_write(spark, tmp_path, monkeypatch):
