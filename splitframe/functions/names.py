@@ -48,10 +48,10 @@ def base_name_of(header: Column) -> Column:
 
 def distinct_names_of(base_names: Column) -> Column:
     """``distinct_names`` for a column of arrays of base names."""
-    folded = F.transform(base_names, F.lower)
-    first_positions = F.transform(folded, lambda name: F.array_position(folded, name))
-    marks = F.transform(
-        first_positions,
-        lambda first, index: F.when(first <= index, (index + 1).cast("string")),
-    )
+
+    def repeat_marks(folded: Column) -> Column:
+        return F.transform(folded, lambda name, at: F.when(F.array_position(folded, name) <= at, at + 1))
+
+    # Passed as a lambda's argument, the folded names are computed once and not again for each name.
+    marks = F.transform(F.array(F.transform(base_names, F.lower)), repeat_marks)[0].cast("array<string>")
     return F.zip_with(base_names, marks, lambda name, mark: F.concat_ws(_REPEAT_MARK, name, mark))

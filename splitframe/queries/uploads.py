@@ -9,13 +9,17 @@ from splitframe.queries.inputs import table_path
 from splitframe.sources.formats import CSV, JSON, TSV, XLSX
 from splitframe.sources.json_tables import JSON_LINES, RECORD_ARRAY
 from splitframe.sources.records import cells
-from splitframe.sources.uploads import UPLOAD_ID, header_names, read_uploads, upload_records
+from splitframe.sources.uploads import UPLOAD_ID, header_names, read_uploads, split_uploads, upload_records
 
 _CELL_ADDRESS = (UPLOAD_ID, "row_no", "column_no")
 
 
+def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_uploads(spark, table_path(data_dir, "upload_files"))
+
+
 def _records(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
-    return upload_records(read_uploads(spark, table_path(data_dir, "upload_files")), file_format)
+    return upload_records(_uploads(spark, data_dir), file_format)
 
 
 def _written_cells(records: DataFrame) -> DataFrame:
@@ -59,7 +63,7 @@ def find_json_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The safe name of every header of the comma-separated uploads."""
-    return header_names(_records(spark, data_dir, CSV))
+    return header_names(split_uploads(_uploads(spark, data_dir), CSV))
 
 
 def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

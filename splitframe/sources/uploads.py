@@ -9,7 +9,6 @@ from splitframe.sources.decoding import decode_files
 from splitframe.sources.delimited import split_files, typed_records
 from splitframe.sources.file_sets import read_collection
 from splitframe.sources.formats import SEPARATORS, upload_format
-from splitframe.sources.records import file_rows
 from splitframe.sources.tables import DECODERS
 
 UPLOAD_ID = "upload_id"
@@ -20,17 +19,25 @@ def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     return read_collection(spark, path, UPLOAD_ID, "file_name", "file_bytes")
 
 
+def _of_format(uploads: DataFrame, file_format: str) -> DataFrame:
+    return uploads.where(upload_format(F.col("file_name")) == file_format).select(UPLOAD_ID, "file_bytes")
+
+
+def split_uploads(uploads: DataFrame, file_format: str) -> DataFrame:
+    """The uploads of one delimited format, each with its header, rows and any reason to reject it."""
+    return split_files(_of_format(uploads, file_format), "file_bytes", SEPARATORS[file_format])
+
+
 def upload_records(uploads: DataFrame, file_format: str) -> DataFrame:
     """The uploads of one format, in the form of ``splitframe.sources.records``."""
-    files = uploads.where(upload_format(F.col("file_name")) == file_format).select(UPLOAD_ID, "file_bytes")
     if file_format in SEPARATORS:
-        return typed_records(split_files(files, "file_bytes", SEPARATORS[file_format]), UPLOAD_ID)
-    return decode_files(files, UPLOAD_ID, "file_bytes", DECODERS[file_format])
+        return typed_records(split_uploads(uploads, file_format), UPLOAD_ID)
+    return decode_files(_of_format(uploads, file_format), UPLOAD_ID, "file_bytes", DECODERS[file_format])
 
 
-def header_names(records: DataFrame) -> DataFrame:
-    """One row per header of each readable upload: as written, made safe, and made distinct."""
-    based = computed_once(file_rows(records), base=F.transform("header", base_name_of))
+def header_names(tables: DataFrame) -> DataFrame:
+    """One row per header of each readable split upload: as written, made safe, and made distinct."""
+    based = computed_once(tables.where(F.col("reason").isNull()), base=F.transform("header", base_name_of))
     names = F.arrays_zip("header", "base", distinct_names_of(F.col("base")).alias("safe"))
     return based.select(UPLOAD_ID, F.posexplode(names).alias("offset", "name")).select(
         UPLOAD_ID,

@@ -1,11 +1,15 @@
 """Reading and cleaning uploads. The damaged files here are made up for the tests."""
 
+import csv
 import io
 import json
+import random
 import re
 import statistics
 import zipfile
 from collections import Counter, defaultdict
+from datetime import date, timedelta
+from xml.etree import ElementTree
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +19,7 @@ from splitframe.plans.uploads import ingest_uploads, prepare_uploads
 from splitframe.queries import uploads as queries
 from splitframe.queries.inputs import load
 from splitframe.sources import text_files
+from splitframe.sources.delimited import split_files
 from splitframe.sources.json_tables import decode_json
 from splitframe.sources.records import cells, rejected_files
 from splitframe.sources.uploads import upload_records
@@ -62,17 +67,69 @@ def as_grid(decoded) -> list[list]:
     return [decoded.header, *([row.get(at, (None, None))[1] for at in offsets] for row in decoded.rows)]
 
 
-def json_cells(upload_id: int, records: list[dict]):
-    keys = list(dict.fromkeys(key for record in records for key in record))
-    for row_no, record in enumerate(records, start=1):
-        for column_no, key in enumerate(keys or ["value"], start=1):
-            value = record.get(key) if keys else record
+def record_table(records: list) -> list[list]:
+    """A header and rows."""
+    objects = [record if isinstance(record, dict) else {} for record in records]
+    keys = list(dict.fromkeys(key for found in objects for key in found))
+    if keys or not records:
+        return [keys, *([found.get(key) for key in keys] for found in objects)]
+    return [["value"], *([record] for record in records)]
+
+
+def members(value) -> list | None:
+    if isinstance(value, dict):
+        return list(value.values())
+    return value if isinstance(value, list) else None
+
+
+def possible_tables(value):
+    """Every table that a JSON value could stand for, best first."""
+    inside = members(value)
+    if inside is None:
+        yield record_table([value])
+    if isinstance(value, dict):
+        yield from (record_table(members(m)) for m in inside if members(m) and None not in map(members, members(m)))
+        if inside and all(m is not None and members(m) is None for m in inside):
+            yield record_table([value])
+    if None not in map(members, inside):
+        yield record_table(inside)
+    nested = [found for m in inside if (found := next(possible_tables(m)))[0]]
+    largest = sorted(nested, key=lambda found: -sum(map(len, found[1:])))[0]
+    if len(largest) > 2 or len(nested) == 1:
+        yield largest
+    yield record_table([value]) if isinstance(value, dict) else [["value"], *([m] for m in inside)]
+
+
+def valued_cells(upload_id: int, found: list[list]):
+    for row_no, row in enumerate(found[1:], start=1):
+        for column_no, (key, value) in enumerate(zip(found[0], row), start=1):
             number = float(value) if type(value) in (int, float) else None
             if isinstance(value, bool | list | dict):
                 value = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
             yield upload_id, row_no, column_no, key, number, value if isinstance(value, str) else None
 
 
+def sheet_table(content: bytes) -> list[list]:
+    """The header and rows of a plain workbook's largest sheet, which starts at A1."""
+    book = zipfile.ZipFile(io.BytesIO(content))
+    sheet = max((book.read(name) for name in book.namelist() if "worksheets/" in name), key=len)
+    shared = ["".join(item.itertext()) for item in ElementTree.fromstring(book.read("xl/sharedStrings.xml"))]
+    readers = {
+        "s": lambda stored: shared[int(stored)].strip(" \t") or None,
+        "inlineStr": lambda stored: stored.strip(" \t") or None,
+        "b": lambda stored: stored == "1",
+        "e": lambda stored: None,
+        "date": lambda stored: str(date(1899, 12, 30) + timedelta(int(stored))),
+        "n": float,
+    }
+    grid = {}
+    for cell in ElementTree.fromstring(sheet).findall(".//{*}c"):
+        read = readers[cell.get("t", "date" if cell.get("s") else "n")]
+        grid[int(cell.get("r")[1:]), ord(cell.get("r")[0])] = read("".join(cell[-1].itertext()))
+    last_row, last_column = map(max, zip(*grid))
+    return [[grid.get((row, at)) for at in range(ord("A"), last_column + 1)] for row in range(1, last_row + 1)]
+
+
 def parsed(content: bytes | None) -> list:
     try:
         return [json.loads((content or b"").decode())]
@@ -123,33 +180,28 @@ def test_every_upload_is_cleaned_by_its_own_statistics(spark, data_dir, uploaded
 
 
 def test_json_uploads_agree_with_a_plain_reading(spark, data_dir, uploaded):
-    arrays, lines, documents = [], [], set()
+    arrays, lines, documents = [], [], []
     for upload_id, content in uploaded(".json").items():
         if whole := parsed(content):
-            documents |= {upload_id} if whole[0] not in ([], {}) else set()
+            documents += valued_cells(upload_id, next(possible_tables(whole[0])))
             if isinstance(whole[0], list) and all(isinstance(item, dict) for item in whole[0]):
-                arrays += json_cells(upload_id, whole[0])
+                arrays += valued_cells(upload_id, record_table(whole[0]))
             continue
         objects = [parsed(line) for line in (content or b"").split(b"\n") if line.strip()]
         if all(found and isinstance(found[0], dict) for found in objects):
-            lines += json_cells(upload_id, [found[0] for found in objects])
+            lines += valued_cells(upload_id, record_table([found[0] for found in objects]))
     assert_same_rows(queries.read_json_records(spark, data_dir), arrays)
     assert_same_rows(queries.read_ndjson_uploads(spark, data_dir), lines)
-    found = rows(queries.find_json_tables(spark, data_dir))
-    assert {cell[0] for cell in found} == documents
-    assert set(arrays) < set(found)
+    assert_same_rows(queries.find_json_tables(spark, data_dir), documents)
 
 
-def test_uploaded_workbooks_give_every_plain_number_of_their_data_sheet(spark, data_dir, uploaded):
+def test_uploaded_workbooks_agree_with_a_plain_reading(spark, data_dir, uploaded):
     expected = []
     for upload_id, content in uploaded(".xlsx").items():
         if zipfile.is_zipfile(io.BytesIO(content or b"")):
-            book = zipfile.ZipFile(io.BytesIO(content))
-            sheet = max((book.read(name) for name in book.namelist() if "worksheets/" in name), key=len)
-            numbers = re.findall(rb'<c r="\w+">(?:<f>[^<]*</f>)?<v>([^<]+)</v>', sheet)
-            expected += [(upload_id, float(number)) for number in numbers]
-    found = queries.read_xlsx_uploads(spark, data_dir).select("upload_id", "number_value").dropna()
-    assert_same_rows(found, expected)
+            header, *body = sheet_table(content)
+            expected += valued_cells(upload_id, [[name or "" for name in header], *body])
+    assert_same_rows(queries.read_xlsx_uploads(spark, data_dir), expected)
 
 
 def test_the_ingest_report_adds_up_to_the_cells_of_all_readers(spark, data_dir):
@@ -179,6 +231,22 @@ def test_quotes_line_ends_and_short_records(csv_records):
     assert_same_rows(found, expected)
 
 
+def test_whatever_a_csv_writer_writes_is_read_back(table):
+    rng = random.Random(5)
+
+    def random_grid() -> list[list[str]]:
+        width = rng.randint(1, 4)
+        return [["".join(rng.choices('a,"\r\n $\\é', k=rng.randrange(4))) for _ in range(width)] for _ in range(4)]
+
+    def written(grid: list[list[str]]) -> str:
+        csv.writer(buffer := io.StringIO()).writerows(grid)
+        return buffer.getvalue()
+
+    grids = [random_grid() for _ in range(1_000)]
+    split = split_files(table("text string", map(written, grids)), "text")
+    assert rows(split) == [(header, body, None) for header, *body in grids]
+
+
 def test_a_huge_quoted_cell_is_read_whole(csv_records):
     found = cells(csv_records([b'a\n"' + b'x"",\n' * 200_000 + b'"']), "upload_id")
     assert rows(found.select("cell")) == [('x",\n' * 200_000,)]
