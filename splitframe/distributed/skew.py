@@ -7,8 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from splitframe.functions.columns import column, text_columns
+from splitframe.functions.columns import column, columns_of_type, text_columns
 from splitframe.functions.logic import all_of, any_of
 from splitframe.session import BROADCAST_BYTES, MIN_HOT_ROWS, PROBE_FRACTION, parallelism
 
@@ -85,8 +86,9 @@ def salted_join(
     hot = find_hot_keys(probe(facts if like is None else like), keys)
     if hot is None:
         return _join(facts, lookup, keys, how, null_safe)
-    # The input partition separates even identical rows and, unlike rand(), survives a retry.
-    salted = facts.withColumn(_SALT, F.spark_partition_id() % hot.pieces)
+    # Ids tell a partition's rows apart and the partition even identical rows. Unlike rand(), both survive a retry.
+    ids = F.hash(F.lit(0), *map(column, columns_of_type(facts, IntegralType))).cast("bigint")
+    salted = facts.withColumn(_SALT, F.pmod(ids + F.spark_partition_id(), hot.pieces).cast("int"))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
     return _join(salted, copied, [*keys, _SALT], how, null_safe).drop(_SALT)
 

@@ -1,6 +1,6 @@
 """Expressions that read and write the labels and values carried by events."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,11 +55,12 @@ def is_real_source(source: Column) -> Column:
     return is_word(source, REAL_SOURCES)
 
 
-def normalize_data_source(source: Column, default: Column | str = SIMULATED) -> Column:
-    """``real_user`` for its spellings, ``default`` for null or empty, else ``simulated``."""
+def normalize_data_source(source: Column, default: Column | str = SIMULATED, keep: Sequence[str] = ()) -> Column:
+    """``real_user`` for its spellings, ``default`` for null or empty, else ``simulated`` unless in ``keep``."""
     return (
         F.when(or_empty(source) == "", default)
         .when(is_real_source(source), REAL_USER)
+        .when(source.isin(list(keep)), source)
         .otherwise(SIMULATED)
     )
 

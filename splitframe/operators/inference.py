@@ -89,6 +89,31 @@ def _arm_moments(
     return wide.select(*map(column, by), F.inline("metrics"))
 
 
+def _by_test(for_rates: Column | float, for_means: Column) -> Column:
+    return F.when(F.col("test_name") == PROPORTION_TEST, for_rates).otherwise(for_means)
+
+
+def _with_statistic(moments: DataFrame) -> DataFrame:
+    """Add the difference, its standard error, the test statistic and its degrees of freedom."""
+
+    def variance_of_mean(side: str) -> Column:
+        mean = F.col(f"mean_{side}")
+        return F.try_divide(_by_test(mean * (1 - mean), F.col(f"variance_{side}")), F.col(f"n_{side}"))
+
+    n_a, n_b, mean_a, mean_b = map(F.col, ("n_a", "n_b", "mean_a", "mean_b"))
+    noise_a, noise_b = variance_of_mean("a"), variance_of_mean("b")
+    welch_t = F.try_divide(mean_a - mean_b, F.col("standard_error"))
+    welch_df = F.try_divide(
+        (noise_a + noise_b) ** 2,
+        F.try_divide(noise_a**2, n_a - 1) + F.try_divide(noise_b**2, n_b - 1),
+    )
+    return (
+        moments.withColumns({"difference_b_minus_a": mean_b - mean_a, "standard_error": F.sqrt(noise_a + noise_b)})
+        .withColumn("statistic", finite(_by_test(pooled_chi_square(n_a, mean_a, n_b, mean_b), welch_t)))
+        .withColumn("df", F.when(F.col("statistic").isNotNull(), _by_test(1.0, finite(welch_df))))
+    )
+
+
 def compare_arms(
     sessions: DataFrame,
     by: Sequence[str] = (),
@@ -105,50 +130,19 @@ def compare_arms(
     if an arm is empty, has no variance estimate, or the standard error is zero.
     """
     tests = {**dict.fromkeys(rates, PROPORTION_TEST), **dict.fromkeys(means, WELCH_TEST)}
-    n_a, n_b, mean_a, mean_b = map(F.col, ("n_a", "n_b", "mean_a", "mean_b"))
-    difference, statistic, df = map(F.col, ("difference_b_minus_a", "statistic", "df"))
-    noise_a, noise_b = F.col("noise_a"), F.col("noise_b")
-    standard_error = F.sqrt(noise_a + noise_b)
-
-    def by_test(for_rates: Column | float, for_means: Column) -> Column:
-        return F.when(F.col("test_name") == PROPORTION_TEST, for_rates).otherwise(for_means)
-
-    def variance_of_mean(side: str) -> Column:
-        mean = F.col(f"mean_{side}")
-        return F.try_divide(by_test(mean * (1 - mean), F.col(f"variance_{side}")), F.col(f"n_{side}"))
+    statistic, df = F.col("statistic"), F.col("df")
+    critical_value = _by_test(NormalDist().inv_cdf((1 + confidence) / 2), t_critical_value(confidence, df))
 
     def interval_end(sign: int) -> Column:
-        end = difference + sign * F.col("margin")
-        return by_test(clamp(end, -1.0, 1.0), end)
+        end = F.col("difference_b_minus_a") + sign * F.col("margin")
+        return _by_test(clamp(end, -1.0, 1.0), end)
 
-    welch_t = F.try_divide(mean_a - mean_b, standard_error)
-    welch_df = F.try_divide(
-        (noise_a + noise_b) ** 2,
-        F.try_divide(noise_a**2, n_a - 1) + F.try_divide(noise_b**2, n_b - 1),
-    )
-    critical_value = by_test(NormalDist().inv_cdf((1 + confidence) / 2), t_critical_value(confidence, df))
     return (
-        _arm_moments(sessions, by, tests, arms)
-        .withColumns({"noise_a": variance_of_mean("a"), "noise_b": variance_of_mean("b")})
-        .withColumn("difference_b_minus_a", mean_b - mean_a)
-        .withColumn("statistic", finite(by_test(pooled_chi_square(n_a, mean_a, n_b, mean_b), welch_t)))
-        .withColumn("df", F.when(statistic.isNotNull(), by_test(1.0, finite(welch_df))))
-        .withColumn("margin", F.when(statistic.isNotNull(), critical_value * standard_error))
-        .select(
-            *map(column, by),
-            "metric",
-            "test_name",
-            n_a,
-            n_b,
-            mean_a,
-            mean_b,
-            difference,
-            statistic,
-            df,
-            by_test(chi_square_p_value(statistic), t_p_value(statistic, df)).alias("p_value"),
-            interval_end(-1).alias("ci_low"),
-            interval_end(+1).alias("ci_high"),
-        )
+        _with_statistic(_arm_moments(sessions, by, tests, arms))
+        .withColumn("p_value", _by_test(chi_square_p_value(statistic), t_p_value(statistic, df)))
+        .withColumn("margin", F.when(statistic.isNotNull(), critical_value * F.col("standard_error")))
+        .withColumns({"ci_low": interval_end(-1), "ci_high": interval_end(+1)})
+        .drop("variance_a", "variance_b", "standard_error", "margin")
     )
 
 

@@ -4,6 +4,9 @@ Each milestone is a minimum over action ids. It is therefore the same for any ar
 not moved by repeated rows, and serves batch jobs and streams alike.
 """
 
+from collections.abc import Sequence
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,9 @@ from splitframe.vocabulary import CLEANING, EXPLORATION, KEY_ACTIONS, TASK_COMPL
 # How the value of an exploration starts when it also names the axes.
 PLOT_TYPE_PREFIX = "plot_type="
 
+# One action, or several of which any one will do.
+TaskStep = str | tuple[str, ...]
+
 
 def is_action(*names: str) -> Column:
     """Whether a row is one of the named actions."""
@@ -25,9 +31,13 @@ def earliest(names: tuple[str, ...], *details: str) -> Column:
     return F.min(F.when(is_action(*names), F.struct("action_id", *details)))
 
 
-def completing(steps: tuple[str, ...], *details: str) -> Column:
+def _ways_to_take(step: TaskStep) -> tuple[str, ...]:
+    return (step,) if isinstance(step, str) else step
+
+
+def completing(steps: Sequence[TaskStep], *details: str) -> Column:
     """Aggregate: the action by which all steps have occurred, in any order; null until then."""
-    firsts = [earliest((step,), *details) for step in steps]
+    firsts = [earliest(_ways_to_take(step), *details) for step in steps]
     return F.when(all_of(first.isNotNull() for first in firsts), F.array_max(F.array(*firsts)))
 
 
@@ -49,12 +59,13 @@ def first_key_actions(actions: DataFrame, key_actions: tuple[str, ...] = KEY_ACT
     )
 
 
-def task_completions(actions: DataFrame, steps: tuple[str, ...] = TASK_STEPS) -> DataFrame:
+def task_completions(actions: DataFrame, steps: Sequence[TaskStep] = TASK_STEPS) -> DataFrame:
     """Per visit that has done all steps: the completing action, and its milestone's value.
 
-    Loading data is not among the steps, because a sample table is loaded from the start.
+    Loading data is not among the default steps, because a sample table is loaded from the start.
     """
     cause = completing(steps, "acted_at", "action_name", "tab_name")
-    visits = actions.where(is_action(*steps)).groupBy("visit_id").agg(cause.alias("cause"))
+    relevant = actions.where(is_action(*chain(*map(_ways_to_take, steps))))
+    visits = relevant.groupBy("visit_id").agg(cause.alias("cause"))
     completed = visits.where(F.col("cause").isNotNull())
     return completed.select("visit_id", "cause.*", F.lit(TASK_COMPLETED_VALUE).alias("event_value"))

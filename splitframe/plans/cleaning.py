@@ -31,7 +31,9 @@ NOTHING_ENABLED = "No cleaning step is enabled."
 class CleaningOptions:
     """Which steps run, listed in the order in which they do.
 
-    Chosen columns may be given by their original or their standardised names.
+    ``numeric_missing`` is drop, median, mean or zero; ``categorical_missing`` is drop, mode or label;
+    ``scaling`` is zscore or minmax; ``outliers`` is cap or remove. Chosen columns may be given by
+    their original or their standardised names.
     """
 
     standardize_names: bool = True

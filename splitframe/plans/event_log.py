@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from splitframe import schemas
 from splitframe.distributed.checkpoints import materialize
+from splitframe.distributed.workers import run_together
 from splitframe.functions.draws import DEFAULT_SEED
 from splitframe.operators.assignment import enroll_visits
 from splitframe.operators.conform import CSV_TIME_COLUMN, conform
@@ -55,8 +56,11 @@ def write_session_log(
     derived = derive_session_events(enroll_visits(visits, seed, default_run_label), actions)
     events = positioned_after(log.read(), materialize(derived), ["visit_id", "event_count"])
     summaries = ended_session_summaries(events)
-    log.append(events, delivery)
-    summary_store(spark, summary_path).append(summaries, delivery)
+    run_together(
+        spark,
+        lambda: log.append(events, delivery),
+        lambda: summary_store(spark, summary_path).append(summaries, delivery),
+    )
     return LoggedSessions(events, summaries)
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from splitframe.errors import InputError
 from splitframe.session import small_table
 from splitframe.sources.storage import Location
 
@@ -29,6 +30,8 @@ class KeyedTable:
 
     def write(self, batch_id: int, upserts: DataFrame, deletions: DataFrame | None = None) -> None:
         """Store a batch's new and changed rows, and the keys that it withdraws."""
+        if (Location(self.spark, self.path) / f"batch={batch_id + 1}").exists():
+            raise InputError(f"{self.path} is ahead of this stream; a new progress folder needs a new output.")
         changes = upserts.withColumn(_DELETED, F.lit(False))
         if deletions is not None:
             withdrawn = deletions.select(*self.keys, F.lit(True).alias(_DELETED))

@@ -13,6 +13,7 @@ from splitframe.session import BROADCAST_BYTES, MIN_HOT_ROWS, PROBE_FRACTION, bu
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     conf = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # A zone with daylight saving, so that any dependence on the session's zone shows.

@@ -71,7 +71,8 @@ def test_a_hot_key_is_spread_over_tasks(table, configure, as_if_huge):
     df = table(SKEWED_SCHEMA, skewed_rows())
     assert largest_share(df.repartition("key")) > 0.5
     assert largest_share(running.with_running(df, ["key"], "seq", {"n": running.count_so_far()})) < 0.3
-    assert largest_share(lookup_join(df.repartition(32), df.select("key").distinct(), ["key"], "inner")) < 0.3
+    for facts in (df.coalesce(1), df.select("key").repartition(32)):
+        assert largest_share(lookup_join(facts, df.select("key").distinct(), ["key"], "inner")) < 0.3
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])

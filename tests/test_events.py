@@ -51,6 +51,11 @@ def test_a_task_is_completed_by_its_last_new_step_in_any_order(table):
     assert values(milestones.task_completions(table(schemas.ACTIONS, actions * 2)), "action_id") == [2]
 
 
+def test_a_step_may_have_alternatives(table):
+    actions = table(schemas.ACTIONS, [action(1, 1, "plot"), action(2, 1, "sample"), action(3, 1, "upload")])
+    assert values(milestones.task_completions(actions, [("upload", "sample"), "plot"]), "action_id") == [2]
+
+
 def test_the_audit_names_every_broken_rule(table):
     sound = [event(1, "ok", "session_start", run=None), event(2, "ok", "session_end", run="")]
     broken = [event(3, "bad", "upload_clicked"), event(4, "bad", "task_completed", variant="B", run="pilot")]

@@ -102,6 +102,7 @@ def test_page_paths(check):
 def test_sources(check):
     check(labels.normalize_data_source, {" REAL ": "real_user", "real_imputed_users": "simulated", None: "simulated"})
     check(lambda x: labels.normalize_data_source(x, "real_user"), {"": "real_user", " ": "simulated"})
+    check(lambda x: labels.normalize_data_source(x, keep=["panel"]), {"panel": "panel", "other": "simulated"})
     check(labels.source_from_path, {"a/log_REAL.csv": "real_user", "real/log.csv": "simulated"})
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from splitframe import schemas
+from splitframe.errors import InputError
 from splitframe.operators.heartbeats import heartbeats
 from splitframe.plans.event_log import log_store
 from splitframe.plans.summaries import summary_store
@@ -169,3 +170,5 @@ def test_a_keyed_table_needs_nothing_from_before_its_latest_snapshot(spark, tabl
     assert_same_rows(keyed.read(before=2), [(1, "b"), (3, "a")])
     assert_same_rows(keyed.read(), [(1, "b"), (2, "d"), (4, "c")])
     assert {path.split("/")[-2] for path in keyed.read().inputFiles()} == {"batch=2", "batch=3"}
+    with pytest.raises(InputError, match="ahead of this stream"):
+        keyed.write(0, table(keyed.schema, []))
