@@ -9,9 +9,10 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from splitframe.session import is_local
+from splitframe.session import is_local, overridden
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -45,3 +46,16 @@ def materialize_columns(df: DataFrame) -> DataFrame:
     plainly_named = df.toDF(*(f"column_{index}" for index in range(len(df.columns))))
     plainly_named.write.parquet(path)
     return spark.read.schema(plainly_named.schema).parquet(path).toDF(*df.columns)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``materialize`` as compressed Parquet, for the steps of a long job.
+
+    Spark releases the step's shuffle files as soon as the table is written, so the job needs the
+    disk of its largest step rather than that of all its steps.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, "step")
+    with overridden(spark, _RELEASE_SHUFFLES):
+        df.write.parquet(path, compression="zstd")
+    return spark.read.schema(df.schema).parquet(path)

@@ -1,6 +1,7 @@
 """Session set-up, and the settings that tune the library's physical plans."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -45,6 +46,22 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return spark
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    originals = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in originals.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @dataclass(frozen=True)
 class Setting:
     """A numeric Spark setting of this library. Settings change plans, never results."""
