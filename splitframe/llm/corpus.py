@@ -55,3 +55,8 @@ def bounded_sample(df: DataFrame, key: str, size: int) -> DataFrame:
     draw = F.pmod(F.xxhash64(key), F.lit(2**53)) / 2**53
     likely = df.where(draw < (2 * size + 100) / max(df.count(), 1))
     return likely.orderBy(draw, key).limit(size)
+
+
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Mark a join's side that grows with the corpus, so that a trial on a small corpus runs the real plan."""
+    return df.hint("merge")

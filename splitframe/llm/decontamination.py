@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from splitframe.distributed.checkpoints import stored
 from splitframe.llm.alignment import Scoring, Stretches, align
 from splitframe.llm.arrays import bounds_of, in_portions, list_column, owners, ranges
-from splitframe.llm.corpus import require_positive, texts_of
+from splitframe.llm.corpus import never_broadcast, require_positive, texts_of
 from splitframe.llm.words import Words, ngrams, row_hashes
 
 # The size of the filter that tells tasks which n-grams may be in the benchmark: 16 MB, however large that is.
@@ -161,7 +161,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     nearby = hits.join(seeds, "gram").groupBy("doc_id", "item_id", F.floor(origin / F.col("item_words")))
     leads = nearby.agg(F.min(origin).alias("first"), F.max(origin).alias("last")).join(_item_words(items), "item_id")
     per_doc = leads.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "words", "first", "last")).alias("leads"))
-    aligned = _aligned(texts.join(per_doc, "doc_id"), matching.scoring)
+    aligned = _aligned(texts.join(never_broadcast(per_doc), "doc_id"), matching.scoring)
 
     is_close = F.col("similarity") >= matching.min_similarity
     is_long = F.col("score") >= matching.min_words * matching.scoring.match
@@ -172,5 +172,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows, unchanged, whose id ``find_leaks`` does not report."""
-    leaked = stored(find_leaks(docs, benchmark, matching).select("doc_id").distinct())
+    leaked = never_broadcast(stored(find_leaks(docs, benchmark, matching).select("doc_id").distinct()))
     return docs.where("doc_id is not null").join(leaked, docs["doc_id"] == leaked["doc_id"], "left_anti")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitframe.distributed.checkpoints import stored
-from splitframe.distributed.quantiles import group_quantiles, value_counts
+from splitframe.distributed.ranks import with_rank
 from splitframe.distributed.skew import lookup_join
 from splitframe.errors import InputError, require_choice
 from splitframe.llm.arrays import bounds_of, distinct, eight_bytes, flat_bytes, in_portions, ranges
@@ -180,6 +180,15 @@ def score_perplexity(docs: DataFrame, model: NgramModel, language: str | None =
     return revisit(packed, replies, score, "doc_id bigint, lang string, n_bytes bigint, perplexity double")
 
 
+def _thresholds(scores: DataFrame, level: float) -> DataFrame:
+    """Each language's interpolated quantile, from one range sort that spreads even a dominant language."""
+    ranked = with_rank(scores, ["lang"], ["perplexity", "doc_id"], "rank", group_size="n_texts")
+    share = 1 - F.abs(F.col("rank") - 1 - (F.col("n_texts") - 1) * level)
+    below, above = F.min("perplexity"), F.max("perplexity")
+    threshold = below + (above - below) * F.max_by(share, "rank")
+    return ranked.where(share > 0).groupBy("lang").agg(threshold.alias("threshold"))
+
+
 def classify_quality(
     docs: DataFrame, model: NgramModel, keep_quantile: float = 0.9, language: str | None = "lang"
 ) -> DataFrame:
@@ -193,7 +202,6 @@ def classify_quality(
         raise InputError(f"keep_quantile must lie between 0 and 1, not {keep_quantile}.")
     scores = stored(score_perplexity(docs, model, language))
     has_text = F.col("n_bytes") > 0
-    counts = value_counts(scores.where(has_text), ["lang"], F.col("perplexity"))
-    thresholds = stored(group_quantiles(counts, ["lang"], {"threshold": keep_quantile}).drop("n_values"))
+    thresholds = stored(_thresholds(scores.where(has_text), keep_quantile))
     judged = lookup_join(scores, thresholds, ["lang"], null_safe=True)
     return judged.withColumn("kept", has_text & (F.col("perplexity") <= F.col("threshold")))

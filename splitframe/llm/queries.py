@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from splitframe.distributed.checkpoints import scratch_folder
 from splitframe.llm import toxicity
-from splitframe.llm.corpus import spread
+from splitframe.llm.corpus import never_broadcast, spread
 from splitframe.llm.decontamination import find_leaks
 from splitframe.llm.kneser_ney import classify_quality, train_ngram_model
 from splitframe.llm.near_duplicates import duplicate_classes
@@ -52,7 +52,7 @@ def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by its perplexity under a model of the documents labelled as good, less those held out."""
     docs = _documents(spark, data_dir)
     good = load(spark, data_dir, "labels").where((F.col("quality") == 1) & ~is_held_out())
-    return classify_quality(docs, train_ngram_model(docs.join(good, "doc_id", "left_semi")))
+    return classify_quality(docs, train_ngram_model(docs.join(never_broadcast(good), "doc_id", "left_semi")))
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

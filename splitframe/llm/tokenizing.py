@@ -106,6 +106,8 @@ class Vocabulary:
         return cls(definition, max(tokenizer.get_vocab_size(), end_id + 1), end_id, _word_ends(tokenizer, suffix))
 
     def encoder(self) -> Encoder:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         return _TextEncoder(tokenizer) if self.word_ends is None else _WordEncoder(tokenizer, self.word_ends)
 
