@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from splitframe.distributed.checkpoints import stored
 from splitframe.llm.arrays import bounds_of, in_portions, list_column
 from splitframe.llm.components import connected_components, local_roots
-from splitframe.llm.corpus import carrying_columns, require_positive, restored_columns, texts_of
+from splitframe.llm.corpus import carrying_columns, never_broadcast, require_positive, restored_columns, texts_of
 from splitframe.llm.sketching import band_buckets, intersection_sizes, shingle_sets, similarity_sketches
 
 # The part that a document plays in its family.
@@ -80,7 +80,7 @@ def _per_document(members: DataFrame, more: Column) -> DataFrame:
 def _followers(originals: DataFrame) -> DataFrame:
     """The documents that share a bucket, with only those ``buckets`` and with their ``leader``."""
     members = _per_bucket(originals.select("doc_id", "weight", "buckets"))
-    shared = stored(members.groupBy("bucket").count().where("count > 1"))
+    shared = never_broadcast(stored(members.groupBy("bucket").count().where("count > 1")))
     members = _per_bucket(stored(_per_document(members.join(shared, "bucket"), F.sum("count").alias("company"))))
     best = stored(members.groupBy("bucket").agg(F.max(F.struct("company", "doc_id")).alias("best")))
     return _per_document(members.join(best, "bucket"), F.max("best")["doc_id"].alias("leader"))
@@ -147,7 +147,7 @@ def _remaining_meetings(followers: DataFrame, verdicts: DataFrame) -> DataFrame:
 def _links(originals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Verified links that connect whatever the links of all pairs that share a bucket would."""
     followers = stored(_followers(originals))
-    texts = stored(texts.join(followers, "doc_id", "left_semi").distinct())
+    texts = stored(texts.join(never_broadcast(followers), "doc_id", "left_semi").distinct())
     verdicts = stored(_verified(_tiles(_family_meetings(followers), similarity.cell_bytes), texts, similarity))
     meetings = stored(_remaining_meetings(followers, verdicts))
     further = _verified(_tiles(meetings, similarity.cell_bytes), texts, similarity)
@@ -182,6 +182,6 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the smallest id of each class, unchanged; of rows with that id, the least text."""
     dropped = stored(duplicate_classes(docs, similarity).where("not kept").select("doc_id"))
-    kept = carrying_columns(docs).join(dropped, "doc_id", "left_anti")
+    kept = carrying_columns(docs).join(never_broadcast(dropped), "doc_id", "left_anti")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
     return kept.withColumn("place", place).where("place = 1").select(restored_columns(docs.columns))
