@@ -2,10 +2,10 @@
 
 import json
 import os
-import re
+import string
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import batched, chain, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,16 +15,17 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from splitframe.errors import InputError
-from splitframe.llm.arrays import bounds_of, flat_bytes, in_portions, owners, ranges
+from splitframe.llm.arrays import binary_column, bounds_of, flat_bytes, in_portions, list_column, owners, ranges
 from splitframe.llm.corpus import texts_of
 
 ID_TYPE = np.dtype("<u4")
 RUN_TOKENS = 2**23
 
-_ENCODED_BYTES = 2**21
-_REMEMBERED_WORDS = 800_000
+_ENCODED_BYTES = 2**23
+_REMEMBERED_WORDS = 1_000_000
+_STEMS_PER_TEXT = 64
 # Latin letters, then perhaps ASCII punctuation.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[[:punct:]]*$"
 _PROBE = " Éclair, THE dog's  bone?!\n\tin 1984 (ok). naïve;\r\n漢字 a-b dogs' "
 
 # Gives the ids of some texts end to end, and the bounds of each text's ids.
@@ -51,36 +52,45 @@ class _WordEncoder(_TextEncoder):
     def __init__(self, tokenizer: Tokenizer, word_ends: np.ndarray):
         super().__init__(tokenizer)
         self.word_ends = word_ends
-        self.known: dict[str, bytes] = {}
+        self.known, self.encoded = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        stems, rests = _halves(coded.dictionary)
         if len(self.known) > _REMEMBERED_WORDS:
-            self.known.clear()
-        self._learn([word for word in distinct if word not in self.known])
-        encoded = pa.array([self.known[word] for word in distinct], pa.large_binary())
-        data, bounds = flat_bytes(encoded.take(coded.indices))
+            self.known, self.encoded = self.known[:0], self.encoded[:0]
+
+        # New stems are numbered right after the known words, and all else that is new after them.
+        n_known = len(self.known)
+        numbered = pa.concat_arrays([self.known, stems, rests]).dictionary_encode()
+        stems, rests = numbered.indices.slice(n_known, len(stems)), numbered.indices[n_known + len(stems) :]
+        cut = max(n_known, stems.fill_null(-1).to_numpy().max(initial=-1) + 1)
+        self.known = numbered.dictionary
+        learned = self._encode_stems(self.known[n_known:cut]), self.encode(self.known[cut:].to_pylist())
+        self.encoded = pa.concat_arrays([self.encoded, *(binary_column(*part) for part in learned)])
+
+        halves = self.encoded.take(stems).fill_null(b""), self.encoded.take(rests)
+        data, bounds = flat_bytes(pc.binary_join_element_wise(*halves, b"").take(coded.indices))
         return data.view(ID_TYPE), bounds[words.offsets.to_numpy()] // ID_TYPE.itemsize
 
-    def _learn(self, words: list[str]) -> None:
-        known = self.known
-        matches = map(_PLAIN_WORD.fullmatch, words)
-        halves = [(match[1].lower(), match[2]) if match else ("", word) for word, match in zip(words, matches)]
-
-        # A stem has exactly one word end, so many can be encoded as one text and cut apart again.
-        stems = list({stem for stem, _ in halves if stem and stem not in known})
-        ids, _ = self.encode([" ".join(group) for group in batched(stems, 200)])
-        self._remember(stems, ids, np.append(0, np.flatnonzero(np.isin(ids, self.word_ends)) + 1))
-        others = ["", *{rest for _, rest in halves if rest not in known}]
-        self._remember(others, *self.encode(others))
-        known.update(zip(words, [known[stem] + known[rest] for stem, rest in halves]))
-
-    def _remember(self, words: list[str], ids: np.ndarray, bounds: np.ndarray) -> None:
-        data = ids.tobytes()
-        cuts = pairwise((bounds * ID_TYPE.itemsize).tolist())
-        self.known.update(zip(words, [data[start:stop] for start, stop in cuts], strict=True))
+    def _encode_stems(self, stems: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A stem has exactly one word end, so many can be encoded as one text and cut apart again."""
+        groups = list_column(stems, np.append(np.arange(0, len(stems), _STEMS_PER_TEXT), len(stems)))
+        ids, _ = self.encode(pc.binary_join(groups, " ").to_pylist())
+        bounds = np.append(0, np.flatnonzero(np.isin(ids, self.word_ends)) + 1)
+        return (ids, bounds) if len(bounds) == len(stems) + 1 else self.encode(stems.to_pylist())
+
+
+def _halves(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """A plain word's letters in lower case and the punctuation after them; for any other word, null and itself."""
+    is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+    stems = pc.if_else(is_plain, pc.ascii_rtrim(words, string.punctuation), None)
+    data, bounds = flat_bytes(words)
+    skipped = pc.binary_length(stems).fill_null(0).to_numpy()
+    lengths = np.diff(bounds) - skipped
+    rests = binary_column(data[ranges(bounds[:-1] + skipped, lengths)], bounds_of(lengths))
+    return pc.utf8_lower(stems), rests.cast(pa.string())
 
 
 @dataclass(frozen=True)
