@@ -19,7 +19,10 @@ PARTS = (
     "conv_id bigint, section bigint, part bigint, is_whole boolean, text string, "
     "loss_spans array<struct<start: bigint, end: bigint>>"
 )
-DIGESTS = "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
+DIGESTS = (
+    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
+    "formatted_chars bigint"
+)
 _LAST_SECTION = 2**63 - 1
 _ROWS_PER_BATCH = 64
 

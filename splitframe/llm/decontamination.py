@@ -98,9 +98,8 @@ def _telling_grams(items: DataFrame, matching: Matching) -> DataFrame:
 def _rare_seeds(grams: DataFrame, hits: DataFrame, n_docs: int, matching: Matching) -> DataFrame:
     counted = grams.join(stored(hits.groupBy("gram").count()), "gram", "left").fillna({"count": 0})
     item = Window.partitionBy("item_id")
-    ahead, behind = (
-        item.orderBy("offset").rowsBetween(*frame) for frame in ((0, matching.seed_stretch - 1), (1 - matching.seed_stretch, 0))
-    )
+    ahead = item.orderBy("offset").rowsBetween(0, matching.seed_stretch - 1)
+    behind = item.orderBy("offset").rowsBetween(1 - matching.seed_stretch, 0)
     is_whole_stretch = F.count("*").over(ahead) == matching.seed_stretch
     stretches = counted.withColumn("least", F.when(is_whole_stretch, F.min("count").over(ahead)))
     # Ten occurrences are rare in a corpus of any size.
@@ -167,7 +166,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     is_long = F.col("score") >= matching.min_words * matching.scoring.match
     alignment = F.struct("score", "similarity", "start_word", "end_word")
     best = F.min_by(alignment, F.struct(-F.col("score"), "start_word", "end_word")).alias("best")
-    return aligned.where(is_close | is_long).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+    leaks = aligned.where(is_close | is_long).groupBy("doc_id", "item_id").agg(best)
+    return leaks.select("doc_id", "item_id", "best.*")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:

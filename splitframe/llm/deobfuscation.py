@@ -233,7 +233,7 @@ def restored_portions(
 
 
 def restore_texts(docs: DataFrame, model: CharacterModel) -> DataFrame:
-    """Per row, ``doc_id`` and the likeliest original ``text`` in lower case. Of equal readings, the literal one wins."""
+    """Per row, ``doc_id`` and the likeliest original ``text`` in lower case. A null text gives an empty one."""
 
     def restore(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, restored in restored_portions(batches, model):

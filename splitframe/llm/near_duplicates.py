@@ -74,7 +74,8 @@ def _per_bucket(docs: DataFrame) -> DataFrame:
 
 
 def _per_document(members: DataFrame, more: Column) -> DataFrame:
-    return members.groupBy("doc_id").agg(F.max("weight").alias("weight"), F.collect_set("bucket").alias("buckets"), more)
+    buckets = F.collect_set("bucket").alias("buckets")
+    return members.groupBy("doc_id").agg(F.max("weight").alias("weight"), buckets, more)
 
 
 def _followers(originals: DataFrame) -> DataFrame:
@@ -103,7 +104,8 @@ def _tiles(meetings: DataFrame, cell_bytes: int) -> DataFrame:
 
     sizes = meetings.groupBy("parties").agg(F.array(cells(own <= other), cells(own >= other)).alias("cells"))
     sized = meetings.join(stored(sizes.where(F.array_max("cells") > 1)), "parties", "left")
-    own_cells, other_cells = (F.coalesce(F.col("cells")[side.cast("int")], F.lit(1)) for side in (own > other, own < other))
+    own_cells = F.coalesce(F.col("cells")[(own > other).cast("int")], F.lit(1))
+    other_cells = F.coalesce(F.col("cells")[(own < other).cast("int")], F.lit(1))
     seated = sized.withColumn("opposite", F.explode(F.sequence(F.lit(0), other_cells - 1)))
     here = F.struct(own.alias("party"), F.pmod(F.xxhash64("doc_id"), own_cells).alias("cell"))
     there = F.struct(other.alias("party"), F.col("opposite").alias("cell"))

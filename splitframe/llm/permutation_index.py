@@ -88,7 +88,9 @@ def footrule_distances(files: dict[str, np.ndarray], permutation: np.ndarray, n_
     return prefix * (prefix + 1) - 2 * np.bincount(files["posted_rows"][postings], prefix - later_rank, n_rows)
 
 
-def build_index(vectors: DataFrame, n_pivots: int = 512, prefix: int = 128, sample_size: int = 2048) -> PermutationIndex:
+def build_index(
+    vectors: DataFrame, n_pivots: int = 512, prefix: int = 128, sample_size: int = 2048
+) -> PermutationIndex:
     """Index every row of (``vec_id``, ``embedding``), choosing the pivots among at most ``sample_size`` of them.
 
     Rows without an id take no part, nor do vectors that are null, empty or zero, hold a null or

@@ -127,7 +127,8 @@ class _Search:
         # Only windows that lie within the anchor's own text count.
         text = np.searchsorted(bounds, position, "right") - 1
         first, last = np.maximum(first, bounds[text]), np.minimum(last, bounds[text + 1] - self.length)
-        return tuple(values[first <= last] for values in (keys, position, position - first, last + self.length - position))
+        before, after = position - first, last + self.length - position
+        return tuple(values[first <= last] for values in (keys, position, before, after))
 
     def count_anchors(self, rows: pa.RecordBatch) -> np.ndarray:
         keys, counts = np.unique(self.anchors(*flat_bytes(rows["text"]))[0], return_counts=True)
@@ -246,10 +247,8 @@ def _cut(rows: pa.RecordBatch, spans: np.ndarray, whole_characters: bool) -> pa.
 
     found = pa.StructArray.from_arrays([starts - bounds[text], ends - bounds[text]], ["start", "end"])
     columns = {name: rows[name] for name in rows.column_names if name != "text"}
-    kept_bounds = bounds - bounds_of(ends - starts)[per_text]
-    return pa.table(
-        columns | {"n_bytes": np.diff(bounds), "spans": list_column(found, per_text), "kept": binary_column(kept, kept_bounds)}
-    )
+    kept = binary_column(kept, bounds - bounds_of(ends - starts)[per_text])
+    return pa.table(columns | {"n_bytes": np.diff(bounds), "spans": list_column(found, per_text), "kept": kept})
 
 
 def _search(texts: DataFrame, min_length: int, group_size: int, whole_characters: bool) -> DataFrame:

@@ -113,7 +113,8 @@ def pack_matrices(
                 padding, bounds = piece == _PADDING, bounds_of(sizes)
                 real = piece[~padding]
                 ids = np.full(bounds[-1], pad_id, run.ids.dtype)
-                ids[np.repeat(~padding, sizes)] = run.ids[ranges(run.bounds[document[real]] + start[real], length[real])]
+                sources = ranges(run.bounds[document[real]] + start[real], length[real])
+                ids[np.repeat(~padding, sizes)] = run.ids[sources]
                 segments = np.array([0, len(piece)])
                 yield pa.record_batch(
                     {

@@ -62,7 +62,8 @@ def sha1_digest(content: Column) -> Column:
     """A digest in WARC's usual form: ``sha1:`` and 32 digits of base 32."""
     fifths = F.regexp_extract_all(F.sha1(content), F.lit("(.{10})"))
     digits = F.array_join(F.transform(fifths, lambda hexadecimal: F.lpad(F.conv(hexadecimal, 16, 32), 8, "0")), "")
-    return F.concat(F.lit("sha1:"), F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"))
+    spelled = F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.concat(F.lit("sha1:"), spelled)
 
 
 def record_id(*names: Column) -> Column:
@@ -73,7 +74,8 @@ def record_id(*names: Column) -> Column:
 
 def build_record(fields: Mapping[str, Column], block: Column) -> Column:
     """The bytes of a record with the fields that are not null, and the length of its binary ``block``."""
-    lines = (F.concat(F.lit(f"{name}: "), value) for name, value in {**fields, "Content-Length": F.length(block)}.items())
+    fields = {**fields, "Content-Length": F.length(block)}
+    lines = (F.concat(F.lit(f"{name}: "), value) for name, value in fields.items())
     header = F.concat(F.concat_ws(_LINE_END, F.lit("WARC/1.1"), *lines), F.lit(_BLANK_LINE))
     return F.concat(header.cast("binary"), block, F.lit(_BLANK_LINE.encode()))
 
@@ -249,7 +251,8 @@ def derive_records(records: DataFrame) -> DataFrame:
     }
     record = build_record({name: F.col(source) for name, source in fields.items()}, F.col("block"))
     digested = computed_once(derived, block_digest=sha1_digest(F.col("block")))
-    built = digested.select("warc_type", "record_id", "concurrent_to", *links, "block_digest", record.alias("record"), "problem")
+    described = ("warc_type", "record_id", "concurrent_to", *links, "block_digest")
+    built = digested.select(*described, record.alias("record"), "problem")
     return built.withColumnRenamed("payload_digest", "source_payload_digest")
 
 

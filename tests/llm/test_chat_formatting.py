@@ -12,7 +12,8 @@ from splitframe.llm.chat_template import ChatTemplate, GrammarError
 from tests.compare import rows
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-FRAGMENTS = [*"<|>#&;:a \n😀", "<|im_end|>", "<|im_start|>", "<|endoftext|>", "im_end|>", "&#60;", "&#9999999;", "60", "##"]
+MARKERS = ["<|im_end|>", "<|im_start|>", "<|endoftext|>", "im_end|>"]
+FRAGMENTS = [*"<|>#&;:a \n😀", *MARKERS, "&#60;", "&#9999999;", "60", "##"]
 CONTENT = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
 
 
@@ -22,7 +23,8 @@ def sha256(text):
 
 def digests_of(conv_id, turns):
     trained = "".join(text for role, text in turns if role == "assistant")
-    return conv_id, len(turns), sha256("".join(f"{role}\n{text}\n" for role, text in turns)), len(trained), sha256(trained)
+    spoken = "".join(f"{role}\n{text}\n" for role, text in turns)
+    return conv_id, len(turns), sha256(spoken), len(trained), sha256(trained)
 
 
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("## ", "::", "\n\n", "", ())])

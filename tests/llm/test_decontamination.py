@@ -18,7 +18,8 @@ def textbook_score(item, passage):
     cells = np.zeros((len(item) + 1, len(passage) + 1), int)
     for i, left in enumerate(item):
         for j, right in enumerate(passage):
-            cells[i + 1, j + 1] = max(0, cells[i, j] + (2 if left == right else -1), cells[i, j + 1] - 1, cells[i + 1, j] - 1)
+            paired = cells[i, j] + (2 if left == right else -1)
+            cells[i + 1, j + 1] = max(0, paired, cells[i, j + 1] - 1, cells[i + 1, j] - 1)
     return cells.max()
 
 
@@ -47,7 +48,8 @@ def test_verbatim_edited_and_partial_copies_are_found_and_clean_texts_are_not(cl
     clean = [" ".join(item[:6]), " ".join(reversed(item)), "", None, *(prose(rng, 300) for _ in range(50))]
     planted = [(doc_id, f"one two {' '.join(copy)} {prose(rng, 30)}") for doc_id, copy in copies.items()]
     docs = cluttered(DOCUMENTS, [*planted, planted[0], *enumerate(clean, 10), (None, " ".join(item))])
-    items = [(7, " ".join(item)), (9, " ".join(item)), (8, " ".join(other)), (1, None), (2, ""), (3, "one two"), (None, "x y z")]
+    items = [(7, " ".join(item)), (9, " ".join(item)), (8, " ".join(other))]
+    items += [(1, None), (2, ""), (3, "one two"), (None, "x y z")]
 
     leaks = {(row.doc_id, row.item_id): row[2:] for row in find_leaks(docs, cluttered(BENCHMARK, items)).collect()}
     assert set(leaks) == {*((doc_id, 7) for doc_id in copies), (6, 8)}

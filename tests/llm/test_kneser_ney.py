@@ -63,7 +63,7 @@ def test_each_language_is_cut_at_its_own_quantile(table, cluttered, rng):
     model = train_ngram_model(table(DOCUMENTS, [(doc_id, prose(rng, 200)) for doc_id in range(30)]))
     fluent = [(doc_id, prose(rng, 80), "aa") for doc_id in range(9)]
     foreign = [(doc_id, prose(rng, 80).upper(), None) for doc_id in range(10, 20)]
-    odd = [(9, "x$q#z " * 40, "aa"), (20, "tie", "bb"), (20, "tie", "bb"), (21, None, "aa"), (22, "", "cc"), (None, "", "")]
+    odd = [(9, "x$q#z " * 40, "aa"), *[(20, "tie", "bb")] * 2, (21, None, "aa"), (22, "", "cc"), (None, "", "")]
     judged = classify_quality(cluttered(WITH_LANGUAGE, fluent + foreign + odd), model).collect()
 
     assert len(judged) == 24

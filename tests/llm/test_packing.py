@@ -82,13 +82,15 @@ def test_each_placement_minimises_the_sum_of_squares(sizes):
     packer, levels = SumOfSquaresPacker(16), []
     for document, size in enumerate(sizes):
         levels = sorted([*levels, 0], reverse=True)
-        options = [[*levels[:at], level + size, *levels[at + 1 :]] for at, level in enumerate(levels) if level + size <= 16]
+        fitting = [at for at, level in enumerate(levels) if level + size <= 16]
+        options = [[*levels[:at], levels[at] + size, *levels[at + 1 :]] for at in fitting]
         levels = sorted(filter(None, min(options, key=squares)))
         packer.place(Piece(document, 0, size))
         assert sorted(sum(piece.length for piece in window) for window in packer.windows) == levels
 
     windows = packer.finish(max_padding=0)
-    assert len(windows) == -(-sum(sizes) // 16) and all(sum(piece.length for piece in window) <= 16 for window in windows)
+    assert len(windows) == -(-sum(sizes) // 16)
+    assert all(sum(piece.length for piece in window) <= 16 for window in windows)
     placed = sorted((piece.document, piece.start + at) for piece in sum(windows, []) for at in range(piece.length))
     assert placed == [(document, at) for document, size in enumerate(sizes) for at in range(size)]
 

@@ -78,5 +78,5 @@ def test_the_perplexity_filter_keeps_good_held_out_documents(spark, data_dir):
 
 def test_repeated_spans_of_a_whole_corpus(spark, data_dir):
     found = brute_force(rows(load(spark, data_dir, "documents").select("doc_id", "text")), 100)
-    expected = [(i, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for i, size, spans, kept in found]
+    expected = [(i, n, n - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for i, n, spans, kept in found]
     assert sorted(rows(queries.repeated_spans(spark, data_dir))) == expected

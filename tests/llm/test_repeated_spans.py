@@ -14,6 +14,8 @@ from splitframe.llm.suffix_sort import Suffixes
 from tests.compare import rows
 from tests.llm.prose import DOCUMENTS, edited, prose
 
+SUFFIXES = st.lists(st.sampled_from([0, 1, 255]), max_size=9).map(bytes)
+
 
 def brute_force(documents, length):
     seen, found = set(), []
@@ -30,13 +32,13 @@ def brute_force(documents, length):
 
 
 def findings(found):
-    return sorted((row.doc_id, row.n_bytes, [tuple(span) for span in row.spans], bytes(row.kept)) for row in found.collect())
+    return sorted((doc_id, size, list(map(tuple, spans)), bytes(kept)) for doc_id, size, spans, kept in rows(found))
 
 
 # Under the bases 0 and 1, many different prefixes have the same hash.
 @pytest.mark.parametrize("base", [GOLDEN, 0, 1])
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(0, 2), st.lists(st.sampled_from([0, 1, 255]), max_size=9).map(bytes)), max_size=40))
+@given(st.lists(st.tuples(st.integers(0, 2), SUFFIXES), max_size=40))
 def test_suffixes_are_sorted_within_groups_even_if_hashes_collide(base, items):
     items.sort(key=lambda item: item[0])
     data = np.frombuffer(b"".join(suffix.ljust(9, b"?") for _, suffix in items), np.uint8).reshape(-1, 9)

@@ -34,9 +34,12 @@ DISGUISES = {
 def model(spark):
     rng = random.Random(3)
     labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(600)]
-    texts = [f"{prose(rng, 30)} {rng.choice(INSULTS) if toxic else 'good book!'} {prose(rng, 30)}." for _, toxic in labels]
+    texts = [
+        f"{prose(rng, 30)} {rng.choice(INSULTS) if toxic else 'good book!'} {prose(rng, 30)}." for _, toxic in labels
+    ]
     odd_labels = [(None, 1), (1, None), (2, 7), (0, 0), (0, 1), (9999, 1)]
-    return train_toxicity_model(small_table(spark, enumerate(texts), DOCUMENTS), small_table(spark, labels + odd_labels, LABELS))
+    docs = small_table(spark, enumerate(texts), DOCUMENTS)
+    return train_toxicity_model(docs, small_table(spark, labels + odd_labels, LABELS))
 
 
 def test_disguised_words_are_restored_and_ordinary_text_is_left(model):
@@ -84,7 +87,9 @@ def test_restoring_a_table(model, table):
     assert sorted(rows(restored)) == [(1, "kalo loser"), (2, "")]
 
 
-@pytest.mark.parametrize("documents, labels", [([], [(1, 1)]), ([(1, "kalo")], []), ([(1, "kalo"), (2, None)], [(1, 0), (2, 0)])])
+@pytest.mark.parametrize(
+    "documents, labels", [([], [(1, 1)]), ([(1, "kalo")], []), ([(1, "kalo"), (2, None)], [(1, 0), (2, 0)])]
+)
 def test_without_toxic_examples_nothing_is_toxic(table, documents, labels):
     docs = table(DOCUMENTS, documents)
     scores = score_toxicity(docs, train_toxicity_model(docs, table(LABELS, labels)))

@@ -42,5 +42,6 @@ def test_ngrams_stay_within_a_text():
 
 def test_portions_do_not_depend_on_earlier_batching():
     batch = pa.record_batch({"text": ["x" * size for size in (0, 900, 10, 5000, 300, 300, 300, 1)]})
-    cuts = [[len(part) for part in in_portions(batches, 1000)] for batches in ([batch], [batch[:3], batch[3:5], batch[5:]])]
+    batchings = [batch], [batch[:3], batch[3:5], batch[5:]]
+    cuts = [[len(part) for part in in_portions(batches, 1000)] for batches in batchings]
     assert cuts[0] == cuts[1] == [2, 2, 3, 1]
