@@ -12,11 +12,13 @@ from pyspark.sql import SparkSession
 from splitframe import schemas
 from splitframe.errors import InputError
 from splitframe.functions.draws import DEFAULT_SEED
-from splitframe.plans import analytics_export, event_log, experiment, migration, summaries, uploads
+from splitframe.plans import analytics_export, event_log, experiment, manifest, migration, summaries, uploads
 from splitframe.plans.cleaning import CleaningOptions
 from splitframe.plans.exploration import Chart, RowFilter, explore
+from splitframe.plans.loading import load_table
 from splitframe.plans.preparation import prepare_dataset
 from splitframe.plans.recipe import step_from
+from splitframe.plans.study import Study
 from splitframe.session import build_session
 from splitframe.sources.csv_tables import write_csv
 from splitframe.sources.tables import read_table
@@ -39,12 +41,16 @@ def _from_json(build: Callable) -> Callable[[str], object]:
     return parse
 
 
-_STORES = {"log": event_log.log_store, "summaries": summaries.summary_store}
+_RESETS = {
+    "log": lambda spark, path: event_log.log_store(spark, path).reset(),
+    "summaries": lambda spark, path: summaries.summary_store(spark, path).reset(),
+    "manifest": manifest.reset_manifest,
+}
 
 # The arguments that are more than a path.
 _ARGUMENTS = {
     "kind": {"choices": list(migration.CURRENT_COLUMNS)},
-    "table": {"choices": list(_STORES)},
+    "table": {"choices": list(_RESETS)},
     "--position": {"help": "column that holds, or is to be given, each row's place in the file"},
     "--cleaning": {
         "type": _from_json(lambda fields: CleaningOptions(**fields)),
@@ -70,6 +76,9 @@ _ARGUMENTS = {
     "--run-label": {"default": MAIN_RUN, "help": "the run to analyse"},
     "--default-run-label": {"default": PUBLIC_RUN, "help": "the run of visits whose URL names none"},
     "--source": {"default": IMPUTED_USERS, "help": "the data_source to analyse"},
+    "--packed": {"action": "store_true", "help": "the input is a Parquet table with one row per file"},
+    "--extra-sources": {"nargs": "+", "default": (), "help": "source labels to keep apart from scripted traffic"},
+    "--reset": {"action": "store_true", "help": "empty the stores first"},
     "--seed": {"type": int, "default": DEFAULT_SEED},
     "--delivery": {"help": "a name for this append, which makes it safe to repeat"},
     "--interval": {"help": 'keep running and look for input this often, such as "30 seconds"'},
@@ -98,6 +107,12 @@ def _command(name: str, *arguments: str, described_by: Callable | None = None) -
     return register
 
 
+@_command("load-table", "input")
+def _load_table(spark: SparkSession, args: Namespace) -> Report:
+    """Load a file or a folder of like files, and report its size, column types and first rows."""
+    return load_table(spark, args.input).report()
+
+
 @_command("prepare-dataset", "input", "output", "--cleaning", "--features", "--position")
 def _prepare_dataset(spark: SparkSession, args: Namespace) -> Report:
     """Clean a table, add features and export it as CSV."""
@@ -106,23 +121,25 @@ def _prepare_dataset(spark: SparkSession, args: Namespace) -> Report:
 
 @_command("explore-dataset", "input", "output", "--cleaning", "--features", "--filter", "--chart", "--position")
 def _explore_dataset(spark: SparkSession, args: Namespace) -> Report:
-    """Clean and filter a table, and write its summary, chart numbers and preview."""
+    """Clean and filter a table, and write its summary, chart numbers, plotted points and preview."""
     table = read_table(spark, args.input, args.position)
     result = explore(table, args.cleaning, args.features, args.filter, args.chart, args.position)
     views = {"summary": result.summary(), "chart": result.chart_numbers(), "preview": result.preview()}
+    if (points := result.chart_points()) is not None:
+        views["points"] = points
     return {f"{name}_rows": write_csv(view, f"{args.output}/{name}") for name, view in views.items()}
 
 
-@_command("ingest-uploads", "input", "output")
+@_command("ingest-uploads", "input", "output", "--packed")
 def _ingest_uploads(spark: SparkSession, args: Namespace) -> Report:
     """Store the cells of uploaded files of any supported type, and report the unreadable ones."""
-    return uploads.ingest_uploads(spark, args.input, args.output).report()
+    return uploads.ingest_uploads(spark, args.input, args.output, args.packed).report()
 
 
-@_command("prepare-uploads", "input", "output")
+@_command("prepare-uploads", "input", "output", "--packed")
 def _prepare_uploads(spark: SparkSession, args: Namespace) -> Report:
     """Clean every uploaded CSV file on its own and export it."""
-    return uploads.prepare_uploads(spark, args.input, args.output).report()
+    return uploads.prepare_uploads(spark, args.input, args.output, args.packed).report()
 
 
 @_command("write-session-log", "visits", "actions", "log", "summaries", "--seed", "--default-run-label", "--delivery")
@@ -148,8 +165,8 @@ def _repair_event_log(spark: SparkSession, args: Namespace) -> Report:
 
 @_command("reset-table", "table", "store")
 def _reset_table(spark: SparkSession, args: Namespace) -> Report:
-    """Start a stored log or summary table afresh, setting its rows aside."""
-    _STORES[args.table](spark, args.store).reset()
+    """Start a stored log, summary table or manifest afresh, setting its rows aside."""
+    _RESETS[args.table](spark, args.store)
     return {"rows": 0}
 
 
@@ -166,11 +183,41 @@ def _merge_session_summaries(spark: SparkSession, args: Namespace) -> Report:
     return summaries.merge_session_summaries(spark, *paths, args.rebuild_from).report()
 
 
-@_command("append-session-summaries", "input", "store", "--delivery")
+@_command("append-manifest-rows", "input", "store")
+def _append_manifest_rows(spark: SparkSession, args: Namespace) -> Report:
+    """Enrol sessions by appending them to the stored manifest."""
+    manifest.append_manifest_rows(read_table(spark, args.input, infer_types=False), args.store)
+    return {"stored_rows": manifest.read_manifest(spark, args.store).count()}
+
+
+@_command("append-events", "input", "log", "--delivery", "--extra-sources")
+def _append_events(spark: SparkSession, args: Namespace) -> Report:
+    """Append a batch of events to the stored log of their source."""
+    events = read_table(spark, args.input, "log_seq", infer_types=False)
+    event_log.append_events(events, args.log, args.delivery, extra_sources=args.extra_sources)
+    return {"events": events.count()}
+
+
+@_command("record-study", "store", "--enrolments", "--batch-events", "--live-events", "--delivery", "--reset")
+def _record_study(spark: SparkSession, args: Namespace) -> Report:
+    """Take enrolments and events into a study's stores, rebuild its summaries, prune its log and report its runs."""
+    study = Study(spark, args.store)
+    if args.reset:
+        study.reset()
+    if args.enrolments:
+        study.enroll(read_table(spark, args.enrolments, infer_types=False))
+    if args.batch_events:
+        study.take_batch(read_table(spark, args.batch_events, "log_seq", infer_types=False), args.delivery)
+    if args.live_events:
+        study.take_live(args.live_events)
+    return {"runs": [row.asDict() for row in study.settle().orderBy("run_label", "variant").collect()]}
+
+
+@_command("append-session-summaries", "input", "store", "--delivery", "--extra-sources")
 def _append_session_summaries(spark: SparkSession, args: Namespace) -> Report:
     """Append arriving summaries to the stored table of their source."""
     arriving = read_table(spark, args.input, infer_types=False)
-    summaries.append_session_summaries(arriving, args.store, args.delivery)
+    summaries.append_session_summaries(arriving, args.store, args.delivery, extra_sources=args.extra_sources)
     return {"stored_rows": summaries.summary_store(spark, args.store).read().count()}
 
 
@@ -180,16 +227,17 @@ def _prepare_analytics_export(spark: SparkSession, args: Namespace) -> Report:
     return analytics_export.prepare_analytics_export(spark, args.input, args.output).report()
 
 
-@_command("prepare-export-files", "input", "output")
+@_command("prepare-export-files", "input", "output", "--packed")
 def _prepare_export_files(spark: SparkSession, args: Namespace) -> Report:
     """Turn a folder of exports with differing headers into session summaries."""
-    return analytics_export.prepare_export_files(spark, args.input, args.output).report()
+    return analytics_export.prepare_export_files(spark, args.input, args.output, args.packed).report()
 
 
-@_command("migrate-legacy-files", "kind", "input", "target")
+@_command("migrate-legacy-files", "kind", "input", "target", "--packed", "--extra-sources")
 def _migrate_legacy_files(spark: SparkSession, args: Namespace) -> Report:
     """Backfill old logs, summaries or manifests into the current schema."""
-    return migration.migrate_legacy_files(spark, args.kind, args.input, args.target).report()
+    paths = args.input, args.target
+    return migration.migrate_legacy_files(spark, args.kind, *paths, args.packed, args.extra_sources).report()
 
 
 @_command("analyze-experiment", "input", "output", "--run-label")
@@ -245,5 +293,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     except InputError as error:
         print(f"splitframe: {error}", file=sys.stderr)
         return 1
-    print(json.dumps(report, indent=2))
+    print(json.dumps(report, indent=2, default=str))
     return 0

@@ -1,5 +1,6 @@
 """Expressions that read and write the labels and values carried by events."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -56,13 +57,11 @@ def is_real_source(source: Column) -> Column:
 
 
 def normalize_data_source(source: Column, default: Column | str = SIMULATED, keep: Sequence[str] = ()) -> Column:
-    """``real_user`` for its spellings, ``default`` for null or empty, else ``simulated`` unless in ``keep``."""
-    return (
-        F.when(or_empty(source) == "", default)
-        .when(is_real_source(source), REAL_USER)
-        .when(source.isin(list(keep)), source)
-        .otherwise(SIMULATED)
-    )
+    """``default`` for null or empty, ``real_user`` or a label in ``keep`` for its spellings, else ``simulated``."""
+    label = F.when(or_empty(source) == "", default).when(is_real_source(source), REAL_USER)
+    for extra in keep:
+        label = label.when(is_word(source, (f"(?u){re.escape(extra)}",)), extra)
+    return label.otherwise(SIMULATED)
 
 
 def source_from_path(path: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from splitframe.functions.text import join_words
 
 _FILLER = "X"
-_REPEAT_MARK = "__"
+REPEAT_MARK = "__"
 
 
 def base_name(header: str) -> str:
@@ -30,7 +30,7 @@ def distinct_names(names: Iterable[str]) -> list[str]:
     result = []
     for position, name in enumerate(names, start=1):
         while name.lower() in taken:
-            name = f"{name}{_REPEAT_MARK}{position}"
+            name = f"{name}{REPEAT_MARK}{position}"
         taken.add(name.lower())
         result.append(name)
     return result
@@ -54,4 +54,4 @@ def distinct_names_of(base_names: Column) -> Column:
 
     # Passed as a lambda's argument, the folded names are computed once and not again for each name.
     marks = F.transform(F.array(F.transform(base_names, F.lower)), repeat_marks)[0].cast("array<string>")
-    return F.zip_with(base_names, marks, lambda name, mark: F.concat_ws(_REPEAT_MARK, name, mark))
+    return F.zip_with(base_names, marks, lambda name, mark: F.concat_ws(REPEAT_MARK, name, mark))

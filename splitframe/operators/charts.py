@@ -68,6 +68,13 @@ def linear_trend(df: DataFrame, x: str, y: str) -> DataFrame:
     )
 
 
+def scatter_points(df: DataFrame, x: str, y: str) -> DataFrame:
+    """The rows that a scatter plot draws, each with the value there of the one line through all as ``trend_<y>``."""
+    line = linear_trend(df, x, y).first()
+    trend = F.lit(line.intercept).cast("double") + F.lit(line.slope).cast("double") * number(x)
+    return df.where(finite(number(x)).isNotNull() & finite(number(y)).isNotNull()).withColumn(f"trend_{y}", trend)
+
+
 def scatter_density(df: DataFrame, x: str, y: str, colour: str | None = None, grid: int = SCATTER_GRID) -> DataFrame:
     """A scatter plot's finite points, merged into the occupied cells of a square grid over their range.
 

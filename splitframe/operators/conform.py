@@ -1,7 +1,8 @@
 """Bringing old, hand-edited or all-text tables into the experiment's fixed schemas.
 
 Conforming adds absent columns, drops unknown ones and reads text as the column's type. Conforming
-a result again changes nothing. ``keep`` names extra columns to carry along in front.
+a result again changes nothing. ``keep`` names extra columns to carry along in front, and
+``extra_sources`` the source labels that stay apart instead of counting as scripted traffic.
 """
 
 from collections.abc import Sequence
@@ -57,25 +58,31 @@ def conform(df: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> Data
     return df.select(*map(column, keep), *(_conformed(df, field).alias(field.name) for field in schema))
 
 
-def _with_known_source(df: DataFrame, default: Column | str) -> DataFrame:
+def _with_known_source(df: DataFrame, default: Column | str, extra_sources: Sequence[str]) -> DataFrame:
     label = _conformed(df, schemas.EVENT_LOG["data_source"])
-    return df.withColumn("data_source", normalize_data_source(label, default))
+    return df.withColumn("data_source", normalize_data_source(label, default, extra_sources))
 
 
 def conform_event_log(
-    df: DataFrame, default_source: Column | str = SIMULATED, keep: Sequence[str] = ()
+    df: DataFrame,
+    default_source: Column | str = SIMULATED,
+    keep: Sequence[str] = (),
+    extra_sources: Sequence[str] = (),
 ) -> DataFrame:
-    """An event log in the current schema, with one of the two sources on every row."""
+    """An event log in the current schema, with a known source on every row."""
     if "logged_at" not in df.columns:
         df = df.withColumnRenamed(CSV_TIME_COLUMN, "logged_at")
-    return conform(_with_known_source(df, default_source), schemas.EVENT_LOG, keep)
+    return conform(_with_known_source(df, default_source, extra_sources), schemas.EVENT_LOG, keep)
 
 
 def conform_session_summary(
-    df: DataFrame, default_source: Column | str = SIMULATED, keep: Sequence[str] = ()
+    df: DataFrame,
+    default_source: Column | str = SIMULATED,
+    keep: Sequence[str] = (),
+    extra_sources: Sequence[str] = (),
 ) -> DataFrame:
-    """Session summaries in the current schema, with one of the two sources on every row."""
-    return conform(_with_known_source(df, default_source), schemas.SESSION_SUMMARY, keep)
+    """Session summaries in the current schema, with a known source on every row."""
+    return conform(_with_known_source(df, default_source, extra_sources), schemas.SESSION_SUMMARY, keep)
 
 
 def conform_manifest(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

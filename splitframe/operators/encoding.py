@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from splitframe.distributed.checkpoints import materialize
 from splitframe.distributed.ranks import with_rank
 from splitframe.distributed.skew import lookup_join
 from splitframe.functions.columns import column, require_columns
+from splitframe.functions.names import REPEAT_MARK, base_name, base_name_of
 
 CODE_SUFFIX = "_encoded"
 
@@ -44,3 +46,24 @@ def label_encode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     for name, book in code_books(df, columns).items():
         encoded = lookup_join(encoded.drop(name + CODE_SUFFIX), book, [name], like=df)
     return encoded
+
+
+def one_hot_cells(df: DataFrame, key: str, name: str) -> DataFrame:
+    """One-hot encode a column of any number of levels in long form: one row per ``key`` and level.
+
+    ``level_no`` counts the levels from 1 in code point order, ``column_name`` is what ``OneHot`` would call
+    the level's column, and ``flag`` is 1 where the row has that ``level_value``. A null has zeros throughout.
+    """
+    values = df.select(column(key).alias("key"), column(name).cast("string").alias("value"))
+    book = code_books(values, ["value"])["value"].toDF("level_value", "level_no")
+    based = book.withColumn("base", base_name_of(F.col("level_value"))).withColumn("folded", F.lower("base"))
+    firsts = materialize(based.groupBy("folded").agg(F.min("level_no").alias("first_no")))
+    mark = F.when(F.col("level_no") > F.col("first_no"), F.col("level_no"))
+    column_name = F.concat(F.lit(f"{base_name(name)}_"), F.concat_ws(REPEAT_MARK, "base", mark)).alias("column_name")
+    named = lookup_join(based, firsts, ["folded"])
+    levels = materialize(named.select(F.col("level_no").cast("int"), "level_value", column_name))
+
+    n_levels = levels.count()
+    numbered = values.withColumn("level_no", F.explode(F.slice(F.sequence(F.lit(0), F.lit(n_levels)), 2, n_levels)))
+    flag = F.col("value").eqNullSafe(F.col("level_value")).cast("int").alias("flag")
+    return lookup_join(numbered, levels, ["level_no"], "inner").select(F.col("key").alias(key), *levels.columns, flag)

@@ -12,7 +12,7 @@ from splitframe.functions.labels import (
     tab_slug,
     variant_slug,
 )
-from splitframe.functions.text import is_blank, non_empty
+from splitframe.functions.text import is_blank, non_empty, or_empty
 from splitframe.operators.sessions import identified, is_event
 from splitframe.vocabulary import MISSING_TEXT, OUTCOME_EVENTS, SESSION_START, START_TAB
 
@@ -65,15 +65,17 @@ def tab_transitions(log: DataFrame) -> DataFrame:
     return changes.select("log_seq", "session_id", "previous_tab", "tab_name", path)
 
 
-def navigation_payloads(log: DataFrame) -> DataFrame:
+def navigation_payloads(log: DataFrame, app_title: str = "App") -> DataFrame:
     """The analytics events that report where a session is; the log itself never holds them.
 
     A session's start and each change of tab send a ``page_view`` and an ``experiment_assignment``,
-    and a change also sends a ``tab_view``. ``log_seq`` is that of the event that caused them.
+    and a change also sends a ``tab_view``. ``log_seq`` is that of the event that caused them. A start
+    without a tab is on the first one. ``user_properties`` are what the browser is told to remember.
     """
     variant, tab, page = F.col("variant"), F.col("tab_name"), F.col("page")
     is_start, is_change = is_event(SESSION_START), tab != F.col("previous_tab")
     mode = F.when(is_start, F.regexp_extract("event_value", r"\Aassignment_mode=([^;]*)", 1))
+    title = F.concat_ws(" ", F.lit(app_title), or_empty(variant), F.lit("|"), tab)
     placement = {"virtual_page": page, "page_variant": variant_slug(variant), "page_tab": tab_slug(tab)}
 
     def payload(name: str, **extras: Column) -> Column:
@@ -81,12 +83,15 @@ def navigation_payloads(log: DataFrame) -> DataFrame:
         return F.struct(F.lit(name).alias("analytics_name"), params.alias("params"))
 
     payloads = F.array(
-        payload("page_view", page_location=page, page_path=page),
+        payload("page_view", page_title=title, page_location=page, page_path=page),
         payload("experiment_assignment", assignment_mode=mode, **placement),
         F.when(is_change, payload("tab_view", previous_tab=F.col("previous_tab"))),
     )
-    moves = _with_previous_tab(log).where(is_start | is_change).withColumn("page", page_path(variant, tab))
-    return moves.select("log_seq", F.inline(payloads)).dropna(subset="analytics_name")
+    started = log.withColumn("tab_name", F.coalesce(non_empty(tab), F.when(is_start, START_TAB)))
+    moves = _with_previous_tab(started).where(is_start | is_change).withColumn("page", page_path(variant, tab))
+    labels = {name: F.col(name) for name in ("variant", "run_label", "data_source")}
+    properties = event_params({**labels, "current_tab": tab}).alias("user_properties")
+    return moves.select("log_seq", F.inline(payloads), properties).dropna(subset="analytics_name")
 
 
 def carry_session_context(events: DataFrame, order: str = "export_seq") -> DataFrame:

@@ -38,9 +38,17 @@ class Feature(ABC):
     def derive(self, df: DataFrame) -> dict[str, Column]:
         """The new columns by name, fitted on the table where they need statistics."""
 
+    def columns_for(self, df: DataFrame) -> dict[str, Column]:
+        """``derive``, unless a new name differs from a column's only in case: Spark would overwrite that column."""
+        columns, present = self.derive(df), {name.lower(): name for name in df.columns}
+        for name in columns:
+            if (twin := present.get(name.lower(), name)) != name:
+                raise InputError(f"The feature {name!r} differs from the column {twin!r} only in case; rename it.")
+        return columns
+
     def __call__(self, df: DataFrame) -> DataFrame:
         """Add the feature, as in ``df.transform(Log("log mass", "mass"))``."""
-        return df.withColumns(self.derive(df))
+        return df.withColumns(self.columns_for(df))
 
 
 def _operand(df: DataFrame, name: str) -> Column:
@@ -157,13 +165,13 @@ class OneHot(Feature):
     """One 0/1 column for every level of a column; a null has zeros throughout.
 
     ``levels`` fixes the columns in advance, as when new data must match a trained model. Levels
-    become schema, so a column that turns out to have more than ``max_levels`` is rejected;
-    ``label_encode`` handles any number.
+    become schema, so ``max_levels`` can guard against a column with more than were expected.
+    ``one_hot_cells`` gives the same flags in long form, without gathering the levels.
     """
 
     column: str
     levels: Sequence[str] | None = None
-    max_levels: int = 10_000
+    max_levels: int | None = None
 
     def fitted(self, df: DataFrame) -> "OneHot":
         """This feature with the table's levels, in code point order, unless it has its own."""
@@ -171,13 +179,12 @@ class OneHot(Feature):
         if self.levels is not None:
             return self
         distinct = df.select(self._text().alias("level")).dropna().distinct()
-        levels = [row.level for row in distinct.orderBy("level").take(self.max_levels + 1)]
-        if len(levels) > self.max_levels:
+        if self.max_levels is not None and distinct.count() > self.max_levels:
             raise InputError(
                 f"Column {self.column!r} has more than {self.max_levels} levels; "
                 "raise max_levels or label-encode it instead."
             )
-        return replace(self, levels=tuple(levels))
+        return replace(self, levels=tuple(sorted(row.level for row in distinct.collect())))
 
     def derive(self, df: DataFrame) -> dict[str, Column]:
         levels = self.fitted(df).levels

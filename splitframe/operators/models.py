@@ -5,6 +5,7 @@ all that the sessions can tell. Spark reduces the sessions to those few cells in
 the fit on them equals the fit on every session and needs no further pass over the data.
 """
 
+import warnings
 from collections.abc import Sequence
 
 import numpy as np
@@ -59,6 +60,8 @@ def _logistic_fit(design: np.ndarray, trials: np.ndarray, successes: np.ndarray)
         before, chances = chances, (1 + np.tanh(log_odds / 2)) / 2
         if np.all(np.abs(chances - before) * trials < _TOLERANCE):
             break
+    if np.abs(chances - before).max(initial=0) > _TOLERANCE:
+        warnings.warn(f"The logistic fit has not converged after {_NEWTON_STEPS} steps.", RuntimeWarning, stacklevel=3)
     return chances
 
 

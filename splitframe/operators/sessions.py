@@ -122,15 +122,18 @@ def missing_session_ends(log: DataFrame) -> DataFrame:
     return sessions.where(~F.col("has_end")).drop("has_end")
 
 
-def positioned_after(log: DataFrame, events: DataFrame, order: list[str]) -> DataFrame:
-    """New events with the ``log_seq`` that each gets when appended to the log in ``order``."""
-    last_position = log.agg(F.max("log_seq")).first()[0] or 0
+def positioned_after(last_position: int, events: DataFrame, order: list[str]) -> DataFrame:
+    """New events with the ``log_seq`` that each gets when appended to a log in ``order``."""
     ranked = with_rank(events, [], order, "log_seq")
     return ranked.withColumn("log_seq", F.col("log_seq") + last_position)
 
 
-def close_sessions(log: DataFrame) -> DataFrame:
-    """The log plus an end event for every session that lacks one. Closing again adds nothing."""
+def close_sessions(log: DataFrame, last_position: int = 0) -> DataFrame:
+    """The log plus an end event for every session that lacks one. Closing again adds nothing.
+
+    The new events come after the log's own, and after ``last_position``, which pruned events may have had.
+    """
+    last_position = max(last_position, log.agg(F.max("log_seq")).first()[0] or 0)
     ends = missing_session_ends(log).withColumns(
         {
             "logged_at": F.col("ended_at"),
@@ -138,5 +141,5 @@ def close_sessions(log: DataFrame) -> DataFrame:
             "event_value": duration_value(F.col("duration_seconds")),
         }
     )
-    appended = positioned_after(log, ends, ["logged_at", "session_id"])
+    appended = positioned_after(last_position, ends, ["logged_at", "session_id"])
     return log.unionByName(appended.select(*schemas.EVENT_LOG.names), allowMissingColumns=True)

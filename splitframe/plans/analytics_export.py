@@ -33,12 +33,14 @@ def prepare_analytics_export(spark: SparkSession, input_path: str, output_path:
     return write_summaries(summarize_export(events, [EXPORT_ORDER]), output_path)
 
 
-def prepare_export_files(spark: SparkSession, input_path: str, output_path: str) -> SummarizedExports:
+def prepare_export_files(
+    spark: SparkSession, input_path: str, output_path: str, packed: bool = False
+) -> SummarizedExports:
     """Summarise export files with differing headers by session and replace the summary table.
 
     A session may span files. Unreadable files are listed with reasons in ``<output>.rejected``.
     """
-    tables = split_export_files(spark, input_path)
+    tables = split_export_files(spark, input_path, packed)
     rejected = rejected_files(tables, "export_id", "file_name")
     n_rejected = write_csv(rejected, Location(spark, output_path).with_suffix(".rejected").path)
     events = require_sessions(normalize_events(export_records(tables), keep=RECORD_ORDER))

@@ -1,6 +1,6 @@
 """Jobs that write and maintain the stored event log."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from splitframe.distributed.checkpoints import materialize
 from splitframe.distributed.workers import run_together
 from splitframe.functions.draws import DEFAULT_SEED
 from splitframe.operators.assignment import enroll_visits
-from splitframe.operators.conform import CSV_TIME_COLUMN, conform
+from splitframe.operators.conform import CSV_TIME_COLUMN, conform, conform_event_log, nulls_as_empty
 from splitframe.operators.session_log import derive_session_events, ended_session_summaries
 from splitframe.operators.sessions import close_sessions, keep_listed_runs, positioned_after
 from splitframe.plans.summaries import summary_store
@@ -18,12 +18,25 @@ from splitframe.sources.formats import table_format
 from splitframe.sources.source_store import SourceStore
 from splitframe.sources.storage import Location
 from splitframe.sources.tables import finish_replacement, read_table, replace_table
-from splitframe.vocabulary import PUBLIC_RUN
+from splitframe.vocabulary import PUBLIC_RUN, SIMULATED
 
 
 def log_store(spark: SparkSession, path: str) -> SourceStore:
     """The append-only event log at a path."""
-    return SourceStore(spark, path, schemas.EVENT_LOG)
+    return SourceStore(spark, path, schemas.EVENT_LOG, position="log_seq")
+
+
+def append_events(
+    events: DataFrame,
+    log_path: str,
+    delivery: str | None = None,
+    default_source: str = SIMULATED,
+    extra_sources: Sequence[str] = (),
+) -> None:
+    """Append events, at the positions that they have, to the log of their source. Null labels become empty."""
+    conformed = conform_event_log(events, default_source, extra_sources=extra_sources)
+    rows = nulls_as_empty(conformed, "variant", "run_label", "event_value", "tab_name")
+    log_store(events.sparkSession, log_path).append(rows, delivery)
 
 
 @dataclass(frozen=True)
@@ -49,16 +62,16 @@ def write_session_log(
     """Enroll visits, append their events to the log and their ended sessions to the summaries.
 
     The new events continue the log's positions, session by session. A run that names its
-    ``delivery`` can be repeated after a stop without logging anything twice.
+    ``delivery`` can be repeated after a stop without logging or renumbering anything twice.
     """
     spark = visits.sparkSession
     log = log_store(spark, log_path)
-    derived = derive_session_events(enroll_visits(visits, seed, default_run_label), actions)
-    events = positioned_after(log.read(), materialize(derived), ["visit_id", "event_count"])
+    finish_replacement(Location(spark, log_path))
+    events = materialize(derive_session_events(enroll_visits(visits, seed, default_run_label), actions))
     summaries = ended_session_summaries(events)
     run_together(
         spark,
-        lambda: log.append(events, delivery),
+        lambda: log.append(positioned_after(log.last_position(), events, ["visit_id", "event_count"]), delivery),
         lambda: summary_store(spark, summary_path).append(summaries, delivery),
     )
     return LoggedSessions(events, summaries)
@@ -91,6 +104,10 @@ def repair_event_log(spark: SparkSession, log_path: str) -> DataFrame:
     def repaired(log: DataFrame) -> DataFrame:
         timed = log.withColumnRenamed(CSV_TIME_COLUMN, "logged_at")
         extras = [name for name in timed.columns if name not in schemas.EVENT_LOG.names]
-        return close_sessions(conform(timed, schemas.EVENT_LOG, keep=extras))
+        closed = close_sessions(conform(timed, schemas.EVENT_LOG, keep=extras), store.recorded_position() or 0)
+        if store.recorded_position() is not None:
+            store.reserve_positions(closed)
+        return closed
 
+    store = log_store(spark, log_path)
     return _rewrite_log(spark, log_path, repaired)

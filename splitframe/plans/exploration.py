@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from splitframe.errors import require_choice
-from splitframe.functions.columns import data_columns, numeric_columns, text_columns
+from splitframe.functions.columns import data_columns, numeric_columns, require_columns, text_columns
 from splitframe.operators import charts, filters
 from splitframe.operators.profiling import column_profile, numeric_summary
 from splitframe.plans.cleaning import CleaningOptions, clean
@@ -33,6 +33,11 @@ class Chart:
     def __post_init__(self) -> None:
         require_choice("plot type", self.plot_type, PLOT_TYPES)
 
+    @property
+    def groups(self) -> list[str]:
+        """The columns whose values each get a box."""
+        return [self.x] if self.colour in (None, self.x) else [self.x, self.colour]
+
 
 @dataclass(frozen=True)
 class RowFilter:
@@ -73,24 +78,38 @@ def suggest_charts(
     return [suggestion(plot_type) for plot_type in plot_types]
 
 
-def chart_numbers(df: DataFrame, chart: Chart, position: str | None = None) -> DataFrame:
-    """The table of numbers that a chart draws."""
-    if chart.plot_type == HEATMAP:
-        return charts.correlation_matrix(df, position)
+def _with_axes(df: DataFrame, chart: Chart, position: str | None) -> Chart:
     if chart.x is None:
         chart = replace(chart, x=suggest_charts(df, position, [chart.plot_type])[0].x)
     if chart.y is None:
         numeric = numeric_columns(df, data_columns(df, position))
         chart = replace(chart, y=_suggested_y(chart.plot_type, chart.x, numeric))
+    return chart
+
+
+def chart_points(df: DataFrame, chart: Chart, position: str | None = None) -> DataFrame | None:
+    """The rows that a chart draws one by one: a scatter plot's points or a box plot's outliers; else None."""
+    if chart.plot_type not in (SCATTER_PLOT, BOX_PLOT):
+        return None
+    chart = _with_axes(df, chart, position)
+    require_columns(df, chart.groups)
+    if chart.plot_type == SCATTER_PLOT:
+        return charts.scatter_points(df, chart.x, chart.y)
+    return charts.boxplot_outliers(df, chart.y, chart.groups)
+
 
+def chart_numbers(df: DataFrame, chart: Chart, position: str | None = None) -> DataFrame:
+    """The table of numbers that a chart draws, besides its ``chart_points``."""
+    if chart.plot_type == HEATMAP:
+        return charts.correlation_matrix(df, position)
+    chart = _with_axes(df, chart, position)
     if chart.plot_type == HISTOGRAM:
         return charts.histogram(df, chart.x)
     if chart.plot_type == SCATTER_PLOT:
         return charts.linear_trend(df, chart.x, chart.y)
     if chart.plot_type == BAR_CHART:
         return charts.category_counts(df, chart.x, chart.colour)
-    groups = [chart.x] if chart.colour in (None, chart.x) else [chart.x, chart.colour]
-    return charts.boxplot_stats(df, chart.y, groups)
+    return charts.boxplot_stats(df, chart.y, chart.groups)
 
 
 @dataclass(frozen=True)
@@ -107,6 +126,9 @@ class Exploration:
     def chart_numbers(self) -> DataFrame:
         return chart_numbers(self.rows, self.chart, self.position)
 
+    def chart_points(self) -> DataFrame | None:
+        return chart_points(self.rows, self.chart, self.position)
+
     def preview(self) -> DataFrame:
         return filters.preview(self.rows, self.position)
 

@@ -1,5 +1,6 @@
 """Backfilling the CSV files of older versions into the current schemas."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,25 +41,32 @@ class Migration:
         return {"action": self.action, "rows": self.table.count(), "rejected_files": self.rejected.count()}
 
 
-def _conformed(df: DataFrame, kind: str, file_path: Column) -> DataFrame:
+def _conformed(df: DataFrame, kind: str, file_path: Column, extra_sources: Sequence[str]) -> DataFrame:
     """A table in the current schema of its kind. Untagged rows get the source of their file name."""
     keep = [name for name in ORIGIN if name in df.columns]
     if kind == MANIFEST:
         return conform.conform_manifest(df, keep)
     if kind == SESSION_SUMMARY:
-        return conform.conform_session_summary(df, source_from_path(file_path), keep)
-    log = conform.conform_event_log(df, source_from_path(file_path), keep)
+        return conform.conform_session_summary(df, source_from_path(file_path), keep, extra_sources)
+    log = conform.conform_event_log(df, source_from_path(file_path), keep, extra_sources)
     return log if "log_seq" in df.columns else log.drop("log_seq")
 
 
-def _legacy_rows(tables: DataFrame, kind: str) -> DataFrame:
+def _legacy_rows(tables: DataFrame, kind: str, extra_sources: Sequence[str]) -> DataFrame:
     headers = {name: [name] for name in CURRENT_COLUMNS[kind]}
     if kind == EVENT_LOG:
         headers["logged_at"] = [conform.CSV_TIME_COLUMN]
-    return _conformed(named_records(tables, headers), kind, F.col("file_path"))
+    return _conformed(named_records(tables, headers), kind, F.col("file_path"), extra_sources)
 
 
-def migrate_legacy_files(spark: SparkSession, kind: str, input_path: str, target_path: str) -> Migration:
+def migrate_legacy_files(
+    spark: SparkSession,
+    kind: str,
+    input_path: str,
+    target_path: str,
+    packed: bool = False,
+    extra_sources: Sequence[str] = (),
+) -> Migration:
     """Backfill a folder or packed table of old files of one kind into a table in the current schema.
 
     An absent target is created, and unreadable files are listed with reasons in
@@ -66,7 +74,7 @@ def migrate_legacy_files(spark: SparkSession, kind: str, input_path: str, target
     are outdated. The target appears whole or not at all, and the old files are only read.
     """
     require_choice("table kind", kind, CURRENT_COLUMNS)
-    files = read_collection(spark, input_path, "legacy_id", "file_path", "csv_text")
+    files = read_collection(spark, input_path, "legacy_id", "file_path", "csv_text", packed)
     if "table_kind" in files.columns:
         files = files.where(F.col("table_kind") == kind)
     tables = split_files(files.select("legacy_id", "file_path", "csv_text"), "csv_text")
@@ -76,11 +84,11 @@ def migrate_legacy_files(spark: SparkSession, kind: str, input_path: str, target
     finish_replacement(target)
     if target.any_data_file() is None:
         write_csv(rejected, target.with_suffix(".rejected").path)
-        rows, action = _legacy_rows(tables, kind), "created"
+        rows, action = _legacy_rows(tables, kind, extra_sources), "created"
     else:
         stored = read_table(spark, target_path, infer_types=False)
         if stored.drop(*ORIGIN, "log_seq").columns == CURRENT_COLUMNS[kind]:
             return Migration(stored, "kept", rejected)
-        rows, action = _conformed(stored, kind, F.lit(target.name)), "rewritten"
+        rows, action = _conformed(stored, kind, F.lit(target.name), extra_sources), "rewritten"
     replace_table(rows, target_path, format_by_name(target) or PARQUET)
     return Migration(read_table(spark, target_path, infer_types=False), action, rejected)

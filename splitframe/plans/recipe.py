@@ -50,10 +50,9 @@ class Engineered:
     features: tuple[str, ...] = ()
 
     def add(self, feature: Feature) -> "Engineered":
-        """Add a feature's columns, replacing any of the same name. Spark ignores case in names."""
-        columns = feature.derive(self.data)
-        spellings = {name.lower(): name for name in (*self.features, *columns)}
-        return Engineered(self.data.withColumns(columns), tuple(spellings.values()))
+        """Add a feature's columns, replacing any of exactly the same name."""
+        columns = feature.columns_for(self.data)
+        return Engineered(self.data.withColumns(columns), tuple(dict.fromkeys((*self.features, *columns))))
 
     def delete(self, name: str) -> "Engineered":
         """Remove an engineered column. The table's own columns cannot be deleted."""

@@ -1,5 +1,6 @@
 """Jobs that build, merge and append the session summary tables."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,7 +81,14 @@ def summary_store(spark: SparkSession, path: str) -> SourceStore:
     return SourceStore(spark, path, schemas.SESSION_SUMMARY)
 
 
-def append_session_summaries(arriving: DataFrame, store_path: str, delivery: str | None = None) -> None:
-    """Append arriving summaries to the table of their source. Untagged ones are real users'."""
-    rows = nulls_as_empty(conform_session_summary(arriving, REAL_USER), "session_id", "variant", "run_label")
+def append_session_summaries(
+    arriving: DataFrame,
+    store_path: str,
+    delivery: str | None = None,
+    default_source: str = REAL_USER,
+    extra_sources: Sequence[str] = (),
+) -> None:
+    """Append arriving summaries to the table of their source, which is ``default_source`` for untagged ones."""
+    conformed = conform_session_summary(arriving, default_source, extra_sources=extra_sources)
+    rows = nulls_as_empty(conformed, "session_id", "variant", "run_label")
     summary_store(arriving.sparkSession, store_path).append(rows, delivery)

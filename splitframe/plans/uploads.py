@@ -55,13 +55,13 @@ class IngestedUploads:
         return dict(sorted(self.files.groupBy("status").count().collect()))
 
 
-def ingest_uploads(spark: SparkSession, input_path: str, output_dir: str) -> IngestedUploads:
+def ingest_uploads(spark: SparkSession, input_path: str, output_dir: str, packed: bool = False) -> IngestedUploads:
     """Load uploads of any supported type, decoding each once.
 
     Replaces ``cells``, a Parquet table of every loaded file's cells, and ``files``, a CSV report
     that gives the reason for each rejected or unsupported file.
     """
-    uploads = read_uploads(spark, input_path)
+    uploads = read_uploads(spark, input_path, packed)
     by_format = (upload_records(uploads, name) for name in dict.fromkeys(UPLOAD_FORMATS.values()))
     records = materialize(reduce(DataFrame.unionByName, by_format))
     result = IngestedUploads(cells(records, UPLOAD_ID), materialize(_file_report(uploads, records)))
@@ -141,12 +141,12 @@ class PreparedUploads:
         return {"cells": self.cells.count(), "rejected_files": self.rejected.count()}
 
 
-def prepare_uploads(spark: SparkSession, input_path: str, output_dir: str) -> PreparedUploads:
+def prepare_uploads(spark: SparkSession, input_path: str, output_dir: str, packed: bool = False) -> PreparedUploads:
     """Clean every CSV upload on its own and export it under standardised column names.
 
     Each upload replaces its own earlier export in ``cleaned``; ``rejected`` lists the unreadable.
     """
-    records = materialize(upload_records(read_uploads(spark, input_path), CSV))
+    records = materialize(upload_records(read_uploads(spark, input_path, packed), CSV))
     cleaned = materialize(clean_records(records))
     rejected = rejected_files(records, UPLOAD_ID)
     _write_one_csv_per_upload(records, cleaned, f"{output_dir}/cleaned")

@@ -60,7 +60,10 @@ SELECT log_seq, session_id, event_name, {_EVENT_COUNT} AS event_count FROM event
 
 
 def _params(*extras: str) -> str:
-    names = ("session_id", "variant", "run_label", "data_source", "tab_name", *extras)
+    return _filled_map("session_id", "variant", "run_label", "data_source", "tab_name", *extras)
+
+
+def _filled_map(*names: str) -> str:
     return f"""map_from_entries([e FOR e IN [{each("struct_pack(k := '@', v := @)", names)}] IF e.v <> ''])"""
 
 
@@ -68,26 +71,40 @@ EVENT_PAYLOADS = f"""
 SELECT log_seq, {event_name("event_name")} AS analytics_name, {_params("event_value", "event_count")} AS params
 FROM (SELECT *, CASE WHEN session_id <> '' THEN {_EVENT_COUNT}::VARCHAR END AS event_count FROM event_log)"""
 
-_PAGES = f"""
+
+def _pages(log: str) -> str:
+    return f"""
 SELECT *, lag(tab_name, 1, 'Guide') OVER (PARTITION BY session_id ORDER BY log_seq) AS previous_tab,
     'variant-' || lower(coalesce(variant, '')) AS page_variant,
     left(coalesce(nullif({words("tab_name", "-")}, ''), 'guide'), 60) AS page_tab,
     '/' || page_variant || '/' || page_tab AS page_path
-FROM event_log WHERE session_id <> '' AND tab_name <> ''"""
+FROM {log} WHERE session_id <> '' AND tab_name <> ''"""
+
 
 TAB_TRANSITIONS = f"""
-SELECT log_seq, session_id, previous_tab, tab_name, page_path FROM ({_PAGES}) WHERE tab_name <> previous_tab"""
+SELECT log_seq, session_id, previous_tab, tab_name, page_path
+FROM ({_pages("event_log")}) WHERE tab_name <> previous_tab"""
 
 NAVIGATION_PAYLOADS = f"""
-WITH moves AS (
-    SELECT *, page_path AS page_location, page_path AS virtual_page,
+WITH started AS (
+    SELECT * REPLACE (if(event_name = 'session_start', coalesce(nullif(tab_name, ''), 'Guide'), tab_name) AS tab_name)
+    FROM event_log
+),
+moves AS (
+    SELECT *, page_path AS page_location, page_path AS virtual_page, tab_name AS current_tab,
+        'App ' || coalesce(variant, '') || ' | ' || tab_name AS page_title,
         CASE WHEN event_name = 'session_start' AND starts_with(event_value, 'assignment_mode=')
             THEN split_part(substr(event_value, 17), ';', 1) END AS assignment_mode
-    FROM ({_PAGES}) WHERE tab_name <> previous_tab OR event_name = 'session_start'
+    FROM ({_pages("started")}) WHERE tab_name <> previous_tab OR event_name = 'session_start'
+),
+sent AS (
+    SELECT *, 'page_view' AS analytics_name, {_params("page_title", "page_location", "page_path")} AS params FROM moves
+    UNION ALL
+    SELECT *, 'experiment_assignment', {_params("assignment_mode", "virtual_page", "page_variant", "page_tab")}
+    FROM moves
+    UNION ALL
+    SELECT *, 'tab_view', {_params("previous_tab")} FROM moves WHERE tab_name <> previous_tab
 )
-SELECT log_seq, 'page_view' AS analytics_name, {_params("page_location", "page_path")} AS params FROM moves
-UNION ALL
-SELECT log_seq, 'experiment_assignment', {_params("assignment_mode", "virtual_page", "page_variant", "page_tab")}
-FROM moves
-UNION ALL
-SELECT log_seq, 'tab_view', {_params("previous_tab")} FROM moves WHERE tab_name <> previous_tab"""
+SELECT log_seq, analytics_name, params,
+    {_filled_map("variant", "run_label", "data_source", "current_tab")} AS user_properties
+FROM sent"""

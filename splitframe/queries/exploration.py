@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from splitframe.operators import charts, filters, profiling
 from splitframe.operators.features import Ratio
 from splitframe.plans.cleaning import CleaningOptions
-from splitframe.plans.exploration import RowFilter, explore, suggest_charts
+from splitframe.plans.exploration import BOX_PLOT, SCATTER_PLOT, Chart, RowFilter, chart_points, explore, suggest_charts
 from splitframe.queries.inputs import ROW_POSITION, load
 from splitframe.session import small_table
 
@@ -123,3 +123,14 @@ def explore_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
         row_filter=RowFilter("land_use", levels=["urban", "suburban"]),
         position=ROW_POSITION,
     ).summary()
+
+
+def explore_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scatter points, with their trend, and the box plot outliers of ozone in light wind, by land use."""
+    air, options = load(spark, data_dir, "air_readings"), CleaningOptions(remove_duplicates=True)
+    kept = explore(air, options, row_filter=RowFilter("wind", bounds=(1, 10)), position=ROW_POSITION).rows
+    scatter = chart_points(kept, Chart(SCATTER_PLOT, "temperature", "ozone", "land_use"))
+    box = chart_points(kept, Chart(BOX_PLOT, "station", "ozone", "land_use"))
+    shown = (ROW_POSITION, "station", "land_use", "temperature", "ozone")
+    points = scatter.select(F.lit("scatter").alias("chart"), *shown, "trend_ozone")
+    return points.union(box.select(F.lit("box"), *shown, F.lit(None)))

@@ -151,3 +151,18 @@ kept AS MATERIALIZED (
 SELECT column_name, count(value) AS n_values, count(*) - count(value) AS n_missing,
     avg(value) AS mean, median(value) AS median, stddev_samp(value) AS sd
 FROM ({stacked("kept", (*AIR_NUMBERS, "ozone_per_wind"))}) GROUP BY column_name"""
+
+EXPLORE_CHART_POINTS = f"""
+WITH kept AS MATERIALIZED (
+    SELECT row_pos, station, land_use, temperature, ozone FROM ({first_copies(TRIMMED_AIR)})
+    WHERE wind BETWEEN 1 AND 10 AND ozone IS NOT NULL
+)
+SELECT 'scatter' AS chart, *,
+    regr_intercept(ozone, temperature) OVER () + regr_slope(ozone, temperature) OVER () * temperature AS trend_ozone
+FROM kept WHERE isfinite(temperature)
+UNION ALL
+SELECT 'box', * EXCLUDE (q1, q3), NULL FROM (
+    SELECT *, quantile_cont(ozone, 0.25) OVER box AS q1, quantile_cont(ozone, 0.75) OVER box AS q3
+    FROM kept WINDOW box AS (PARTITION BY station, land_use)
+)
+WHERE ozone NOT BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)"""

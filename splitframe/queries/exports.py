@@ -31,13 +31,13 @@ def prepare_analytics_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all export files under the ten canonical columns."""
-    return export_records(split_export_files(spark, table_path(data_dir, "export_files")))
+    return export_records(split_export_files(spark, table_path(data_dir, "export_files"), packed=True))
 
 
 def prepare_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the session summaries of the export files."""
     source, output = table_path(data_dir, "export_files"), scratch_folder(spark, "summaries")
-    return analytics_export.prepare_export_files(spark, source, output).table
+    return analytics_export.prepare_export_files(spark, source, output, packed=True).table
 
 
 def reconcile_log_and_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Engineered features of the air and plant tables, and the whole preparation job."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from splitframe.distributed.checkpoints import scratch_folder
-from splitframe.operators.features import Bins, DateParts, Log, OneHot, Product, Ratio, Sqrt
+from splitframe.operators.encoding import one_hot_cells
+from splitframe.operators.features import Bins, DateParts, Log, Product, Ratio, Sqrt
 from splitframe.plans import preparation
 from splitframe.plans.cleaning import CleaningOptions
-from splitframe.plans.recipe import Delete, Engineered, Step, apply_recipe
+from splitframe.plans.recipe import Delete, Step, apply_recipe
 from splitframe.queries.inputs import ROW_POSITION, load, table_path
 
 
@@ -49,18 +49,7 @@ def feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 0/1 columns of the plants' species, in long form so that the schema is fixed."""
-    plants = load(spark, data_dir, "plant_samples")
-    species = OneHot("species", "species").fitted(plants)
-    wide = Engineered(plants).add(species)
-    flags = F.array(*wide.features).cast("array<int>")
-    offset = F.col("offset")
-    return wide.data.select(ROW_POSITION, F.posexplode(flags).alias("offset", "flag")).select(
-        ROW_POSITION,
-        (offset + 1).alias("level_no"),
-        F.get(F.lit(list(species.levels)), offset).cast("string").alias("level_value"),
-        F.get(F.lit(list(wide.features)), offset).cast("string").alias("column_name"),
-        "flag",
-    )
+    return one_hot_cells(load(spark, data_dir, "plant_samples"), ROW_POSITION, "species")
 
 
 def feature_recipe(spark: SparkSession, data_dir: str) -> DataFrame:

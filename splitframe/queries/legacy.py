@@ -9,7 +9,7 @@ from splitframe.queries.inputs import table_path
 
 def _migrated(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     source, target = table_path(data_dir, "legacy_files"), scratch_folder(spark, kind)
-    return migration.migrate_legacy_files(spark, kind, source, target).table
+    return migration.migrate_legacy_files(spark, kind, source, target, packed=True).table
 
 
 def migrate_legacy_logs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,15 @@
 """Session summaries and session-level checks of the event log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from splitframe.distributed.checkpoints import scratch_folder
+from splitframe.functions.labels import normalize_data_source
+from splitframe.functions.text import or_empty
 from splitframe.operators import log_quality, sessions
-from splitframe.plans import summaries
+from splitframe.plans import event_log, summaries
 from splitframe.queries.inputs import load, table_path
+from splitframe.vocabulary import IMPUTED_USERS, REAL_USER, SIMULATED
 
 
 def _log_and_manifest(data_dir: str) -> tuple[str, str]:
@@ -48,3 +52,20 @@ def latest_session(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_session_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logger's rules that each session breaks."""
     return log_quality.audit_sessions(load(spark, data_dir, "event_log"))
+
+
+def conform_source_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log and the summaries with imputed and replayed traffic kept apart; count what each label became."""
+    output, extras = scratch_folder(spark, "conformed"), (IMPUTED_USERS, "replay")
+    jobs = {
+        "event_log": (event_log.append_events, SIMULATED),
+        "collected_summaries": (summaries.append_session_summaries, REAL_USER),
+    }
+    reports = []
+    for name, (append, default) in jobs.items():
+        table = load(spark, data_dir, name)
+        append(table, f"{output}/{name}", default_source=default, extra_sources=extras)
+        labels = table.groupBy(or_empty(F.col("data_source")).alias("stored_source")).agg(F.count("*").alias("n_rows"))
+        conformed = normalize_data_source(F.col("stored_source"), default, extras).alias("data_source")
+        reports.append(labels.select(F.lit(name).alias("table_name"), "stored_source", conformed, "n_rows"))
+    return DataFrame.union(*reports)

@@ -1,6 +1,6 @@
 """The results of the session queries, stated in DuckDB SQL."""
 
-from splitframe.queries.common_sql import DURATION, KEY_ACTIONS, TASK_STEPS, flag, number, whole
+from splitframe.queries.common_sql import DURATION, KEY_ACTIONS, TASK_STEPS, flag, number, source, trimmed, whole
 
 SESSION_METRICS = f"""
 bool_or(event_name = 'first_key_action') AS first_key_action_taken,
@@ -70,3 +70,18 @@ WITH sessions AS (
 SELECT session_id, issue, n_events
 FROM (UNPIVOT sessions ON COLUMNS(* EXCLUDE (session_id, n_events)) INTO NAME issue VALUE broken)
 WHERE broken"""
+
+CONFORM_SOURCE_LABELS = f"""
+SELECT table_name, stored_source,
+    CASE WHEN stored_source = '' THEN default_source
+        WHEN label IN ('real_imputed_users', 'replay') THEN label ELSE {source("label")} END AS data_source,
+    count(*) AS n_rows
+FROM (
+    SELECT *, lower({trimmed("stored_source")}) AS label FROM (
+        SELECT 'event_log' AS table_name, coalesce(data_source, '') AS stored_source, 'simulated' AS default_source
+        FROM event_log
+        UNION ALL
+        SELECT 'collected_summaries', coalesce(data_source, ''), 'real_user' FROM collected_summaries
+    )
+)
+GROUP BY ALL"""

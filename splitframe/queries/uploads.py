@@ -15,7 +15,7 @@ _CELL_ADDRESS = (UPLOAD_ID, "row_no", "column_no")
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_uploads(spark, table_path(data_dir, "upload_files"))
+    return read_uploads(spark, table_path(data_dir, "upload_files"), packed=True)
 
 
 def _records(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
@@ -69,11 +69,11 @@ def standardize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cells of all uploads, and give each upload's format, status and size."""
     source, output = table_path(data_dir, "upload_files"), scratch_folder(spark, "ingested")
-    return uploads.ingest_uploads(spark, source, output).files.drop("file_name", "reason")
+    return uploads.ingest_uploads(spark, source, output, packed=True).files.drop("file_name", "reason")
 
 
 def prepare_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and export every comma-separated upload, and give the cleaned cells."""
     source, output = table_path(data_dir, "upload_files"), scratch_folder(spark, "prepared")
-    cleaned = uploads.prepare_uploads(spark, source, output).cells
+    cleaned = uploads.prepare_uploads(spark, source, output, packed=True).cells
     return cleaned.select(*_CELL_ADDRESS, "number_value", "text_value")

@@ -1,17 +1,17 @@
-"""Reading and writing one delimited table of any size with Spark's own CSV source."""
+"""Reading and writing one delimited table of any size."""
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from splitframe.errors import InputError
-from splitframe.functions.aggregates import any_true
-from splitframe.functions.columns import column
+from splitframe.functions.columns import computed_once
 from splitframe.functions.text import or_empty
 from splitframe.operators.tidy import nullify_nans
 from splitframe.sources.cell_types import SPARK_TYPES, TEXT, inferred_type
+from splitframe.sources.csv_records import read_records
 from splitframe.sources.delimited import ends_in_open_quote, split_cells
-from splitframe.sources.positions import with_file_position
+from splitframe.sources.positions import with_position
 from splitframe.sources.storage import Location
 from splitframe.vocabulary import MISSING_TEXT
 
@@ -27,9 +27,6 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
-# Holds the text of a record whose number of cells is not the header's.
-_RAGGED = "__ragged_record"
-
 
 def write_csv(df: DataFrame, path: str, separator: str = ",", **options: str) -> int:
     """Replace ``path`` by a folder of UTF-8 CSV files with headers, and return the row count.
@@ -45,35 +42,30 @@ def write_csv(df: DataFrame, path: str, separator: str = ",", **options: str) ->
     return written.get["rows"]
 
 
-def _must_be_read_whole(spark: SparkSession, path: str, separator: str) -> bool:
-    """Whether reading the files line by line would go wrong, found by one parallel scan.
-
-    It would break a quoted cell that spans lines, and skip a record of only white space. Without
-    either, large files can be split across tasks. A quote that is never closed is rejected here,
-    because Spark's reader would silently take the rest of the file for that one cell.
-    """
-    line = F.col("value")
-    looks_empty = (F.ascii(line) <= ord(" ")) & line.rlike(r"\A[\x00- ]++\z")
-    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    suspect = spark.read.text(path).where(line.contains('"') | looks_empty)
-    files = suspect.groupBy("_metadata.file_path").agg(
-        any_true(ends_in_open_quote(line, separator)).alias("spans_lines"),
-        any_true(looks_empty).alias("has_blank_record"),
-        (F.sum(n_quotes) % 2 == 1).alias("odd_quotes"),
-    )
-    awkward = files.where("spans_lines OR has_blank_record")
-    worst = awkward.withColumn("unclosed", F.expr("spans_lines AND odd_quotes")).orderBy(F.desc("unclosed")).first()
-    if worst and worst.unclosed:
-        raise InputError(f"Cannot read {worst.file_path}: unclosed quote.")
-    return worst is not None
+def append_csv(df: DataFrame, path: str, separator: str = ",") -> None:
+    """Add files to a folder that ``write_csv`` wrote with the same columns, creating it if needed."""
+    nullify_nans(df).write.options(**_DIALECT, sep=separator, lineSep="\n").csv(path, mode="append")
 
 
-def _header(spark: SparkSession, path: str, separator: str) -> list[str]:
-    reader = spark.read.options(escape='"', sep=separator, multiLine=True)
-    first_record = reader.csv(path).first() if Location(spark, path).any_data_file() else None
-    if first_record is None:
+def _checked_header(records: DataFrame, path: str, separator: str) -> list[str]:
+    """The header that all files share. Any faulty file is an error, since its rows cannot be trusted."""
+    text, order = F.col("text"), F.struct("block", "line")
+    header = F.min_by("cells", order)
+    fault = (
+        F.when(~F.bool_and(F.is_valid_utf8(text)), "not UTF-8")
+        .when(F.bool_or(text.contains('"') & ends_in_open_quote(text, separator)), "unclosed quote")
+        .when(F.max(F.size("cells")) > F.size(header), "more cells than headers")
+    )
+    files = records.groupBy("file").agg(header.alias("header"), fault.alias("fault"))
+    faulty, headed = F.when(F.col("fault").isNotNull(), F.struct("file", "fault")), F.struct("header", "file")
+    worst, one, another = files.agg(F.min(faulty), F.min(headed), F.max(headed)).first()
+    if worst:
+        raise InputError(f"Cannot read {worst.file} at {path}: {worst.fault}.")
+    if one is None:
         raise InputError(f"Cannot read {path}: no header.")
-    return [name or "" for name in first_record]
+    if one.header != another.header:
+        raise InputError(f"Cannot read {path}: {one.file} and {another.file} have different headers.")
+    return one.header
 
 
 def read_csv_as(spark: SparkSession, path: str, schema: StructType, separator: str = ",") -> DataFrame:
@@ -92,21 +84,20 @@ def read_csv(
     """Read a delimited file, or a folder of files with the same header, keeping names verbatim.
 
     ``NA`` is null, and so is an empty cell outside text columns. Each column gets the narrowest of
-    boolean, int, double and string that fits all of its cells, and the same pass rejects records
-    with more cells than headers. Without ``infer_types`` all is text and such cells are ignored.
+    boolean, int, double and string that fits all of its cells; without ``infer_types`` all is text.
+    Content that is not UTF-8, an unclosed quote or more cells than headers fail the read and name
+    the file. Files of any size are split across tasks, quoted line breaks or not.
     """
-    names = _header(spark, path, separator)
-    # Spark compares every file's header with the schema, but only if the names can serve as one.
-    checkable = all(names) and len({name.lower() for name in names}) == len(names)
-    slots = names if checkable else [f"column_{index}" for index in range(len(names))]
-    reader = spark.read.options(**{**_DIALECT, "nullValue": ""}, sep=separator)
-    raw = reader.csv(
-        path,
-        StructType([StructField(slot, StringType()) for slot in (*slots, _RAGGED)]),
-        multiLine=_must_be_read_whole(spark, path, separator),
-        enforceSchema=not checkable,
-        columnNameOfCorruptRecord=_RAGGED,
-    )
+    records = read_records(Location(spark, path).require(), separator)
+    records = computed_once(records, cells=split_cells(F.col("text"), separator))
+    names = _checked_header(records, path, separator)
+
+    # A record may equal the header, so of those that do, only each file's first is dropped.
+    is_like_header = F.col("cells") == F.lit(names)
+    nth = F.row_number().over(Window.partitionBy("file").orderBy("block", "line"))
+    lookalikes = records.where(is_like_header).withColumn("nth", nth).where("nth > 1").drop("nth")
+    body = records.where(~is_like_header).union(lookalikes).drop("text")
+    cells = [F.get("cells", offset) for offset in range(len(names))]
 
     def type_of(cell: Column) -> Column:
         return inferred_type(lambda fits: F.count_if(~fits(cell)) == 0)
@@ -116,13 +107,9 @@ def read_csv(
             return F.nullif(or_empty(cell), F.lit(MISSING_TEXT))
         return F.nullif(cell, F.lit(MISSING_TEXT)).try_cast(SPARK_TYPES[cell_type])
 
-    types = [TEXT] * len(slots)
-    if infer_types:
-        widest = F.max(F.array_size(split_cells(F.col(_RAGGED), separator)))
-        n_cells, *types = raw.agg(widest, *(type_of(column(slot)) for slot in slots)).first()
-        if (n_cells or 0) > len(names):
-            raise InputError(f"Cannot read {path}: more cells than headers.")
-    values = [value(column(slot), cell_type).alias(name) for slot, cell_type, name in zip(slots, types, names)]
-    if position is None or position in names:
-        return raw.select(*values)
-    return with_file_position(raw, "__position").select(F.col("__position").alias(position), *values)
+    placed = []
+    if position not in (None, *names):
+        body = with_position(body, "position", F.col("file"), F.col("block"), F.col("line"))
+        placed = [F.col("position").alias(position)]
+    types = body.agg(*map(type_of, cells)).first() if infer_types else [TEXT] * len(names)
+    return body.select(*placed, *(value(cell, kind).alias(name) for cell, kind, name in zip(cells, types, names)))

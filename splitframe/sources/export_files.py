@@ -12,9 +12,9 @@ from splitframe.sources.file_sets import read_collection
 RECORD_ORDER = ("export_id", "record_no")
 
 
-def split_export_files(spark: SparkSession, path: str) -> DataFrame:
+def split_export_files(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
     """A folder or packed table of exports, split; one without a session column is rejected too."""
-    tables = split_files(read_collection(spark, path, "export_id", "file_name", "csv_text"), "csv_text")
+    tables = split_files(read_collection(spark, path, "export_id", "file_name", "csv_text", packed), "csv_text")
     no_sessions = F.when(header_position(HEADER_ALIASES["session_id"]).isNull(), "no session column")
     return tables.withColumn("reason", F.coalesce("reason", no_sessions))
 

@@ -1,47 +1,83 @@
-"""Collections of small files, held in a folder or packed as the rows of a Parquet table."""
+"""The files below a path, whole or line by line, and collections of files packed as a Parquet table."""
 
 import re
-from urllib.parse import unquote, urlsplit
+from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitframe.session import small_table
+from splitframe.distributed.checkpoints import scratch_folder
 from splitframe.sources.storage import Location
 
-_SCHEME_AND_HOST = re.compile(r"^[^/]+:(//[^/]*)?")
+_SCHEME_AND_HOST = r"^[^/]+:(//[^/]*)?"
+# Put before every part of a hidden file's name in its copy.
+_VISIBLE = "v"
 
+# From the URL of a file, its name relative to the folder that was asked for.
+_Namer = Callable[[Column], Column]
 
-def _read_folder(location: Location) -> DataFrame:
+
+def _scan_all(location: Location, scan: Callable[[str, _Namer], DataFrame]) -> DataFrame:
+    """Scan every file below a location.
+
+    Spark passes over names that start with ``_`` or ``.``, so those few files are read from copies.
+    """
+
+    def relative_to(root: Location, url: Column) -> Column:
+        folder = root.qualified if root.is_folder() else root.qualified.rpartition("/")[0]
+        path = F.url_decode(F.replace(F.regexp_replace(url, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
+        return F.substr(path, F.lit(len(re.sub(_SCHEME_AND_HOST, "", folder)) + 2))
+
+    scans = [scan(location.path, lambda url: relative_to(location, url))]
+    if hidden := location.hidden_files():
+        copies = Location(location.spark, scratch_folder(location.spark, "hidden-files"))
+        for name in hidden:
+            (location / name).copy_to(copies / "/".join(_VISIBLE + part for part in name.split("/")))
+        added = f"(^|/){_VISIBLE}"
+        scans.append(scan(copies.path, lambda url: F.regexp_replace(relative_to(copies, url), added, "$1")))
+    return reduce(DataFrame.union, scans)
+
+
+def read_files(location: Location) -> DataFrame:
     """The ``name``, relative to the folder, and the ``content`` of every file below it."""
-    scan = location.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location.path)
-    root = location.qualified if location.is_folder() else location.qualified.rpartition("/")[0]
-    files = scan.select(F.substr("path", F.lit(len(root) + 2)).alias("name"), "content")
+    spark = location.spark
+
+    def scan(path: str, name_of: _Namer) -> DataFrame:
+        found = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        files = found.select(name_of(F.col("_metadata.file_path")).alias("name"), "content")
+        # The scan skips files of zero bytes. Spark's listing has them, and becomes a table within the JVM.
+        urls = Column(spark._jvm.org.apache.spark.sql.functions.lit(found._jdf.inputFiles()))
+        listing = spark.range(1, numPartitions=1).select(F.explode(urls).alias("url"))
+        names = listing.select(name_of(F.col("url")).alias("name"))
+        return files.union(names.join(files, "name", "left_anti").withColumn("content", F.lit(b"")))
+
+    return _scan_all(location, scan)
+
 
-    # The scan skips files of zero bytes, which must still be reported. Spark's listing has them.
-    folder = _SCHEME_AND_HOST.sub("", root)
-    names = [(unquote(urlsplit(url).path).removeprefix(f"{folder}/"),) for url in scan.inputFiles()]
-    skipped = small_table(location.spark, names, "name string").join(files, "name", "left_anti")
-    return files.union(skipped.withColumn("content", F.lit(b"")))
+def read_lines(location: Location) -> DataFrame:
+    """The ``text`` up to each line feed, in the order of ``file``, ``block`` and ``line``. Large files are split."""
 
+    def scan(path: str, name_of: _Namer) -> DataFrame:
+        return location.spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+            name_of(F.col("_metadata.file_path")).alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line"),
+            F.col("value").alias("text"),
+        )
 
-def _is_packed(location: Location) -> bool:
-    """Whether this is a Parquet table, as opposed to a folder into which someone put a Parquet file."""
-    data_file = location.any_data_file() or location
-    return location.name.endswith(".parquet") or re.fullmatch(r"part-.*\.parquet", data_file.name) is not None
+    return _scan_all(location, scan)
 
 
-def read_collection(spark: SparkSession, path: str, key: str, name: str, content: str) -> DataFrame:
+def read_collection(spark: SparkSession, path: str, key: str, name: str, content: str, packed: bool) -> DataFrame:
     """One row per file, with its ``key``, ``name`` and ``content``.
 
-    A packed table has those columns already. The files of a folder are keyed by their names.
+    A ``packed`` collection is a Parquet table with those columns. The files of a folder are keyed by their names.
     """
     location = Location(spark, path).require()
-    if not _is_packed(location):
-        return _read_folder(location).select("name", "name", "content").toDF(key, name, content)
+    if not packed:
+        return read_files(location).select("name", "name", "content").toDF(key, name, content)
 
     # Parsing costs far more than scanning, so a table too small to occupy every core is dealt out.
-    packed = spark.read.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    is_small = len(packed.inputFiles()) < cores and location.size() < cores * 128 * 2**20
-    return packed.repartition(cores, key) if is_small else packed
+    files, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
+    return files.repartition(cores, key) if location.size() < cores * 128 * 2**20 else files

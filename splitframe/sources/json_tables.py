@@ -6,6 +6,7 @@ so this step is done in Python on the executors.
 
 import json
 import re
+from collections.abc import Generator
 
 from splitframe.sources.cell_types import BOOLEAN, DOUBLE, TEXT
 from splitframe.sources.decoding import NO_CELL, Cell, DecodedTable
@@ -23,6 +24,10 @@ class _Number(str):
     """A number, kept as it was written."""
 
 
+class _Punctuation(str):
+    """A bracket, comma or colon that is yet to be written."""
+
+
 def _first_of_each_key(pairs: list[tuple[str, object]]) -> dict:
     members: dict = {}
     for key, value in pairs:
@@ -49,11 +54,20 @@ def _parse(content: bytes) -> object:
 
 
 def _compact(value: object) -> str:
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{_compact(key)}:{_compact(item)}" for key, item in value.items()) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(_compact, value)) + "]"
-    return str(value) if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
+    written, pending = [], [value]
+    while pending:
+        value = pending.pop()
+        if isinstance(value, _Number | _Punctuation):
+            written.append(value)
+        elif isinstance(value, dict):
+            parts = [part for key, item in value.items() for part in (_Punctuation(","), key, _Punctuation(":"), item)]
+            pending += reversed([_Punctuation("{"), *parts[1:], _Punctuation("}")])
+        elif isinstance(value, list):
+            parts = [part for item in value for part in (_Punctuation(","), item)]
+            pending += reversed([_Punctuation("["), *parts[1:], _Punctuation("]")])
+        else:
+            written.append(json.dumps(value, ensure_ascii=False))
+    return "".join(written)
 
 
 def _cell(value: object) -> Cell:
@@ -90,6 +104,19 @@ def _keys(records: list[dict]) -> list[str]:
 
 def _find_records(value: object) -> list[dict]:
     """The records that best stand for a JSON value, however deep they lie."""
+    searches, found = [_search(value)], None
+    while searches:
+        try:
+            searches.append(_search(searches[-1].send(found)))
+            found = None
+        except StopIteration as finished:
+            searches.pop()
+            found = finished.value
+    return found
+
+
+def _search(value: object) -> Generator[object, list[dict], list[dict]]:
+    """One level of ``_find_records``. In place of recursion, it yields a member and is sent that member's records."""
     if not isinstance(value, dict | list):
         return [{VALUE_COLUMN: value}]
     members = _members(value)
@@ -102,7 +129,10 @@ def _find_records(value: object) -> list[dict]:
     if not members or _holds_only_containers(value):
         return _as_records(members)
 
-    inner = [records for records in map(_find_records, members) if records]
+    inner = []
+    for member in members:
+        if records := (yield member):
+            inner.append(records)
     largest = max(inner, key=lambda records: len(records) * len(_keys(records)))
     if len(largest) > 1 or len(inner) == 1:
         return largest

@@ -1,6 +1,6 @@
 """Keeping the order that rows have in their files, which Spark itself does not promise."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitframe.distributed.checkpoints import materialize
@@ -11,17 +11,20 @@ from splitframe.distributed.skew import lookup_join
 _ROW_BITS = 33
 
 
-def with_file_position(scan: DataFrame, position: str) -> DataFrame:
-    """Add a distinct bigint to a file scan that rises with file name and place in the file.
+def with_position(df: DataFrame, position: str, file: Column, block: Column, row: Column) -> DataFrame:
+    """Add a distinct bigint that rises with the file's name, the block's offset and the row's number in its task.
 
     Only the list of file blocks is sorted; the rows are stored once and never shuffled.
     """
-    block = {
-        "__file": scan.metadataColumn("_metadata").file_path,
-        "__block": scan.metadataColumn("_metadata").file_block_start,
-    }
-    rows = materialize(scan.withColumns({**block, "__row": F.monotonically_increasing_id()}))
-    blocks = with_rank(rows.select(*block).distinct(), [], list(block), "__block_no")
+    origin = {"__file": file, "__block": block}
+    rows = materialize(df.withColumns({**origin, "__row": row}))
+    blocks = with_rank(rows.select(*origin).distinct(), [], list(origin), "__block_no")
     place = F.shiftleft("__block_no", _ROW_BITS) + F.col("__row") % 2**_ROW_BITS
-    placed = lookup_join(rows, blocks, list(block)).withColumn(position, place)
-    return placed.drop(*block, "__row", "__block_no")
+    placed = lookup_join(rows, blocks, list(origin)).withColumn(position, place)
+    return placed.drop(*origin, "__row", "__block_no")
+
+
+def with_file_position(scan: DataFrame, position: str) -> DataFrame:
+    """``with_position`` for the rows of a file scan as they are read."""
+    metadata = scan.metadataColumn("_metadata")
+    return with_position(scan, position, metadata.file_path, metadata.file_block_start, F.monotonically_increasing_id())

@@ -19,9 +19,6 @@ from splitframe.distributed.ranks import with_rank
 from splitframe.errors import InputError
 from splitframe.sources.cell_types import DOUBLE, INTEGER, NUMBERS, SPARK_TYPES, TEXT
 
-# Column names become schema. Files that yield more than this are not tables of one kind.
-MAX_TABLE_COLUMNS = 16_384
-
 
 def file_rows(records: DataFrame) -> DataFrame:
     """The one row that every file has, even an empty or a rejected one."""
@@ -61,10 +58,7 @@ def _column_names(records: DataFrame, key: str) -> list[str]:
     earlier = F.slice("header", 1, F.col("offset"))
     repeat = F.size(F.filter(earlier, lambda name: name == F.col("name"))).alias("repeat")
     firsts = headers.groupBy("name", repeat).agg(F.min(F.struct(key, "offset")).alias("first_seen"))
-    names = [row.name for row in firsts.orderBy("first_seen").take(MAX_TABLE_COLUMNS + 1)]
-    if len(names) > MAX_TABLE_COLUMNS:
-        raise InputError(f"The files have over {MAX_TABLE_COLUMNS} columns; read them as cells.")
-    return names
+    return [row.name for row in firsts.orderBy("first_seen").collect()]
 
 
 def _offset(name: str, repeat: int) -> Column:
@@ -84,11 +78,11 @@ def typed_table(records: DataFrame, key: str, position: str | None = None) -> Da
     """Like files as one table whose columns are the union of their headers.
 
     A column whose cells differ in type is text. Any unreadable file fails the read, since a table
-    with part of its rows missing would pass for a whole one.
+    with part of its rows missing would pass for a whole one. ``key`` is a struct that starts with ``file``.
     """
     records = materialize(records)
-    for file, reason in rejected_files(records, key).take(1):
-        raise InputError(f"Cannot read {file}: {reason}.")
+    for place, reason in rejected_files(records, key).take(1):
+        raise InputError(f"Cannot read {place.file}: {reason}.")
 
     names, seen, offsets = _column_names(records, key), Counter(), []
     for name in names:

@@ -2,13 +2,15 @@
 
 import uuid
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from splitframe.session import small_table
-from splitframe.sources.storage import Location
+from splitframe.sources.storage import LEDGER, Location
+from splitframe.sources.tables import finish_replacement
 from splitframe.vocabulary import REAL_USER, SIMULATED
 
 SOURCES = (SIMULATED, REAL_USER)
@@ -16,39 +18,83 @@ SOURCES = (SIMULATED, REAL_USER)
 
 @dataclass(frozen=True)
 class SourceStore:
-    """A table laid out as ``data_source=<source>/delivery=<name>``; any Parquet reader can use it."""
+    """A table laid out as ``data_source=<source>/delivery=<name>``; any Parquet reader can use it.
+
+    Batch jobs and streams, one at a time, all write through ``append``. A ledger that readers pass over
+    records the finished deliveries and the highest value of the ``position`` column, and outlives rewrites.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
+    position: str | None = None
 
     def append(self, rows: DataFrame, delivery: str | None = None) -> None:
         """Add rows in schema order, creating the table if needed. Earlier rows stay untouched.
 
-        Naming the ``delivery`` makes the append safe to repeat: it replaces its own earlier attempt.
+        Naming the ``delivery`` makes the append safe to repeat: it replaces an attempt that was cut
+        short, and changes nothing after one that finished.
         """
+        finish_replacement(self._root)
+        delivery = delivery or uuid.uuid4().hex
+        receipt = self._root / LEDGER / f"delivery-{quote(delivery, safe='')}"
+        if receipt.exists():
+            return
         ordered = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        named = ordered.withColumn("delivery", F.lit(delivery or uuid.uuid4().hex))
-        writer = named.write.option("partitionOverwriteMode", "dynamic")
+        if self.position:
+            self.reserve_positions(ordered)
+        writer = ordered.withColumn("delivery", F.lit(delivery)).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=["data_source", "delivery"])
         self._create_absent()
+        receipt.write_text("")
 
     def read(self) -> DataFrame:
         """All rows. A filter on ``data_source`` reads only that source's folder."""
-        if not Location(self.spark, self.path).exists():
+        if not self._root.exists():
             return self._no_rows()
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
+    def recorded_position(self) -> int | None:
+        """The highest position that the ledger knows of, if the table has one."""
+        recorded = self._root.is_folder() and self._high_mark.read_text()
+        return int(recorded) if recorded and recorded.endswith("\n") else None
+
+    def last_position(self) -> int:
+        """The highest position ever stored, or 0. The rows are scanned only if the ledger does not have it."""
+        if (recorded := self.recorded_position()) is not None:
+            return recorded
+        return self._highest(self.read()) if self._root.any_data_file() else 0
+
+    def reserve_positions(self, rows: DataFrame) -> None:
+        """Record the positions of rows before they are written, so that no stop lets them be given out again."""
+        self._high_mark.write_text(f"{max(self.last_position(), self._highest(rows))}\n")
+
+    def create(self) -> None:
+        """Make an empty table that has the schema, unless there is a table already."""
+        finish_replacement(self._root)
+        self._create_absent()
+
     def reset(self) -> None:
         """Start again with an empty table that has the schema. The earlier rows are set aside."""
-        Location(self.spark, self.path).set_aside()
+        self._root.set_aside()
         self._create_absent()
 
+    @property
+    def _root(self) -> Location:
+        return Location(self.spark, self.path)
+
+    @property
+    def _high_mark(self) -> Location:
+        return self._root / LEDGER / "last-position"
+
+    def _highest(self, rows: DataFrame) -> int:
+        return rows.agg(F.max(self.position)).first()[0] or 0
+
     def _no_rows(self) -> DataFrame:
         return small_table(self.spark, [], self.schema)
 
     def _create_absent(self) -> None:
         for source in SOURCES:
-            folder = Location(self.spark, self.path) / f"data_source={source}"
+            folder = self._root / f"data_source={source}"
             if not folder.exists():
                 self._no_rows().drop("data_source").write.parquet((folder / "delivery=created").path)

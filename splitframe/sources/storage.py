@@ -1,5 +1,6 @@
 """Paths on whichever file system Spark is configured for: local, HDFS or an object store."""
 
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -7,6 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from splitframe.errors import InputError
 
+# The folder in which a stored table keeps its own records. Spark's readers pass over it.
+LEDGER = "_ledger"
+# What writers leave beside their data.
+_MARKER = re.compile(rf"_SUCCESS|_temporary|_spark_metadata|_(common_)?metadata|{LEDGER}|\..*\.crc")
+
 
 @dataclass(frozen=True)
 class Location:
@@ -79,6 +85,28 @@ class Location:
                 return found
         return None
 
+    def hidden_files(self) -> list[str]:
+        """The files below, markers aside, whose relative name has a part that starts with ``_`` or ``.``."""
+
+        def matching(pattern: str):
+            return self._file_system.globStatus(Location(self.spark, pattern)._hadoop_path) or []
+
+        root, names = self.qualified, set()
+        level = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root)
+        while self.is_folder() and len(matching(f"{level}/*")):
+            pending = [Location(self.spark, entry.getPath().toString()) for entry in matching(f"{level}/[_.]*")]
+            while pending:
+                name = (found := pending.pop()).path.removeprefix(f"{root}/")
+                if not any(map(_MARKER.fullmatch, name.split("/"))):
+                    pending += found.children()
+                    names |= set() if found.is_folder() else {name}
+            level += "/*"
+        return sorted(names)
+
+    def copy_to(self, target: "Location") -> None:
+        ends = self._file_system, self._hadoop_path, target._file_system, target._hadoop_path
+        self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, self.spark._jsc.hadoopConfiguration())
+
     def rename_to(self, target: "Location") -> None:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not rename {self.path} to {target.path}.")
@@ -88,6 +116,16 @@ class Location:
         if self.exists():
             self.rename_to(self.with_suffix(f".replaced-{uuid.uuid4().hex[:12]}"))
 
+    def read_text(self) -> str | None:
+        """The content of one small text file, or None if it is absent."""
+        if not self.exists():
+            return None
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def write_text(self, text: str) -> None:
         """Create or replace one small text file."""
         stream = self._file_system.create(self._hadoop_path, True)

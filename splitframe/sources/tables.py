@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from splitframe.distributed.checkpoints import materialize
+from splitframe.distributed.skew import lookup_join
 from splitframe.functions.text import is_blank
 from splitframe.session import small_table
-from splitframe.sources.csv_tables import read_csv, write_csv
+from splitframe.sources.csv_tables import append_csv, read_csv, write_csv
 from splitframe.sources.decoding import decode_files
+from splitframe.sources.file_sets import read_files, read_lines
 from splitframe.sources.formats import JSON, PARQUET, SEPARATORS, XLSX, table_format
 from splitframe.sources.json_tables import decode_json, decode_json_lines
 from splitframe.sources.positions import with_file_position
 from splitframe.sources.records import typed_table
-from splitframe.sources.storage import Location
+from splitframe.sources.storage import LEDGER, Location
 from splitframe.sources.workbooks import decode_workbook
 
 DECODERS = {JSON: decode_json, XLSX: decode_workbook}
@@ -20,11 +23,19 @@ DECODERS = {JSON: decode_json, XLSX: decode_workbook}
 _STAGED = ".staged"
 
 
-def _holds_json_lines(location: Location) -> bool:
-    """Whether a JSON file goes on after a first line that is a whole object."""
-    lines = location.spark.read.text(location.any_data_file().path).where(~is_blank(F.col("value")))
-    opening = lines.select(F.json_object_keys("value").isNotNull()).take(2)
-    return len(opening) == 2 and opening[0][0]
+def _json_records(location: Location) -> DataFrame:
+    """Decode each file line by line if it goes on after a first line that is a whole object, or else as a whole."""
+    lines, place = read_lines(location), F.struct("file", "block", "line")
+    filled = lines.where(~is_blank(F.col("text")))
+    goes_on = F.json_object_keys(F.min_by("text", place)).isNotNull() & (F.count("*") > 1)
+    line_wise = materialize(filled.groupBy("file").agg(goes_on.alias("goes_on")).where("goes_on").select("file"))
+
+    objects = lookup_join(filled, line_wise, ["file"], "left_semi").select(place.alias("place"), "text")
+    by_line = decode_files(objects, "place", "text", decode_json_lines)
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"], "\n")
+    others = lookup_join(lines, line_wise, ["file"], "left_anti").groupBy("file")
+    by_file = decode_files(others.agg(F.min(place).alias("place"), whole.alias("text")), "place", "text", decode_json)
+    return by_line.withColumn("reason", F.regexp_replace("reason", "^line 1", "a line")).union(by_file)
 
 
 def read_table(
@@ -44,11 +55,10 @@ def read_table(
     if file_format == PARQUET:
         table = spark.read.parquet(path)
         return table if position in (None, *table.columns) else with_file_position(table, position)
-    if file_format == JSON and _holds_json_lines(location):
-        lines = with_file_position(spark.read.text(path), "line").where(~is_blank(F.col("value")))
-        return typed_table(decode_files(lines, "line", "value", decode_json_lines), "line", position)
-    files = spark.read.format("binaryFile").load(path)
-    return typed_table(decode_files(files, "path", "content", DECODERS[file_format]), "path", position)
+    if file_format == JSON:
+        return typed_table(_json_records(location), "place", position)
+    books = read_files(location).select(F.struct(F.col("name").alias("file")).alias("place"), "content")
+    return typed_table(decode_files(books, "place", "content", decode_workbook), "place", position)
 
 
 def find_table(spark: SparkSession, folder: str, name: str) -> str:
@@ -75,10 +85,22 @@ def finish_replacement(target: Location) -> None:
         staged.rename_to(target)
 
 
-def _partition_columns(table: Location) -> list[str]:
+def _partition_folders(table: Location) -> list[str]:
+    """The folders ``<column>=<value>`` above one of a table's files."""
     data_file = table.any_data_file() or table
-    folders = data_file.path.removeprefix(table.path.rstrip("/")).split("/")[:-1]
-    return [folder.partition("=")[0] for folder in folders if "=" in folder]
+    return [folder for folder in data_file.path.removeprefix(table.path.rstrip("/")).split("/")[:-1] if "=" in folder]
+
+
+def _partition_columns(table: Location) -> list[str]:
+    return [folder.partition("=")[0] for folder in _partition_folders(table)]
+
+
+def append_table(df: DataFrame, path: str, file_format: str = PARQUET) -> None:
+    """Add rows to a folder that holds a table of the same columns, creating it if needed."""
+    if file_format == PARQUET:
+        df.write.parquet(path, mode="append", partitionBy=_partition_columns(Location(df.sparkSession, path)))
+    else:
+        append_csv(df, path, SEPARATORS[file_format])
 
 
 def replace_table(df: DataFrame, path: str, file_format: str = PARQUET) -> None:
@@ -93,8 +115,15 @@ def replace_table(df: DataFrame, path: str, file_format: str = PARQUET) -> None:
     staged = target.with_suffix(_STAGED)
     if file_format == PARQUET:
         writer = df.write.option("partitionOverwriteMode", "static")
-        writer.parquet(staged.path, mode="overwrite", partitionBy=_partition_columns(target))
+        partition_columns = _partition_columns(target)
+        writer.parquet(staged.path, mode="overwrite", partitionBy=partition_columns)
+        if staged.any_data_file() is None:
+            # A partitioned write of no rows leaves no file to carry the schema.
+            no_rows = small_table(df.sparkSession, [], df.drop(*partition_columns).schema)
+            no_rows.write.parquet("/".join([staged.path, *_partition_folders(target)]), mode="append")
     else:
         write_csv(df, staged.path, SEPARATORS[file_format], timestampNTZFormat="yyyy-MM-dd HH:mm:ss")
+    if target.is_folder() and (target / LEDGER).exists():
+        (target / LEDGER).copy_to(staged / LEDGER)
     target.set_aside()
     staged.rename_to(target)

@@ -5,6 +5,7 @@ than the job itself once there are many thousands of them.
 """
 
 import uuid
+import warnings
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -39,6 +40,7 @@ def write_text_files(lines: DataFrame, folder: str, file_name: Column, order: Co
     arranged = named.repartition(parallelism(lines), "name").sortWithinPartitions("name", "order").drop("order")
     uri = _arrow_uri(Location(lines.sparkSession, folder))
     if uri is None:
+        warnings.warn(f"Arrow cannot reach {folder}, so each file is written as a folder name=<file>.", stacklevel=2)
         arranged.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("name").text(folder)
         return
 

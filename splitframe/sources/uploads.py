@@ -14,9 +14,9 @@ from splitframe.sources.tables import DECODERS
 UPLOAD_ID = "upload_id"
 
 
-def read_uploads(spark: SparkSession, path: str) -> DataFrame:
+def read_uploads(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
     """A folder or packed table of uploads as (upload_id, file_name, file_bytes)."""
-    return read_collection(spark, path, UPLOAD_ID, "file_name", "file_bytes")
+    return read_collection(spark, path, UPLOAD_ID, "file_name", "file_bytes", packed)
 
 
 def _of_format(uploads: DataFrame, file_format: str) -> DataFrame:

@@ -1,21 +1,28 @@
 """Moving log events from a stream into storage, exactly once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from splitframe import schemas
-from splitframe.operators.conform import conform_event_log, nulls_as_empty
+from splitframe.plans.event_log import append_events
 from splitframe.session import small_table
 from splitframe.sources.storage import Location
 from splitframe.streaming.runner import Progress, read_stream
 
 
-def ingest_event_log(events: DataFrame, output_path: str, progress: Progress) -> StreamingQuery:
-    """Append every event to the log of its source, with null labels as empty text."""
-    rows = nulls_as_empty(conform_event_log(events), "variant", "run_label", "event_value", "tab_name")
-    writer = rows.writeStream.format("parquet").partitionBy("data_source").option("path", output_path)
-    return progress.start(writer)
+def ingest_event_log(
+    events: DataFrame, output_path: str, progress: Progress, extra_sources: Sequence[str] = ()
+) -> StreamingQuery:
+    """Append every event to the log of its source, which batch jobs may also append to and prune."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        delivery = progress.delivery_name(events.sparkSession, batch_id)
+        append_events(batch, output_path, delivery, extra_sources=extra_sources)
+
+    return progress.start(events.writeStream.foreachBatch(append))
 
 
 def read_new_events(

@@ -1,5 +1,6 @@
 """A Parquet table with one row per key, which a stream keeps current."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,76 +9,65 @@ from pyspark.sql import functions as F
 
 from splitframe.errors import InputError
 from splitframe.session import small_table
-from splitframe.sources.storage import Location
+from splitframe.sources.storage import LEDGER, Location
+from splitframe.streaming.runner import Progress
 
-_DELETED = "is_deleted"
+_BUCKETS = 256
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Each batch writes only the rows that it changed, to its own folder ``batch=<id>``.
+    """A plain table in folders ``bucket=<n>``, in which any Parquet reader sees each key once.
 
-    A batch that is replayed after a stop overwrites its own folder, so nothing counts twice.
-    Reading takes each key's latest row. Every ``snapshot_every`` batches, one writes the whole
-    table instead; folders before the latest such batch are never read again and may be expired.
+    Keys with the same ``neighbourhood``, such as the sessions of one day, share a bucket, and a batch
+    rewrites only the buckets that it touches. It first stages their new content in full, so a batch that
+    is replayed after a stop only repeats the last step, and nothing is lost or counted twice.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    snapshot_every: int = 50
+    neighbourhood: Column
 
-    def write(self, batch_id: int, upserts: DataFrame, deletions: DataFrame | None = None) -> None:
-        """Store a batch's new and changed rows, and the keys that it withdraws."""
-        if (Location(self.spark, self.path) / f"batch={batch_id + 1}").exists():
-            raise InputError(f"{self.path} is ahead of this stream; a new progress folder needs a new output.")
-        changes = upserts.withColumn(_DELETED, F.lit(False))
-        if deletions is not None:
-            withdrawn = deletions.select(*self.keys, F.lit(True).alias(_DELETED))
-            changes = changes.unionByName(withdrawn, allowMissingColumns=True)
-        is_snapshot = batch_id > 0 and batch_id % self.snapshot_every == 0
-        if is_snapshot:
-            earlier = self._versions(self._live_folders(batch_id))
-            changes = self._latest(earlier.unionByName(changes.withColumn("batch", F.lit(batch_id))))
-        folder = Location(self.spark, self.path) / f"batch={batch_id}"
-        # Sorted keys let a reader that wants a range of them skip most of each file.
-        changes.sortWithinPartitions(*self.keys).write.parquet(folder.path, mode="overwrite")
-        if is_snapshot:
-            (folder / "_SNAPSHOT").write_text("")
+    def replace(self, progress: Progress, batch_id: int, outdated: DataFrame, rows: DataFrame) -> None:
+        """Store ``rows`` in place of those that match ``outdated``, a table of some or all of their key columns."""
+        root = Location(self.spark, self.path)
+        self._claim(root / LEDGER / "stream", progress.stream_id(self.spark))
+        staged = root / LEDGER / "staged"
+        receipt = staged / f"_batch-{batch_id}"
+        if not receipt.read_text():
+            touched = self._buckets_of(outdated)
+            kept = self._with_buckets(root).where(F.col("bucket").isin(touched))
+            merged = kept.join(outdated, outdated.columns, "left_anti").unionByName(self._bucketed(rows))
+            merged.hint("rebalance", "bucket").write.parquet(staged.path, mode="overwrite")
+            receipt.write_text(json.dumps(touched))
 
-    def write_new(self, batch_id: int, rows: DataFrame, key_range: Column) -> None:
-        """Store the rows that the table does not hold yet. ``key_range`` says where to look for them."""
-        stored = self.read(before=batch_id).where(key_range)
-        self.write(batch_id, rows.join(stored, stored.columns, "left_anti"))
+        content = self._with_buckets(staged)
+        writer = content.sortWithinPartitions("bucket", *self.keys).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy="bucket")
+        emptied = set(json.loads(receipt.read_text())) - set(self._buckets_of(content))
+        for bucket in emptied if root.any_data_file() else [0]:
+            small_table(self.spark, [], self.schema).write.parquet((root / f"bucket={bucket}").path, mode="overwrite")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a batch."""
-        folders = self._live_folders(before)
-        versions = self._versions(folders)
-        current = self._latest(versions) if len(folders) > 1 else versions.where(~F.col(_DELETED))
-        return current.select(*versions.drop("batch", _DELETED).columns)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._with_buckets(Location(self.spark, self.path)).drop("bucket")
 
-    def _live_folders(self, before: int | None) -> list[str]:
-        """The finished batches from the latest snapshot on."""
-        children = Location(self.spark, self.path).children()
-        batches = {int(c.name.removeprefix("batch=")): c for c in children if c.name.startswith("batch=")}
-        live = []
-        for batch_id in sorted(batches, reverse=True):
-            folder = batches[batch_id]
-            if (before is None or batch_id < before) and folder.is_complete():
-                live.append(folder.path)
-                if (folder / "_SNAPSHOT").exists():
-                    break
-        return live
+    def _claim(self, owner: Location, stream_id: str) -> None:
+        if not owner.read_text():
+            owner.write_text(stream_id)
+        elif owner.read_text() != stream_id:
+            raise InputError(f"{self.path} belongs to another stream; a new progress folder needs a new output.")
 
-    def _versions(self, folders: Sequence[str]) -> DataFrame:
-        schema = f"{self.schema}, {_DELETED} boolean, batch bigint"
-        if not folders:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.hash(self.neighbourhood), F.lit(_BUCKETS)))
+
+    def _buckets_of(self, rows: DataFrame) -> list[int]:
+        return self._bucketed(rows).agg(F.collect_set("bucket")).first()[0]
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        values = F.struct(*versions.drop("batch", *self.keys).columns)
-        latest = versions.groupBy(*self.keys).agg(F.max_by(values, "batch").alias("latest"))
-        return latest.select(*self.keys, "latest.*").where(~F.col(_DELETED))
+    def _with_buckets(self, folder: Location) -> DataFrame:
+        schema = f"{self.schema}, bucket int"
+        if folder.any_data_file() is None:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(folder.path)

@@ -1,6 +1,6 @@
 """Reading folders as streams, and running a stream from a durable position."""
 
-import hashlib
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -40,10 +40,13 @@ class Progress:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.path).trigger(**trigger).start()
 
-    def delivery_name(self, batch_id: int) -> str:
+    def stream_id(self, spark: SparkSession) -> str:
+        """The id that Spark gave the started stream. It lasts as long as the folder, however the path is spelled."""
+        return json.loads((Location(spark, self.path) / "metadata").read_text())["id"]
+
+    def delivery_name(self, spark: SparkSession, batch_id: int) -> str:
         """A name for a batch's output that a replay repeats and no other stream uses."""
-        stream = hashlib.sha256(self.path.rstrip("/").encode()).hexdigest()[:16]
-        return f"stream-{stream}-{batch_id}"
+        return f"stream-{self.stream_id(spark)}-{batch_id}"
 
 
 @dataclass(frozen=True)

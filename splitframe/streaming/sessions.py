@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from splitframe.distributed.skew import lookup_join
+from splitframe.errors import InputError
 from splitframe.functions.aggregates import first_where
 from splitframe.functions.labels import extract_duration, normalize_data_source
 from splitframe.functions.text import or_empty
@@ -12,6 +13,7 @@ from splitframe.operators.conform import nulls_as_empty
 from splitframe.operators.inference import in_an_arm
 from splitframe.operators.sessions import identified, is_event, session_metrics
 from splitframe.plans.summaries import summary_store
+from splitframe.sources.storage import Location
 from splitframe.streaming.keyed_table import KeyedTable
 from splitframe.streaming.runner import Progress, Update, for_each_update
 from splitframe.vocabulary import FIRST_KEY_ACTION, OUTCOME_EVENTS, SESSION_END, TASK_COMPLETED
@@ -23,7 +25,8 @@ def session_table(spark: SparkSession, path: str) -> KeyedTable:
         "session_id string, run_label string, first_key_action_taken boolean, task_completed boolean, "
         "session_duration double, num_events bigint, last_log_seq bigint"
     )
-    return KeyedTable(spark, path, schema, ["session_id", "run_label"])
+    start_day = F.substring("session_id", 1, 8)
+    return KeyedTable(spark, path, schema, ["session_id", "run_label"], start_day)
 
 
 def upsert_sessions(events: DataFrame, output_path: str, progress: Progress) -> StreamingQuery:
@@ -31,8 +34,29 @@ def upsert_sessions(events: DataFrame, output_path: str, progress: Progress) ->
     table = session_table(events.sparkSession, output_path)
     sessions = nulls_as_empty(identified(events), "run_label").groupBy(*table.keys)
     metrics = sessions.agg(*session_metrics(), F.max("log_seq").alias("last_log_seq"))
-    changes = metrics.writeStream.outputMode("update")
-    return progress.start(changes.foreachBatch(lambda changed, batch_id: table.write(batch_id, changed)))
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        try:
+            # The state advances as the batch is computed, so it is computed once and in full.
+            changed.persist().count()
+            table.replace(progress, batch_id, changed.select(*table.keys), changed)
+        finally:
+            changed.unpersist()
+
+    return progress.start(metrics.writeStream.outputMode("update").foreachBatch(write))
+
+
+def _require_log_order(update: Update, progress: Progress) -> None:
+    """Stop before a batch that goes back behind an earlier one, whose summaries it could contradict."""
+    marks = Location(update.rows.sparkSession, progress.path) / "last_positions"
+    finished = (marks / str(update.batch_id - 1)).read_text()
+    low, high = update.rows.agg(F.min("log_seq"), F.max("log_seq")).first()
+    if finished and low is not None and low <= int(finished):
+        raise InputError(
+            f"Events arrive out of log_seq order: {low} after {finished}. Deliver files in order, "
+            "or start again with new progress and output folders and without a limit on files per batch."
+        )
+    (marks / str(update.batch_id)).write_text((finished or "") if high is None else str(high))
 
 
 def _newly_ended(update: Update) -> DataFrame:
@@ -59,8 +83,9 @@ def _newly_ended(update: Update) -> DataFrame:
 def summarize_ended_sessions(events: DataFrame, output_path: str, progress: Progress) -> StreamingQuery:
     """Append one summary, to the table of its source, as each session ends.
 
-    Batches must follow ``log_seq``, as they do when an append-only log is tailed. A session closes
-    at its first end event, which gives its labels and duration; later rows are ignored.
+    Batches must follow ``log_seq``, as they do when an append-only log is tailed; the stream fails
+    if one does not. A session closes at its first end event, which gives its labels and duration;
+    later rows are ignored.
     """
 
     def first_position(event: str) -> Column:
@@ -85,7 +110,8 @@ def summarize_ended_sessions(events: DataFrame, output_path: str, progress: Prog
     store = summary_store(events.sparkSession, output_path)
 
     def append(update: Update) -> None:
-        store.append(_newly_ended(update), progress.delivery_name(update.batch_id))
+        _require_log_order(update, progress)
+        store.append(_newly_ended(update), progress.delivery_name(store.spark, update.batch_id))
 
     return progress.start(for_each_update(rows, ["session_id"], state, append))
 
@@ -97,7 +123,7 @@ def scoreboard_table(spark: SparkSession, path: str) -> KeyedTable:
         "n_task_completed bigint, n_events bigint, "
         "first_key_action_rate double, task_completed_rate double"
     )
-    return KeyedTable(spark, path, schema, ["run_label", "variant"])
+    return KeyedTable(spark, path, schema, ["run_label", "variant"], F.col("variant"))
 
 
 def keep_scoreboard(events: DataFrame, output_path: str, progress: Progress) -> StreamingQuery:
@@ -116,11 +142,11 @@ def keep_scoreboard(events: DataFrame, output_path: str, progress: Progress) ->
             *(first_seen(tally).cast("bigint").alias(f"n_{tally}") for tally in tallies),
             F.col("batch.sessions").alias("n_events"),
         )
-        standing = table.read(before=update.batch_id).select(*gains.columns)
+        standing = table.read().join(gains, list(table.keys), "left_semi").select(*gains.columns)
         counters = gains.drop(*table.keys).columns
         totals = gains.union(standing).groupBy(*table.keys).agg(*(F.sum(n).alias(n) for n in counters))
         rates = {f"{name}_rate": F.col(f"n_{name}") / F.col("n_sessions") for name in milestones}
-        table.write(update.batch_id, totals.withColumns(rates))
+        table.replace(progress, update.batch_id, gains.select(*table.keys).distinct(), totals.withColumns(rates))
 
     keys = [*table.keys, "session_id"]
     rows = nulls_as_empty(identified(events).where(in_an_arm()), "run_label").select(*keys, "event_name")

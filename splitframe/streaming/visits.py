@@ -40,6 +40,11 @@ def _id_range(changed: DataFrame) -> Column:
     return F.col("visit_id").between(F.lit(low), F.lit(high))
 
 
+def _neighbourhood() -> Column:
+    """Ids grow with time, so the visits that a batch touches share few runs of a million ids."""
+    return F.shiftright("visit_id", 20)
+
+
 def _openings(spark: SparkSession, visits_path: str) -> DataFrame:
     """When each visit opened. Every batch reads this anew, so that it sees new visits."""
     return spark.read.schema("visit_id bigint, opened_at timestamp_ntz").parquet(visits_path)
@@ -48,7 +53,7 @@ def _openings(spark: SparkSession, visits_path: str) -> DataFrame:
 def milestone_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that ``track_milestones`` keeps."""
     schema = "visit_id bigint, milestone string, action_id bigint, acted_at timestamp_ntz, action_name string"
-    return KeyedTable(spark, path, schema, ["visit_id", "milestone"])
+    return KeyedTable(spark, path, schema, ["visit_id", "milestone"], _neighbourhood())
 
 
 def track_milestones(actions: DataFrame, output_path: str, progress: Progress) -> StreamingQuery:
@@ -63,7 +68,7 @@ def track_milestones(actions: DataFrame, output_path: str, progress: Progress) -
         moved = update.keys.where(any_of(F.col("total")[name] == F.col("batch")[name] for name in first_ids))
         reached = moved.select("visit_id", "total.*").unpivot("visit_id", list(causes), "milestone", "cause")
         milestones = reached.dropna(subset="cause").select("visit_id", "milestone", "cause.*")
-        table.write_new(update.batch_id, milestones, _id_range(moved))
+        table.replace(progress, update.batch_id, moved.select("visit_id"), milestones)
 
     return progress.start(for_each_update(_named(actions, KEY_ACTIONS), ["visit_id"], causes | first_ids, write))
 
@@ -71,7 +76,7 @@ def track_milestones(actions: DataFrame, output_path: str, progress: Progress) -
 def heartbeat_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that ``emit_heartbeats`` keeps."""
     schema = "visit_id bigint, heartbeat_index bigint, beat_at timestamp_ntz, elapsed_seconds bigint"
-    return KeyedTable(spark, path, schema, ["visit_id", "heartbeat_index"])
+    return KeyedTable(spark, path, schema, ["visit_id", "heartbeat_index"], _neighbourhood())
 
 
 def emit_heartbeats(
@@ -79,27 +84,19 @@ def emit_heartbeats(
 ) -> StreamingQuery:
     """Write each visit's heartbeats once its stop is known: its first page exit or disconnect.
 
-    If an earlier stop arrives late, only the beats that differ are added or withdrawn.
+    If an earlier stop arrives late, the visit's beats are replaced.
     """
     spark = actions.sparkSession
     table = heartbeat_table(spark, output_path)
-    keys = list(table.keys)
 
     def write(update: Update) -> None:
         stopped = update.keys.where(F.col("total.stop") == F.col("batch.stop"))
         openings = _openings(spark, visits_path).where(_id_range(stopped))
         spans = stopped.join(openings, "visit_id")
         beats = heartbeats(spans, "visit_id", F.col("opened_at"), F.col("total.stop.acted_at"))
+        table.replace(progress, update.batch_id, stopped.select("visit_id"), beats)
 
-        revised = stopped.where(F.col("total.n_stops") > F.col("batch.n_stops")).select("visit_id")
-        if revised.isEmpty():
-            table.write(update.batch_id, beats)
-            return
-        nearby = table.read(before=update.batch_id).where(_id_range(revised))
-        stored = lookup_join(nearby, revised, ["visit_id"], "left_semi")
-        table.write(update.batch_id, beats.join(stored, keys, "left_anti"), stored.join(beats, keys, "left_anti"))
-
-    state = {"stop": earliest(_STOPS, "acted_at"), "n_stops": F.count("*")}
+    state = {"stop": earliest(_STOPS, "acted_at")}
     return progress.start(for_each_update(_named(actions, _STOPS), ["visit_id"], state, write))
 
 
@@ -109,7 +106,7 @@ def exit_summary_table(spark: SparkSession, path: str) -> KeyedTable:
         "visit_id bigint, exit_reason string, session_duration_seconds bigint, "
         "first_key_action_taken boolean, task_completed boolean, num_events bigint"
     )
-    return KeyedTable(spark, path, schema, ["visit_id"])
+    return KeyedTable(spark, path, schema, ["visit_id"], _neighbourhood())
 
 
 def _exit_summaries(exited: DataFrame, openings: DataFrame, logged: DataFrame) -> DataFrame:
@@ -145,16 +142,17 @@ def summarize_exits(
     """
     spark = actions.sparkSession
     table = exit_summary_table(spark, output_path)
-    seen = KeyedTable(
-        spark, f"{progress.path}/logged_actions", "visit_id bigint, action_id bigint", ["visit_id", "action_id"]
-    )
+    schema = "visit_id bigint, action_id bigint"
+    seen = KeyedTable(spark, f"{progress.path}/logged_actions", schema, ["visit_id", "action_id"], _neighbourhood())
 
     def write(update: Update) -> None:
-        seen.write(update.batch_id, update.rows.where(is_action(*_LOGGED_ACTIONS)).select(*seen.keys).distinct())
+        logged = update.rows.where(is_action(*_LOGGED_ACTIONS)).select(*seen.keys).distinct()
+        seen.replace(progress, update.batch_id, logged, logged)
         changed = update.keys.where(F.col("batch.first_id") <= F.col("total.exit.action_id"))
         nearby = _id_range(changed)
         openings = _openings(spark, visits_path).where(nearby)
-        table.write_new(update.batch_id, _exit_summaries(changed, openings, seen.read().where(nearby)), nearby)
+        summaries = _exit_summaries(changed, openings, seen.read().where(nearby))
+        table.replace(progress, update.batch_id, changed.select("visit_id"), summaries)
 
     state = {
         "first_id": F.min("action_id"),

@@ -68,6 +68,23 @@ def test_preparing_and_exploring_a_table(tmp_path, run):
     run("explore-dataset", source, tmp_path / "explored", *options, *view)
     assert csv_rows(tmp_path / "explored" / "chart") == [("oak", "2")]
 
+    scatter = ["--chart", '{"plot_type": "Scatter plot", "colour": "kind"}']
+    assert run("explore-dataset", source, tmp_path / "explored", *options, *scatter)["points_rows"] == 3
+    assert csv_header(tmp_path / "explored" / "points") == ["kind", "dry_mass", "side", "trend_side"]
+
+    loaded = run("load-table", source)
+    assert loaded["types"] == [["kind", "string"], ["dry mass", "int"]]
+    assert loaded["preview"] == [["oak", 4], ["elm", None], ["oak", 16]] and loaded["n_rows"] == 3
+
+
+def test_recording_and_resetting_a_study(tmp_path, run):
+    (tmp_path / "enrolled.csv").write_text("session_id,variant,run_label\ns,A,full\n")
+    (tmp_path / "events.csv").write_text("log_seq,session_id,variant,run_label\n1,s,A,full\n2,t,B,old\n")
+    inputs = ["--enrolments", tmp_path / "enrolled.csv", "--batch-events", tmp_path / "events.csv"]
+    report = run("record-study", tmp_path / "study", *inputs)
+    assert [list(row.values()) for row in report["runs"]] == [["full", "A", 1, 0, 0, 1, 1]]
+    assert run("record-study", tmp_path / "study", "--reset") == {"runs": []}
+
 
 def test_bad_input_gives_a_message_and_a_failing_status(spark, tmp_path, capsys):
     assert main(["prepare-analytics-export", str(tmp_path / "absent.csv"), str(tmp_path / "out")]) == 1

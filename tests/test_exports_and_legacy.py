@@ -189,3 +189,17 @@ def test_a_rerun_after_a_stop_leaves_one_complete_copy(spark, tmp_path, folder):
     paths = folder({"old.csv": "session_id\ns\n"}), str(tmp_path / "target")
     assert migration.migrate_legacy_files(spark, migration.MANIFEST, *paths).table.count() == 1
     assert sorted(path.name for path in tmp_path.iterdir()) == ["in", "target", "target.rejected"]
+
+
+def test_the_headers_that_can_supply_each_column():
+    def forms(name):
+        return [name, f"Event parameter: {name}", f"Custom parameter: {name}", f"customEvent:{name}"]
+
+    assert {name: list(aliases) for name, aliases in HEADER_ALIASES.items()} == {
+        "session_id": [*forms("session_id"), "Session ID"],
+        "event_name": ["event_name", "Event name", "eventName", "eventName.x"],
+        "session_duration": forms("session_duration") + forms("session_duration_seconds"),
+        "num_events": forms("num_events") + forms("event_count"),
+        **{name: [*forms(name), f"User property: {name}"] for name in ("variant", "run_label", "data_source")},
+        **{name: forms(name) for name in ("persona", "first_key_action_taken", "task_completed")},
+    }

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from splitframe.errors import InputError
+from splitframe.operators.encoding import one_hot_cells
 from splitframe.operators.features import Bins, DateParts, Log, OneHot, Product, Ratio, Sqrt
 from splitframe.plans.cleaning import CleaningOptions
 from splitframe.plans.preparation import prepare_dataset
@@ -99,3 +100,16 @@ def test_preparation_exports_and_reports(spark, tmp_path):
     with pytest.raises(InputError, match="absent"):
         prepare_dataset(spark, str(source), str(export), options, [Sqrt("side", "absent")])
     assert len(csv_rows(export)) == 2
+
+
+def test_one_hot_cells_take_any_number_of_levels(table):
+    few = one_hot_cells(table("id int, kind string", list(enumerate(["oak", "Oak", "", None]))), "id", "kind")
+    expected = [(0, 1, "", "kind_X", 0), (0, 2, "Oak", "kind_Oak", 0), (0, 3, "oak", "kind_oak__3", 1)]
+    assert sorted(rows(few.where("id = 0"))) == expected and few.where("id = 3 and flag = 0").count() == 3
+    many = one_hot_cells(table("id int, kind string", [(n, f"k{n:05}") for n in range(10_001)]), "id", "kind")
+    assert rows(many.where("id = 10000 and flag = 1")) == [(10_000, 10_001, "k10000", "kind_k10000", 1)]
+
+
+def test_a_feature_cannot_overwrite_a_column_that_differs_in_case(table):
+    with pytest.raises(InputError, match="only in case"):
+        apply_recipe(table("ozone int", [3]), [Log("Ozone", "ozone")])

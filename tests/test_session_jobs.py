@@ -4,9 +4,10 @@ import pytest
 
 from splitframe import schemas
 from splitframe.errors import InputError
-from splitframe.operators import log_quality, sessions
+from splitframe.operators import events, log_quality, sessions
 from splitframe.operators.conform import conform_event_log, conform_manifest, conform_session_summary
 from splitframe.plans import event_log, experiment, summaries
+from splitframe.plans.manifest import append_manifest_rows, read_manifest, reset_manifest
 from splitframe.sources.storage import Location
 from tests.compare import assert_same_rows, rows, values
 from tests.files import csv_header, csv_rows
@@ -193,3 +194,48 @@ def test_unreadable_answers_of_real_users_are_unknown(table, tmp_path):
     assert sorted(csv_rows(tmp_path / "sessions_per_arm")) == [("A", "2"), ("B", "1"), ("C", "1")]
     assert ("task_completed", "A", "0", "1", "1", "1", "1.0") in csv_rows(tmp_path / "outcome_tables")
     assert len(csv_rows(tmp_path / "box_plots")) == 2
+
+
+def test_repeating_a_finished_delivery_changes_nothing(spark, table, tmp_path):
+    inputs = table(VISITS_SCHEMA, [(1, at(0), None, None)]), table(schemas.ACTIONS, [action(1, 1, "disconnect")])
+    files = []
+    for _ in range(2):
+        event_log.write_session_log(*inputs, str(tmp_path / "log"), str(tmp_path / "summaries"), delivery="monday")
+        files.append(set(tmp_path.rglob("*.parquet")))
+    assert files[0] == files[1] and event_log.log_store(spark, str(tmp_path / "log")).last_position() == 2
+
+
+def test_an_outdated_manifest_is_conformed_before_rows_are_appended(spark, table, tmp_path):
+    path = tmp_path / "manifest.csv"
+    path.write_text("run_label,session_id,extra\npilot,007,x\n")
+    append_manifest_rows(table("session_id string, data_source string", [("b", "real")]), str(path))
+    expected = [("007", "", "", "pilot", "", "simulated"), ("b", "", "", "", "", "simulated")]
+    assert_same_rows(read_manifest(spark, str(path)), expected)
+    reset_manifest(spark, str(path))
+    assert (csv_header(path), csv_rows(path)) == (schemas.MANIFEST.names, [])
+
+
+@pytest.mark.parametrize("conform", [conform_event_log, conform_session_summary])
+def test_chosen_source_labels_are_kept_apart(table, conform):
+    stored = table("data_source string", [" Replay\t", "a.b", "axb", "REAL", " ", None])
+    conformed = conform(stored, "real_user", extra_sources=["replay", "a.b"])
+    assert values(conformed, "data_source") == ["replay", "a.b", "simulated", "real_user", "simulated", "real_user"]
+
+
+def test_the_latest_session_is_the_one_that_first_appears_last(table):
+    expected = [("full", "unlisted", 8, 2), ("pilot", "a", 5, 1), ("", "b", 6, 1)]
+    assert_same_rows(sessions.latest_sessions(table(schemas.EVENT_LOG, [*LOG, event(30, "a", "x")])), expected)
+
+
+def test_every_start_and_change_of_tab_is_reported(table):
+    log = [event(1, "s", "session_start", tab=None), event(2, "s", "x", tab=""), event(3, "s", "x", tab="EDA")]
+    sent = events.navigation_payloads(table(schemas.EVENT_LOG, log), app_title="Tables")
+    expected = [
+        (1, "page_view", "Tables A | Guide", None, "Guide"),
+        (1, "experiment_assignment", None, None, "Guide"),
+        (3, "page_view", "Tables A | EDA", None, "EDA"),
+        (3, "experiment_assignment", None, None, "EDA"),
+        (3, "tab_view", None, "Guide", "EDA"),
+    ]
+    details = ("params.page_title", "params.previous_tab", "user_properties.current_tab")
+    assert_same_rows(sent.select("log_seq", "analytics_name", *details), expected)

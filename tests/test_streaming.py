@@ -1,22 +1,22 @@
 """Streaming jobs across batches, restarts, replays and late rows."""
 
 import itertools
+import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from splitframe import schemas
-from splitframe.errors import InputError
 from splitframe.operators.heartbeats import heartbeats
-from splitframe.plans.event_log import log_store
+from splitframe.plans.event_log import append_events, log_store, prune_event_log, repair_event_log
 from splitframe.plans.summaries import summary_store
 from splitframe.queries import streams_sql
 from splitframe.queries.inputs import load, table_path
 from splitframe.streaming import event_log, sessions, visits
-from splitframe.streaming.keyed_table import KeyedTable
 from splitframe.streaming.runner import Progress, read_stream
 from tests.compare import assert_matches_sql, assert_same_rows, rows, values
-from tests.study import VISITS_SCHEMA, action, at, event
+from tests.study import VISITS_SCHEMA, action, at, enrolled, event
 
 
 class Feed:
@@ -110,28 +110,30 @@ def test_a_session_is_summarised_once_at_its_first_end(spark, table, tmp_path, e
 def test_late_events_update_only_their_own_session(spark, table, tmp_path):
     feed = Feed(spark, tmp_path, sessions.upsert_sessions)
     feed.deliver(table(schemas.EVENT_LOG, [event(5, "s", "session_end", "9"), event(6, "other", "x", run=None)]))
+    earlier_files = set(spark.read.parquet(feed.output).inputFiles())
     late = [event(1, "s", "task_completed"), event(2, "s", "session_end", "unreadable"), event(3, "", "x")]
     feed.deliver(table(schemas.EVENT_LOG, late), then_replay=True)
     expected = [("s", "full", False, True, None, 3, 5), ("other", "", False, False, None, 1, 6)]
     assert_same_rows(sessions.session_table(spark, feed.output).read(), expected)
-    assert values(spark.read.parquet(f"{feed.output}/batch=1"), "session_id") == ["s"]
+    assert_same_rows(spark.read.parquet(feed.output).drop("bucket"), expected)
+    assert len(earlier_files & set(spark.read.parquet(feed.output).inputFiles())) == 1
 
 
-def test_a_late_stop_withdraws_or_adds_only_the_beats_that_differ(spark, table, tmp_path, opened):
+def test_a_late_stop_withdraws_or_adds_beats(spark, table, tmp_path, opened):
     feed = Feed(spark, tmp_path, visits.emit_heartbeats, opened)
     feed.deliver(table(schemas.ACTIONS, [action(8, 1, "disconnect", 30), action(9, 2, "disconnect", 19.999999)]))
     feed.deliver(table(schemas.ACTIONS, [action(3, 1, "hidden", 9), action(4, 2, "pagehide", 20)]), then_replay=True)
     assert_same_rows(visits.heartbeat_table(spark, feed.output).read(), [(2, 1, at(10), 10), (2, 2, at(20), 20)])
-    assert spark.read.parquet(feed.output).where("visit_id = 2").count() == 2
+    assert spark.read.parquet(feed.output).count() == 2
 
 
-def test_a_milestone_is_written_again_only_if_a_late_action_moves_it(spark, table, tmp_path):
+def test_a_milestone_is_stored_once_even_if_a_late_action_moves_it(spark, table, tmp_path):
     feed = Feed(spark, tmp_path, visits.track_milestones)
     feed.deliver(table(schemas.ACTIONS, [action(5, 1, "eda_generated")]))
     feed.deliver(table(schemas.ACTIONS, [action(5, 1, "eda_generated"), action(6, 1, "cleaning_applied")]))
     assert values(spark.read.parquet(feed.output), "action_id") == [5]
     feed.deliver(table(schemas.ACTIONS, [action(2, 1, "upload_clicked")]))
-    assert values(visits.milestone_table(spark, feed.output).read(), "action_id") == [2]
+    assert values(spark.read.parquet(feed.output), "action_id") == [2]
 
 
 def test_a_long_visit_beats_without_gaps(table):
@@ -160,15 +162,46 @@ def test_each_read_takes_only_what_is_new(spark, table, tmp_path):
     assert event_log.read_new_events(spark, log, taken, progress).isEmpty()
 
 
-def test_a_keyed_table_needs_nothing_from_before_its_latest_snapshot(spark, table, tmp_path):
-    keyed = KeyedTable(spark, str(tmp_path), "k int, v string", ["k"], snapshot_every=2)
-    assert keyed.read().isEmpty()
-    keyed.write(0, table(keyed.schema, [(1, "a"), (2, "a"), (3, "a")]))
-    keyed.write(1, table(keyed.schema, [(1, "b")]), deletions=table("k int", [2]))
-    keyed.write(2, table(keyed.schema, [(4, "c")]), deletions=table("k int", [3]))
-    keyed.write(3, table(keyed.schema, [(2, "d")]))
-    assert_same_rows(keyed.read(before=2), [(1, "b"), (3, "a")])
-    assert_same_rows(keyed.read(), [(1, "b"), (2, "d"), (4, "c")])
-    assert {path.split("/")[-2] for path in keyed.read().inputFiles()} == {"batch=2", "batch=3"}
-    with pytest.raises(InputError, match="ahead of this stream"):
-        keyed.write(0, table(keyed.schema, []))
+def test_a_table_refuses_a_second_stream(spark, table, tmp_path):
+    feed = Feed(spark, tmp_path, sessions.upsert_sessions)
+    feed.deliver(table(schemas.EVENT_LOG, [event(1, "s", "x")]))
+    events = read_stream(spark, str(tmp_path / "inbox"), schemas.EVENT_LOG)
+    with pytest.raises(StreamingQueryException, match="belongs to another stream"):
+        sessions.upsert_sessions(events, feed.output, Progress(str(tmp_path / "other"))).awaitTermination()
+
+
+def test_files_out_of_log_order_stop_the_summaries_with_a_clear_error(spark, table, tmp_path):
+    inbox = tmp_path / "inbox"
+    for modified, row in ((1_000, event(9, "s", "session_end")), (2_000, event(2, "s", "session_end"))):
+        earlier = set(inbox.glob("*.parquet"))
+        table(schemas.EVENT_LOG, [row]).coalesce(1).write.parquet(str(inbox), mode="append")
+        for path in set(inbox.glob("*.parquet")) - earlier:
+            os.utime(path, (modified, modified))
+    events, output = read_stream(spark, str(inbox), schemas.EVENT_LOG, files_per_batch=1), str(tmp_path / "output")
+    with pytest.raises(StreamingQueryException, match="out of log_seq order: 2 after 9"):
+        sessions.summarize_ended_sessions(events, output, Progress(str(tmp_path / "progress"))).awaitTermination()
+    assert summary_store(spark, output).read().count() == 1
+
+
+def test_batches_streams_pruning_and_repair_share_one_log(spark, table, tmp_path):
+    def events(*positions):
+        return table(schemas.EVENT_LOG, [event(seq, "s", "x", run=("old", "full")[seq % 2]) for seq in positions])
+
+    def logged():
+        return sorted(values(spark.read.parquet(feed.output), "log_seq"))
+
+    feed, manifest = Feed(spark, tmp_path, event_log.ingest_event_log), str(tmp_path / "manifest")
+    table(schemas.MANIFEST, [enrolled("s")]).write.parquet(manifest)
+    append_events(events(2), feed.output, delivery="first")
+    assert prune_event_log(spark, feed.output, manifest).isEmpty() and logged() == []
+    append_events(events(2), feed.output, delivery="first")
+    append_events(events(3), feed.output)
+    feed.deliver(events(4, 5))
+    assert logged() == [3, 4, 5]
+    append_events(events(7, 20), feed.output)
+    assert logged() == [3, 4, 5, 7, 20]
+    prune_event_log(spark, feed.output, manifest)
+    feed.deliver(events(9), then_replay=True)
+    assert logged() == [3, 5, 7, 9]
+    repair_event_log(spark, feed.output)
+    assert logged() == [3, 5, 7, 9, 21] and log_store(spark, feed.output).recorded_position() == 21

@@ -5,12 +5,14 @@ import random
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from splitframe import schemas
 from splitframe.errors import InputError
 from splitframe.queries.cleaning import export_csv
 from splitframe.queries.inputs import load
 from splitframe.sources.csv_tables import read_csv_as, write_csv
+from splitframe.sources.delimited import split_files
 from splitframe.sources.tables import read_or_empty, read_table
 from tests.compare import assert_same_rows, rows, values
 from tests.files import csv_header, csv_rows, workbook
@@ -78,11 +80,11 @@ def test_tab_separated_tables(read):
 
 
 @pytest.mark.parametrize("note", ["plain", '"two\nlines"'])
-def test_large_files_keep_their_order_and_split_only_where_that_is_safe(read, configure, note):
+def test_large_files_keep_their_order_and_are_split(read, configure, note):
     configure({"spark.sql.files.maxPartitionBytes": 4_000})
     spans = {"a.csv": range(500), "b.csv": range(500, 3_000)}
     files = {name: "n,note\n" + "".join(f"{n},{note}\n" for n in span) for name, span in spans.items()}
-    assert (read(files).rdd.getNumPartitions() > 2) == (note == "plain")
+    assert len(set(values(read(files), F.spark_partition_id()))) > 2
     assert values(read(files, position="pos").orderBy("pos"), "n") == list(range(3_000))
 
 
@@ -114,7 +116,10 @@ def test_a_folder_of_workbooks_is_one_table(read):
         ({"a.csv": ""}, "no header"),
         ({"a.csv": "a,b\n1,2\n1,2,3\n"}, "more cells than headers"),
         ({"a.csv": 'a,b\n1,"cut\n2,3\n'}, "unclosed quote"),
+        ({"a.csv": 'id,note\n1,5" nail\n2,"open\n3,x\n4,y'}, "a.csv.*unclosed quote"),
+        ({"a.csv": "a\n1\n", "b.csv": "a\ncafé\n".encode("latin-1")}, "b.csv.*not UTF-8"),
         ({"a.json": "[1]", "b.json": "[1"}, "b.json"),
+        ({"a.json": '{"a": 1}\n{"a": 2}\n{"a"\n'}, "a.json: a line is not valid JSON"),
     ],
 )
 def test_unreadable_tables_are_rejected(read, files, message):
@@ -122,6 +127,32 @@ def test_unreadable_tables_are_rejected(read, files, message):
         read(files)
 
 
+def test_surplus_cells_are_rejected_even_when_all_is_text(read):
+    with pytest.raises(InputError, match="more cells than headers"):
+        read({"a.csv": "a,b\n1,x,lost\n"}, infer_types=False)
+
+
+def test_a_split_file_gives_the_records_of_reading_it_whole(read, table, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 700})
+    rng = random.Random(1)
+    cells = ["x", "", '5" nail', '"two\nlines"', '"a,""b""\r\n\n"', '"\n"', '""', '",\n"",\n"', 'a""', '"id"']
+    records = [",".join(rng.choices(cells, k=2)) + rng.choice(["\n", "\r\n", "\n\n"]) for _ in range(400)]
+    content = "".join(["id,note\n", *records[:200], 'long,"' + "a,b\n" * 600 + '"\n', "id,note\n", *records[200:]])
+    whole = split_files(table("content string", [content]), "content").first()
+    split = read({"a.csv": content}, position="pos", infer_types=False).orderBy("pos").drop("pos")
+    assert whole.reason is None and rows(split) == [tuple(cells) for cells in whole.rows]
+
+
+def test_files_with_hidden_names_are_read_and_markers_are_not(read):
+    assert_same_rows(read({"a+b c.csv": "n\n1\n", "_old.csv": "n\n2\n", "_SUCCESS": "done"}), [(1,), (2,)])
+
+
+def test_each_json_file_is_read_in_its_own_layout(read):
+    deep = '{"note": null, "inner": ' * 600 + '[{"n": 4}, {"n": 5}]' + "}" * 600
+    files = {"a.json": '{"n": 1}\n{"n": 2}\n', "b.json": '[\n{"n": 3}\n]', "c.json": deep}
+    assert sorted(values(read(files), "n")) == [1, 2, 3, 4, 5]
+
+
 def test_files_with_different_headers_are_not_mixed_up(read):
     with pytest.raises(Exception, match="header"):
         read({"a.csv": "x,y\n1,2\n", "b.csv": "y,x\n2,1\n"}).collect()

@@ -360,3 +360,17 @@ def test_each_upload_replaces_its_own_cleaned_file(spark, tmp_path, either_plan)
     assert csv_header(cleaned) == ["n_m", "N_m__2"]
     assert csv_rows(cleaned) == [("3", 'a,"b"'), ("3.5", "Missing"), ("4", "z")]
     assert csv_rows(tmp_path / "out" / "rejected") == [("bad.csv", "more cells than headers")]
+
+
+def test_every_file_of_a_folder_is_reported_whatever_its_name(spark, tmp_path):
+    for name in ("_sales.csv", "old/_2024/.q1.csv", "part-3.parquet", "_SUCCESS"):
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text("a\n1\n")
+    files = ingest_uploads(spark, str(tmp_path / "in"), str(tmp_path / "out")).files
+    expected = [("_sales.csv", "loaded"), ("old/_2024/.q1.csv", "loaded"), ("part-3.parquet", "unsupported")]
+    assert_same_rows(files.select("file_name", "status"), expected)
+
+
+def test_a_deeply_nested_value_stays_json_text():
+    nested = '[{"a":' * 600 + '1.50,"b":[]' + "}]" * 600
+    assert decode_json(f'[{{"x": {nested}}}]'.encode()).rows == [{0: ("text", nested)}]
