@@ -35,10 +35,14 @@ def _ways_to_take(step: TaskStep) -> tuple[str, ...]:
     return (step,) if isinstance(step, str) else step
 
 
+def last_of_all(firsts: Sequence[Column]) -> Column:
+    """The latest of several ``earliest`` actions; null while one of them is missing."""
+    return F.when(all_of(first.isNotNull() for first in firsts), F.array_max(F.array(*firsts)))
+
+
 def completing(steps: Sequence[TaskStep], *details: str) -> Column:
     """Aggregate: the action by which all steps have occurred, in any order; null until then."""
-    firsts = [earliest(_ways_to_take(step), *details) for step in steps]
-    return F.when(all_of(first.isNotNull() for first in firsts), F.array_max(F.array(*firsts)))
+    return last_of_all([earliest(_ways_to_take(step), *details) for step in steps])
 
 
 def first_key_action_value() -> Column:

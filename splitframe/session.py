@@ -17,14 +17,7 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Streams keep one state row per session for good, so state belongs on disk, not on the heap.
-_SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_SQL_DEFAULTS = {"spark.sql.session.timeZone": "UTC"}
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -15,6 +15,11 @@ from splitframe.streaming.runner import Progress
 _BUCKETS = 256
 
 
+def bucket_of(neighbourhood: Column) -> Column:
+    """The bucket that the keys of one neighbourhood share."""
+    return F.pmod(F.hash(neighbourhood), F.lit(_BUCKETS))
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A plain table in folders ``bucket=<n>``, in which any Parquet reader sees each key once.
@@ -61,7 +66,7 @@ class KeyedTable:
             raise InputError(f"{self.path} belongs to another stream; a new progress folder needs a new output.")
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", F.pmod(F.hash(self.neighbourhood), F.lit(_BUCKETS)))
+        return rows.withColumn("bucket", bucket_of(self.neighbourhood))
 
     def _buckets_of(self, rows: DataFrame) -> list[int]:
         return self._bucketed(rows).agg(F.collect_set("bucket")).first()[0]

@@ -6,51 +6,63 @@ from pyspark.sql.streaming import StreamingQuery
 
 from splitframe.distributed.skew import lookup_join
 from splitframe.errors import InputError
-from splitframe.functions.aggregates import first_where
+from splitframe.functions.aggregates import any_true
 from splitframe.functions.labels import extract_duration, normalize_data_source
 from splitframe.functions.text import or_empty
 from splitframe.operators.conform import nulls_as_empty
 from splitframe.operators.inference import in_an_arm
-from splitframe.operators.sessions import identified, is_event, session_metrics
+from splitframe.operators.sessions import identified, is_event
 from splitframe.plans.summaries import summary_store
 from splitframe.sources.storage import Location
 from splitframe.streaming.keyed_table import KeyedTable
-from splitframe.streaming.runner import Progress, Update, for_each_update
+from splitframe.streaming.runner import Progress
+from splitframe.streaming.totals import Measure, Totals, Update
 from splitframe.vocabulary import FIRST_KEY_ACTION, OUTCOME_EVENTS, SESSION_END, TASK_COMPLETED
 
 
+def _start_day() -> Column:
+    """An id begins with its session's start time, so the sessions that a batch touches share few days."""
+    return F.substring("session_id", 1, 8)
+
+
+def _first_end(*details: Column) -> Measure:
+    """A session's first end event, as a struct of its position and ``details``."""
+    return Measure(F.min(F.when(is_event(SESSION_END), F.struct("log_seq", *details))), F.min)
+
+
 def session_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that ``upsert_sessions`` keeps."""
     schema = (
         "session_id string, run_label string, first_key_action_taken boolean, task_completed boolean, "
         "session_duration double, num_events bigint, last_log_seq bigint"
     )
-    start_day = F.substring("session_id", 1, 8)
-    return KeyedTable(spark, path, schema, ["session_id", "run_label"], start_day)
+    return KeyedTable(spark, path, schema, ["session_id", "run_label"], _start_day())
 
 
 def upsert_sessions(events: DataFrame, output_path: str, progress: Progress) -> StreamingQuery:
     """Keep one row of metrics per session and run, ended or not, from events in any order."""
     table = session_table(events.sparkSession, output_path)
-    sessions = nulls_as_empty(identified(events), "run_label").groupBy(*table.keys)
-    metrics = sessions.agg(*session_metrics(), F.max("log_seq").alias("last_log_seq"))
+    measures = {
+        **{flag: Measure(any_true(is_event(event)), F.bool_or) for flag, event in OUTCOME_EVENTS.items()},
+        "end": _first_end(extract_duration(F.col("event_value")).alias("session_duration")),
+        "num_events": Measure(F.count("*"), F.sum),
+        "last_log_seq": Measure(F.max("log_seq"), F.max),
+    }
 
-    def write(changed: DataFrame, batch_id: int) -> None:
-        try:
-            # The state advances as the batch is computed, so it is computed once and in full.
-            changed.persist().count()
-            table.replace(progress, batch_id, changed.select(*table.keys), changed)
-        finally:
-            changed.unpersist()
+    def write(update: Update) -> None:
+        totals = update.keys.select(*table.keys, "total.*")
+        changed = totals.select(*table.keys, *OUTCOME_EVENTS, "end.session_duration", "num_events", "last_log_seq")
+        table.replace(progress, update.batch_id, changed.select(*table.keys), changed)
 
-    return progress.start(metrics.writeStream.outputMode("update").foreachBatch(write))
+    rows = nulls_as_empty(identified(events), "run_label").select(*table.keys, "log_seq", "event_name", "event_value")
+    return Totals(table.keys, _start_day(), measures).start(rows, progress, write)
 
 
 def _require_log_order(update: Update, progress: Progress) -> None:
     """Stop before a batch that goes back behind an earlier one, whose summaries it could contradict."""
     marks = Location(update.rows.sparkSession, progress.path) / "last_positions"
     finished = (marks / str(update.batch_id - 1)).read_text()
-    low, high = update.rows.agg(F.min("log_seq"), F.max("log_seq")).first()
+    low, high = update.keys.agg(F.min("batch.first_seq"), F.max("batch.last_seq")).first()
     if finished and low is not None and low <= int(finished):
         raise InputError(
             f"Events arrive out of log_seq order: {low} after {finished}. Deliver files in order, "
@@ -61,11 +73,11 @@ def _require_log_order(update: Update, progress: Progress) -> None:
 
 def _newly_ended(update: Update) -> DataFrame:
     """The summaries of the sessions whose first end event is in this batch."""
-    end = F.col("total.end_seq")
-    ended = update.keys.where(end == F.col("batch.end_seq"))
+    end = F.col("total.end.log_seq")
+    ended = update.keys.where(end == F.col("batch.end.log_seq"))
 
     # Few sessions have rows after their end, and those rows can only be in this same batch.
-    overrun = ended.where(F.col("total.last_seq") > end).select("session_id", end)
+    overrun = ended.where(F.col("total.last_seq") > end).select("session_id", end.alias("end_seq"))
     after_end = (
         lookup_join(update.rows.select("session_id", "log_seq"), overrun, ["session_id"], "inner")
         .groupBy("session_id")
@@ -74,7 +86,7 @@ def _newly_ended(update: Update) -> DataFrame:
     return ended.join(after_end, "session_id", "left").select(
         "session_id",
         F.lit(None).alias("persona"),
-        "total.closing.*",
+        "total.end.closing.*",
         *(F.coalesce(F.col("total")[flag] < end, F.lit(False)).alias(flag) for flag in OUTCOME_EVENTS),
         (F.col("total.n_events") - F.coalesce("after_end", F.lit(0))).alias("num_events"),
     )
@@ -88,8 +100,8 @@ def summarize_ended_sessions(events: DataFrame, output_path: str, progress: Prog
     later rows are ignored.
     """
 
-    def first_position(event: str) -> Column:
-        return F.min(F.when(is_event(event), F.col("log_seq")))
+    def first_position(event: str) -> Measure:
+        return Measure(F.min(F.when(is_event(event), F.col("log_seq"))), F.min)
 
     closing = F.struct(
         or_empty(F.col("variant")).alias("variant"),
@@ -100,11 +112,11 @@ def summarize_ended_sessions(events: DataFrame, output_path: str, progress: Prog
     rows = identified(events).select(
         "session_id", "log_seq", "event_name", F.when(is_event(SESSION_END), closing).alias("closing")
     )
-    state = {
-        "n_events": F.count("*"),
-        "last_seq": F.max("log_seq"),
-        "end_seq": first_position(SESSION_END),
-        "closing": first_where(F.col("closing"), is_event(SESSION_END), F.col("log_seq")),
+    measures = {
+        "n_events": Measure(F.count("*"), F.sum),
+        "first_seq": Measure(F.min("log_seq"), F.min),
+        "last_seq": Measure(F.max("log_seq"), F.max),
+        "end": _first_end(F.col("closing")),
         **{flag: first_position(event) for flag, event in OUTCOME_EVENTS.items()},
     }
     store = summary_store(events.sparkSession, output_path)
@@ -113,7 +125,7 @@ def summarize_ended_sessions(events: DataFrame, output_path: str, progress: Prog
         _require_log_order(update, progress)
         store.append(_newly_ended(update), progress.delivery_name(store.spark, update.batch_id))
 
-    return progress.start(for_each_update(rows, ["session_id"], state, append))
+    return Totals(["session_id"], _start_day(), measures).start(rows, progress, append)
 
 
 def scoreboard_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -150,4 +162,5 @@ def keep_scoreboard(events: DataFrame, output_path: str, progress: Progress) ->
 
     keys = [*table.keys, "session_id"]
     rows = nulls_as_empty(identified(events).where(in_an_arm()), "run_label").select(*keys, "event_name")
-    return progress.start(for_each_update(rows, keys, tallies, refresh))
+    measures = {name: Measure(tally, F.sum) for name, tally in tallies.items()}
+    return Totals(keys, _start_day(), measures).start(rows, progress, refresh)

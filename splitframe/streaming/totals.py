@@ -1,0 +1,121 @@
+"""Running totals per key, kept in shared storage so that a stream holds no state of its own.
+
+No row is ever too late to count, so no key can be forgotten. Spark's state store would carry every
+finished session through every batch. Here a batch stores only its own partial aggregates, and reads
+only the buckets that its keys fall in.
+"""
+
+import json
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from splitframe.errors import InputError
+from splitframe.sources.storage import Location
+from splitframe.streaming.keyed_table import bucket_of
+from splitframe.streaming.runner import Progress
+
+# A bucket that has this many parts is merged into one by the next batch that touches it.
+MAX_PARTS = 8
+
+# For each bucket, the numbered folders that hold its partial aggregates.
+Parts = dict[int, list[int]]
+
+
+class Measure(NamedTuple):
+    """An aggregate over the rows of a batch, and the aggregate function that merges its results."""
+
+    partial: Column
+    merge: Callable[[Column], Column]
+
+
+@dataclass(frozen=True)
+class Update:
+    """One batch of a keyed stream.
+
+    ``keys`` has one row for each key in the batch's ``rows``, with the aggregates over all of its
+    rows so far in the struct ``total``, and over its rows in this batch alone in ``batch``.
+    """
+
+    batch_id: int
+    rows: DataFrame
+    keys: DataFrame
+
+
+@dataclass(frozen=True)
+class Totals:
+    """Measures per non-null key. Keys with the same ``neighbourhood`` share a bucket.
+
+    Rows combine before the shuffle, so a hot key is safe. A batch writes only to folders that the
+    batch before it does not list, so a replay finds what the first attempt found.
+    """
+
+    keys: Sequence[str]
+    neighbourhood: Column
+    measures: Mapping[str, Measure]
+
+    def start(self, stream: DataFrame, progress: Progress, handle: Callable[[Update], None]) -> StreamingQuery:
+        """Hand every batch to ``handle``. Where ``total`` equals ``batch``, something happened for the first time."""
+        partials = [measure.partial.alias(name) for name, measure in self.measures.items()]
+
+        def handle_batch(rows: DataFrame, batch_id: int) -> None:
+            folder = Location(rows.sparkSession, progress.path) / "totals"
+            parts = _parts_after(folder, batch_id - 1)
+            grouped = rows.dropna(subset=list(self.keys)).groupBy(*self.keys)
+            batch = grouped.agg(*partials).withColumn("bucket", bucket_of(self.neighbourhood)).persist()
+            keys = batch
+            try:
+                touched = {bucket: parts.get(bucket, []) for bucket in batch.agg(F.collect_set("bucket")).first()[0]}
+                keys = self._with_totals(batch, _read_parts(folder, touched, batch)).persist()
+                handle(Update(batch_id, rows, keys))
+                parts |= self._store(batch, folder, touched)
+                (folder / f"_parts/{batch_id}").write_text(json.dumps(list(parts.items())))
+            finally:
+                keys.unpersist()
+                batch.unpersist()
+
+        return progress.start(stream.writeStream.foreachBatch(handle_batch))
+
+    def _merges(self, where: Column) -> list[Column]:
+        return [measure.merge(F.when(where, F.col(name))).alias(name) for name, measure in self.measures.items()]
+
+    def _with_totals(self, batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        if earlier is None:
+            return batch.select(*self.keys, *(F.struct(*self.measures).alias(name) for name in ("total", "batch")))
+        known = earlier.join(batch, list(self.keys), "left_semi").withColumn("is_new", F.lit(False))
+        return known.unionByName(batch.withColumn("is_new", F.lit(True))).groupBy(*self.keys).agg(
+            F.struct(*self._merges(F.lit(True))).alias("total"), F.struct(*self._merges(F.col("is_new"))).alias("batch")
+        )
+
+    def _store(self, batch: DataFrame, folder: Location, touched: Parts) -> Parts:
+        """Give each touched bucket one new part, which takes in the others if the bucket is full."""
+        if not touched:
+            return {}
+        free = {bucket: min(set(range(len(used) + 1)) - set(used)) for bucket, used in touched.items()}
+        full = {bucket: used for bucket, used in touched.items() if len(used) >= MAX_PARTS}
+        if full:
+            both = batch.unionByName(_read_parts(folder, full, batch))
+            batch = both.groupBy("bucket", *self.keys).agg(*self._merges(F.lit(True)))
+        part = F.map_from_arrays(F.lit(list(free)), F.lit(list(free.values())))[F.col("bucket")]
+        placed = batch.withColumn("part", part).hint("rebalance", "bucket")
+        writer = placed.sortWithinPartitions("bucket", "part", *self.keys).write.partitionBy("bucket", "part")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(folder.path, mode="overwrite")
+        return {bucket: [*([] if bucket in full else used), free[bucket]] for bucket, used in touched.items()}
+
+
+def _parts_after(folder: Location, batch_id: int) -> Parts:
+    listed = "[]" if batch_id < 0 else (folder / f"_parts/{batch_id}").read_text()
+    if not listed:
+        raise InputError(f"{folder.path} lacks batch {batch_id}; start again with new progress and output folders.")
+    return dict(json.loads(listed))
+
+
+def _read_parts(folder: Location, parts: Parts, like: DataFrame) -> DataFrame | None:
+    paths = [(folder / f"bucket={bucket}/part={part}").path for bucket, used in parts.items() for part in used]
+    if not paths:
+        return None
+    return folder.spark.read.schema(like.schema).option("basePath", folder.path).parquet(*paths).select(*like.columns)

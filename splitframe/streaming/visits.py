@@ -12,15 +12,16 @@ from splitframe.distributed.skew import lookup_join
 from splitframe.functions.dates import seconds_between
 from splitframe.functions.logic import any_of
 from splitframe.operators.heartbeats import heartbeats
-from splitframe.operators.milestones import completing, earliest, is_action
+from splitframe.operators.milestones import earliest, is_action, last_of_all
 from splitframe.streaming.keyed_table import KeyedTable
-from splitframe.streaming.runner import Progress, Update, for_each_update
+from splitframe.streaming.runner import Progress
+from splitframe.streaming.totals import Measure, Totals, Update
 from splitframe.vocabulary import (
     DISCONNECT,
     FIRST_KEY_ACTION,
     KEY_ACTIONS,
     LANDING_VIEW,
-    OUTCOMES,
+    OUTCOME_EVENTS,
     PAGE_EXITS,
     TASK_COMPLETED,
     TASK_STEPS,
@@ -45,6 +46,23 @@ def _neighbourhood() -> Column:
     return F.shiftright("visit_id", 20)
 
 
+def _per_visit(minima: dict[str, Column]) -> Totals:
+    return Totals(["visit_id"], _neighbourhood(), {name: Measure(least, F.min) for name, least in minima.items()})
+
+
+def _first_key_actions(*details: str) -> dict[str, Column]:
+    return {name: earliest((name,), *details) for name in KEY_ACTIONS}
+
+
+def _milestone_causes() -> dict[str, Column]:
+    """The action behind each milestone, from the totals of ``_first_key_actions``."""
+    firsts = F.col("total")
+    return {
+        FIRST_KEY_ACTION: F.least(*(firsts[name] for name in KEY_ACTIONS)),
+        TASK_COMPLETED: last_of_all([firsts[name] for name in TASK_STEPS]),
+    }
+
+
 def _openings(spark: SparkSession, visits_path: str) -> DataFrame:
     """When each visit opened. Every batch reads this anew, so that it sees new visits."""
     return spark.read.schema("visit_id bigint, opened_at timestamp_ntz").parquet(visits_path)
@@ -59,18 +77,17 @@ def milestone_table(spark: SparkSession, path: str) -> KeyedTable:
 def track_milestones(actions: DataFrame, output_path: str, progress: Progress) -> StreamingQuery:
     """Keep each visit's first key action and task completion, each once, with its cause."""
     table = milestone_table(actions.sparkSession, output_path)
-    details = ("acted_at", "action_name")
-    causes = {FIRST_KEY_ACTION: earliest(KEY_ACTIONS, *details), TASK_COMPLETED: completing(TASK_STEPS, *details)}
-    first_ids = {name: F.min(F.when(is_action(name), F.col("action_id"))) for name in KEY_ACTIONS}
 
     def write(update: Update) -> None:
         # A milestone can move only when a visit's first action of some kind arrives.
-        moved = update.keys.where(any_of(F.col("total")[name] == F.col("batch")[name] for name in first_ids))
-        reached = moved.select("visit_id", "total.*").unpivot("visit_id", list(causes), "milestone", "cause")
+        moved = update.keys.where(any_of(F.col("total")[name] == F.col("batch")[name] for name in KEY_ACTIONS))
+        causes = _milestone_causes()
+        reached = moved.withColumns(causes).unpivot("visit_id", list(causes), "milestone", "cause")
         milestones = reached.dropna(subset="cause").select("visit_id", "milestone", "cause.*")
         table.replace(progress, update.batch_id, moved.select("visit_id"), milestones)
 
-    return progress.start(for_each_update(_named(actions, KEY_ACTIONS), ["visit_id"], causes | first_ids, write))
+    totals = _per_visit(_first_key_actions("acted_at", "action_name"))
+    return totals.start(_named(actions, KEY_ACTIONS), progress, write)
 
 
 def heartbeat_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -96,8 +113,7 @@ def emit_heartbeats(
         beats = heartbeats(spans, "visit_id", F.col("opened_at"), F.col("total.stop.acted_at"))
         table.replace(progress, update.batch_id, stopped.select("visit_id"), beats)
 
-    state = {"stop": earliest(_STOPS, "acted_at")}
-    return progress.start(for_each_update(_named(actions, _STOPS), ["visit_id"], state, write))
+    return _per_visit({"stop": earliest(_STOPS, "acted_at")}).start(_named(actions, _STOPS), progress, write)
 
 
 def exit_summary_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -116,9 +132,10 @@ def _exit_summaries(exited: DataFrame, openings: DataFrame, logged: DataFrame) -
         .groupBy("visit_id")
         .agg(F.count_if(F.col("action_id") < F.col("exit_id")).alias("n_logged"))
     )
+    causes = _milestone_causes()
     flags = {
-        outcome: F.coalesce(F.col("total")[outcome]["action_id"] < exit_id, F.lit(False))
-        for outcome in OUTCOMES
+        outcome: F.coalesce(causes[milestone]["action_id"] < exit_id, F.lit(False))
+        for outcome, milestone in OUTCOME_EVENTS.items()
     }
     # The start event, the logged actions, and one event for each milestone.
     num_events = 1 + F.coalesce("n_logged", F.lit(0)) + sum(flag.cast("int") for flag in flags.values())
@@ -137,7 +154,7 @@ def summarize_exits(
 ) -> StreamingQuery:
     """Keep one summary per visit of what it had done when the page first left view.
 
-    The event count needs the ids of all actions before an exit that may yet move. No state row
+    The event count needs the ids of all actions before an exit that may yet move. No single row
     could hold those for a busy visit, so they are kept in a table beside the stream's progress.
     """
     spark = actions.sparkSession
@@ -154,10 +171,6 @@ def summarize_exits(
         summaries = _exit_summaries(changed, openings, seen.read().where(nearby))
         table.replace(progress, update.batch_id, changed.select("visit_id"), summaries)
 
-    state = {
-        "first_id": F.min("action_id"),
-        "exit": earliest(PAGE_EXITS, "acted_at", "action_name"),
-        "first_key_action_taken": earliest(KEY_ACTIONS),
-        "task_completed": completing(TASK_STEPS),
-    }
-    return progress.start(for_each_update(_named(actions, _LOGGED_ACTIONS + PAGE_EXITS), ["visit_id"], state, write))
+    minima = {"first_id": F.min("action_id"), "exit": earliest(PAGE_EXITS, "acted_at", "action_name")}
+    totals = _per_visit(minima | _first_key_actions())
+    return totals.start(_named(actions, _LOGGED_ACTIONS + PAGE_EXITS), progress, write)

@@ -13,7 +13,7 @@ from splitframe.plans.event_log import append_events, log_store, prune_event_log
 from splitframe.plans.summaries import summary_store
 from splitframe.queries import streams_sql
 from splitframe.queries.inputs import load, table_path
-from splitframe.streaming import event_log, sessions, visits
+from splitframe.streaming import event_log, sessions, totals, visits
 from splitframe.streaming.runner import Progress, read_stream
 from tests.compare import assert_matches_sql, assert_same_rows, rows, values
 from tests.study import VISITS_SCHEMA, action, at, enrolled, event
@@ -119,6 +119,35 @@ def test_late_events_update_only_their_own_session(spark, table, tmp_path):
     assert len(earlier_files & set(spark.read.parquet(feed.output).inputFiles())) == 1
 
 
+def test_old_sessions_cost_a_batch_nothing_and_their_late_rows_still_count(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(totals, "MAX_PARTS", 2)
+    counted, queries = {}, []
+
+    def count_rows(rows, _, progress):
+        def record(update):
+            counted[update.batch_id] = dict(update.keys.select("key", "total.n").collect())
+
+        counts = totals.Totals(["key"], F.col("key"), {"n": totals.Measure(F.count("*"), F.sum)})
+        queries.append(counts.start(rows, progress, record))
+        return queries[-1]
+
+    feed, stored = Feed(spark, tmp_path, count_rows), tmp_path / "progress" / "totals"
+    feed.deliver(table("key string", ["old", "old", None]))
+    old_files = {path: path.read_bytes() for path in stored.rglob("*.parquet")}
+    # Spoiled on purpose: a batch that opened the old key's bucket would fail.
+    for path in old_files:
+        path.write_text("spoiled")
+    for number in range(5):
+        feed.deliver(table("key string", ["new"]), then_replay=number in (1, 2))
+    for path, content in old_files.items():
+        path.write_bytes(content)
+    feed.deliver(table("key string", ["old", "new"]))
+
+    assert list(counted.values()) == [{"old": 2}, *({"new": n} for n in range(1, 6)), {"old": 3, "new": 6}]
+    assert max(len(list(bucket.glob("part=*"))) for bucket in stored.glob("bucket=*")) == 3
+    assert not any(query.lastProgress.stateOperators for query in queries)
+
+
 def test_a_late_stop_withdraws_or_adds_beats(spark, table, tmp_path, opened):
     feed = Feed(spark, tmp_path, visits.emit_heartbeats, opened)
     feed.deliver(table(schemas.ACTIONS, [action(8, 1, "disconnect", 30), action(9, 2, "disconnect", 19.999999)]))
