@@ -41,7 +41,7 @@ def prepare_export_files(
     A session may span files. Unreadable files are listed with reasons in ``<output>.rejected``.
     """
     tables = split_export_files(spark, input_path, packed)
-    rejected = rejected_files(tables, "export_id", "file_name")
+    rejected = rejected_files(tables, "export_id", "file_name").distinct()
     n_rejected = write_csv(rejected, Location(spark, output_path).with_suffix(".rejected").path)
     events = require_sessions(normalize_events(export_records(tables), keep=RECORD_ORDER))
     written = write_summaries(summarize_export(events, RECORD_ORDER), output_path)

@@ -10,9 +10,9 @@ from splitframe import schemas
 from splitframe.errors import require_choice
 from splitframe.functions.labels import source_from_path
 from splitframe.operators import conform
+from splitframe.sources.csv_collections import split_collection
 from splitframe.sources.csv_tables import write_csv
-from splitframe.sources.delimited import named_records, split_files
-from splitframe.sources.file_sets import read_collection
+from splitframe.sources.delimited import named_records
 from splitframe.sources.formats import PARQUET, format_by_name
 from splitframe.sources.records import rejected_files
 from splitframe.sources.storage import Location
@@ -74,10 +74,10 @@ def migrate_legacy_files(
     are outdated. The target appears whole or not at all, and the old files are only read.
     """
     require_choice("table kind", kind, CURRENT_COLUMNS)
-    files = read_collection(spark, input_path, "legacy_id", "file_path", "csv_text", packed)
+    files = split_collection(spark, input_path, "legacy_id", "file_path", packed)
     if "table_kind" in files.columns:
         files = files.where(F.col("table_kind") == kind)
-    tables = split_files(files.select("legacy_id", "file_path", "csv_text"), "csv_text")
+    tables = files.select("legacy_id", "file_path", "header", "rows", "rows_before", "reason")
     rejected = rejected_files(tables, "legacy_id", "file_path")
 
     target = Location(spark, target_path)

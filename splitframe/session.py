@@ -63,7 +63,10 @@ class Setting:
     default: float
 
     def of(self, df: DataFrame) -> float:
-        return float(df.sparkSession.conf.get(self.key, str(self.default)))
+        return self.in_session(df.sparkSession)
+
+    def in_session(self, spark: SparkSession) -> float:
+        return float(spark.conf.get(self.key, str(self.default)))
 
 
 # A lookup table is broadcast only if its measured size is at most this.
@@ -72,6 +75,8 @@ BROADCAST_BYTES = Setting("spark.splitframe.broadcastBytes", 32 * 2**20)
 PROBE_FRACTION = Setting("spark.splitframe.probeFraction", 0.01)
 # A group with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS = Setting("spark.splitframe.minHotRows", 20_000)
+# An export or legacy file of at most this size is parsed whole, by one task.
+WHOLE_FILE_BYTES = Setting("spark.splitframe.wholeFileBytes", 16 * 2**20)
 
 
 def parallelism(df: DataFrame) -> int:

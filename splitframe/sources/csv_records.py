@@ -62,13 +62,25 @@ def _joined_lines(lines: DataFrame, separator: str) -> DataFrame:
     return materialize(joined.select("file", "start.block", line.alias("line"), "text"))
 
 
-def read_records(location: Location, separator: str) -> DataFrame:
+def read_records(location: Location, separator: str, above_bytes: int = 0) -> DataFrame:
     """The non-empty records in the form of ``read_lines``. Only files with quoted line breaks are shuffled."""
     text = F.col("text")
-    records = lines = read_lines(location)
+    records = lines = read_lines(location, above_bytes)
     spanning = lines.where(text.contains('"') & ends_in_open_quote(text, separator)).select("file").distinct()
     if not (spanning := materialize(spanning)).isEmpty():
         joined = _joined_lines(lookup_join(lines, spanning, ["file"], "left_semi"), separator)
         records = lookup_join(lines, spanning, ["file"], "left_anti").unionByName(joined)
     without_return = F.when(text.endswith("\r") & F.is_valid_utf8(text), F.left(text, F.length(text) - 1))
     return records.where(~text.isin("", "\r")).withColumn("text", F.coalesce(without_return, text))
+
+
+def file_verdicts(records: DataFrame, separator: str) -> DataFrame:
+    """From records with their ``cells``, each ``file`` with its ``header`` and any ``fault`` that rules it out."""
+    text, order = F.col("text"), F.struct("block", "line")
+    header = F.min_by("cells", order)
+    fault = (
+        F.when(~F.bool_and(F.is_valid_utf8(text)), "not UTF-8")
+        .when(F.bool_or(text.contains('"') & ends_in_open_quote(text, separator)), "unclosed quote")
+        .when(F.max(F.size("cells")) > F.size(header), "more cells than headers")
+    )
+    return records.groupBy("file").agg(header.alias("header"), fault.alias("fault"))

@@ -9,8 +9,8 @@ from splitframe.functions.columns import computed_once
 from splitframe.functions.text import or_empty
 from splitframe.operators.tidy import nullify_nans
 from splitframe.sources.cell_types import SPARK_TYPES, TEXT, inferred_type
-from splitframe.sources.csv_records import read_records
-from splitframe.sources.delimited import ends_in_open_quote, split_cells
+from splitframe.sources.csv_records import file_verdicts, read_records
+from splitframe.sources.delimited import split_cells
 from splitframe.sources.positions import with_position
 from splitframe.sources.storage import Location
 from splitframe.vocabulary import MISSING_TEXT
@@ -49,14 +49,7 @@ def append_csv(df: DataFrame, path: str, separator: str = ",") -> None:
 
 def _checked_header(records: DataFrame, path: str, separator: str) -> list[str]:
     """The header that all files share. Any faulty file is an error, since its rows cannot be trusted."""
-    text, order = F.col("text"), F.struct("block", "line")
-    header = F.min_by("cells", order)
-    fault = (
-        F.when(~F.bool_and(F.is_valid_utf8(text)), "not UTF-8")
-        .when(F.bool_or(text.contains('"') & ends_in_open_quote(text, separator)), "unclosed quote")
-        .when(F.max(F.size("cells")) > F.size(header), "more cells than headers")
-    )
-    files = records.groupBy("file").agg(header.alias("header"), fault.alias("fault"))
+    files = file_verdicts(records, separator)
     faulty, headed = F.when(F.col("fault").isNotNull(), F.struct("file", "fault")), F.struct("header", "file")
     worst, one, another = files.agg(F.min(faulty), F.min(headed), F.max(headed)).first()
     if worst:

@@ -5,7 +5,7 @@ split it into records and cells, so a collection is read in parallel without a s
 file affects no other.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,20 +49,30 @@ def ends_in_open_quote(line: Column, separator: str) -> Column:
     return line.rlike(rf"\A(?:{_cell_pattern(separator)}{separator})*+{_OPEN_QUOTE}\z")
 
 
-def split_files(files: DataFrame, content: str, separator: str = ",") -> DataFrame:
+def split_files(files: DataFrame, content: str, separator: str | Mapping[str, Column] = ",") -> DataFrame:
     """Replace each file's ``content``, text or bytes, by its ``header``, ``rows`` and ``reason``.
 
-    ``reason`` says why the file cannot be read, and is null if it can.
+    ``reason`` says why the file cannot be read, and is null if it can. For mixed files,
+    ``separator`` maps each separator to whether a file uses it.
     """
+
+    def separated(read: Callable[[Column, str], Column], value: Column) -> Column:
+        if isinstance(separator, str):
+            return read(value, separator)
+        return F.coalesce(*(F.when(is_used, read(value, one)) for one, is_used in separator.items()))
+
+    def cells_of(records: Column, between: str) -> Column:
+        return F.transform(records, lambda line: split_cells(line, between))
+
     text, lines, cells = F.col(content).cast("string"), F.col("lines"), F.col("cells")
-    split = computed_once(files, lines=_lines(text, separator))
-    split = computed_once(split, cells=F.transform(lines, lambda line: split_cells(line, separator)))
+    split = computed_once(files, lines=separated(_lines, text))
+    split = computed_once(split, cells=separated(cells_of, lines))
     header = F.get(cells, 0)
     reason = (
         F.when(text.isNull(), "no content")
         .when(~F.is_valid_utf8(text), "not UTF-8")
         .when(header.isNull(), "no header")
-        .when(ends_in_open_quote(F.try_element_at(lines, F.lit(-1)), separator), "unclosed quote")
+        .when(separated(ends_in_open_quote, F.try_element_at(lines, F.lit(-1))), "unclosed quote")
         .when(F.array_max(F.transform(cells, F.size)) > F.size(header), "more cells than headers")
     )
     tables = computed_once(split, header=header, rows=F.slice(cells, 2, F.array_size(cells)), reason=reason)
@@ -77,7 +87,7 @@ def header_position(names: Sequence[str]) -> Column:
 def named_records(
     tables: DataFrame, headers: Mapping[str, Sequence[str]], absent: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """One row per record of the readable split files, with its ``record_no`` from 1.
+    """One row per record of the readable files of ``split_collection``, with its ``record_no`` from 1.
 
     Each column of ``headers`` is taken from the first of its headers that the file has. A file
     with none of them gives the column's ``absent`` value. That, like the missing cells of a short
@@ -85,15 +95,15 @@ def named_records(
     """
     positions = F.array(*map(header_position, headers.values()))
     readable = computed_once(tables.where(F.col("reason").isNull()), positions=positions)
-    carried = [name for name in tables.columns if name not in ("header", "rows", "reason")]
-    records = readable.select(*carried, "positions", F.posexplode("rows").alias("offset", "cells"))
+    carried = [name for name in tables.columns if name not in ("header", "rows", "rows_before", "reason")]
+    records = readable.select(*carried, "positions", "rows_before", F.posexplode("rows").alias("offset", "cells"))
 
     def cell(index: int, name: str) -> Column:
         position = F.col("positions")[index]
         text = F.nullif(or_empty(F.get("cells", position)), F.lit(MISSING_TEXT))
         return F.when(position.isNull(), (absent or {}).get(name, "")).otherwise(text).alias(name)
 
-    record_no = (F.col("offset") + 1).cast("bigint").alias("record_no")
+    record_no = (F.col("rows_before") + F.col("offset") + 1).alias("record_no")
     return records.select(*carried, record_no, *(cell(*entry) for entry in enumerate(headers)))
 
 

@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from splitframe.functions.text import non_empty
 from splitframe.operators.analytics_export import ABSENT_VALUES, HEADER_ALIASES
-from splitframe.sources.delimited import header_position, named_records, split_files
-from splitframe.sources.file_sets import read_collection
+from splitframe.sources.csv_collections import split_collection
+from splitframe.sources.delimited import header_position, named_records
 
 # The columns that put the records of all files in export order.
 RECORD_ORDER = ("export_id", "record_no")
 
 
 def split_export_files(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
-    """A folder or packed table of exports, split; one without a session column is rejected too."""
-    tables = split_files(read_collection(spark, path, "export_id", "file_name", "csv_text", packed), "csv_text")
+    """A folder or packed table of exports, split; one without a session column is rejected too, in all its rows."""
+    tables = split_collection(spark, path, "export_id", "file_name", packed)
     no_sessions = F.when(header_position(HEADER_ALIASES["session_id"]).isNull(), "no session column")
     return tables.withColumn("reason", F.coalesce("reason", no_sessions))
 

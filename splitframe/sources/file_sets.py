@@ -39,27 +39,36 @@ def _scan_all(location: Location, scan: Callable[[str, _Namer], DataFrame]) -> D
     return reduce(DataFrame.union, scans)
 
 
-def read_files(location: Location) -> DataFrame:
-    """The ``name``, relative to the folder, and the ``content`` of every file below it."""
+def read_files(location: Location, with_size: bool = False) -> DataFrame:
+    """The ``name``, relative to the folder, and the ``content`` of every file below it.
+
+    A filter on the optional ``size`` applies before a file is opened.
+    """
     spark = location.spark
 
     def scan(path: str, name_of: _Namer) -> DataFrame:
         found = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-        files = found.select(name_of(F.col("_metadata.file_path")).alias("name"), "content")
+        name = name_of(F.col("_metadata.file_path"))
+        files = found.select(name.alias("name"), "content", F.col("length").alias("size"))
         # The scan skips files of zero bytes. Spark's listing has them, and becomes a table within the JVM.
         urls = Column(spark._jvm.org.apache.spark.sql.functions.lit(found._jdf.inputFiles()))
         listing = spark.range(1, numPartitions=1).select(F.explode(urls).alias("url"))
         names = listing.select(name_of(F.col("url")).alias("name"))
-        return files.union(names.join(files, "name", "left_anti").withColumn("content", F.lit(b"")))
+        return files.union(names.join(files, "name", "left_anti").select("name", F.lit(b""), F.lit(0)))
 
-    return _scan_all(location, scan)
+    sized = _scan_all(location, scan)
+    return sized if with_size else sized.drop("size")
 
 
-def read_lines(location: Location) -> DataFrame:
-    """The ``text`` up to each line feed, in the order of ``file``, ``block`` and ``line``. Large files are split."""
+def read_lines(location: Location, above_bytes: int = 0) -> DataFrame:
+    """The ``text`` up to each line feed, in the order of ``file``, ``block`` and ``line``. Large files are split.
+
+    Only files of more than ``above_bytes`` are opened.
+    """
 
     def scan(path: str, name_of: _Namer) -> DataFrame:
-        return location.spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        lines = location.spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        return lines.where(F.col("_metadata.file_size") > above_bytes).select(
             name_of(F.col("_metadata.file_path")).alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("line"),

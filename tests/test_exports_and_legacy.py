@@ -15,6 +15,9 @@ from splitframe.plans.analytics_export import prepare_analytics_export, prepare_
 from splitframe.plans.summaries import merge_session_summaries
 from splitframe.queries import exports, legacy
 from splitframe.queries.inputs import load
+from splitframe.session import WHOLE_FILE_BYTES
+from splitframe.sources.export_files import export_records, split_export_files
+from splitframe.sources.records import rejected_files
 from splitframe.vocabulary import MEASURES
 from tests.compare import assert_same_rows, rows
 from tests.files import csv_header, csv_rows, split_csv
@@ -203,3 +206,28 @@ def test_the_headers_that_can_supply_each_column():
         **{name: [*forms(name), f"User property: {name}"] for name in ("variant", "run_label", "data_source")},
         **{name: forms(name) for name in ("persona", "first_key_action_taken", "task_completed")},
     }
+
+
+def test_large_files_are_split_across_tasks_and_read_like_small_ones(spark, tmp_path, folder, configure):
+    files = {
+        "long.csv": "\ufeffvariant,session_id\r\n" + "".join(f'"two\nlines",s{no}\r\n\n' for no in range(1, 31)),
+        "_hidden.csv": 'Session ID,persona\nSession ID,persona\nshort\nNA,5" nail\n',
+        "small.csv": "session_id\ns\n",
+        "header_only.csv": "session_id,variant,persona\n",
+        "no_sessions.csv": "variant\n" + "A\n" * 10,
+        "open.csv": 'session_id,variant\ns,"A\nt,B\n',
+        "wide.csv": "session_id,variant\ns,A\nt,B,surplus\n",
+        "blank.csv": "\n" * 30,
+        "empty.csv": "",
+    }
+    path = folder(files)
+    (tmp_path / "in" / "latin.csv").write_text("session_id,variant\ncaf\xe9,A\n", "latin-1")
+
+    def read():
+        tables = split_export_files(spark, path)
+        return sorted(rows(export_records(tables))), dict(rows(rejected_files(tables, "file_name")))
+
+    records, rejected = read()
+    assert len(records) == 34 and len(rejected) == 6
+    configure({WHOLE_FILE_BYTES.key: 20, "spark.sql.files.maxPartitionBytes": 128})
+    assert read() == (records, rejected)
