@@ -1,7 +1,6 @@
 """Jobs over a collection of uploads. Each file stands alone, and a bad one never fails a job."""
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +14,11 @@ from splitframe.functions.text import non_empty, trimmed
 from splitframe.operators.missing import MISSING_LABEL
 from splitframe.sources.cell_types import BOOLEAN, NUMBERS, TEXT
 from splitframe.sources.csv_tables import write_csv
-from splitframe.sources.formats import CSV, UPLOAD_FORMATS, upload_format
+from splitframe.sources.formats import CSV, upload_format
 from splitframe.sources.records import cells, data_rows, file_rows, rejected_files
 from splitframe.sources.storage import Location
 from splitframe.sources.text_files import write_text_files
-from splitframe.sources.uploads import UPLOAD_ID, read_uploads, upload_records
+from splitframe.sources.uploads import UPLOAD_ID, all_upload_records, read_uploads, upload_records
 from splitframe.vocabulary import MISSING_TEXT
 
 
@@ -62,8 +61,7 @@ def ingest_uploads(spark: SparkSession, input_path: str, output_dir: str, packed
     that gives the reason for each rejected or unsupported file.
     """
     uploads = read_uploads(spark, input_path, packed)
-    by_format = (upload_records(uploads, name) for name in dict.fromkeys(UPLOAD_FORMATS.values()))
-    records = materialize(reduce(DataFrame.unionByName, by_format))
+    records = materialize(all_upload_records(uploads))
     result = IngestedUploads(cells(records, UPLOAD_ID), materialize(_file_report(uploads, records)))
     Location(spark, f"{output_dir}/cells").require_replaceable(result.cells)
     result.cells.write.parquet(f"{output_dir}/cells", mode="overwrite")

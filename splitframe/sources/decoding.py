@@ -4,7 +4,8 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -49,15 +50,22 @@ def _records(key: object, content: bytes | None, decode: Decoder) -> Iterator[tu
 
 def decode_files(files: DataFrame, key: str, content: str, decode: Decoder) -> DataFrame:
     """Files in the form of ``splitframe.sources.records``, decoded in parallel without a shuffle."""
-    ship_by_value(__name__, decode.__module__)
+    return decode_mixed_files(files, key, content, [decode], F.lit(0))
+
+
+def decode_mixed_files(
+    files: DataFrame, key: str, content: str, decoders: Sequence[Decoder], choice: Column
+) -> DataFrame:
+    """``decode_files`` for several formats in one scan. ``choice`` is the index of a file's decoder."""
+    ship_by_value(__name__, *(decode.__module__ for decode in decoders))
     schema = StructType([files.schema[key], *StructType.fromDDL(_RECORD_COLUMNS)])
     arrow_schema = to_arrow_schema(schema)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, n_cells = [], 0
         for batch in batches:
-            for file_key, file_bytes in zip(batch[0].to_pylist(), batch[1]):
-                for record in _records(file_key, file_bytes.as_py(), decode):
+            for file_key, file_bytes, chosen in zip(batch[0].to_pylist(), batch[1], batch[2].to_pylist()):
+                for record in _records(file_key, file_bytes.as_py(), decoders[chosen]):
                     pending.append(record)
                     n_cells += 1 + len(record[-1])
                     if n_cells >= _CELLS_PER_BATCH:
@@ -66,4 +74,4 @@ def decode_files(files: DataFrame, key: str, content: str, decode: Decoder) -> D
         if pending:
             yield pa.record_batch(list(zip(*pending)), schema=arrow_schema)
 
-    return files.select(key, files[content].cast("binary")).mapInArrow(decode_batches, schema)
+    return files.select(key, files[content].cast("binary"), choice.alias("choice")).mapInArrow(decode_batches, schema)

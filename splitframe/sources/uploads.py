@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from splitframe.functions.columns import computed_once
 from splitframe.functions.names import base_name_of, distinct_names_of
-from splitframe.sources.decoding import decode_files
+from splitframe.sources.decoding import decode_files, decode_mixed_files
 from splitframe.sources.delimited import split_files, typed_records
 from splitframe.sources.file_sets import read_collection
 from splitframe.sources.formats import SEPARATORS, upload_format
@@ -35,6 +35,18 @@ def upload_records(uploads: DataFrame, file_format: str) -> DataFrame:
     return decode_files(_of_format(uploads, file_format), UPLOAD_ID, "file_bytes", DECODERS[file_format])
 
 
+def all_upload_records(uploads: DataFrame) -> DataFrame:
+    """``upload_records`` of every supported format, from one scan for the JVM and one for Python."""
+    file_format = F.col("file_format")
+    named = uploads.select(UPLOAD_ID, "file_name", "file_bytes")
+    files = computed_once(named, file_format=upload_format(F.col("file_name")))
+    separators = {separator: file_format == name for name, separator in SEPARATORS.items()}
+    split = split_files(files.where(file_format.isin(*SEPARATORS)), "file_bytes", separators)
+    choice = F.array_position(F.lit(list(DECODERS)), file_format) - 1
+    decoded = decode_mixed_files(files.where(choice >= 0), UPLOAD_ID, "file_bytes", list(DECODERS.values()), choice)
+    return typed_records(split, UPLOAD_ID).unionByName(decoded)
+
+
 def header_names(tables: DataFrame) -> DataFrame:
     """One row per header of each readable split upload: as written, made safe, and made distinct."""
     based = computed_once(tables.where(F.col("reason").isNull()), base=F.transform("header", base_name_of))
