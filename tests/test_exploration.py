@@ -97,3 +97,10 @@ def test_exploring_filters_only_after_fitting(table, plot_type, n_rows):
     )
     assert rows(result.preview()) == [(1, "a", 5.0, 3.0), (3, "a", 1.0, 1.0)]
     assert result.chart_numbers().count() == n_rows
+
+
+def test_category_counts_keep_null_and_empty_levels_apart(table):
+    df = table("x string, colour string", [("a", "red"), ("a", "red"), ("a", None), ("", "red"), (None, ""), ("A", "")])
+    assert_same_rows(charts.category_counts(df, "x", "x"), [("a", 3), ("", 1), (None, 1), ("A", 1)])
+    expected = [("a", "red", 2, 3), ("a", None, 1, 3), ("", "red", 1, 1), (None, "", 1, 1), ("A", "", 1, 1)]
+    assert_same_rows(charts.category_counts(df, "x", "colour"), expected)

@@ -239,3 +239,27 @@ def test_every_start_and_change_of_tab_is_reported(table):
     ]
     details = ("params.page_title", "params.previous_tab", "user_properties.current_tab")
     assert_same_rows(sent.select("log_seq", "analytics_name", *details), expected)
+
+
+def test_reconciling_compares_only_real_sessions_and_their_last_known_arm(table):
+    log = [
+        event(1, "agrees", "first_key_action", variant="A", source="real_user"),
+        event(2, "agrees", "landing_view", variant="B", source="Real"),
+        event(3, "agrees", "session_end", variant="", source="real_user"),
+        event(4, "agrees", "task_completed"),
+        event(5, "differs", "task_completed", source="real_user"),
+        event(6, "logged", "session_start", source="real_user"),
+        event(7, "exported", "session_start"),
+        event(8, "", "session_start", source="real_user"),
+    ]
+    exported = table(
+        "session_id string, variant string, first_key_action_taken boolean, task_completed boolean, num_events bigint",
+        [("agrees", "B", True, False, 9), ("differs", "B", False, False, 1), ("exported", "A", False, False, 2)],
+    )
+    expected = [
+        ("agrees", "both", True, True, True, 3, 9),
+        ("differs", "both", False, True, False, 1, 1),
+        ("logged", "log_only", None, None, None, 1, None),
+        ("exported", "export_only", None, None, None, None, 2),
+    ]
+    assert_same_rows(log_quality.reconcile_sessions(table(schemas.EVENT_LOG, log), exported), expected)
