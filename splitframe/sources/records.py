@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitframe.distributed.checkpoints import materialize
-from splitframe.distributed.ranks import with_rank
 from splitframe.errors import InputError
 from splitframe.sources.cell_types import DOUBLE, INTEGER, NUMBERS, SPARK_TYPES, TEXT
+from splitframe.sources.positions import with_position
 
 
 def file_rows(records: DataFrame) -> DataFrame:
@@ -54,7 +54,9 @@ def cells(records: DataFrame, key: str) -> DataFrame:
 
 def _column_names(records: DataFrame, key: str) -> list[str]:
     """The files' headers in first-seen order; a name repeats as often as in any one file."""
-    headers = file_rows(records).select(key, "header", F.posexplode("header").alias("offset", "name"))
+    per_block = records.groupBy("header", f"{key}.file", f"{key}.block").agg(F.min(f"{key}.line").alias("line"))
+    distinct = per_block.select(F.struct("file", "block", "line").alias(key), "header")
+    headers = distinct.select(key, "header", F.posexplode("header").alias("offset", "name"))
     earlier = F.slice("header", 1, F.col("offset"))
     repeat = F.size(F.filter(earlier, lambda name: name == F.col("name"))).alias("repeat")
     firsts = headers.groupBy("name", repeat).agg(F.min(F.struct(key, "offset")).alias("first_seen"))
@@ -78,7 +80,8 @@ def typed_table(records: DataFrame, key: str, position: str | None = None) -> Da
     """Like files as one table whose columns are the union of their headers.
 
     A column whose cells differ in type is text. Any unreadable file fails the read, since a table
-    with part of its rows missing would pass for a whole one. ``key`` is a struct that starts with ``file``.
+    with part of its rows missing would pass for a whole one. ``key`` is a struct of ``file``, ``block``
+    and ``line``, as ``read_lines`` gives them.
     """
     records = materialize(records)
     for place, reason in rejected_files(records, key).take(1):
@@ -91,10 +94,12 @@ def typed_table(records: DataFrame, key: str, position: str | None = None) -> Da
 
     rows = data_rows(records)
     kinds = rows.agg(F.array(*(F.collect_set(F.get("kinds", at)) for at in offsets))).first()[0]
-    values = [
-        F.get("texts", at).try_cast(SPARK_TYPES[_common_type(set(found))]).alias(name)
-        for name, at, found in zip(names, offsets, kinds)
-    ]
+    values = {
+        f"value_{index}": F.get("texts", at).try_cast(SPARK_TYPES[_common_type(set(found))])
+        for index, (at, found) in enumerate(zip(offsets, kinds))
+    }
+    table = rows.select(f"{key}.*", "row_no", *(value.alias(plain) for plain, value in values.items()))
     if position in (None, *names):
-        return rows.select(*values)
-    return with_rank(rows, [], [key, "row_no"], "__rank").select(F.col("__rank").alias(position), *values)
+        return table.select(*values).toDF(*names)
+    placed = with_position(table, "position", F.col("file"), F.col("block"), F.col("line") + F.col("row_no"))
+    return placed.select("position", *values).toDF(position, *names)

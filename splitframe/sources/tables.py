@@ -31,7 +31,7 @@ def _json_records(location: Location) -> DataFrame:
     line_wise = materialize(filled.groupBy("file").agg(goes_on.alias("goes_on")).where("goes_on").select("file"))
 
     objects = lookup_join(filled, line_wise, ["file"], "left_semi").select(place.alias("place"), "text")
-    by_line = decode_files(objects, "place", "text", decode_json_lines)
+    by_line = decode_files(objects, "place", "text", decode_json_lines).where("row_no > 0 or reason is not null")
     whole = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"], "\n")
     others = lookup_join(lines, line_wise, ["file"], "left_anti").groupBy("file")
     by_file = decode_files(others.agg(F.min(place).alias("place"), whole.alias("text")), "place", "text", decode_json)
@@ -57,7 +57,8 @@ def read_table(
         return table if position in (None, *table.columns) else with_file_position(table, position)
     if file_format == JSON:
         return typed_table(_json_records(location), "place", position)
-    books = read_files(location).select(F.struct(F.col("name").alias("file")).alias("place"), "content")
+    place = F.struct(F.col("name").alias("file"), F.lit(0).alias("block"), F.lit(0).alias("line"))
+    books = read_files(location).select(place.alias("place"), "content")
     return typed_table(decode_files(books, "place", "content", decode_workbook), "place", position)
 
 
