@@ -22,6 +22,8 @@ from splitframe.llm.words import Words, ngrams, row_hashes
 
 # The size of the filter that tells tasks which n-grams may be in the benchmark: 16 MB, however large that is.
 _FILTER_BITS = 2**27
+# The item words that are aligned with a document at once; more leads make more rows.
+_WORDS_PER_ROW = 2**18
 _GRAMS = "id bigint, position bigint, gram bigint"
 
 
@@ -108,6 +110,14 @@ def _rare_seeds(grams: DataFrame, hits: DataFrame, n_docs: int, matching: Matchi
     return limited.where("count <= limit").select("gram", "item_id", "offset", "item_words")
 
 
+def _bundled(leads: DataFrame) -> DataFrame:
+    """Each document's ``leads`` in lists of bounded size, even if it quotes the whole benchmark."""
+    so_far = Window.partitionBy("doc_id").orderBy("item_id", "first").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = leads.withColumn("bundle", F.floor(F.sum(F.size("words")).over(so_far) / _WORDS_PER_ROW))
+    listed = F.collect_list(F.struct("item_id", "words", "first", "last")).alias("leads")
+    return numbered.groupBy("doc_id", "bundle").agg(listed).drop("bundle")
+
+
 def _aligned(candidates: DataFrame, scoring: Scoring) -> DataFrame:
     """Align each document with the items in its ``leads``, in the passages that those point at."""
 
@@ -159,8 +169,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     origin = F.col("position") - F.col("offset")
     nearby = hits.join(seeds, "gram").groupBy("doc_id", "item_id", F.floor(origin / F.col("item_words")))
     leads = nearby.agg(F.min(origin).alias("first"), F.max(origin).alias("last")).join(_item_words(items), "item_id")
-    per_doc = leads.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "words", "first", "last")).alias("leads"))
-    aligned = _aligned(texts.join(never_broadcast(per_doc), "doc_id"), matching.scoring)
+    aligned = _aligned(texts.join(never_broadcast(_bundled(leads)), "doc_id"), matching.scoring)
 
     is_close = F.col("similarity") >= matching.min_similarity
     is_long = F.col("score") >= matching.min_words * matching.scoring.match

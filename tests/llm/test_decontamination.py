@@ -4,6 +4,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from splitframe.llm import decontamination
 from splitframe.llm.alignment import Stretches, align
 from splitframe.llm.arrays import bounds_of
 from splitframe.llm.decontamination import Matching, drop_contaminated, find_leaks
@@ -67,6 +68,13 @@ def test_an_item_cannot_hide_by_being_common_and_shared_wording_is_no_leak(table
     assert sorted(rows(leaks.select("doc_id", "item_id"))) == [(doc_id, 2) for doc_id in range(0, 300, 3)]
 
 
+def test_a_document_that_quotes_the_whole_benchmark_loses_no_item(table, rng, monkeypatch):
+    monkeypatch.setattr(decontamination, "_WORDS_PER_ROW", 70)
+    items = [prose(rng, 20) for _ in range(40)]
+    leaks = find_leaks(table(DOCUMENTS, [(1, " ".join(items))]), table(BENCHMARK, list(enumerate(items))))
+    assert sorted(rows(leaks)) == [(1, item_id, 40, 1.0, 20 * item_id, 20 * item_id + 20) for item_id in range(40)]
+
+
 def test_empty_tables(table):
     text = [(1, "a b c d")]
     assert find_leaks(table(DOCUMENTS, []), table(BENCHMARK, text)).isEmpty()
