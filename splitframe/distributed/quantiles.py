@@ -86,6 +86,7 @@ def sketch_columns(df: DataFrame, columns: Sequence[str], levels: Iterable[float
     return column_stats(
         df,
         {name: number(name) for name in columns},
+        sketching=True,
         n_values=F.count("value"),
         min_value=F.min("value"),
         max_value=F.max("value"),

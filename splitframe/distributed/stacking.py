@@ -18,13 +18,17 @@ def stacked_name(names: Sequence[str]) -> Column:
     return F.get(F.lit(list(names)), F.col("column_index")).cast("string").alias("column_name")
 
 
-def column_stats(df: DataFrame, values: Mapping[str, Column], **stats: Column) -> DataFrame:
-    """One row per ``column_name``, with ``n_rows`` and the named aggregates of its ``value``."""
+def column_stats(df: DataFrame, values: Mapping[str, Column], sketching: bool = False, **stats: Column) -> DataFrame:
+    """One row per ``column_name``, with ``n_rows`` and the named aggregates of its ``value``.
+
+    ``sketching`` bounds the number of tasks, for aggregates whose partial results are costly to merge.
+    """
     rows = df.select(F.array(*values.values()).alias("values"), F.lit(True).alias("is_row"))
     # A row of nulls counts for nothing, but makes every column appear even if the table is empty.
     blank = df.sparkSession.range(1, numPartitions=1).select(F.array_repeat(F.lit(None), len(values)), F.lit(None))
-    # One partial result per task instead of one per input file keeps the merge of sketches small.
-    gathered = rows.union(blank).coalesce(4 * parallelism(df))
+    gathered = rows.union(blank)
+    if sketching:
+        gathered = gathered.coalesce(4 * parallelism(df))
     cells = gathered.select("is_row", F.posexplode("values").alias("column_index", "value"))
     aggregates = (aggregate.alias(name) for name, aggregate in stats.items())
     per_column = cells.groupBy("column_index").agg(F.count("is_row").alias("n_rows"), *aggregates)

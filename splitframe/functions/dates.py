@@ -31,6 +31,9 @@ _FIELD_PATTERNS = {
     "month_name": f"(?=(?:{_MONTH_SPELLINGS})[^a-z])(?<month>[a-z]{{3}})[a-z]*+",
 }
 
+# How every layout starts. Other text fails this within a few characters, however long it is.
+_DATE_START = rf"\A{WHITESPACE_RUN}(?:[0-9]{{1,4}}[-/]|[A-Za-z]{{3,9}} [0-9])"
+
 _LOG_TIME_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
@@ -49,7 +52,7 @@ def parse_date(text: Column) -> Column:
 
     Outer white space is ignored, and so is trailing text such as a time of day.
     """
-    return F.coalesce(*(_date_in_layout(text, layout) for layout in DATE_LAYOUTS))
+    return F.when(text.rlike(_DATE_START), F.coalesce(*(_date_in_layout(text, layout) for layout in DATE_LAYOUTS)))
 
 
 def date_parts(date: Column) -> dict[str, Column]:

@@ -65,7 +65,8 @@ def approx_column_cardinality(df: DataFrame) -> DataFrame:
     # The sketch skips empty text, which is a value here, so it is given hashes instead.
     sketch = F.hll_sketch_agg(F.when(F.col("value").isNotNull(), F.xxhash64("value")), _SKETCH_BITS)
     texts = {name: column(name) for name in text_columns(df)}
-    return column_stats(df, texts, n_values=F.count("value"), distinct_estimate=F.hll_sketch_estimate(sketch)).select(
+    estimate = F.hll_sketch_estimate(sketch)
+    return column_stats(df, texts, sketching=True, n_values=F.count("value"), distinct_estimate=estimate).select(
         "column_name",
         "n_rows",
         _n_missing().alias("n_null"),

@@ -110,16 +110,17 @@ def missing_session_ends(log: DataFrame) -> DataFrame:
         return F.coalesce(value, F.lit(default)).alias(name)
 
     length = seconds_between(F.min("logged_at"), F.max("logged_at"))
-    sessions = identified(log).groupBy("session_id").agg(
+    # Aggregating labels takes a sort, so the few sessions that need it are found first, by counting.
+    ends = identified(log).groupBy("session_id").agg(any_true(is_event(SESSION_END)).alias("has_end"))
+    unended = materialize(ends.where(~F.col("has_end")).select("session_id"))
+    return lookup_join(log, unended, ["session_id"], "left_semi").groupBy("session_id").agg(
         last_known("variant"),
         last_known("run_label"),
         last_known("data_source"),
         last_known("tab_name", START_TAB),
         F.max("logged_at").alias("ended_at"),
         length.cast("double").alias("duration_seconds"),
-        any_true(is_event(SESSION_END)).alias("has_end"),
     )
-    return sessions.where(~F.col("has_end")).drop("has_end")
 
 
 def positioned_after(last_position: int, events: DataFrame, order: list[str]) -> DataFrame:
