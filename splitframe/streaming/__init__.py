@@ -1,6 +1,6 @@
 """Structured Streaming jobs over the live log and the live actions of visits.
 
-Events can be days late and must still count, so no job sets a watermark. State is a few fixed
-fields per session in Spark's own aggregation state, which combines rows before the shuffle; the
-work of a batch follows the size of the batch, however hot a session is.
+Events can be days late and must still count, so no job sets a watermark. Totals per session
+lie in bucketed files, of which a batch reads only those near its own sessions. Rows combine before
+the shuffle, so the work of a batch follows its size, however hot a session is.
 """
