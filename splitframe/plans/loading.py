@@ -3,8 +3,8 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from splitframe.distributed.ranks import with_rank
 from splitframe.functions.names import distinct_names
 from splitframe.operators.filters import preview
 from splitframe.operators.profiling import dataset_overview
@@ -21,7 +21,7 @@ class LoadedTable:
 
     def numbered(self, row_no: str = "row_no") -> DataFrame:
         """The table with its records counted from 1 across the files, in the order of their names."""
-        return with_rank(self.rows, [], [_POSITION], row_no).drop(_POSITION)
+        return self.rows.withColumn(row_no, F.col(_POSITION)).drop(_POSITION)
 
     def report(self) -> dict[str, object]:
         """The numbers of rows, columns and missing cells, each column's type, and the first ten rows."""

@@ -1,27 +1,42 @@
 """Keeping the order that rows have in their files, which Spark itself does not promise."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitframe.distributed.checkpoints import materialize
 from splitframe.distributed.ranks import with_rank
 from splitframe.distributed.skew import lookup_join
 
-# monotonically_increasing_id() counts a task's rows in this many low bits.
-_ROW_BITS = 33
+_RUN = ["__file", "__block", "__task"]
 
 
 def with_position(df: DataFrame, position: str, file: Column, block: Column, row: Column) -> DataFrame:
-    """Add a distinct bigint that rises with the file's name, the block's offset and the row's number in its task.
+    """Count the rows from 1, in the order of the file's name, the block's offset and the row's number.
 
-    Only the list of file blocks is sorted; the rows are stored once and never shuffled.
+    A task holds a block's rows as one run. Only the list of runs, which is about as long as Spark's own
+    list of input splits, is put in order; the rows are stored once and not shuffled. If an earlier
+    shuffle has left runs that overlap, the rows are sorted after all.
     """
-    origin = {"__file": file, "__block": block}
-    rows = materialize(df.withColumns({**origin, "__row": row}))
-    blocks = with_rank(rows.select(*origin).distinct(), [], list(origin), "__block_no")
-    place = F.shiftleft("__block_no", _ROW_BITS) + F.col("__row") % 2**_ROW_BITS
-    placed = lookup_join(rows, blocks, list(origin)).withColumn(position, place)
-    return placed.drop(*origin, "__row", "__block_no")
+    origin = {"__file": file, "__block": block, "__row": row}
+    found_at = {"__task": F.spark_partition_id(), "__slot": F.monotonically_increasing_id()}
+    rows = materialize(df.withColumns(origin).sortWithinPartitions(*origin).withColumns(found_at))
+
+    runs = rows.groupBy(*_RUN).agg(
+        F.count("*").alias("n_rows"),
+        F.min("__row").alias("first_row"),
+        F.max("__row").alias("last_row"),
+        F.max("__slot").alias("last_slot"),
+    )
+    in_order = Window.orderBy("__file", "__block", "first_row")
+    in_block = Window.partitionBy("__file", "__block").orderBy("first_row")
+    shift = F.sum("n_rows").over(in_order) - F.col("last_slot")
+    overlaps = F.lag("last_row").over(in_block) >= F.col("first_row")
+    shifts = materialize(runs.withColumn("__shift", shift).select(*_RUN, "__shift", overlaps.alias("overlaps")))
+
+    if shifts.agg(F.bool_or("overlaps")).first()[0]:
+        return with_rank(rows, [], list(origin), position).drop(*origin, *found_at)
+    placed = lookup_join(rows, shifts.drop("overlaps"), _RUN).withColumn(position, F.col("__slot") + F.col("__shift"))
+    return placed.drop(*origin, *found_at, "__shift")
 
 
 def with_file_position(scan: DataFrame, position: str) -> DataFrame:
