@@ -1,6 +1,6 @@
 """Running a Python decoder over files, for the formats that Spark's functions cannot read exactly."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -32,6 +32,8 @@ class DecodedTable(NamedTuple):
 
 # A decoder rejects a file by raising ValueError with the reason.
 Decoder = Callable[[bytes], DecodedTable]
+# From lines that each hold one record, each line's cells by column name, or the reason to reject it.
+LineDecoder = Callable[[Iterable[bytes]], Iterator[Mapping[str, Cell] | str]]
 
 
 def _records(key: object, content: bytes | None, decode: Decoder) -> Iterator[tuple]:
@@ -75,3 +77,22 @@ def decode_mixed_files(
             yield pa.record_batch(list(zip(*pending)), schema=arrow_schema)
 
     return files.select(key, files[content].cast("binary"), choice.alias("choice")).mapInArrow(decode_batches, schema)
+
+
+def decode_lines(lines: DataFrame, key: str, content: str, layout: str, decode: LineDecoder) -> DataFrame:
+    """``decode_files`` for one record per row, a batch at a time. Only a rejected line gives a row 0."""
+    ship_by_value(__name__, decode.__module__)
+    schema = StructType([lines.schema[key], *StructType.fromDDL(_RECORD_COLUMNS)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def record(cells: Mapping[str, Cell] | str) -> tuple:
+        if isinstance(cells, str):
+            return cells, None, None, 0, (), ()
+        kinds, texts = zip(*cells.values()) if cells else ((), ())
+        return None, layout, list(cells), 1, kinds, texts
+
+    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield pa.record_batch([batch[0], *zip(*map(record, decode(batch[1].to_pylist())))], schema=arrow_schema)
+
+    return lines.select(key, lines[content].cast("binary")).mapInArrow(decode_batches, schema)

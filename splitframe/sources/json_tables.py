@@ -6,7 +6,7 @@ so this step is done in Python on the executors.
 
 import json
 import re
-from collections.abc import Generator
+from collections.abc import Callable, Generator, Iterable, Iterator
 
 from splitframe.sources.cell_types import BOOLEAN, DOUBLE, TEXT
 from splitframe.sources.decoding import NO_CELL, Cell, DecodedTable
@@ -43,14 +43,14 @@ def _reject_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def _parse(content: bytes) -> object:
-    return json.loads(
-        content.decode("utf-8-sig"),
+def _parser() -> Callable[[bytes], object]:
+    decoder = json.JSONDecoder(
         object_pairs_hook=_first_of_each_key,
         parse_int=_Number,
         parse_float=_Number,
         parse_constant=_reject_constant,
     )
+    return lambda content: decoder.decode(content.decode().removeprefix("\ufeff"))
 
 
 def _compact(value: object) -> str:
@@ -145,32 +145,45 @@ def _table(layout: str, records: list[dict]) -> DecodedTable:
     return DecodedTable(layout, list(offsets), rows)
 
 
-def _line_objects(content: bytes) -> list[dict]:
-    objects = []
-    for line_no, line in enumerate(content.split(b"\n"), start=1):
-        if not line.strip(b" \t\r"):
-            continue
+def _objects_or_faults(lines: Iterable[bytes]) -> Iterator[dict | str]:
+    """Each line's object, or what the line fails to be."""
+    parse = _parser()
+    for line in lines:
         try:
-            objects.append(_parse(line))
+            value = parse(line)
         except (ValueError, RecursionError) as error:
-            problem = "UTF-8" if isinstance(error, UnicodeError) else "valid JSON"
-            raise ValueError(f"line {line_no} is not {problem}") from error
-        if not isinstance(objects[-1], dict):
-            raise ValueError(f"line {line_no} is not a JSON object")
-    if not objects:
+            yield "UTF-8" if isinstance(error, UnicodeError) else "valid JSON"
+        else:
+            yield value if isinstance(value, dict) else "a JSON object"
+
+
+def _line_objects(content: bytes) -> list[dict]:
+    lines = {line_no: line for line_no, line in enumerate(content.split(b"\n"), start=1) if line.strip(b" \t\r")}
+    if not lines:
         raise ValueError("no content")
+    objects = []
+    for line_no, found in zip(lines, _objects_or_faults(lines.values())):
+        if isinstance(found, str):
+            raise ValueError(f"line {line_no} is not {found}")
+        objects.append(found)
     return objects
 
 
+def decode_objects(lines: Iterable[bytes]) -> Iterator[dict[str, Cell] | str]:
+    """The cells of each line's object by key, or the reason why the line has none."""
+    for found in _objects_or_faults(lines):
+        yield f"a line is not {found}" if isinstance(found, str) else {key: _cell(item) for key, item in found.items()}
+
+
 def decode_json_lines(content: bytes) -> DecodedTable:
-    """All or some of the lines of a file that holds one object per line."""
+    """A file that holds one object per line."""
     return _table(JSON_LINES, _line_objects(content))
 
 
 def decode_json(content: bytes) -> DecodedTable:
     """The table in a JSON document or, if the file is not one value, in its lines."""
     try:
-        document = _parse(content)
+        document = _parser()(content)
         is_array = isinstance(document, list) and all(isinstance(item, dict) for item in document)
         return _table(RECORD_ARRAY if is_array else DOCUMENT, _find_records(document))
     except RecursionError as error:

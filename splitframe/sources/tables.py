@@ -9,10 +9,10 @@ from splitframe.distributed.skew import lookup_join
 from splitframe.functions.text import is_blank
 from splitframe.session import small_table
 from splitframe.sources.csv_tables import append_csv, read_csv, write_csv
-from splitframe.sources.decoding import decode_files
+from splitframe.sources.decoding import decode_files, decode_lines
 from splitframe.sources.file_sets import read_files, read_lines
 from splitframe.sources.formats import JSON, PARQUET, SEPARATORS, XLSX, table_format
-from splitframe.sources.json_tables import decode_json, decode_json_lines
+from splitframe.sources.json_tables import JSON_LINES, decode_json, decode_objects
 from splitframe.sources.positions import with_file_position
 from splitframe.sources.records import typed_table
 from splitframe.sources.storage import LEDGER, Location
@@ -31,11 +31,11 @@ def _json_records(location: Location) -> DataFrame:
     line_wise = materialize(filled.groupBy("file").agg(goes_on.alias("goes_on")).where("goes_on").select("file"))
 
     objects = lookup_join(filled, line_wise, ["file"], "left_semi").select(place.alias("place"), "text")
-    by_line = decode_files(objects, "place", "text", decode_json_lines).where("row_no > 0 or reason is not null")
+    by_line = decode_lines(objects, "place", "text", JSON_LINES, decode_objects)
     whole = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"], "\n")
     others = lookup_join(lines, line_wise, ["file"], "left_anti").groupBy("file")
     by_file = decode_files(others.agg(F.min(place).alias("place"), whole.alias("text")), "place", "text", decode_json)
-    return by_line.withColumn("reason", F.regexp_replace("reason", "^line 1", "a line")).union(by_file)
+    return by_line.union(by_file)
 
 
 def read_table(
@@ -46,7 +46,7 @@ def read_table(
     The extension picks the reader: CSV, tab-separated (.tsv, .txt), workbook (.xlsx), JSON or
     Parquet. Delimited files, Parquet and JSON with one object per line are split across tasks;
     workbooks and JSON documents are read in parallel file by file. If the table has no column
-    ``position``, one is added that follows the order of the files.
+    ``position``, one is added that counts the rows from 1 in the order of the files.
     """
     location = Location(spark, path)
     file_format = table_format(location)
