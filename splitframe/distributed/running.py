@@ -99,12 +99,13 @@ def with_running(
     order: str,
     values: Mapping[str, Running],
     may_be_hot: bool = True,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Add or replace columns with running values per group of ``keys``.
 
     ``order`` is a numeric column, never null and distinct within a group. The input is read again
     to look for hot groups, so materialize a costly one first, or pass ``may_be_hot=False`` if it
-    is known to be small.
+    is known to be small. With ``drop_copies``, equal rows become one within the same shuffle.
     """
     group = [column(key) for key in keys]
     inputs = {f"__input_{index}": spec for index, spec in enumerate(values.values())}
@@ -116,7 +117,8 @@ def with_running(
         rows = _with_slice(rows, is_hot, order, cuts)
         slices = Window.partitionBy(*group).orderBy(_SLICE)
         group.append(F.col(_SLICE))
-        reduced = rows.where(is_hot).groupBy(*group).agg(
+        hot_rows = rows.where(is_hot).distinct() if drop_copies else rows.where(is_hot)
+        reduced = hot_rows.groupBy(*group).agg(
             *(spec.of_slice(F.col(name), column(order)).alias(name) for name, spec in inputs.items())
         )
         carries = reduced.withColumns(
@@ -124,6 +126,8 @@ def with_running(
         ).withColumn(_IS_CARRY, F.lit(True))
         rows = rows.unionByName(carries, allowMissingColumns=True)
 
+    if drop_copies:
+        rows = rows.repartition(*group).distinct()
     # A carry has no order value, which puts it first in its slice.
     window = Window.partitionBy(*group).orderBy(column(order).asc_nulls_first())
     results = {

@@ -29,7 +29,7 @@ from splitframe.vocabulary import (
 
 
 def _with_progress(actions: DataFrame) -> DataFrame:
-    """Each visit's actions up to its first disconnect, with what the visit has done by then."""
+    """Each visit's distinct actions up to its first disconnect, with what the visit has done by then."""
     progress = {
         "tab_name": latest(non_empty(F.col("tab_name"))),
         "disconnects": count_so_far(is_action(DISCONNECT)),
@@ -37,7 +37,7 @@ def _with_progress(actions: DataFrame) -> DataFrame:
         "key_actions": count_so_far(is_action(*KEY_ACTIONS)),
         **{step: count_so_far(is_action(step)) for step in TASK_STEPS},
     }
-    tracked = with_running(actions, ["visit_id"], "action_id", progress)
+    tracked = with_running(actions, ["visit_id"], "action_id", progress, drop_copies=True)
     connected = tracked.where(F.col("disconnects") == is_action(DISCONNECT).cast("int"))
     return connected.withColumns(
         {
@@ -81,7 +81,7 @@ def derive_session_events(sessions: DataFrame, actions: DataFrame) -> DataFrame:
     stamps = ("visit_id", "opened_at", "session_id", "assignment_mode", "variant", "run_label")
     source = normalize_data_source(F.col("data_source")).alias("data_source")
     sessions = materialize(sessions.select(*stamps, source))
-    actions = materialize(actions.select(*schemas.ACTIONS.names).distinct())
+    actions = actions.select(*schemas.ACTIONS.names)
 
     starts = sessions.withColumns(
         {"event_count": F.lit(1), "acted_at": F.col("opened_at"), "event_name": F.lit(SESSION_START)}
