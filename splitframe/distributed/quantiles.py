@@ -28,9 +28,11 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # An estimated quantile is off by at most one part in this many of the values.
 SKETCH_ACCURACY = 10_000
 _GRID_STEPS = 1_000
+_GRID = [step / _GRID_STEPS for step in range(_GRID_STEPS + 1)]
 
 # An inclusive range of values.
 Bracket = tuple[float, float]
+_EVERYTHING = (-math.inf, math.inf)
 
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: Column, copies: Column | None = None) -> DataFrame:
@@ -94,19 +96,28 @@ def sketch_columns(df: DataFrame, columns: Sequence[str], levels: Iterable[float
     )
 
 
+def grid_sketch(value: Column) -> Column:
+    """Aggregate: the estimates that ``brackets_around`` takes."""
+    return F.percentile_approx(value, double_array(_GRID), SKETCH_ACCURACY)
+
+
+def brackets_around(n_probed: int, estimates: Sequence[float], levels: Iterable[float]) -> list[Bracket]:
+    """From the sketch of a probe, a range around each level that very probably holds its quantile."""
+    # Five standard errors of a rank in the probe, plus the coarseness of the grid.
+    margin = math.ceil(2.5 / math.sqrt(n_probed) * _GRID_STEPS) + 1
+    edges = [-math.inf, *estimates[1:-1], math.inf]
+    steps = (round(level * _GRID_STEPS) for level in sorted(levels))
+    return [(edges[max(step - margin, 0)], edges[min(step + margin, _GRID_STEPS)]) for step in steps]
+
+
 def _probed_brackets(df: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> dict[str, list[Bracket]]:
-    """For the columns with values in a probe, a range around each level that very probably holds its quantile."""
-    grid = [step / _GRID_STEPS for step in range(_GRID_STEPS + 1)]
-    brackets = {}
-    for sketch in sketch_columns(probe(df), columns, grid).where("n_values > 0").collect():
-        # Five standard errors of a rank in the probe, plus the coarseness of the grid.
-        margin = math.ceil(2.5 / math.sqrt(sketch.n_values) * _GRID_STEPS) + 1
-        edges = [-math.inf, *sketch.estimates[1:-1], math.inf]
-        steps = (round(level * _GRID_STEPS) for level in sorted(levels))
-        brackets[sketch.column_name] = [
-            (edges[max(step - margin, 0)], edges[min(step + margin, _GRID_STEPS)]) for step in steps
-        ]
-    return brackets
+    """The brackets of the columns that have values in a probe."""
+    sketches = sketch_columns(probe(df), columns, _GRID).where("n_values > 0").collect()
+    return {sketch.column_name: brackets_around(sketch.n_values, sketch.estimates, levels) for sketch in sketches}
+
+
+def _all_within(values: Iterable[float], brackets: Sequence[Bracket]) -> bool:
+    return all(any(low <= value <= high for low, high in brackets) for value in values)
 
 
 def _collapsed(brackets: Sequence[Sequence[Bracket]]) -> Column:
@@ -132,7 +143,7 @@ def _exact_quantiles(
     copies: Column,
     probed: Mapping[str, list[Bracket]],
 ) -> dict[str, list[float | None]]:
-    brackets = [probed.get(name, [(-math.inf, math.inf)] * len(levels)) for name in columns]
+    brackets = [probed.get(name, [_EVERYTHING] * len(levels)) for name in columns]
     named = {f"level_{index}": level for index, level in enumerate(levels)}
     values = stacked(df, map(number, columns), copies.alias("copies"))
     counts = value_counts(values, ["column_index"], _collapsed(brackets), F.col("copies"))
@@ -145,11 +156,34 @@ def _exact_quantiles(
     found, missed = {name: [None] * len(levels) for name in columns}, []
     for index, neighbours, quantiles in results.collect():
         found[columns[index]] = quantiles
-        if not all(any(low <= value <= high for low, high in brackets[index]) for value in chain(*neighbours)):
+        if not _all_within(chain(*neighbours), brackets[index]):
             missed.append(columns[index])
     return found | _exact_quantiles(df, missed, levels, copies, {}) if missed else found
 
 
+def values_at_ranks(
+    df: DataFrame, ranks: Mapping[str, Sequence[int]], probed: Mapping[str, list[Bracket]]
+) -> dict[str, dict[int, float]]:
+    """The values at each column's own sorted positions, from 0. A column whose brackets miss is redone in full."""
+    if not ranks:
+        return {}
+    columns = list(ranks)
+    brackets = [sorted(set(probed.get(name, [_EVERYTHING]))) for name in columns]
+    most = max(map(len, brackets))
+    padded = [own + own[-1:] * (most - len(own)) for own in brackets]
+    counts = value_counts(stacked(df, map(number, columns)), ["column_index"], _collapsed(padded))
+    is_large = counts.count() >= MIN_HOT_ROWS.of(counts)
+    ranked = with_running(counts, ["column_index"], VALUE, {"through": sum_so_far(F.col(COPIES))}, is_large)
+    wanted = F.array(*map(double_array, ranks.values()))[F.col("column_index")]
+    held = F.filter(wanted, lambda rank: rank.between(F.col("through") - F.col(COPIES), F.col("through") - 1))
+
+    found = {name: {} for name in columns}
+    for index, rank, value in ranked.select("column_index", F.explode(held), VALUE).collect():
+        found[columns[index]][int(rank)] = value
+    missed = [name for name, own in zip(columns, brackets) if not _all_within(found[name].values(), own)]
+    return found | values_at_ranks(df, {name: ranks[name] for name in missed}, {})
+
+
 def column_quantiles(
     df: DataFrame, columns: Sequence[str], levels: Sequence[float], approximate: bool = False
 ) -> dict[str, list[float | None]]:

@@ -37,13 +37,14 @@ def code_books(df: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame]:
     }
 
 
-def label_encode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def label_encode(df: DataFrame, columns: Sequence[str], levels: DataFrame | None = None) -> DataFrame:
     """Add ``<column>_encoded``: the value's position, from 1, among the sorted distinct values.
 
-    Text sorts by code point. Null gets no code.
+    Text sorts by code point. Null gets no code. ``levels``, a smaller table in which these columns
+    have the same distinct values, saves a scan.
     """
     encoded = df
-    for name, book in code_books(df, columns).items():
+    for name, book in code_books(df if levels is None else levels, columns).items():
         encoded = lookup_join(encoded.drop(name + CODE_SUFFIX), book, [name], like=df)
     return encoded
 

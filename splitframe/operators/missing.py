@@ -3,11 +3,12 @@
 Each function works on all columns of its role, or on those of them that are in ``columns``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from splitframe.distributed.checkpoints import materialize
 from splitframe.distributed.quantiles import column_quantiles
 from splitframe.distributed.stacking import column_stats, stacked
 from splitframe.errors import require_choice
@@ -43,6 +44,11 @@ def _numeric_fills(df: DataFrame, names: Sequence[str], method: str) -> dict[str
     return dict.fromkeys(names, 0.0)
 
 
+def fill_numbers(df: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:
+    """Put each named column's fill, or zero if it has none, in place of null and NaN."""
+    return df.withColumns({name: F.coalesce(number(name), F.lit(fill or 0.0)) for name, fill in fills.items()})
+
+
 def impute_numeric(
     df: DataFrame, method: str = "median", columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -51,10 +57,19 @@ def impute_numeric(
     A column without values is filled with zero. Columns become doubles so that no fill is cut.
     """
     require_choice("numeric fill", method, NUMERIC_FILLS)
-    fills = _numeric_fills(df, numeric_columns(df, columns), method)
-    return df.withColumns(
-        {name: F.coalesce(number(name), F.lit(fill or 0.0)) for name, fill in fills.items()}
-    )
+    return fill_numbers(df, _numeric_fills(df, numeric_columns(df, columns), method))
+
+
+def _candidates(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each column's distinct non-empty values, as structs of which the least is the mode."""
+    values = stacked(df, map(column, names)).where(F.col("value") != "")
+    counts = values.groupBy("column_index", "value").agg((-F.count("*")).alias("rarity"))
+    return counts.select("column_index", F.struct("rarity", "value").alias("candidate"))
+
+
+def _modes(candidates: DataFrame, names: Sequence[str]) -> dict[str, str | None]:
+    modes = candidates.groupBy("column_index").agg(F.min("candidate")["value"])
+    return {**dict.fromkeys(names), **{names[index]: mode for index, mode in modes.collect()}}
 
 
 def column_modes(df: DataFrame, names: Sequence[str]) -> dict[str, str | None]:
@@ -62,10 +77,22 @@ def column_modes(df: DataFrame, names: Sequence[str]) -> dict[str, str | None]:
 
     Values are counted by a grouping, since Spark's ``mode`` holds all of them in one task.
     """
-    values = stacked(df, map(column, names)).where(F.col("value") != "")
-    counts = values.groupBy("column_index", "value").agg((-F.count("*")).alias("rarity"))
-    modes = counts.groupBy("column_index").agg(F.min(F.struct("rarity", "value"))["value"])
-    return {**dict.fromkeys(names), **{names[index]: mode for index, mode in modes.collect()}}
+    return _modes(_candidates(df, names), names)
+
+
+def modes_and_levels(
+    df: DataFrame, names: Sequence[str], listed: Sequence[str]
+) -> tuple[dict[str, str | None], DataFrame]:
+    """``column_modes`` and, from the same scan, the ``listed`` columns with each non-empty value once."""
+    index, value = F.col("column_index"), F.col("candidate.value")
+    level = F.when(index.isin([names.index(name) for name in listed]), value).alias("level")
+    kept = materialize(_candidates(df, names).groupBy(index, level).agg(F.min("candidate").alias("candidate")))
+    return _modes(kept, names), kept.select(*(F.when(index == names.index(name), value).alias(name) for name in listed))
+
+
+def fill_texts(df: DataFrame, fills: Mapping[str, str | None]) -> DataFrame:
+    """Put each named column's fill in place of null and empty text."""
+    return df.withColumns({name: F.coalesce(non_empty(column(name)), F.lit(fill)) for name, fill in fills.items()})
 
 
 def impute_categorical(
@@ -77,7 +104,4 @@ def impute_categorical(
     """
     require_choice("text fill", method, TEXT_FILLS)
     names = text_columns(df, columns)
-    fills = column_modes(df, names) if method == "mode" else dict.fromkeys(names, MISSING_LABEL)
-    return df.withColumns(
-        {name: F.coalesce(non_empty(column(name)), F.lit(fill)) for name, fill in fills.items()}
-    )
+    return fill_texts(df, column_modes(df, names) if method == "mode" else dict.fromkeys(names, MISSING_LABEL))

@@ -1,37 +1,67 @@
 """Rescaling numeric columns in place. Chosen columns that are not numeric are left alone."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from splitframe.distributed.stacking import column_stats
+from splitframe.distributed.number_summaries import NumberSummary, summarize_numbers
 from splitframe.functions.columns import numeric_columns
-from splitframe.functions.numbers import finite, number, sample_variance
+from splitframe.functions.numbers import number
 
 
-def scale_zscore(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Standardise columns to mean 0 and sample deviation 1. One without spread becomes null."""
+@dataclass(frozen=True)
+class Scale:
+    """Distances from ``origin`` in a ``unit``. Without a finite, non-zero unit every row gets ``fallback``."""
 
-    def scaled(fit: Row) -> Column:
-        if not fit.sd:
-            return F.lit(None).cast("double")
-        return (number(fit.column_name) - fit.mean) / fit.sd
+    origin: float | None
+    unit: float
+    fallback: float | None = None
 
-    values = {name: number(name) for name in numeric_columns(df, columns)}
-    fits = column_stats(df, values, mean=F.avg("value"), sd=finite(F.sqrt(sample_variance(F.col("value"))))).collect()
-    return df.withColumns({fit.column_name: scaled(fit) for fit in fits})
+    @classmethod
+    def zscore(cls, summary: NumberSummary) -> "Scale":
+        return cls(summary.mean, summary.deviation)
 
+    @classmethod
+    def minmax(cls, summary: NumberSummary) -> "Scale":
+        return cls(summary.low, summary.span, 0.0)
+
+    @property
+    def has_unit(self) -> bool:
+        return self.origin is not None and 0 < self.unit < math.inf
+
+    def of(self, name: str) -> Column:
+        return (number(name) - self.origin) / self.unit if self.has_unit else F.lit(self.fallback).cast("double")
+
+    def quantile(self, summary: NumberSummary, level: float) -> float | None:
+        """A quantile of the summarised column once it is rescaled."""
+        if not self.has_unit:
+            return self.fallback
+        ranked = {rank: (value - self.origin) / self.unit for rank, value in summary.ranked.items()}
+        return replace(summary, ranked=ranked).quantile(level)
+
+
+UNSCALED = Scale(0.0, 1.0)
+METHODS = {"zscore": Scale.zscore, "minmax": Scale.minmax}
 
-def scale_minmax(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rescale columns to 0..1. Without a finite, non-zero range every row gets 0, even a null."""
 
-    def scaled(fit: Row) -> Column:
-        if not fit.span or not math.isfinite(fit.span):
-            return F.lit(0.0)
-        return (number(fit.column_name) - fit.low) / fit.span
+def rescale(df: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
+    """Put each named column on its scale."""
+    return df.withColumns({name: scale.of(name) for name, scale in scales.items()})
 
-    values = {name: number(name) for name in numeric_columns(df, columns)}
-    fits = column_stats(df, values, low=F.min("value"), span=F.max("value") - F.min("value")).collect()
-    return df.withColumns({fit.column_name: scaled(fit) for fit in fits})
+
+def _fit_and_rescale(df: DataFrame, columns: Sequence[str], method: str) -> DataFrame:
+    summaries = summarize_numbers(df, dict.fromkeys(numeric_columns(df, columns), ()), {})
+    return rescale(df, {name: METHODS[method](summary) for name, summary in summaries.items()})
+
+
+def scale_zscore(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Standardise columns to mean 0 and sample deviation 1. One without spread becomes null."""
+    return _fit_and_rescale(df, columns, "zscore")
+
+
+def scale_minmax(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rescale columns to 0..1. Without a finite, non-zero range every row gets 0, even a null."""
+    return _fit_and_rescale(df, columns, "minmax")

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitframe.distributed.checkpoints import materialize_columns
+from splitframe.distributed.number_summaries import NumberSummary, summarize_numbers
 from splitframe.errors import require_choice
-from splitframe.functions.columns import data_columns, require_columns
+from splitframe.functions.columns import data_columns, numeric_columns, require_columns, text_columns
 from splitframe.operators import missing, outliers, scaling, tidy
 from splitframe.operators.date_columns import convert_dates, find_date_columns
 from splitframe.operators.encoding import label_encode
 from splitframe.session import small_table
 
-_SCALERS = {"zscore": scaling.scale_zscore, "minmax": scaling.scale_minmax}
-_OUTLIER_RULES = {"cap": outliers.cap_outliers, "remove": outliers.remove_outliers}
+_QUARTILES = (0.25, 0.75)
 _ROW_REMOVING_STEPS = {
     "remove_duplicates",
     "drop_missing_numeric",
@@ -52,8 +52,8 @@ class CleaningOptions:
         choices = {
             "numeric_missing": ("drop", *missing.NUMERIC_FILLS),
             "categorical_missing": ("drop", *missing.TEXT_FILLS),
-            "scaling": _SCALERS,
-            "outliers": _OUTLIER_RULES,
+            "scaling": scaling.METHODS,
+            "outliers": ("cap", "remove"),
         }
         for option, allowed in choices.items():
             require_choice(f"{option} option", getattr(self, option), (None, *allowed))
@@ -110,11 +110,24 @@ class Cleaned:
         return rows
 
 
+def _impute_and_summarize(
+    df: DataFrame, method: str, names: Sequence[str], needed: dict[str, Sequence[float]]
+) -> tuple[DataFrame, dict[str, NumberSummary]]:
+    """Fill numeric gaps and, from the same scans, summarise the filled columns whose quantiles are ``needed``."""
+    needed = {name: levels for name, levels in needed.items() if name in names}
+    if method == "zero" or not needed:
+        return missing.impute_numeric(df, method, names), {}
+    summaries = summarize_numbers(df, dict.fromkeys(names, [0.5] if method == "median" else []), needed)
+    fills = {name: (s.quantile(0.5) if method == "median" else s.mean) or 0.0 for name, s in summaries.items()}
+    return missing.fill_numbers(df, fills), {name: summaries[name].filled(fills[name]) for name in needed}
+
+
 def clean(df: DataFrame, options: CleaningOptions = CleaningOptions(), position: str | None = None) -> Cleaned:
     """Run the enabled steps on any table, choosing columns by their types. NaN becomes null.
 
     ``position`` names the column that holds each row's place in its file; it is never cleaned.
-    Fitted statistics enter the plan as constants, so a step costs its own scans and no more.
+    Fitted statistics enter the plan as constants. Steps with no removal of rows between them share their
+    scans: two for numeric fills, scales and fences, and one for modes and codes.
     """
     steps: list[AppliedStep] = []
 
@@ -146,21 +159,42 @@ def clean(df: DataFrame, options: CleaningOptions = CleaningOptions(), position:
         df = applied("remove_duplicates", materialize_columns(tidy.drop_duplicate_rows(df, position)))
 
     data = data_columns(df, position)
+    scaled = numeric_columns(df, to_scale) if options.scaling else []
+    fenced = numeric_columns(df, to_fence) if options.outliers else []
+    needed = dict.fromkeys(scaled, ()) | dict.fromkeys(fenced, _QUARTILES)
+    summaries, scales, levels = {}, {}, None
+
     if options.numeric_missing == "drop":
         df = applied("drop_missing_numeric", missing.drop_missing_numeric(df, data))
     elif options.numeric_missing:
-        df = applied("impute_numeric", missing.impute_numeric(df, options.numeric_missing, data))
+        foreseen = {} if options.categorical_missing == "drop" else needed
+        filled, summaries = _impute_and_summarize(df, options.numeric_missing, numeric_columns(df, data), foreseen)
+        df = applied("impute_numeric", filled)
+
+    texts = text_columns(df, data)
+    codes_follow_modes = to_encode and set(to_encode) <= set(texts) and options.outliers != "remove"
     if options.categorical_missing == "drop":
         df = applied("drop_missing_categorical", missing.drop_missing_categorical(df, data))
+    elif options.categorical_missing == "mode" and codes_follow_modes:
+        modes, levels = missing.modes_and_levels(df, texts, to_encode)
+        df = applied("impute_categorical", missing.fill_texts(df, modes))
     elif options.categorical_missing:
-        filled = missing.impute_categorical(df, options.categorical_missing, data)
-        df = applied("impute_categorical", filled)
+        df = applied("impute_categorical", missing.impute_categorical(df, options.categorical_missing, data))
 
+    summaries |= summarize_numbers(df, {name: needed[name] for name in needed if name not in summaries}, {})
     if options.scaling and to_scale:
-        df = applied(f"scale_{options.scaling}", _SCALERS[options.scaling](df, to_scale), to_scale)
-    if options.outliers and to_fence:
-        fenced = _OUTLIER_RULES[options.outliers](df, to_fence)
-        df = applied(f"{options.outliers}_outliers", fenced, to_fence)
+        scales = {name: scaling.METHODS[options.scaling](summaries[name]) for name in scaled}
+        df = applied(f"scale_{options.scaling}", scaling.rescale(df, scales), to_scale)
+
+    def fences_of(name: str) -> outliers.Fences:
+        scale = scales.get(name, scaling.UNSCALED)
+        return outliers.Fences.from_quartiles(*(scale.quantile(summaries[name], level) for level in _QUARTILES))
+
+    fences = {name: fences_of(name) for name in fenced}
+    if options.outliers == "cap" and to_fence:
+        df = applied("cap_outliers", outliers.clamp_to_fences(df, fences), to_fence)
+    elif options.outliers and to_fence:
+        df = applied("remove_outliers", df.where(outliers.within_fences(fences)), to_fence)
     if to_encode:
-        applied("label_encode", label_encode(df, to_encode), to_encode)
+        applied("label_encode", label_encode(df, to_encode, levels), to_encode)
     return Cleaned(source, steps, position)
