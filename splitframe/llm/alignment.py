@@ -1,5 +1,6 @@
 """Smith-Waterman local alignment of many pairs of token sequences at once."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -7,6 +8,7 @@ import numpy as np
 
 _CELLS_AT_ONCE = 2**16
 _START_BITS = 32
+_SLOTS_PER_TOKEN = 16
 
 
 @dataclass(frozen=True)
@@ -50,11 +52,36 @@ def _align_alike(items: Stretches, passages: Stretches, chosen: np.ndarray, scor
     return np.array([best >> _START_BITS, best % 2**_START_BITS, best_end])
 
 
-def align(items: Stretches, passages: Stretches, scoring: Scoring = Scoring()) -> np.ndarray:
-    """Three rows: each pair's best local score, and where that alignment starts and ends in its passage."""
-    found = np.zeros((3, len(items.starts)), np.int64)
-    order = np.argsort(-passages.lengths, kind="stable")
+def _ceilings(items: Stretches, passages: Stretches, chosen: np.ndarray, scoring: Scoring) -> np.ndarray:
+    """A score that no alignment beats: the best stretch's, if every token that the item may hold were a match."""
+    (item, in_item), (passage, in_passage) = items.padded(chosen), passages.padded(chosen)
+    slots = 2 ** (_SLOTS_PER_TOKEN * item.shape[1]).bit_length()
+    sieve = np.zeros((len(chosen), slots + 1), bool)
+    np.put_along_axis(sieve, np.where(in_item, item & slots - 1, slots), True, axis=1)
+    may_match = np.take_along_axis(sieve, passage & slots - 1, axis=1) & in_passage
+    so_far = np.where(may_match, scoring.match, -min(scoring.mismatch, scoring.gap)).cumsum(axis=1)
+    return (so_far - np.minimum.accumulate(np.minimum(so_far, 0), axis=1)).max(axis=1, initial=0)
+
+
+def _by_length(pairs: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """The ``pairs`` in groups of like length, each small enough to work on at once."""
+    order = pairs[np.argsort(-lengths[pairs], kind="stable")]
     while len(order):
-        chosen, order = np.split(order, [max(1, _CELLS_AT_ONCE // (passages.lengths[order[0]] + 1))])
+        chosen, order = np.split(order, [max(1, _CELLS_AT_ONCE // (lengths[order[0]] + 1))])
+        yield chosen
+
+
+def align(
+    items: Stretches, passages: Stretches, scoring: Scoring = Scoring(), needed: np.ndarray | float = 0
+) -> np.ndarray:
+    """Three rows: each pair's best local score, and where that alignment starts and ends in its passage.
+
+    A pair that cannot reach its ``needed`` score may get zeros instead.
+    """
+    found = np.zeros((3, len(items.starts)), np.int64)
+    ceilings, lengths = np.zeros_like(found[0]), np.maximum(items.lengths, passages.lengths)
+    for chosen in _by_length(np.arange(len(lengths)), lengths):
+        ceilings[chosen] = _ceilings(items, passages, chosen, scoring)
+    for chosen in _by_length(np.flatnonzero(ceilings >= needed), lengths):
         found[:, chosen] = _align_alike(items, passages, chosen, scoring)
     return found

@@ -1,8 +1,8 @@
-"""Finding benchmark items in training text, verbatim or edited: seed by rare n-grams, then align.
+"""Finding benchmark items in training text, verbatim or edited: seed by n-grams, then align.
 
 Documents and items are compared as lower-case words, without punctuation. A word n-gram that both hold
-and that is rare in the corpus points at a passage, and Smith-Waterman alignment scores that passage
-against the item, allowing for replaced, inserted and deleted words.
+points at a passage, and Smith-Waterman alignment scores that passage against the item, allowing for
+replaced, inserted and deleted words. Only passages that provably score too little are spared the alignment.
 """
 
 from collections.abc import Iterable, Iterator
@@ -31,18 +31,15 @@ _GRAMS = "id bigint, position bigint, gram bigint"
 class Matching:
     """Which n-grams are seeds, and when an alignment is a leak.
 
-    An n-gram of ``seed_words`` is rare if it occurs at most ``rare_rate`` times per document, not counting
-    what whole copies of its item account for. Of any ``seed_stretch`` consecutive n-grams the rarest is a
-    seed regardless, so an item cannot hide by being leaked often. An n-gram in more than ``template_items``
-    different items is their shared wording, and a seed only for items that have nothing else.
+    An n-gram of ``seed_words`` is a seed however often the corpus holds it, so an item cannot hide by being
+    leaked often. An n-gram in more than ``template_items`` different items is their shared wording, and a
+    seed only for items that have nothing else.
 
     A document is contaminated if an alignment earns ``min_similarity`` of a verbatim copy's score, or as
     much as ``min_words`` verbatim words.
     """
 
     seed_words: int = 3
-    rare_rate: float = 5e-4
-    seed_stretch: int = 6
     template_items: int = 50
     min_similarity: float = 0.5
     min_words: int = 13
@@ -97,19 +94,6 @@ def _telling_grams(items: DataFrame, matching: Matching) -> DataFrame:
     return grams.join(usage, "gram").withColumns(measures).where("n_items <= limit").drop("n_items", "limit")
 
 
-def _rare_seeds(grams: DataFrame, hits: DataFrame, n_docs: int, matching: Matching) -> DataFrame:
-    counted = grams.join(stored(hits.groupBy("gram").count()), "gram", "left").fillna({"count": 0})
-    item = Window.partitionBy("item_id")
-    ahead = item.orderBy("offset").rowsBetween(0, matching.seed_stretch - 1)
-    behind = item.orderBy("offset").rowsBetween(1 - matching.seed_stretch, 0)
-    is_whole_stretch = F.count("*").over(ahead) == matching.seed_stretch
-    stretches = counted.withColumn("least", F.when(is_whole_stretch, F.min("count").over(ahead)))
-    # Ten occurrences are rare in a corpus of any size.
-    rare = F.min("count").over(item) + 10 + matching.rare_rate * n_docs
-    limited = stretches.withColumn("limit", F.greatest(rare, F.max("least").over(behind)))
-    return limited.where("count <= limit").select("gram", "item_id", "offset", "item_words")
-
-
 def _bundled(leads: DataFrame) -> DataFrame:
     """Each document's ``leads`` in lists of bounded size, even if it quotes the whole benchmark."""
     so_far = Window.partitionBy("doc_id").orderBy("item_id", "first").rowsBetween(Window.unboundedPreceding, 0)
@@ -118,11 +102,13 @@ def _bundled(leads: DataFrame) -> DataFrame:
     return numbered.groupBy("doc_id", "bundle").agg(listed).drop("bundle")
 
 
-def _aligned(candidates: DataFrame, scoring: Scoring) -> DataFrame:
+def _aligned(candidates: DataFrame, matching: Matching) -> DataFrame:
     """Align each document with the items in its ``leads``, in the passages that those point at."""
+    scoring = matching.scoring
 
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in in_portions(batches, 2**21):
+        # Leads can far outweigh their texts, so batches are only cut and never joined.
+        for rows in (portion for batch in batches for portion in in_portions([batch], 2**21)):
             words, leads = Words.of_letters(rows["text"]), rows["leads"].flatten()
             doc = owners(pc.list_value_length(rows["leads"]).to_numpy())
             lengths = pc.list_value_length(leads.field("words")).to_numpy().astype(np.int64)
@@ -132,7 +118,8 @@ def _aligned(candidates: DataFrame, scoring: Scoring) -> DataFrame:
             first = np.clip(leads.field("first").to_numpy() - lengths // 2, 0, words.counts[doc])
             last = np.clip(leads.field("last").to_numpy() + lengths + lengths // 2, first, words.counts[doc])
             passages = Stretches(words.hashes().view(np.int64), bounds_of(words.counts)[doc] + first, last - first)
-            score, start, end = align(items, passages, scoring)
+            needed = np.floor(scoring.match * np.minimum(matching.min_similarity * lengths, matching.min_words))
+            score, start, end = align(items, passages, scoring, needed)
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"].take(doc),
@@ -142,7 +129,7 @@ def _aligned(candidates: DataFrame, scoring: Scoring) -> DataFrame:
                     "start_word": first + start,
                     "end_word": first + end,
                 }
-            )
+            ).filter(score >= needed)
 
     schema = "doc_id bigint, item_id bigint, score bigint, similarity double, start_word bigint, end_word bigint"
     return candidates.mapInArrow(extend, schema)
@@ -161,15 +148,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     texts = texts_of(docs)
     items = texts_of(benchmark, key="item_id").groupBy("text").agg(F.min("item_id").alias("item_id"))
     items = stored(items.select("item_id", "text"))
-    grams = stored(_telling_grams(items, matching))
-    hits = stored(_grams_of(texts, matching.seed_words, _filter_of(grams)).withColumnRenamed("id", "doc_id"))
-    seeds = stored(_rare_seeds(grams, hits, texts.count(), matching))
+    seeds = stored(_telling_grams(items, matching))
+    hits = stored(_grams_of(texts, matching.seed_words, _filter_of(seeds)).withColumnRenamed("id", "doc_id"))
 
     # Seeds that put the start of an item within one item's length of each other make one lead.
     origin = F.col("position") - F.col("offset")
     nearby = hits.join(seeds, "gram").groupBy("doc_id", "item_id", F.floor(origin / F.col("item_words")))
     leads = nearby.agg(F.min(origin).alias("first"), F.max(origin).alias("last")).join(_item_words(items), "item_id")
-    aligned = _aligned(texts.join(never_broadcast(_bundled(leads)), "doc_id"), matching.scoring)
+    aligned = _aligned(texts.join(never_broadcast(_bundled(leads)), "doc_id"), matching)
 
     is_close = F.col("similarity") >= matching.min_similarity
     is_long = F.col("score") >= matching.min_words * matching.scoring.match

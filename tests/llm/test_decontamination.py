@@ -24,17 +24,25 @@ def textbook_score(item, passage):
     return cells.max()
 
 
+def stretches(sequences):
+    lengths = np.array([len(tokens) for tokens in sequences])
+    return Stretches(np.array([*sum(sequences, []), 0]), bounds_of(lengths)[:-1], lengths)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.tuples(TOKENS, TOKENS), min_size=1, max_size=6))
 def test_batched_alignment_is_smith_waterman(pairs):
-    def stretches(sequences):
-        lengths = np.array([len(tokens) for tokens in sequences])
-        return Stretches(np.array([*sum(sequences, []), 0]), bounds_of(lengths)[:-1], lengths)
-
     for (item, passage), (score, start, end) in zip(pairs, align(*map(stretches, zip(*pairs))).T):
         assert score == textbook_score(item, passage) == textbook_score(item, passage[start:end])
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(TOKENS, TOKENS), min_size=1, max_size=6))
+def test_a_pair_that_just_reaches_the_needed_score_is_aligned(pairs):
+    scores = [textbook_score(*pair) for pair in pairs]
+    assert align(*map(stretches, zip(*pairs)), needed=np.array(scores))[0].tolist() == scores
+
+
 def test_verbatim_edited_and_partial_copies_are_found_and_clean_texts_are_not(cluttered, rng):
     item, other = words(rng, 40), words(rng, 20)
     reworded = ["changed" if place % 5 == 4 else word for place, word in enumerate(item)]
@@ -68,6 +76,17 @@ def test_an_item_cannot_hide_by_being_common_and_shared_wording_is_no_leak(table
     assert sorted(rows(leaks.select("doc_id", "item_id"))) == [(doc_id, 2) for doc_id in range(0, 300, 3)]
 
 
+def test_an_edited_copy_is_found_in_all_of_the_many_documents_that_share_it(table, rng):
+    long, short = words(rng, 40), words(rng, 15)
+    reworded = ["changed" if place % 5 == 4 else word for place, word in enumerate(long)]
+    copies = [reworded, [*short[:7], "changed", *short[8:]], []]
+    docs = table(DOCUMENTS, [(doc_id, " ".join(words(rng, 20) + copies[doc_id % 3])) for doc_id in range(300)])
+    leaks = find_leaks(docs, table(BENCHMARK, [(0, " ".join(long)), (1, " ".join(short))]))
+    scores = [textbook_score(item, copy) for item, copy in zip((long, short), copies)]
+    expected = [(doc_id, doc_id % 3, scores[doc_id % 3]) for doc_id in range(300) if doc_id % 3 < 2]
+    assert sorted(rows(leaks.select("doc_id", "item_id", "score"))) == expected
+
+
 def test_a_document_that_quotes_the_whole_benchmark_loses_no_item(table, rng, monkeypatch):
     monkeypatch.setattr(decontamination, "_WORDS_PER_ROW", 70)
     items = [prose(rng, 20) for _ in range(40)]
