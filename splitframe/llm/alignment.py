@@ -27,6 +27,10 @@ class Stretches(NamedTuple):
     starts: np.ndarray
     lengths: np.ndarray
 
+    def only(self, chosen: np.ndarray) -> "Stretches":
+        """The chosen sequences."""
+        return Stretches(self.tokens, self.starts[chosen], self.lengths[chosen])
+
     def padded(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The chosen sequences as the rows of a matrix, and which of its cells belong to them."""
         columns = np.arange(self.lengths[chosen].max())

@@ -31,12 +31,13 @@ _GRAMS = "id bigint, position bigint, gram bigint"
 class Matching:
     """Which n-grams are seeds, and when an alignment is a leak.
 
-    An n-gram of ``seed_words`` is a seed however often the corpus holds it, so an item cannot hide by being
-    leaked often. An n-gram in more than ``template_items`` different items is their shared wording, and a
-    seed only for items that have nothing else.
+    Every n-gram of ``seed_words`` is a seed, however many documents or items hold it, so an item cannot hide
+    by being leaked often or by having many variants.
 
     A document is contaminated if an alignment earns ``min_similarity`` of a verbatim copy's score, or as
-    much as ``min_words`` verbatim words.
+    much as ``min_words`` verbatim words. An n-gram in more than ``template_items`` different items is their
+    shared wording, except in items that have nothing rarer. A match of shared wording alone must reach
+    ``min_similarity``: a common preamble is no leak, but a passage that makes up most of the item is.
     """
 
     seed_words: int = 3
@@ -84,27 +85,42 @@ def _item_words(items: DataFrame) -> DataFrame:
     return items.mapInArrow(split, "item_id bigint, words array<bigint>")
 
 
-def _telling_grams(items: DataFrame, matching: Matching) -> DataFrame:
-    """The items' n-grams without the wording that many items share, each with its item's length."""
+def _seeds(items: DataFrame, matching: Matching) -> DataFrame:
+    """All n-grams of the items, each with its item's length and whether it is wording that many items share."""
     grams = stored(_grams_of(items, matching.seed_words).toDF("item_id", "offset", "gram"))
     usage = stored(grams.groupBy("gram").agg(F.count_distinct("item_id").alias("n_items")))
     item = Window.partitionBy("item_id")
-    limit = F.greatest(F.min("n_items").over(item), F.lit(matching.template_items))
-    measures = {"item_words": F.max("offset").over(item) + matching.seed_words, "limit": limit}
-    return grams.join(usage, "gram").withColumns(measures).where("n_items <= limit").drop("n_items", "limit")
+    is_shared = F.col("n_items") > F.greatest(F.min("n_items").over(item), F.lit(matching.template_items))
+    measures = {"item_words": F.max("offset").over(item) + matching.seed_words, "is_shared": is_shared}
+    return grams.join(usage, "gram").withColumns(measures).drop("n_items")
+
+
+def _shared_words(seeds: DataFrame, size: int) -> DataFrame:
+    """Per item, the places of the ``shared`` words, which lie in none of its own n-grams."""
+    covered = seeds.withColumn("place", F.explode(F.sequence("offset", F.col("offset") + size - 1)))
+    own = F.collect_set(F.when(~F.col("is_shared"), F.col("place")))
+    return covered.groupBy("item_id").agg(F.array_except(F.collect_set("place"), own).alias("shared"))
 
 
 def _bundled(leads: DataFrame) -> DataFrame:
     """Each document's ``leads`` in lists of bounded size, even if it quotes the whole benchmark."""
     so_far = Window.partitionBy("doc_id").orderBy("item_id", "first").rowsBetween(Window.unboundedPreceding, 0)
     numbered = leads.withColumn("bundle", F.floor(F.sum(F.size("words")).over(so_far) / _WORDS_PER_ROW))
-    listed = F.collect_list(F.struct("item_id", "words", "first", "last")).alias("leads")
+    listed = F.collect_list(F.struct("item_id", "words", "shared", "first", "last")).alias("leads")
     return numbered.groupBy("doc_id", "bundle").agg(listed).drop("bundle")
 
 
+def _without_shared_words(items: Stretches, shared: pa.ListArray) -> Stretches:
+    """The items with a token that matches nothing at each of their ``shared`` places."""
+    tokens = items.tokens.copy()
+    tokens[np.repeat(items.starts, pc.list_value_length(shared).to_numpy()) + shared.flatten().to_numpy()] = 0
+    return items._replace(tokens=tokens)
+
+
 def _aligned(candidates: DataFrame, matching: Matching) -> DataFrame:
-    """Align each document with the items in its ``leads``, in the passages that those point at."""
+    """Align each document with the items in its ``leads``, in the passages that those point at; keep the leaks."""
     scoring = matching.scoring
+    seed_score, long_score = scoring.match * matching.seed_words, scoring.match * matching.min_words
 
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Leads can far outweigh their texts, so batches are only cut and never joined.
@@ -118,18 +134,28 @@ def _aligned(candidates: DataFrame, matching: Matching) -> DataFrame:
             first = np.clip(leads.field("first").to_numpy() - lengths // 2, 0, words.counts[doc])
             last = np.clip(leads.field("last").to_numpy() + lengths + lengths // 2, first, words.counts[doc])
             passages = Stretches(words.hashes().view(np.int64), bounds_of(words.counts)[doc] + first, last - first)
-            needed = np.floor(scoring.match * np.minimum(matching.min_similarity * lengths, matching.min_words))
+            needed = np.minimum(np.floor(matching.min_similarity * scoring.match * lengths), long_score)
             score, start, end = align(items, passages, scoring, needed)
+            similarity = score / (scoring.match * np.maximum(lengths, 1))
+            is_long, shares_words = score >= long_score, pc.list_value_length(leads.field("shared")).to_numpy() > 0
+            is_leak = (similarity >= matching.min_similarity) | (is_long & ~shares_words)
+
+            # Other long matches need the item's own wording: a seed's worth within them, or a long match nearby.
+            own = _without_shared_words(items, leads.field("shared"))
+            matched = Stretches(passages.tokens, passages.starts + start, end - start)
+            for where, enough in ((matched, seed_score), (passages, long_score)):
+                unsure = np.flatnonzero(is_long & ~is_leak)
+                is_leak[unsure] = align(own.only(unsure), where.only(unsure), scoring, enough)[0] >= enough
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"].take(doc),
                     "item_id": leads.field("item_id"),
                     "score": score,
-                    "similarity": score / (scoring.match * np.maximum(lengths, 1)),
+                    "similarity": similarity,
                     "start_word": first + start,
                     "end_word": first + end,
                 }
-            ).filter(score >= needed)
+            ).filter(is_leak)
 
     schema = "doc_id bigint, item_id bigint, score bigint, similarity double, start_word bigint, end_word bigint"
     return candidates.mapInArrow(extend, schema)
@@ -148,20 +174,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     texts = texts_of(docs)
     items = texts_of(benchmark, key="item_id").groupBy("text").agg(F.min("item_id").alias("item_id"))
     items = stored(items.select("item_id", "text"))
-    seeds = stored(_telling_grams(items, matching))
+    seeds = stored(_seeds(items, matching))
+    wording = stored(_item_words(items).join(_shared_words(seeds, matching.seed_words), "item_id"))
     hits = stored(_grams_of(texts, matching.seed_words, _filter_of(seeds)).withColumnRenamed("id", "doc_id"))
 
     # Seeds that put the start of an item within one item's length of each other make one lead.
     origin = F.col("position") - F.col("offset")
     nearby = hits.join(seeds, "gram").groupBy("doc_id", "item_id", F.floor(origin / F.col("item_words")))
-    leads = nearby.agg(F.min(origin).alias("first"), F.max(origin).alias("last")).join(_item_words(items), "item_id")
+    leads = nearby.agg(F.min(origin).alias("first"), F.max(origin).alias("last")).join(wording, "item_id")
     aligned = _aligned(texts.join(never_broadcast(_bundled(leads)), "doc_id"), matching)
 
-    is_close = F.col("similarity") >= matching.min_similarity
-    is_long = F.col("score") >= matching.min_words * matching.scoring.match
     alignment = F.struct("score", "similarity", "start_word", "end_word")
     best = F.min_by(alignment, F.struct(-F.col("score"), "start_word", "end_word")).alias("best")
-    leaks = aligned.where(is_close | is_long).groupBy("doc_id", "item_id").agg(best)
+    leaks = aligned.groupBy("doc_id", "item_id").agg(best)
     return leaks.select("doc_id", "item_id", "best.*")
 
 

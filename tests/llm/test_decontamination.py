@@ -87,6 +87,25 @@ def test_an_edited_copy_is_found_in_all_of_the_many_documents_that_share_it(tabl
     assert sorted(rows(leaks.select("doc_id", "item_id", "score"))) == expected
 
 
+def test_wording_of_many_items_is_a_leak_if_it_is_most_of_them_or_comes_with_their_own(table, rng):
+    before, after, passage, preamble = prose(rng, 20), prose(rng, 20), prose(rng, 80), prose(rng, 20)
+    questions = [[f"q{number}w{place}" for place in range(80)] for number in range(60)]
+    items = [(number, f"{before} {number} {after}") for number in range(60)]
+    items += [(100 + number, " ".join([passage, *asked[:8]])) for number, asked in enumerate(questions)]
+    items += [(200 + number, " ".join([preamble, *asked[8:]])) for number, asked in enumerate(questions)]
+    texts = [
+        f"{before} 999 {after}",
+        passage,
+        preamble,
+        " ".join([*questions[4][20:23], preamble]),
+        " ".join([preamble, *questions[5][8:13]]),
+        " ".join([preamble, *questions[6][40:53]]),
+    ]
+    leaks = find_leaks(table(DOCUMENTS, list(enumerate(texts))), table(BENCHMARK, items))
+    families = [*((0, number, 79) for number in range(60)), *((1, 100 + number, 160) for number in range(60))]
+    assert sorted(rows(leaks.select("doc_id", "item_id", "score"))) == [*families, (4, 205, 50), (5, 206, 40)]
+
+
 def test_a_document_that_quotes_the_whole_benchmark_loses_no_item(table, rng, monkeypatch):
     monkeypatch.setattr(decontamination, "_WORDS_PER_ROW", 70)
     items = [prose(rng, 20) for _ in range(40)]
