@@ -32,7 +32,8 @@ _TEXT_BITS = 18
 _COUNTED_BYTES = 2**22
 _SIEVE_BITS = 20
 
-_TERMS_PER_EXAMPLE = 128
+# Toxic examples with no more terms than this in all are fitted in memory, which spares a Spark job per step.
+_TERMS_IN_MEMORY = 2**21
 _FITTING_STEPS = 100
 # Every term is fitted as if harmless texts had shown this much more of it.
 _PRIOR_DENSITY = 0.5
@@ -141,7 +142,7 @@ def _candidate_terms(examples: DataFrame, limit: int) -> np.ndarray:
 
 
 def _example_terms(examples: DataFrame, candidates: np.ndarray) -> DataFrame:
-    """Each example as its label, and the ``ranks`` and ``densities`` of its clearest candidates."""
+    """Each example as its label, and the ``ranks`` and ``densities`` of all its candidates."""
     order = np.argsort(candidates)
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,25 +156,48 @@ def _example_terms(examples: DataFrame, candidates: np.ndarray) -> DataFrame:
 
     names = ["toxic", "ranks", "densities"]
     listed = examples.mapInArrow(look_up, "toxic int, ranks array<int>, densities array<float>")
-    return listed.withColumns({name: F.slice(name, 1, _TERMS_PER_EXAMPLE) for name in names[1:]})
+    # The leak is one more term, which every text has.
+    leak = {"ranks": F.lit(len(candidates)), "densities": F.lit(1).cast("float")}
+    return listed.withColumns({name: F.array_append(name, value) for name, value in leak.items()})
+
+
+def _evidence(toxic: Iterable[pa.RecordBatch], rates: np.ndarray) -> np.ndarray:
+    """Per term, the sum of its densities in ``toxic`` examples, each divided by that example's chance to be toxic."""
+    sums = np.zeros(len(rates))
+    for rows in toxic:
+        example = owners(pc.list_value_length(rows["ranks"]).to_numpy())
+        term, density = (rows[name].flatten().to_numpy() for name in ("ranks", "densities"))
+        explained = -np.expm1(-np.bincount(example, rates[term] * density))
+        sums += np.bincount(term, density / explained[example], len(rates))
+    return sums
+
+
+def _sums_by_rank(entries: DataFrame, n_terms: int) -> list[np.ndarray]:
+    """For each column after ``rank``, its sum per term. Only one row per term is collected."""
+    ranks, *sums = entries.groupBy("rank").sum(*entries.columns[1:]).toArrow().columns
+    return [np.bincount(ranks.to_numpy(), column.to_numpy(), n_terms) for column in sums]
 
 
-def _fit_lexicon(examples: pa.Table, candidates: np.ndarray) -> Lexicon:
+def _distributed_evidence(toxic: DataFrame, rates: np.ndarray) -> np.ndarray:
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"rank": np.arange(len(rates)), "evidence": _evidence(batches, rates)})
+
+    return _sums_by_rank(toxic.mapInArrow(add_up, "rank bigint, evidence double"), len(rates))[0]
+
+
+def _fit_lexicon(examples: DataFrame, candidates: np.ndarray) -> Lexicon:
     """Fit P(toxic) = 1 - exp(-leak - sum of rate * density) by expectation maximisation."""
-    ranks, densities = (examples[name].combine_chunks() for name in ("ranks", "densities"))
-    # The leak is one more term, which every text has.
-    n_terms = len(candidates) + 1
-    example = np.append(owners(pc.list_value_length(ranks).to_numpy()), np.arange(len(examples)))
-    term = np.append(ranks.flatten().to_numpy(), np.full(len(examples), n_terms - 1))
-    density = np.append(densities.flatten().to_numpy(), np.ones(len(examples)))
-    exposure = np.bincount(term, density, n_terms) + _PRIOR_DENSITY
-    is_toxic = examples["toxic"].to_numpy()[example] == 1
-    example, term, density = example[is_toxic], term[is_toxic], density[is_toxic]
-
-    rates = np.bincount(term, density, n_terms) / exposure
+    entries = examples.select(F.inline(F.arrays_zip("ranks", "densities")), "toxic").toDF("rank", "density", "toxic")
+    entries = entries.withColumn("in_toxic", F.col("density") * F.col("toxic"))
+    in_all, n_toxic, in_toxic = _sums_by_rank(entries, len(candidates) + 1)
+    toxic, evidence = examples.where("toxic = 1"), _distributed_evidence
+    if n_toxic.sum() <= _TERMS_IN_MEMORY:
+        toxic, evidence = toxic.toArrow().combine_chunks().to_batches(), _evidence
+
+    exposure = in_all + _PRIOR_DENSITY
+    rates = in_toxic / exposure
     for _ in range(_FITTING_STEPS):
-        explained = -np.expm1(-np.bincount(example, rates[term] * density))
-        rates *= np.bincount(term, density / explained[example], n_terms) / exposure
+        rates *= evidence(toxic, rates) / exposure
     useful = [rank for rank in np.argsort(candidates) if rates[rank] >= _FULL_RATE / 100]
     return Lexicon(candidates[useful], np.minimum(rates[useful] / _FULL_RATE, 1))
 
@@ -201,14 +225,14 @@ def train_toxicity_model(
     """Train the character model on all ``docs``, and the scorer on those that ``labels`` marks as ``toxic`` or not.
 
     At most ``max_examples`` labelled documents are drawn, by a hash of their ids. They are fitted on the
-    ``max_terms`` most telling terms, each on up to 128 of them. Labels other than 0 and 1 and labels without
+    ``max_terms`` most telling terms, each on all that it holds. Labels other than 0 and 1 and labels without
     a document are ignored; of conflicting labels, 1 counts. Without toxic examples every score is near 0.
     """
     require_positive(max_examples=max_examples, max_terms=max_terms)
     characters = train_character_model(docs)
     examples = stored(_restored_examples(docs, labels, characters, max_examples))
     candidates = _candidate_terms(examples, max_terms)
-    lexicon = _fit_lexicon(_example_terms(examples, candidates).toArrow(), candidates)
+    lexicon = _fit_lexicon(stored(_example_terms(examples, candidates)), candidates)
     return ToxicityModel(characters, lexicon, _fit_curve(examples, lexicon))
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from splitframe.llm import toxicity
 from splitframe.llm.deobfuscation import Decoder, restore_texts
 from splitframe.llm.toxicity import THRESHOLD, drop_toxic, score_toxicity, train_toxicity_model
 from splitframe.session import small_table
@@ -82,6 +83,31 @@ def test_disguised_insults_are_caught_and_so_is_one_abusive_passage_of_a_long_te
     assert sorted(rows(drop_toxic(docs, model))) == sorted(rows(docs.where("doc_id >= 100")))
 
 
+@pytest.fixture
+def tirades(table):
+    """200 words that are too short for stems, and labelled documents of which the toxic ones hold them all."""
+    terms = ["".join(letters) for letters in product("bdfgk", "aeiou", "lmnprstv")]
+    labels = [(doc_id, int(doc_id < 4)) for doc_id in range(60)]
+    docs = table(DOCUMENTS, [(doc_id, " ".join(terms) if toxic else "good book") for doc_id, toxic in labels])
+    return terms, docs, table(LABELS, labels)
+
+
+def test_every_term_of_a_long_example_is_fitted(tirades):
+    terms, docs, labels = tirades
+    weights = train_toxicity_model(docs, labels).lexicon.measures(pa.array(terms))[:, 0]
+    assert np.count_nonzero(weights) == len(terms) and weights == pytest.approx(weights[0])
+
+
+def test_examples_too_large_for_memory_give_the_same_lexicon(tirades, monkeypatch):
+    _, docs, labels = tirades
+    monkeypatch.setattr(toxicity, "_FITTING_STEPS", 3)
+    in_memory = train_toxicity_model(docs, labels).lexicon
+    monkeypatch.setattr(toxicity, "_TERMS_IN_MEMORY", 0)
+    distributed = train_toxicity_model(docs, labels).lexicon
+    assert len(in_memory.terms) == 200 and distributed.terms.tolist() == in_memory.terms.tolist()
+    assert distributed.weights == pytest.approx(in_memory.weights) and in_memory.weights.max() < 1
+
+
 def test_restoring_a_table(model, table):
     restored = restore_texts(table(DOCUMENTS, [(1, "Kalo l0ser"), (2, None)]), model.characters)
     assert sorted(rows(restored)) == [(1, "kalo loser"), (2, "")]
