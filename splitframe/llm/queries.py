@@ -8,6 +8,7 @@ from splitframe.llm import toxicity
 from splitframe.llm.corpus import never_broadcast, spread
 from splitframe.llm.decontamination import find_leaks
 from splitframe.llm.kneser_ney import classify_quality, train_ngram_model
+from splitframe.llm.language_id import identify_languages, train_language_identifier
 from splitframe.llm.near_duplicates import duplicate_classes
 from splitframe.llm.online_packing import pack_online
 from splitframe.llm.permutation_index import build_index, search
@@ -93,3 +94,10 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language and its family, told from the text alone, and whether its label was held out."""
+    docs = _documents(spark, data_dir)
+    found = identify_languages(docs, train_language_identifier(docs.where(~is_held_out())))
+    return found.select("doc_id", is_held_out().alias("held_out"), F.col("lang").alias("lang_pred"), "score", "family")
