@@ -58,11 +58,17 @@ def conform(df: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> Data
     return df.select(*map(column, keep), *(_conformed(df, field).alias(field.name) for field in schema))
 
 
-def _with_known_source(df: DataFrame, default: Column | str, extra_sources: Sequence[str]) -> DataFrame:
+def with_known_source(df: DataFrame, default: Column | str, extra_sources: Sequence[str]) -> DataFrame:
+    """The table with a normalised source on every row, which is ``default`` for untagged ones."""
     label = _conformed(df, schemas.EVENT_LOG["data_source"])
     return df.withColumn("data_source", normalize_data_source(label, default, extra_sources))
 
 
+def with_log_time(df: DataFrame) -> DataFrame:
+    """The events with their time under its current name, if they have it under the one of CSV logs."""
+    return df if "logged_at" in df.columns else df.withColumnRenamed(CSV_TIME_COLUMN, "logged_at")
+
+
 def conform_event_log(
     df: DataFrame,
     default_source: Column | str = SIMULATED,
@@ -70,9 +76,7 @@ def conform_event_log(
     extra_sources: Sequence[str] = (),
 ) -> DataFrame:
     """An event log in the current schema, with a known source on every row."""
-    if "logged_at" not in df.columns:
-        df = df.withColumnRenamed(CSV_TIME_COLUMN, "logged_at")
-    return conform(_with_known_source(df, default_source, extra_sources), schemas.EVENT_LOG, keep)
+    return conform(with_known_source(with_log_time(df), default_source, extra_sources), schemas.EVENT_LOG, keep)
 
 
 def conform_session_summary(
@@ -82,7 +86,7 @@ def conform_session_summary(
     extra_sources: Sequence[str] = (),
 ) -> DataFrame:
     """Session summaries in the current schema, with a known source on every row."""
-    return conform(_with_known_source(df, default_source, extra_sources), schemas.SESSION_SUMMARY, keep)
+    return conform(with_known_source(df, default_source, extra_sources), schemas.SESSION_SUMMARY, keep)
 
 
 def conform_manifest(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

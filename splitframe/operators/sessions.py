@@ -84,12 +84,17 @@ def in_cohort(source: str = SIMULATED, run_label: str | None = MAIN_RUN) -> Colu
     return from_source if run_label is None else from_source & (F.col("run_label") == run_label)
 
 
+def listed_runs(manifest: DataFrame) -> DataFrame:
+    """The distinct non-empty run labels of a manifest."""
+    labels = conform(manifest, schemas.MANIFEST).select("run_label").where(F.col("run_label") != "")
+    return materialize(labels.distinct())
+
+
 def keep_listed_runs(log: DataFrame, manifest: DataFrame) -> DataFrame:
     """The events whose non-empty run label is in the manifest. A log without labels is unchanged."""
     if "run_label" not in log.columns:
         return log
-    labels = conform(manifest, schemas.MANIFEST).select("run_label").where(F.col("run_label") != "")
-    return lookup_join(log, materialize(labels.distinct()), ["run_label"], "left_semi")
+    return lookup_join(log, listed_runs(manifest), ["run_label"], "left_semi")
 
 
 def latest_sessions(log: DataFrame) -> DataFrame:

@@ -4,26 +4,29 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from splitframe import schemas
 from splitframe.distributed.checkpoints import materialize
 from splitframe.distributed.workers import run_together
 from splitframe.functions.draws import DEFAULT_SEED
 from splitframe.operators.assignment import enroll_visits
-from splitframe.operators.conform import CSV_TIME_COLUMN, conform, conform_event_log, nulls_as_empty
+from splitframe.operators.conform import conform, conform_event_log, nulls_as_empty, with_log_time
 from splitframe.operators.session_log import derive_session_events, ended_session_summaries
-from splitframe.operators.sessions import close_sessions, keep_listed_runs, positioned_after
+from splitframe.operators.sessions import close_sessions, keep_listed_runs, listed_runs, positioned_after
 from splitframe.plans.summaries import summary_store
-from splitframe.sources.formats import table_format
-from splitframe.sources.source_store import SourceStore
+from splitframe.sources.formats import PARQUET, table_format
+from splitframe.sources.log_store import LogStore, order_hints
+from splitframe.sources.rewriting import keep_matching_rows
+from splitframe.sources.source_store import holds_deliveries
 from splitframe.sources.storage import Location
 from splitframe.sources.tables import finish_replacement, read_table, replace_table
 from splitframe.vocabulary import PUBLIC_RUN, SIMULATED
 
 
-def log_store(spark: SparkSession, path: str) -> SourceStore:
+def log_store(spark: SparkSession, path: str, extra_sources: Sequence[str] = ()) -> LogStore:
     """The append-only event log at a path."""
-    return SourceStore(spark, path, schemas.EVENT_LOG, position="log_seq")
+    return LogStore(spark, path, schemas.EVENT_LOG, extra_sources)
 
 
 def append_events(
@@ -33,10 +36,13 @@ def append_events(
     default_source: str = SIMULATED,
     extra_sources: Sequence[str] = (),
 ) -> None:
-    """Append events, at the positions that they have, to the log of their source. Null labels become empty."""
-    conformed = conform_event_log(events, default_source, extra_sources=extra_sources)
+    """Append events to the log of their source, adopting any log that is at the path. Null labels become empty.
+
+    The events keep their positions if they have free ones, and otherwise continue the log in their own order.
+    """
+    conformed = conform_event_log(events, default_source, order_hints(events), extra_sources)
     rows = nulls_as_empty(conformed, "variant", "run_label", "event_value", "tab_name")
-    log_store(events.sparkSession, log_path).append(rows, delivery)
+    log_store(events.sparkSession, log_path, extra_sources).append(rows, delivery)
 
 
 @dataclass(frozen=True)
@@ -66,12 +72,12 @@ def write_session_log(
     """
     spark = visits.sparkSession
     log = log_store(spark, log_path)
-    finish_replacement(Location(spark, log_path))
+    last_position = log.open_for_appending()
     events = materialize(derive_session_events(enroll_visits(visits, seed, default_run_label), actions))
     summaries = ended_session_summaries(events)
     run_together(
         spark,
-        lambda: log.append(positioned_after(log.last_position(), events, ["visit_id", "event_count"]), delivery),
+        lambda: log.append(positioned_after(last_position, events, ["visit_id", "event_count"]), delivery),
         lambda: summary_store(spark, summary_path).append(summaries, delivery),
     )
     return LoggedSessions(events, summaries)
@@ -90,24 +96,42 @@ def _rewrite_log(spark: SparkSession, path: str, change: Callable[[DataFrame], D
 
 
 def prune_event_log(spark: SparkSession, log_path: str, manifest_path: str) -> DataFrame:
-    """Rewrite the log without the runs that the manifest does not list; after a stop, just rerun.
+    """Remove the runs that the manifest does not list from the log; after a stop, just rerun.
 
-    A log without run labels is left untouched.
+    Of a folder of Parquet files, only those that hold such a run are rewritten; any other log is replaced as
+    a whole. A log without such runs, or without run labels, is left untouched.
     """
-    manifest = read_table(spark, manifest_path, infer_types=False)
-    return _rewrite_log(spark, log_path, lambda log: keep_listed_runs(log, manifest))
+
+    def pruned(log: DataFrame) -> DataFrame:
+        kept = keep_listed_runs(log, manifest)
+        return log if kept is log or kept.count() == log.count() else kept
+
+    manifest, location = read_table(spark, manifest_path, infer_types=False), Location(spark, log_path)
+    finish_replacement(location)
+    # A streaming file sink keeps its own list of the files, so they cannot be exchanged one by one.
+    if table_format(location) != PARQUET or not location.is_folder() or (location / "_spark_metadata").exists():
+        return _rewrite_log(spark, log_path, pruned)
+    if "run_label" in read_table(spark, log_path).columns:
+        retire = log_store(spark, log_path).retire if holds_deliveries(location) else None
+        keep_matching_rows(location, listed_runs(manifest), ["run_label"], retire)
+    return read_table(spark, log_path)
 
 
 def repair_event_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """Rewrite the log with an end event for every session that lacks one; after a stop, just rerun."""
+    """Add an end event for every session that lacks one; after a stop, just rerun.
+
+    A log that has been migrated or appended to gets them as one more delivery. Any other is rewritten.
+    """
 
     def repaired(log: DataFrame) -> DataFrame:
-        timed = log.withColumnRenamed(CSV_TIME_COLUMN, "logged_at")
+        timed = with_log_time(log)
         extras = [name for name in timed.columns if name not in schemas.EVENT_LOG.names]
-        closed = close_sessions(conform(timed, schemas.EVENT_LOG, keep=extras), store.recorded_position() or 0)
-        if store.recorded_position() is not None:
-            store.reserve_positions(closed)
-        return closed
+        return close_sessions(conform(timed, schemas.EVENT_LOG, keep=extras))
 
-    store = log_store(spark, log_path)
-    return _rewrite_log(spark, log_path, repaired)
+    store, location = log_store(spark, log_path), Location(spark, log_path)
+    finish_replacement(location)
+    if not (holds_deliveries(location) or store.awaits_positions()):
+        return _rewrite_log(spark, log_path, repaired)
+    last_position = store.open_for_appending()
+    store.append(close_sessions(store.read(), last_position).where(F.col("log_seq") > last_position))
+    return read_table(spark, log_path)

@@ -15,13 +15,12 @@ from splitframe.sources.csv_tables import write_csv
 from splitframe.sources.delimited import named_records
 from splitframe.sources.formats import PARQUET, format_by_name
 from splitframe.sources.records import rejected_files
+from splitframe.sources.source_store import holds_deliveries
 from splitframe.sources.storage import Location
 from splitframe.sources.tables import finish_replacement, read_table, replace_table
 
 EVENT_LOG, SESSION_SUMMARY, MANIFEST = "event_log", "session_summary", "manifest"
 
-# Old logs have no log_seq; a migrated row is placed by the file and record that it came from.
-ORIGIN = ("legacy_id", "record_no")
 CURRENT_COLUMNS = {
     EVENT_LOG: [name for name in schemas.EVENT_LOG.names if name != "log_seq"],
     SESSION_SUMMARY: schemas.SESSION_SUMMARY.names,
@@ -43,7 +42,7 @@ class Migration:
 
 def _conformed(df: DataFrame, kind: str, file_path: Column, extra_sources: Sequence[str]) -> DataFrame:
     """A table in the current schema of its kind. Untagged rows get the source of their file name."""
-    keep = [name for name in ORIGIN if name in df.columns]
+    keep = [name for name in schemas.LEGACY_ORIGIN if name in df.columns]
     if kind == MANIFEST:
         return conform.conform_manifest(df, keep)
     if kind == SESSION_SUMMARY:
@@ -71,7 +70,8 @@ def migrate_legacy_files(
 
     An absent target is created, and unreadable files are listed with reasons in
     ``<target>.rejected``. An existing target is rewritten, from its own rows, only if its columns
-    are outdated. The target appears whole or not at all, and the old files are only read.
+    are outdated, so never once it has been appended to. The target appears whole or not at all, and
+    the old files are only read.
     """
     require_choice("table kind", kind, CURRENT_COLUMNS)
     files = split_collection(spark, input_path, "legacy_id", "file_path", packed)
@@ -87,7 +87,7 @@ def migrate_legacy_files(
         rows, action = _legacy_rows(tables, kind, extra_sources), "created"
     else:
         stored = read_table(spark, target_path, infer_types=False)
-        if stored.drop(*ORIGIN, "log_seq").columns == CURRENT_COLUMNS[kind]:
+        if holds_deliveries(target) or stored.drop(*schemas.LEGACY_ORIGIN, "log_seq").columns == CURRENT_COLUMNS[kind]:
             return Migration(stored, "kept", rejected)
         rows, action = _conformed(stored, kind, F.lit(target.name), extra_sources), "rewritten"
     replace_table(rows, target_path, format_by_name(target) or PARQUET)

@@ -76,9 +76,9 @@ def merge_session_summaries(
     return MergedSummaries(combined, write_csv(combined, output_path), simulated.n_rows)
 
 
-def summary_store(spark: SparkSession, path: str) -> SourceStore:
+def summary_store(spark: SparkSession, path: str, extra_sources: Sequence[str] = ()) -> SourceStore:
     """The append-only summary table at a path."""
-    return SourceStore(spark, path, schemas.SESSION_SUMMARY)
+    return SourceStore(spark, path, schemas.SESSION_SUMMARY, extra_sources)
 
 
 def append_session_summaries(
@@ -91,4 +91,4 @@ def append_session_summaries(
     """Append arriving summaries to the table of their source, which is ``default_source`` for untagged ones."""
     conformed = conform_session_summary(arriving, default_source, extra_sources=extra_sources)
     rows = nulls_as_empty(conformed, "session_id", "variant", "run_label")
-    summary_store(arriving.sparkSession, store_path).append(rows, delivery)
+    summary_store(arriving.sparkSession, store_path, extra_sources).append(rows, delivery)

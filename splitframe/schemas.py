@@ -29,6 +29,9 @@ EVENT_LOG = _schema(
     data_source=StringType(),
 )
 
+# Old tables have no positions; a migrated row is placed by the file and record that it came from.
+LEGACY_ORIGIN = ("legacy_id", "record_no")
+
 MANIFEST = _schema(
     session_id=StringType(),
     variant=StringType(),

@@ -75,8 +75,10 @@ BROADCAST_BYTES = Setting("spark.splitframe.broadcastBytes", 32 * 2**20)
 PROBE_FRACTION = Setting("spark.splitframe.probeFraction", 0.01)
 # A group with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS = Setting("spark.splitframe.minHotRows", 20_000)
-# An export or legacy file of at most this size is parsed whole, by one task.
+# A file of a collection, or a JSON array, of at most this size is parsed whole, by one task.
 WHOLE_FILE_BYTES = Setting("spark.splitframe.wholeFileBytes", 16 * 2**20)
+# The buckets among which a stream's new output table deals the sessions of one day, or a million visits.
+BUCKETS_PER_DAY = Setting("spark.splitframe.bucketsPerDay", 8)
 
 
 def parallelism(df: DataFrame) -> int:

@@ -18,24 +18,25 @@ _VISIBLE = "v"
 _Namer = Callable[[Column], Column]
 
 
+def relative_name(root: Location, url: Column) -> Column:
+    """From the URL of a file below a folder, its name relative to that folder."""
+    folder = root.qualified if root.is_folder() else root.qualified.rpartition("/")[0]
+    path = F.url_decode(F.replace(F.regexp_replace(url, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(re.sub(_SCHEME_AND_HOST, "", folder)) + 2))
+
+
 def _scan_all(location: Location, scan: Callable[[str, _Namer], DataFrame]) -> DataFrame:
     """Scan every file below a location.
 
     Spark passes over names that start with ``_`` or ``.``, so those few files are read from copies.
     """
-
-    def relative_to(root: Location, url: Column) -> Column:
-        folder = root.qualified if root.is_folder() else root.qualified.rpartition("/")[0]
-        path = F.url_decode(F.replace(F.regexp_replace(url, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
-        return F.substr(path, F.lit(len(re.sub(_SCHEME_AND_HOST, "", folder)) + 2))
-
-    scans = [scan(location.path, lambda url: relative_to(location, url))]
+    scans = [scan(location.path, lambda url: relative_name(location, url))]
     if hidden := location.hidden_files():
         copies = Location(location.spark, scratch_folder(location.spark, "hidden-files"))
         for name in hidden:
             (location / name).copy_to(copies / "/".join(_VISIBLE + part for part in name.split("/")))
         added = f"(^|/){_VISIBLE}"
-        scans.append(scan(copies.path, lambda url: F.regexp_replace(relative_to(copies, url), added, "$1")))
+        scans.append(scan(copies.path, lambda url: F.regexp_replace(relative_name(copies, url), added, "$1")))
     return reduce(DataFrame.union, scans)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from splitframe.errors import InputError
-from splitframe.sources.storage import Location
+from splitframe.sources.storage import LEDGER, Location
 
 CSV, TSV, XLSX, JSON, PARQUET = "csv", "tsv", "xlsx", "json", "parquet"
 
@@ -25,7 +25,12 @@ def upload_format(file_name: Column) -> Column:
 
 
 def format_by_name(location: Location) -> str | None:
-    """The format that a path's extension names or, for a folder, that of a file in it."""
+    """The format that a path's extension names or, for a folder, that of a file in it.
+
+    A store keeps the name of the table that it adopted, so its ledger counts for more than the extension.
+    """
+    if location.is_folder() and (location / LEDGER).exists():
+        return PARQUET
     _, dot, extension = location.name.lower().rpartition(".")
     if dot and extension in TABLE_FORMATS:
         return TABLE_FORMATS[extension]

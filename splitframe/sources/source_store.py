@@ -1,19 +1,37 @@
 """An append-only Parquet table that keeps scripted and public traffic in separate folders."""
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from splitframe.errors import InputError
+from splitframe.functions.labels import source_from_path
+from splitframe.operators.conform import conform, with_known_source
+from splitframe.schemas import LEGACY_ORIGIN
 from splitframe.session import small_table
 from splitframe.sources.storage import LEDGER, Location
-from splitframe.sources.tables import finish_replacement
+from splitframe.sources.tables import finish_replacement, read_table, replace_table
 from splitframe.vocabulary import REAL_USER, SIMULATED
 
 SOURCES = (SIMULATED, REAL_USER)
+LAYOUT = ("data_source", "delivery")
+# The delivery that holds what was at the path before it became a store.
+ADOPTED = "adopted"
+
+_DELIVERIES = "data_source=*/delivery=*"
+# Files in these places are passed over by every reader as soon as there is a delivery.
+_STRAY_FILES = ("[^_.]*.parquet", "data_source=*/[^_.]*.parquet")
+
+
+def holds_deliveries(location: Location) -> bool:
+    """Whether a ``SourceStore`` has written here."""
+    return location.is_folder() and ((location / LEDGER / "layout").exists() or location.holds(_DELIVERIES))
 
 
 @dataclass(frozen=True)
@@ -21,30 +39,33 @@ class SourceStore:
     """A table laid out as ``data_source=<source>/delivery=<name>``; any Parquet reader can use it.
 
     Batch jobs and streams, one at a time, all write through ``append``. A ledger that readers pass over
-    records the finished deliveries and the highest value of the ``position`` column, and outlives rewrites.
+    records the finished deliveries and outlives rewrites.
+
+    A table that is already at the path in another layout or format, such as a migrated one, is adopted before
+    the first append: its rows are conformed into a delivery of their own, and the original is set aside.
+    ``extra_sources`` are the labels in it that stay apart from scripted traffic.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    position: str | None = None
+    extra_sources: Sequence[str] = ()
 
     def append(self, rows: DataFrame, delivery: str | None = None) -> None:
-        """Add rows in schema order, creating the table if needed. Earlier rows stay untouched.
+        """Add rows in schema order, creating or adopting the table if needed. All earlier rows stay.
 
         Naming the ``delivery`` makes the append safe to repeat: it replaces an attempt that was cut
         short, and changes nothing after one that finished.
         """
-        finish_replacement(self._root)
+        self._settle_layout()
         delivery = delivery or uuid.uuid4().hex
-        receipt = self._root / LEDGER / f"delivery-{quote(delivery, safe='')}"
+        if delivery == ADOPTED:
+            raise InputError(f"The delivery name {ADOPTED!r} is reserved.")
+        receipt = self._record("delivery", delivery)
         if receipt.exists():
             return
-        ordered = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        if self.position:
-            self.reserve_positions(ordered)
-        writer = ordered.withColumn("delivery", F.lit(delivery)).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=["data_source", "delivery"])
+        writer = self._as_delivery(self._admitted(rows, delivery), delivery).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite", partitionBy=LAYOUT)
         self._create_absent()
         receipt.write_text("")
 
@@ -54,41 +75,73 @@ class SourceStore:
             return self._no_rows()
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
-    def recorded_position(self) -> int | None:
-        """The highest position that the ledger knows of, if the table has one."""
-        recorded = self._root.is_folder() and self._high_mark.read_text()
-        return int(recorded) if recorded and recorded.endswith("\n") else None
-
-    def last_position(self) -> int:
-        """The highest position ever stored, or 0. The rows are scanned only if the ledger does not have it."""
-        if (recorded := self.recorded_position()) is not None:
-            return recorded
-        return self._highest(self.read()) if self._root.any_data_file() else 0
-
-    def reserve_positions(self, rows: DataFrame) -> None:
-        """Record the positions of rows before they are written, so that no stop lets them be given out again."""
-        self._high_mark.write_text(f"{max(self.last_position(), self._highest(rows))}\n")
-
     def create(self) -> None:
-        """Make an empty table that has the schema, unless there is a table already."""
-        finish_replacement(self._root)
+        """Make an empty table that has the schema, or adopt the table that is there."""
+        self._settle_layout()
         self._create_absent()
 
     def reset(self) -> None:
         """Start again with an empty table that has the schema. The earlier rows are set aside."""
+        finish_replacement(self._root)
         self._root.set_aside()
-        self._create_absent()
+        self._record("generation").write_text(uuid.uuid4().hex)
+        self.create()
+
+    def generation(self) -> str:
+        """A name that changes with every reset, and is empty before the first."""
+        return (self._root.is_folder() and self._record("generation").read_text()) or ""
+
+    def _admitted(self, rows: DataFrame, delivery: str) -> DataFrame:
+        """The rows of a delivery as they are to be stored."""
+        return rows
+
+    def _read_unadopted(self) -> DataFrame:
+        return read_table(self.spark, self.path, infer_types=False)
+
+    def _adopted(self, table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """An existing table in the store's schema. A migrated one keeps the sources that it was given."""
+        if not set(LEGACY_ORIGIN) <= set(table.columns):
+            table = with_known_source(table, source_from_path(F.lit(self._root.name)), self.extra_sources)
+        return conform(table, self.schema, keep)
+
+    def _settle_layout(self) -> None:
+        """Make sure that all rows at the path lie in deliveries. Once they do, the ledger says so."""
+        finish_replacement(self._root)
+        if self._root.is_folder() and self._record("layout").exists():
+            return
+        if (existing := self._table_to_adopt()) is not None:
+            if "session_id" not in existing.columns:
+                raise InputError(f"{self.path} holds another kind of table; choose another path.")
+            if existing.isEmpty():
+                self._root.set_aside()
+            else:
+                replace_table(self._as_delivery(self._adopted(existing), ADOPTED), self.path, partition_by=LAYOUT)
+        self._open_ledger()
+
+    def _table_to_adopt(self) -> DataFrame | None:
+        """All rows at the path, unless there are none outside deliveries."""
+        root = self._root
+        if not holds_deliveries(root):
+            return self._read_unadopted() if root.any_data_file() else None
+        if not (strays := list(filter(root.holds, _STRAY_FILES))):
+            return None
+        reader = self.spark.read.option("basePath", self.path)
+        parts = (reader.parquet(f"{root.pattern}/{pattern}") for pattern in (*strays, _DELIVERIES))
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+    def _open_ledger(self) -> None:
+        self._record("layout").write_text("/".join(LAYOUT))
+
+    def _as_delivery(self, rows: DataFrame, delivery: str) -> DataFrame:
+        fields = (F.col(field.name).cast(field.dataType) for field in self.schema)
+        return rows.select(*fields, F.lit(delivery).alias("delivery"))
 
     @property
     def _root(self) -> Location:
         return Location(self.spark, self.path)
 
-    @property
-    def _high_mark(self) -> Location:
-        return self._root / LEDGER / "last-position"
-
-    def _highest(self, rows: DataFrame) -> int:
-        return rows.agg(F.max(self.position)).first()[0] or 0
+    def _record(self, *name: str) -> Location:
+        return self._root / LEDGER / quote("-".join(name), safe="")
 
     def _no_rows(self) -> DataFrame:
         return small_table(self.spark, [], self.schema)

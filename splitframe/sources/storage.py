@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,15 @@ class Location:
         """The absolute path, with its scheme."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
 
+    @property
+    def pattern(self) -> str:
+        """A glob pattern that matches just this path."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path.rstrip("/"))
+
+    def holds(self, pattern: str) -> bool:
+        """Whether anything below this folder matches a glob pattern."""
+        return len(Location(self.spark, f"{self.pattern}/{pattern}")._matches()) > 0
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -73,34 +83,36 @@ class Location:
         entries = self._file_system.listStatus(self._hadoop_path) if self.is_folder() else []
         return [self / name for name in sorted(entry.getPath().getName() for entry in entries)]
 
+    def data_files(self) -> Iterator[str]:
+        """The relative names of the files that Spark would read in this folder, listed as they are asked for."""
+        entries = self._file_system.listStatusIterator(self._hadoop_path)
+        while entries.hasNext():
+            entry = entries.next()
+            if (name := entry.getPath().getName()).startswith(("_", ".")):
+                continue
+            if entry.isDirectory():
+                yield from (f"{name}/{below}" for below in (self / name).data_files())
+            else:
+                yield name
+
     def any_data_file(self) -> "Location | None":
         """One file that Spark would read here, found without listing the rest."""
         if not self.is_folder():
             return self if self.exists() else None
-        entries = self._file_system.listStatusIterator(self._hadoop_path)
-        while entries.hasNext():
-            name = entries.next().getPath().getName()
-            found = None if name.startswith(("_", ".")) else (self / name).any_data_file()
-            if found:
-                return found
-        return None
+        return next((self / name for name in self.data_files()), None)
 
     def hidden_files(self) -> list[str]:
         """The files below, markers aside, whose relative name has a part that starts with ``_`` or ``.``."""
-
-        def matching(pattern: str):
-            return self._file_system.globStatus(Location(self.spark, pattern)._hadoop_path) or []
-
         root, names = self.qualified, set()
-        level = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root)
-        while self.is_folder() and len(matching(f"{level}/*")):
-            pending = [Location(self.spark, entry.getPath().toString()) for entry in matching(f"{level}/[_.]*")]
+        level = Location(self.spark, Location(self.spark, root).pattern)
+        while self.is_folder() and len((level / "*")._matches()):
+            pending = [Location(self.spark, entry.getPath().toString()) for entry in (level / "[_.]*")._matches()]
             while pending:
                 name = (found := pending.pop()).path.removeprefix(f"{root}/")
                 if not any(map(_MARKER.fullmatch, name.split("/"))):
                     pending += found.children()
                     names |= set() if found.is_folder() else {name}
-            level += "/*"
+            level /= "*"
         return sorted(names)
 
     def copy_to(self, target: "Location") -> None:
@@ -111,10 +123,25 @@ class Location:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not rename {self.path} to {target.path}.")
 
+    def move_to(self, target: "Location") -> None:
+        """``rename_to``, making the folders above the target first."""
+        self._file_system.mkdirs(target._hadoop_path.getParent())
+        self.rename_to(target)
+
+    def spare_neighbour(self) -> "Location":
+        """An unused ``<path>.replaced-<id>``, where what a job replaces is kept until its owner removes it."""
+        return self.with_suffix(f".replaced-{uuid.uuid4().hex[:12]}")
+
     def set_aside(self) -> None:
-        """Make room here. Whatever is there is kept as ``<path>.replaced-<id>`` until its owner removes it."""
+        """Make room here. Whatever is there is kept in a ``spare_neighbour``."""
         if self.exists():
-            self.rename_to(self.with_suffix(f".replaced-{uuid.uuid4().hex[:12]}"))
+            self.rename_to(self.spare_neighbour())
+
+    def claim(self, text: str) -> bool:
+        """Write a text into this small file unless it holds one, and tell whether it now holds just that."""
+        if not (held := self.read_text()):
+            self.write_text(text)
+        return held in (None, "", text)
 
     def read_text(self) -> str | None:
         """The content of one small text file, or None if it is absent."""
@@ -134,6 +161,9 @@ class Location:
         finally:
             stream.close()
 
+    def _matches(self):
+        return self._file_system.globStatus(self._hadoop_path) or []
+
     @property
     def _hadoop_path(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)

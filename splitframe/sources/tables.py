@@ -1,5 +1,7 @@
 """Reading a table from a path, whatever its format, and replacing a stored table safely."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,6 +17,7 @@ from splitframe.sources.formats import JSON, PARQUET, SEPARATORS, XLSX, table_fo
 from splitframe.sources.json_tables import JSON_LINES, decode_json, decode_objects
 from splitframe.sources.positions import with_file_position
 from splitframe.sources.records import typed_table
+from splitframe.sources.rewriting import finish_rewrite
 from splitframe.sources.storage import LEDGER, Location
 from splitframe.sources.workbooks import decode_workbook
 
@@ -80,7 +83,8 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def finish_replacement(target: Location) -> None:
-    """Complete a ``replace_table`` that was stopped between its two renames."""
+    """Complete a ``replace_table`` that was stopped between its two renames, or a stopped rewrite of some files."""
+    finish_rewrite(target)
     staged = target.with_suffix(_STAGED)
     if staged.is_complete() and not target.exists():
         staged.rename_to(target)
@@ -104,19 +108,19 @@ def append_table(df: DataFrame, path: str, file_format: str = PARQUET) -> None:
         append_csv(df, path, SEPARATORS[file_format])
 
 
-def replace_table(df: DataFrame, path: str, file_format: str = PARQUET) -> None:
+def replace_table(df: DataFrame, path: str, file_format: str = PARQUET, partition_by: Sequence[str] = ()) -> None:
     """Put a table at ``path`` all at once, even one that is computed from what is there now.
 
-    The rows are written beside the path and then renamed into place, in the same folder layout. A
-    stop at any point leaves a complete copy, which ``finish_replacement`` restores if need be. The
-    earlier table is set aside, not deleted. The file system must rename folders atomically, as HDFS
-    and local disks do.
+    The rows are written beside the path and then renamed into place, in the same folder layout unless
+    ``partition_by`` gives another. A stop at any point leaves a complete copy, which ``finish_replacement``
+    restores if need be. The earlier table is set aside, not deleted. The file system must rename folders
+    atomically, as HDFS and local disks do.
     """
     target = Location(df.sparkSession, path)
     staged = target.with_suffix(_STAGED)
     if file_format == PARQUET:
         writer = df.write.option("partitionOverwriteMode", "static")
-        partition_columns = _partition_columns(target)
+        partition_columns = list(partition_by) or _partition_columns(target)
         writer.parquet(staged.path, mode="overwrite", partitionBy=partition_columns)
         if staged.any_data_file() is None:
             # A partitioned write of no rows leaves no file to carry the schema.
