@@ -39,6 +39,13 @@ def stream_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_store(spark, output).read()
 
 
+def stream_idle_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summaries of all sessions of the event stream, cut wherever one was idle for over half an hour."""
+    output, progress = _new_run(spark)
+    sessions.summarize_idle_sessions(_live_events(spark, data_dir), output, progress).awaitTermination()
+    return sessions.idle_summary_table(spark, output).read()
+
+
 def stream_variant_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoreboard of sessions and outcome rates per run and arm."""
     output, progress = _new_run(spark)

@@ -19,6 +19,24 @@ FROM event_log WHERE session_id <> ''
 WINDOW so_far AS (PARTITION BY session_id ORDER BY log_seq)
 QUALIFY event_name = 'session_end' AND count(*) FILTER (event_name = 'session_end') OVER so_far = 1"""
 
+_LAST_KNOWN = "coalesce(arg_max(@, log_seq) FILTER (@ <> ''), '')"
+
+STREAM_IDLE_SUMMARIES = f"""
+WITH paused AS (
+    SELECT *, coalesce(epoch_us(logged_at) - epoch_us(lag(logged_at) OVER in_time) > 1800e6, true) AS opens
+    FROM event_log WHERE session_id <> '' WINDOW in_time AS (PARTITION BY session_id ORDER BY logged_at)
+),
+cut AS (SELECT *, sum(opens::INTEGER) OVER (PARTITION BY session_id ORDER BY logged_at) AS stretch FROM paused)
+SELECT session_id, min(logged_at) AS started_at, max(logged_at) AS last_seen_at,
+    bool_or(event_name = 'session_end') AS has_end, {each(_LAST_KNOWN + " AS @", ("variant", "run_label"))},
+    {source(each(_LAST_KNOWN, ["data_source"]))} AS data_source,
+    bool_or(event_name = 'first_key_action') AS first_key_action_taken,
+    bool_or(event_name = 'task_completed') AS task_completed,
+    if(has_end, first({DURATION} ORDER BY log_seq) FILTER (event_name = 'session_end'),
+        (epoch_us(last_seen_at) - epoch_us(started_at)) / 1e6) AS session_duration,
+    count(*) AS num_events
+FROM cut GROUP BY session_id, stretch"""
+
 STREAM_VARIANT_SCOREBOARD = """
 SELECT coalesce(run_label, '') AS run_label, variant, count(DISTINCT session_id) AS n_sessions,
     count(DISTINCT session_id) FILTER (event_name = 'first_key_action') AS n_first_key_action,

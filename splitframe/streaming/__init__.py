@@ -1,6 +1,6 @@
 """Structured Streaming jobs over the live log and the live actions of visits.
 
-Events can be days late and must still count, so no job sets a watermark. Totals per session
-lie in bucketed files, of which a batch reads only those near its own sessions. Rows combine before
-the shuffle, so the work of a batch follows its size, however hot a session is.
+Events can be days late and must still count, so no job sets a watermark. Totals per session are built-in
+aggregations in update mode, whose state Spark keeps in RocksDB: a batch reads and writes only the keys that it
+holds. Rows combine before they are shuffled by session, so a hot session costs no more than its rows.
 """

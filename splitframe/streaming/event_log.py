@@ -1,13 +1,15 @@
-"""Moving log events from a stream into storage, exactly once."""
+"""Moving events into the stored log and out of it again, each exactly once."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from splitframe import schemas
-from splitframe.plans.event_log import append_events
+from splitframe.errors import InputError
+from splitframe.plans.event_log import append_events, log_store
 from splitframe.session import small_table
 from splitframe.sources.storage import Location
 from splitframe.streaming.runner import Progress, read_stream
@@ -22,7 +24,42 @@ def ingest_event_log(
         delivery = progress.delivery_name(events.sparkSession, batch_id)
         append_events(batch, output_path, delivery, extra_sources=extra_sources)
 
-    return progress.start(events.writeStream.foreachBatch(append))
+    return progress.start(events, append)
+
+
+def once_each(events: DataFrame) -> DataFrame:
+    """A stream of log events without those that it has passed before.
+
+    Pruning or adopting a log puts old events into new files, so file names cannot tell what is new, and a
+    highest position would lose late events. Spark keeps each position as state, spread evenly over all tasks.
+    """
+    unknown = F.raise_error("An event has no log_seq. Append such events to a log, and read that with follow_log.")
+    return events.withColumn("log_seq", F.coalesce("log_seq", unknown)).dropDuplicates(["log_seq"])
+
+
+def follow_log(
+    spark: SparkSession,
+    log_path: str,
+    progress: Progress,
+    files_per_batch: int | None = None,
+    schema: StructType = schemas.EVENT_LOG,
+) -> DataFrame:
+    """A stored log, or any growing folder of events, as a stream for the job that owns ``progress``.
+
+    A log that has only just been migrated is first given its positions. After a reset, positions mean other
+    events than before, so the progress of the time before it is refused.
+    """
+    log, followed = log_store(spark, log_path), Location(spark, progress.path) / "followed_log"
+    if not followed.exists() and log.awaits_positions():
+        log.create()
+    if not followed.claim(f"generation {log.generation()}"):
+        raise InputError(f"{log_path} has been reset; start again with new progress and output folders.")
+    return read_stream(spark, log_path, schema, files_per_batch)
+
+
+def _since_reset(spark: SparkSession, log_path: str, path: str) -> Location:
+    generation = log_store(spark, log_path).generation()
+    return Location(spark, f"{path}/_after-reset-{generation}/current" if generation else path)
 
 
 def read_new_events(
@@ -34,18 +71,25 @@ def read_new_events(
 ) -> DataFrame:
     """Take the events added to a log since the previous read with this progress, and stop.
 
-    Files that an earlier read took are not opened again. What a read takes is kept in
+    Files that an earlier read took are not opened again, and events that a rewrite has moved to other files
+    are not taken again. After a reset of the log, reading starts anew. What a read takes is kept in
     ``output_path``, one folder per batch, so a caller that fails afterwards has lost nothing.
     """
-    taken: list[str] = []
+    output, taken = _since_reset(spark, log_path, output_path), []
+    progress = Progress(_since_reset(spark, log_path, progress_path).path)
 
     def keep(batch: DataFrame, batch_id: int) -> None:
-        folder = Location(spark, output_path) / f"batch={batch_id}"
+        folder = output / f"batch={batch_id}"
         batch.write.parquet(folder.path, mode="overwrite")
         taken.append(folder.path)
 
-    writer = read_stream(spark, log_path, schema).writeStream.foreachBatch(keep)
-    Progress(progress_path).start(writer).awaitTermination()
-    if not taken:
-        return small_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(*taken)
+    progress.start(once_each(follow_log(spark, log_path, progress, schema=schema)), keep).awaitTermination()
+    return spark.read.schema(schema).parquet(*taken) if taken else small_table(spark, [], schema)
+
+
+def taken_events(spark: SparkSession, log_path: str, output_path: str) -> DataFrame:
+    """All that ``read_new_events`` has kept in ``output_path`` since the log was last reset."""
+    output = _since_reset(spark, log_path, output_path)
+    if output.any_data_file() is None:
+        return small_table(spark, [], schemas.EVENT_LOG)
+    return spark.read.schema(schemas.EVENT_LOG).parquet(output.path).select(*schemas.EVENT_LOG.names)

@@ -4,29 +4,25 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from splitframe.errors import InputError
-from splitframe.session import small_table
+from splitframe.session import BUCKETS_PER_DAY, parallelism, small_table
 from splitframe.sources.storage import LEDGER, Location
 from splitframe.streaming.runner import Progress
 
-_BUCKETS = 256
-
-
-def bucket_of(neighbourhood: Column) -> Column:
-    """The bucket that the keys of one neighbourhood share."""
-    return F.pmod(F.hash(neighbourhood), F.lit(_BUCKETS))
+_NEIGHBOURHOODS = 256
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A plain table in folders ``bucket=<n>``, in which any Parquet reader sees each key once.
 
-    Keys with the same ``neighbourhood``, such as the sessions of one day, share a bucket, and a batch
-    rewrites only the buckets that it touches. It first stages their new content in full, so a batch that
-    is replayed after a stop only repeats the last step, and nothing is lost or counted twice.
+    Keys with the same ``neighbourhood``, such as the sessions of one day, share a few buckets, among which
+    a hash of the first key deals them. A batch rewrites only the buckets that it touches, side by side. It
+    first stages their new content in full, so a batch that is replayed after a stop only repeats the last
+    step, and nothing is lost or counted twice.
     """
 
     spark: SparkSession
@@ -36,43 +32,65 @@ class KeyedTable:
     neighbourhood: Column
 
     def replace(self, progress: Progress, batch_id: int, outdated: DataFrame, rows: DataFrame) -> None:
-        """Store ``rows`` in place of those that match ``outdated``, a table of some or all of their key columns."""
-        root = Location(self.spark, self.path)
-        self._claim(root / LEDGER / "stream", progress.stream_id(self.spark))
+        """Store ``rows`` in place of those that match ``outdated``, a table of their first or of all key columns."""
+        root = self._root
+        if not (root / LEDGER / "stream").claim(progress.stream_id(self.spark)):
+            raise InputError(f"{self.path} belongs to another stream; a new progress folder needs a new output.")
         staged = root / LEDGER / "staged"
         receipt = staged / f"_batch-{batch_id}"
         if not receipt.read_text():
-            touched = self._buckets_of(outdated)
-            kept = self._with_buckets(root).where(F.col("bucket").isin(touched))
-            merged = kept.join(outdated, outdated.columns, "left_anti").unionByName(self._bucketed(rows))
-            merged.hint("rebalance", "bucket").write.parquet(staged.path, mode="overwrite")
+            touched = self._stored_buckets_of(outdated)
+            kept = self._in_buckets(touched).join(outdated, outdated.columns, "left_anti")
+            merged = kept.unionByName(rows.withColumn("bucket", self._bucket()))
+            merged.repartition(parallelism(merged), "bucket").write.parquet(staged.path, mode="overwrite")
             receipt.write_text(json.dumps(touched))
 
-        content = self._with_buckets(staged)
-        writer = content.sortWithinPartitions("bucket", *self.keys).write.option("partitionOverwriteMode", "dynamic")
+        content, filled = self._scan(staged, [staged.path] if staged.any_data_file() else []), Observation()
+        noted = content.observe(filled, F.collect_set("bucket").alias("buckets"))
+        writer = noted.sortWithinPartitions("bucket", *self.keys).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy="bucket")
-        emptied = set(json.loads(receipt.read_text())) - set(self._buckets_of(content))
+        emptied = set(json.loads(receipt.read_text())) - set(filled.get["buckets"])
         for bucket in emptied if root.any_data_file() else [0]:
-            small_table(self.spark, [], self.schema).write.parquet((root / f"bucket={bucket}").path, mode="overwrite")
+            small_table(self.spark, [], self.schema).write.parquet(self._folder(bucket).path, mode="overwrite")
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._with_buckets(Location(self.spark, self.path)).drop("bucket")
+        return self._scan(self._root, [self.path] if self._root.any_data_file() else []).drop("bucket")
 
-    def _claim(self, owner: Location, stream_id: str) -> None:
-        if not owner.read_text():
-            owner.write_text(stream_id)
-        elif owner.read_text() != stream_id:
-            raise InputError(f"{self.path} belongs to another stream; a new progress folder needs a new output.")
+    def near(self, keys: DataFrame) -> DataFrame:
+        """The current rows in the buckets of some keys, given as a table of their first or of all key columns."""
+        return self._in_buckets(self._stored_buckets_of(keys)).drop("bucket")
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """Of the rows ``near`` some keys, those that match them."""
+        return self.near(keys).join(keys, keys.columns, "left_semi")
+
+    @property
+    def _root(self) -> Location:
+        return Location(self.spark, self.path)
+
+    def _bucket(self) -> Column:
+        """A row's bucket. The number of buckets per neighbourhood is fixed when the table is first used."""
+        recorded = self._root / LEDGER / "buckets"
+        recorded.claim(str(int(BUCKETS_PER_DAY.in_session(self.spark))))
+        spread = int(recorded.read_text())
+        first = F.pmod(F.hash(self.neighbourhood), F.lit(_NEIGHBOURHOODS)) * spread
+        return (first + F.pmod(F.xxhash64(self.keys[0]), F.lit(spread))).cast("int")
+
+    def _stored_buckets_of(self, keys: DataFrame) -> list[int]:
+        if self._root.any_data_file() is None:
+            return []
+        (buckets,) = keys.agg(F.collect_set(self._bucket())).first()
+        return [bucket for bucket in buckets if self._folder(bucket).exists()]
 
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", bucket_of(self.neighbourhood))
+    def _folder(self, bucket: int) -> Location:
+        return self._root / f"bucket={bucket}"
 
-    def _buckets_of(self, rows: DataFrame) -> list[int]:
-        return self._bucketed(rows).agg(F.collect_set("bucket")).first()[0]
+    def _in_buckets(self, buckets: Sequence[int]) -> DataFrame:
+        return self._scan(self._root, [self._folder(bucket).path for bucket in buckets])
 
-    def _with_buckets(self, folder: Location) -> DataFrame:
+    def _scan(self, base: Location, paths: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, bucket int"
-        if folder.any_data_file() is None:
+        if not paths:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(folder.path)
+        return self.spark.read.schema(schema).option("basePath", base.path).parquet(*paths)

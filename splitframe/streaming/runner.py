@@ -1,27 +1,41 @@
 """Reading folders as streams, and running a stream from a durable position."""
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from splitframe.session import overridden
 from splitframe.sources.storage import Location
 
+# No key is ever forgotten, so state belongs on disk, and a batch should upload only what it changed.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# By default Spark passes over a file that is a week older than the newest one.
+_ANY_FILE_AGE = "36500d"
+
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 def read_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """A growing folder of Parquet files, or a single file, as a stream with a fixed schema."""
     location = Location(spark, path).require()
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if location.is_folder():
-        return reader.parquet(path)
     # The file source takes a folder or a pattern, so one file is named by a pattern.
-    return reader.parquet(f"{path.removesuffix(location.name)}{{{location.name}}}")
+    source = path if location.is_folder() else f"{path.removesuffix(location.name)}{{{location.name}}}"
+    return reader.parquet(source).select(*schema.names)
 
 
 @dataclass(frozen=True)
@@ -34,9 +48,26 @@ class Progress:
     path: str
     interval: str | None = None
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
+        """Hand every batch to ``handle``: its new rows or, of an aggregation, the groups that it changed."""
+        spark = stream.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self.path).trigger(**trigger).start()
+        writer = stream.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", self.path)
+        unset = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+        with overridden(spark, unset):
+            return writer.trigger(**trigger).start()
+
+    def start_stored(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
+        """``start`` for a handler that reads its batch several times, or not at all when it is replayed.
+
+        Computing a batch is what updates the state, so each is computed just once, over the one before it.
+        """
+
+        def handle_stored(batch: DataFrame, batch_id: int) -> None:
+            batch.write.parquet(f"{self.path}/batch", mode="overwrite")
+            handle(stream.sparkSession.read.schema(batch.schema).parquet(f"{self.path}/batch"), batch_id)
+
+        return self.start(stream, handle_stored)
 
     def stream_id(self, spark: SparkSession) -> str:
         """The id that Spark gave the started stream. It lasts as long as the folder, however the path is spelled."""

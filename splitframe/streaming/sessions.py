@@ -1,4 +1,9 @@
-"""Session tables and the scoreboard, kept current from the live event log."""
+"""Session tables and the scoreboard, kept current from the live event log.
+
+Every job counts an event once, however often a rewrite of the log shows it again. Where a job must know whether
+something happened for the first time, it aggregates ``batch_time``: in a stream, ``current_timestamp`` is the
+same for all rows of a batch, and the same again when that batch is replayed.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,17 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from splitframe.distributed.skew import lookup_join
 from splitframe.errors import InputError
-from splitframe.functions.aggregates import any_true
 from splitframe.functions.labels import extract_duration, normalize_data_source
 from splitframe.functions.text import or_empty
 from splitframe.operators.conform import nulls_as_empty
+from splitframe.operators.idle_sessions import IDLE_SECONDS, SLOT_KEYS, join_slots, slot_totals, timed_events
 from splitframe.operators.inference import in_an_arm
-from splitframe.operators.sessions import identified, is_event
+from splitframe.operators.sessions import identified, is_event, outcome_flags
 from splitframe.plans.summaries import summary_store
 from splitframe.sources.storage import Location
+from splitframe.streaming.event_log import once_each
 from splitframe.streaming.keyed_table import KeyedTable
 from splitframe.streaming.runner import Progress
-from splitframe.streaming.totals import Measure, Totals, Update
 from splitframe.vocabulary import FIRST_KEY_ACTION, OUTCOME_EVENTS, SESSION_END, TASK_COMPLETED
 
 
@@ -25,9 +30,13 @@ def _start_day() -> Column:
     return F.substring("session_id", 1, 8)
 
 
-def _first_end(*details: Column) -> Measure:
-    """A session's first end event, as a struct of its position and ``details``."""
-    return Measure(F.min(F.when(is_event(SESSION_END), F.struct("log_seq", *details))), F.min)
+def _with_batch_time(stream: DataFrame) -> DataFrame:
+    return stream.withColumn("batch_time", F.current_timestamp())
+
+
+def _first_end(*details: str) -> Column:
+    """Aggregate: a session's first end event, as a struct of its position and ``details``."""
+    return F.min(F.when(is_event(SESSION_END), F.struct("log_seq", *details)))
 
 
 def session_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -42,53 +51,50 @@ def session_table(spark: SparkSession, path: str) -> KeyedTable:
 def upsert_sessions(events: DataFrame, output_path: str, progress: Progress) -> StreamingQuery:
     """Keep one row of metrics per session and run, ended or not, from events in any order."""
     table = session_table(events.sparkSession, output_path)
-    measures = {
-        **{flag: Measure(any_true(is_event(event)), F.bool_or) for flag, event in OUTCOME_EVENTS.items()},
-        "end": _first_end(extract_duration(F.col("event_value")).alias("session_duration")),
-        "num_events": Measure(F.count("*"), F.sum),
-        "last_log_seq": Measure(F.max("log_seq"), F.max),
-    }
+    duration = F.when(is_event(SESSION_END), extract_duration(F.col("event_value"))).alias("duration")
+    rows = nulls_as_empty(identified(events), "run_label").select(*table.keys, "log_seq", "event_name", duration)
+    totals = once_each(rows).groupBy(*table.keys).agg(
+        *outcome_flags(),
+        _first_end("duration")["duration"].alias("session_duration"),
+        F.count("*").alias("num_events"),
+        F.max("log_seq").alias("last_log_seq"),
+    )
 
-    def write(update: Update) -> None:
-        totals = update.keys.select(*table.keys, "total.*")
-        changed = totals.select(*table.keys, *OUTCOME_EVENTS, "end.session_duration", "num_events", "last_log_seq")
-        table.replace(progress, update.batch_id, changed.select(*table.keys), changed)
+    def write(changed: DataFrame, batch_id: int) -> None:
+        table.replace(progress, batch_id, changed.select(*table.keys), changed)
 
-    rows = nulls_as_empty(identified(events), "run_label").select(*table.keys, "log_seq", "event_name", "event_value")
-    return Totals(table.keys, _start_day(), measures).start(rows, progress, write)
+    return progress.start_stored(totals, write)
 
 
-def _require_log_order(update: Update, progress: Progress) -> None:
+def _require_log_order(changed: DataFrame, batch_id: int, progress: Progress) -> None:
     """Stop before a batch that goes back behind an earlier one, whose summaries it could contradict."""
-    marks = Location(update.rows.sparkSession, progress.path) / "last_positions"
-    finished = (marks / str(update.batch_id - 1)).read_text()
-    low, high = update.keys.agg(F.min("batch.first_seq"), F.max("batch.last_seq")).first()
+    marks = Location(changed.sparkSession, progress.path) / "last_positions"
+    finished = (marks / str(batch_id - 1)).read_text()
+    first_new = F.when(F.col("latest.batch_time") == F.col("batch_time"), -F.col("latest.negated_seq"))
+    low, high = changed.agg(F.min(first_new), F.max("last_seq")).first()
     if finished and low is not None and low <= int(finished):
         raise InputError(
             f"Events arrive out of log_seq order: {low} after {finished}. Deliver files in order, "
             "or start again with new progress and output folders and without a limit on files per batch."
         )
-    (marks / str(update.batch_id)).write_text((finished or "") if high is None else str(high))
+    (marks / str(batch_id)).write_text((finished or "") if high is None else str(high))
 
 
-def _newly_ended(update: Update) -> DataFrame:
+def _newly_ended(changed: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The summaries of the sessions whose first end event is in this batch."""
-    end = F.col("total.end.log_seq")
-    ended = update.keys.where(end == F.col("batch.end.log_seq"))
+    end = F.col("end.log_seq")
+    ended = changed.where(F.col("end.batch_time") == F.col("batch_time"))
 
     # Few sessions have rows after their end, and those rows can only be in this same batch.
-    overrun = ended.where(F.col("total.last_seq") > end).select("session_id", end.alias("end_seq"))
-    after_end = (
-        lookup_join(update.rows.select("session_id", "log_seq"), overrun, ["session_id"], "inner")
-        .groupBy("session_id")
-        .agg(F.count_if(F.col("log_seq") > F.col("end_seq")).alias("after_end"))
-    )
+    overrun = ended.where(F.col("last_seq") > end).select("session_id", end.alias("end_seq"))
+    surplus = lookup_join(arrivals, overrun, ["session_id"], "inner").where(F.col("log_seq") > F.col("end_seq"))
+    after_end = surplus.groupBy("session_id").agg(F.count_distinct("log_seq").alias("after_end"))
     return ended.join(after_end, "session_id", "left").select(
         "session_id",
         F.lit(None).alias("persona"),
-        "total.end.closing.*",
-        *(F.coalesce(F.col("total")[flag] < end, F.lit(False)).alias(flag) for flag in OUTCOME_EVENTS),
-        (F.col("total.n_events") - F.coalesce("after_end", F.lit(0))).alias("num_events"),
+        "end.closing.*",
+        *(F.coalesce(F.col(flag) < end, F.lit(False)).alias(flag) for flag in OUTCOME_EVENTS),
+        (F.col("n_events") - F.coalesce("after_end", F.lit(0))).alias("num_events"),
     )
 
 
@@ -99,10 +105,6 @@ def summarize_ended_sessions(events: DataFrame, output_path: str, progress: Prog
     if one does not. A session closes at its first end event, which gives its labels and duration;
     later rows are ignored.
     """
-
-    def first_position(event: str) -> Measure:
-        return Measure(F.min(F.when(is_event(event), F.col("log_seq"))), F.min)
-
     closing = F.struct(
         or_empty(F.col("variant")).alias("variant"),
         or_empty(F.col("run_label")).alias("run_label"),
@@ -112,20 +114,56 @@ def summarize_ended_sessions(events: DataFrame, output_path: str, progress: Prog
     rows = identified(events).select(
         "session_id", "log_seq", "event_name", F.when(is_event(SESSION_END), closing).alias("closing")
     )
-    measures = {
-        "n_events": Measure(F.count("*"), F.sum),
-        "first_seq": Measure(F.min("log_seq"), F.min),
-        "last_seq": Measure(F.max("log_seq"), F.max),
-        "end": _first_end(F.col("closing")),
-        **{flag: first_position(event) for flag, event in OUTCOME_EVENTS.items()},
-    }
+    totals = _with_batch_time(once_each(rows)).groupBy("session_id").agg(
+        F.count("*").alias("n_events"),
+        F.max("log_seq").alias("last_seq"),
+        F.max(F.struct("batch_time", (-F.col("log_seq")).alias("negated_seq"))).alias("latest"),
+        _first_end("batch_time", "closing").alias("end"),
+        *(F.min(F.when(is_event(event), F.col("log_seq"))).alias(flag) for flag, event in OUTCOME_EVENTS.items()),
+    )
     store = summary_store(events.sparkSession, output_path)
 
-    def append(update: Update) -> None:
-        _require_log_order(update, progress)
-        store.append(_newly_ended(update), progress.delivery_name(store.spark, update.batch_id))
+    def append(batch: DataFrame, batch_id: int) -> None:
+        changed, arrivals = batch.where("log_seq is null"), batch.select("session_id", "log_seq").dropna()
+        _require_log_order(changed, batch_id, progress)
+        store.append(_newly_ended(changed, arrivals), progress.delivery_name(store.spark, batch_id))
+
+    # A count cannot stop at an end that is not known yet, so each batch's own positions travel beside the totals.
+    both = _with_batch_time(totals).unionByName(rows.select("session_id", "log_seq"), allowMissingColumns=True)
+    return progress.start_stored(both, append)
+
+
+def idle_summary_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that ``summarize_idle_sessions`` keeps."""
+    schema = (
+        "session_id string, started_at timestamp_ntz, last_seen_at timestamp_ntz, has_end boolean, variant string, "
+        "run_label string, data_source string, first_key_action_taken boolean, task_completed boolean, "
+        "session_duration double, num_events bigint"
+    )
+    return KeyedTable(spark, path, schema, ["session_id", "started_at"], _start_day())
+
+
+def summarize_idle_sessions(
+    events: DataFrame, output_path: str, progress: Progress, idle_seconds: int = IDLE_SECONDS
+) -> StreamingQuery:
+    """Keep a summary of every session, ended or not, cut into stretches wherever it falls idle.
+
+    The rows are those of ``summarize_stretches``, for events in any order: a late one that changes a stretch or
+    bridges two replaces their summaries. The gap belongs to the progress folder and cannot change later.
+    """
+    spark = events.sparkSession
+    totals = slot_totals(once_each(timed_events(events)), idle_seconds)
+    if not (Location(spark, progress.path) / "idle_seconds").claim(str(idle_seconds)):
+        raise InputError("This stream was started with another idle gap; a new gap needs new progress and output.")
+    table = idle_summary_table(spark, output_path)
+    slots = KeyedTable(spark, f"{progress.path}/slots", totals.schema.toNullable().toDDL(), SLOT_KEYS, _start_day())
 
-    return Totals(["session_id"], _start_day(), measures).start(rows, progress, append)
+    def write(changed: DataFrame, batch_id: int) -> None:
+        slots.replace(progress, batch_id, changed.select(*SLOT_KEYS), changed)
+        touched = changed.select("session_id")
+        table.replace(progress, batch_id, touched, join_slots(slots.matching(touched), idle_seconds))
+
+    return progress.start_stored(totals, write)
 
 
 def scoreboard_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -142,25 +180,29 @@ def keep_scoreboard(events: DataFrame, output_path: str, progress: Progress) ->
     """Keep exact session counts and outcome rates per run and arm, refreshed after each batch."""
     table = scoreboard_table(events.sparkSession, output_path)
     milestones = (FIRST_KEY_ACTION, TASK_COMPLETED)
-    tallies = {"sessions": F.count("*"), **{name: F.count_if(is_event(name)) for name in milestones}}
+    counters = {"n_sessions": F.lit(True), **{f"n_{name}": is_event(name) for name in milestones}}
 
-    def first_seen(tally: str) -> Column:
-        """Whether all of a session's rows of one kind, and at least one, are in this batch."""
-        return (F.col("batch")[tally] > 0) & (F.col("batch")[tally] == F.col("total")[tally])
+    def only_batch(counted: Column) -> Column:
+        """Aggregate: the time of the batch that brought all of a session's rows of one kind, if one batch did."""
+        times = F.when(counted, F.col("batch_time"))
+        return F.when(F.min(times) == F.max(times), F.min(times))
 
-    def refresh(update: Update) -> None:
-        gains = update.keys.select(
-            *table.keys,
-            *(first_seen(tally).cast("bigint").alias(f"n_{tally}") for tally in tallies),
-            F.col("batch.sessions").alias("n_events"),
+    keys = [*table.keys, "session_id"]
+    rows = nulls_as_empty(identified(events).where(in_an_arm()), "run_label").select(*keys, "log_seq", "event_name")
+    # Beside its sessions, each run and arm has one group without a session, which counts all its events.
+    totals = _with_batch_time(once_each(rows)).groupingSets([keys, table.keys], *keys).agg(
+        *(only_batch(counted).alias(name) for name, counted in counters.items()), F.count("*").alias("n_events")
+    )
+
+    def refresh(changed: DataFrame, batch_id: int) -> None:
+        is_session = F.col("session_id").isNotNull()
+        gains = {name: (is_session & F.col(name).eqNullSafe(F.col("batch_time"))).cast("bigint") for name in counters}
+        news = changed.withColumns(gains | {"n_events": F.when(~is_session, F.col("n_events"))})
+        touched = changed.where(~is_session).select(*table.keys)
+        summed = table.matching(touched).unionByName(news, allowMissingColumns=True).groupBy(*table.keys).agg(
+            *(F.sum(name).alias(name) for name in counters), F.max("n_events").alias("n_events")
         )
-        standing = table.read().join(gains, list(table.keys), "left_semi").select(*gains.columns)
-        counters = gains.drop(*table.keys).columns
-        totals = gains.union(standing).groupBy(*table.keys).agg(*(F.sum(n).alias(n) for n in counters))
         rates = {f"{name}_rate": F.col(f"n_{name}") / F.col("n_sessions") for name in milestones}
-        table.replace(progress, update.batch_id, gains.select(*table.keys).distinct(), totals.withColumns(rates))
+        table.replace(progress, batch_id, touched, summed.withColumns(rates))
 
-    keys = [*table.keys, "session_id"]
-    rows = nulls_as_empty(identified(events).where(in_an_arm()), "run_label").select(*keys, "event_name")
-    measures = {name: Measure(tally, F.sum) for name, tally in tallies.items()}
-    return Totals(keys, _start_day(), measures).start(rows, progress, refresh)
+    return progress.start_stored(_with_batch_time(totals), refresh)

@@ -10,12 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from splitframe.distributed.skew import lookup_join
 from splitframe.functions.dates import seconds_between
-from splitframe.functions.logic import any_of
 from splitframe.operators.heartbeats import heartbeats
 from splitframe.operators.milestones import earliest, is_action, last_of_all
 from splitframe.streaming.keyed_table import KeyedTable
 from splitframe.streaming.runner import Progress
-from splitframe.streaming.totals import Measure, Totals, Update
 from splitframe.vocabulary import (
     DISCONNECT,
     FIRST_KEY_ACTION,
@@ -32,7 +30,8 @@ _LOGGED_ACTIONS = (LANDING_VIEW, *KEY_ACTIONS)
 
 
 def _named(actions: DataFrame, names: tuple[str, ...]) -> DataFrame:
-    return actions.where(is_action(*names)).select("visit_id", "action_id", "action_name", "acted_at")
+    identified = actions.dropna(subset="visit_id")
+    return identified.where(is_action(*names)).select("visit_id", "action_id", "action_name", "acted_at")
 
 
 def _id_range(changed: DataFrame) -> Column:
@@ -46,21 +45,14 @@ def _neighbourhood() -> Column:
     return F.shiftright("visit_id", 20)
 
 
-def _per_visit(minima: dict[str, Column]) -> Totals:
-    return Totals(["visit_id"], _neighbourhood(), {name: Measure(least, F.min) for name, least in minima.items()})
-
-
-def _first_key_actions(*details: str) -> dict[str, Column]:
-    return {name: earliest((name,), *details) for name in KEY_ACTIONS}
+def _first_key_actions(*details: str) -> list[Column]:
+    """Aggregates: a visit's first key action of each kind. Like all minima, they are blind to repeats."""
+    return [earliest((name,), *details).alias(name) for name in KEY_ACTIONS]
 
 
 def _milestone_causes() -> dict[str, Column]:
-    """The action behind each milestone, from the totals of ``_first_key_actions``."""
-    firsts = F.col("total")
-    return {
-        FIRST_KEY_ACTION: F.least(*(firsts[name] for name in KEY_ACTIONS)),
-        TASK_COMPLETED: last_of_all([firsts[name] for name in TASK_STEPS]),
-    }
+    """The action behind each milestone, from the columns of ``_first_key_actions``."""
+    return {FIRST_KEY_ACTION: F.least(*KEY_ACTIONS), TASK_COMPLETED: last_of_all([F.col(name) for name in TASK_STEPS])}
 
 
 def _openings(spark: SparkSession, visits_path: str) -> DataFrame:
@@ -78,16 +70,14 @@ def track_milestones(actions: DataFrame, output_path: str, progress: Progress) -
     """Keep each visit's first key action and task completion, each once, with its cause."""
     table = milestone_table(actions.sparkSession, output_path)
 
-    def write(update: Update) -> None:
-        # A milestone can move only when a visit's first action of some kind arrives.
-        moved = update.keys.where(any_of(F.col("total")[name] == F.col("batch")[name] for name in KEY_ACTIONS))
+    def write(changed: DataFrame, batch_id: int) -> None:
         causes = _milestone_causes()
-        reached = moved.withColumns(causes).unpivot("visit_id", list(causes), "milestone", "cause")
+        reached = changed.withColumns(causes).unpivot("visit_id", list(causes), "milestone", "cause")
         milestones = reached.dropna(subset="cause").select("visit_id", "milestone", "cause.*")
-        table.replace(progress, update.batch_id, moved.select("visit_id"), milestones)
+        table.replace(progress, batch_id, changed.select("visit_id"), milestones)
 
-    totals = _per_visit(_first_key_actions("acted_at", "action_name"))
-    return totals.start(_named(actions, KEY_ACTIONS), progress, write)
+    firsts = _named(actions, KEY_ACTIONS).groupBy("visit_id").agg(*_first_key_actions("acted_at", "action_name"))
+    return progress.start_stored(firsts, write)
 
 
 def heartbeat_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -106,14 +96,13 @@ def emit_heartbeats(
     spark = actions.sparkSession
     table = heartbeat_table(spark, output_path)
 
-    def write(update: Update) -> None:
-        stopped = update.keys.where(F.col("total.stop") == F.col("batch.stop"))
-        openings = _openings(spark, visits_path).where(_id_range(stopped))
-        spans = stopped.join(openings, "visit_id")
-        beats = heartbeats(spans, "visit_id", F.col("opened_at"), F.col("total.stop.acted_at"))
-        table.replace(progress, update.batch_id, stopped.select("visit_id"), beats)
+    def write(stopped: DataFrame, batch_id: int) -> None:
+        spans = stopped.join(_openings(spark, visits_path).where(_id_range(stopped)), "visit_id")
+        beats = heartbeats(spans, "visit_id", F.col("opened_at"), F.col("stop.acted_at"))
+        table.replace(progress, batch_id, stopped.select("visit_id"), beats)
 
-    return _per_visit({"stop": earliest(_STOPS, "acted_at")}).start(_named(actions, _STOPS), progress, write)
+    stops = _named(actions, _STOPS).groupBy("visit_id").agg(earliest(_STOPS, "acted_at").alias("stop"))
+    return progress.start_stored(stops, write)
 
 
 def exit_summary_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -126,7 +115,7 @@ def exit_summary_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def _exit_summaries(exited: DataFrame, openings: DataFrame, logged: DataFrame) -> DataFrame:
-    exit_id = F.col("total.exit.action_id")
+    exit_id = F.col("exit.action_id")
     n_logged = (
         lookup_join(logged, exited.select("visit_id", exit_id.alias("exit_id")), ["visit_id"], "inner")
         .groupBy("visit_id")
@@ -139,10 +128,10 @@ def _exit_summaries(exited: DataFrame, openings: DataFrame, logged: DataFrame) -
     }
     # The start event, the logged actions, and one event for each milestone.
     num_events = 1 + F.coalesce("n_logged", F.lit(0)) + sum(flag.cast("int") for flag in flags.values())
-    length = seconds_between(F.col("opened_at"), F.col("total.exit.acted_at"))
+    length = seconds_between(F.col("opened_at"), F.col("exit.acted_at"))
     return exited.join(openings, "visit_id").join(n_logged, "visit_id", "left").select(
         "visit_id",
-        F.col("total.exit.action_name").alias("exit_reason"),
+        F.col("exit.action_name").alias("exit_reason"),
         F.floor(length + F.lit(0.5).cast("decimal(1,1)")).cast("bigint").alias("session_duration_seconds"),
         *(flag.alias(outcome) for outcome, flag in flags.items()),
         num_events.alias("num_events"),
@@ -162,15 +151,14 @@ def summarize_exits(
     schema = "visit_id bigint, action_id bigint"
     seen = KeyedTable(spark, f"{progress.path}/logged_actions", schema, ["visit_id", "action_id"], _neighbourhood())
 
-    def write(update: Update) -> None:
-        logged = update.rows.where(is_action(*_LOGGED_ACTIONS)).select(*seen.keys).distinct()
-        seen.replace(progress, update.batch_id, logged, logged)
-        changed = update.keys.where(F.col("batch.first_id") <= F.col("total.exit.action_id"))
-        nearby = _id_range(changed)
-        openings = _openings(spark, visits_path).where(nearby)
-        summaries = _exit_summaries(changed, openings, seen.read().where(nearby))
-        table.replace(progress, update.batch_id, changed.select("visit_id"), summaries)
-
-    minima = {"first_id": F.min("action_id"), "exit": earliest(PAGE_EXITS, "acted_at", "action_name")}
-    totals = _per_visit(minima | _first_key_actions())
-    return totals.start(_named(actions, _LOGGED_ACTIONS + PAGE_EXITS), progress, write)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        logged = batch.select(*seen.keys).dropna().distinct()
+        seen.replace(progress, batch_id, logged, logged)
+        exited = batch.dropna(subset="exit").drop("action_id")
+        openings, visit_ids = _openings(spark, visits_path).where(_id_range(exited)), exited.select("visit_id")
+        table.replace(progress, batch_id, visit_ids, _exit_summaries(exited, openings, seen.near(visit_ids)))
+
+    aggregates = earliest(PAGE_EXITS, "acted_at", "action_name").alias("exit"), *_first_key_actions()
+    firsts = _named(actions, _LOGGED_ACTIONS + PAGE_EXITS).groupBy("visit_id").agg(*aggregates)
+    arrivals = _named(actions, _LOGGED_ACTIONS).select(*seen.keys)
+    return progress.start_stored(firsts.unionByName(arrivals, allowMissingColumns=True), write)

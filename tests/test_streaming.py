@@ -2,18 +2,22 @@
 
 import itertools
 import os
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from splitframe import schemas
+from splitframe.errors import InputError
 from splitframe.operators.heartbeats import heartbeats
+from splitframe.operators.idle_sessions import summarize_stretches
 from splitframe.plans.event_log import append_events, log_store, prune_event_log, repair_event_log
-from splitframe.plans.summaries import summary_store
+from splitframe.plans.summaries import merge_session_summaries, summary_store
 from splitframe.queries import streams_sql
 from splitframe.queries.inputs import load, table_path
-from splitframe.streaming import event_log, sessions, totals, visits
+from splitframe.session import BUCKETS_PER_DAY
+from splitframe.streaming import event_log, sessions, visits
 from splitframe.streaming.runner import Progress, read_stream
 from tests.compare import assert_matches_sql, assert_same_rows, rows, values
 from tests.study import VISITS_SCHEMA, action, at, enrolled, event
@@ -39,7 +43,8 @@ class Feed:
 
     def _run(self, schema):
         stream = read_stream(self.spark, str(self.folder / "inbox"), schema)
-        self.job(stream, *self.stored_inputs, self.output, Progress(str(self.folder / "progress"))).awaitTermination()
+        self.query = self.job(stream, *self.stored_inputs, self.output, Progress(str(self.folder / "progress")))
+        self.query.awaitTermination()
 
 
 def scattered(df):
@@ -54,7 +59,7 @@ def consecutive(log):
 
 @pytest.fixture(autouse=True)
 def few_state_partitions(configure):
-    configure({"spark.sql.shuffle.partitions": 2})
+    configure({"spark.sql.shuffle.partitions": 2, BUCKETS_PER_DAY.key: 2})
 
 
 @pytest.fixture
@@ -69,8 +74,9 @@ def opened(table, tmp_path) -> str:
         (event_log.ingest_event_log, log_store, scattered, streams_sql.STREAM_EVENT_LOG),
         (sessions.summarize_ended_sessions, summary_store, consecutive, streams_sql.STREAM_SESSION_SUMMARY),
         (sessions.keep_scoreboard, sessions.scoreboard_table, scattered, streams_sql.STREAM_VARIANT_SCOREBOARD),
+        (sessions.summarize_idle_sessions, sessions.idle_summary_table, scattered, streams_sql.STREAM_IDLE_SUMMARIES),
     ],
-    ids=["log", "summaries", "scoreboard"],
+    ids=["log", "summaries", "scoreboard", "idle"],
 )
 def test_batches_of_events_do_not_change_the_result(spark, data_dir, tmp_path, job, result, split, sql):
     feed = Feed(spark, tmp_path, job)
@@ -119,33 +125,64 @@ def test_late_events_update_only_their_own_session(spark, table, tmp_path):
     assert len(earlier_files & set(spark.read.parquet(feed.output).inputFiles())) == 1
 
 
-def test_old_sessions_cost_a_batch_nothing_and_their_late_rows_still_count(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(totals, "MAX_PARTS", 2)
-    counted, queries = {}, []
-
-    def count_rows(rows, _, progress):
-        def record(update):
-            counted[update.batch_id] = dict(update.keys.select("key", "total.n").collect())
-
-        counts = totals.Totals(["key"], F.col("key"), {"n": totals.Measure(F.count("*"), F.sum)})
-        queries.append(counts.start(rows, progress, record))
-        return queries[-1]
-
-    feed, stored = Feed(spark, tmp_path, count_rows), tmp_path / "progress" / "totals"
-    feed.deliver(table("key string", ["old", "old", None]))
-    old_files = {path: path.read_bytes() for path in stored.rglob("*.parquet")}
-    # Spoiled on purpose: a batch that opened the old key's bucket would fail.
-    for path in old_files:
-        path.write_text("spoiled")
-    for number in range(5):
-        feed.deliver(table("key string", ["new"]), then_replay=number in (1, 2))
-    for path, content in old_files.items():
-        path.write_bytes(content)
-    feed.deliver(table("key string", ["old", "new"]))
-
-    assert list(counted.values()) == [{"old": 2}, *({"new": n} for n in range(1, 6)), {"old": 3, "new": 6}]
-    assert max(len(list(bucket.glob("part=*"))) for bucket in stored.glob("bucket=*")) == 3
-    assert not any(query.lastProgress.stateOperators for query in queries)
+def test_a_row_that_is_years_late_counts_and_rewrites_a_fraction_of_its_day(spark, table, tmp_path, configure):
+    configure({BUCKETS_PER_DAY.key: 8})
+    feed = Feed(spark, tmp_path, sessions.upsert_sessions)
+    one_day = [event(10 + number, f"20250901-{number}", "x") for number in range(400)]
+    feed.deliver(table(schemas.EVENT_LOG, [*one_day, event(10**8, "20281101-0", "x")]))
+    earlier_files = set(spark.read.parquet(feed.output).inputFiles())
+    # The table keeps the layout that it was created with.
+    configure({BUCKETS_PER_DAY.key: 3})
+    feed.deliver(table(schemas.EVENT_LOG, [event(1, "20250901-7", "task_completed")]))
+
+    stored = spark.read.parquet(feed.output)
+    assert rows(stored.where("num_events > 1").drop("bucket")) == [("20250901-7", "full", False, True, None, 2, 17)]
+    assert stored.count() == 401 and spark.read.parquet(*set(stored.inputFiles()) - earlier_files).count() < 100
+    states = feed.query.lastProgress.stateOperators
+    assert [state.numRowsUpdated for state in states] == [1, 1]
+    assert all("rocksdbCommitFlushLatency" in state.customMetrics for state in states)
+
+
+def timed(seq, seconds, name="x", value=None, session="s", **labels):
+    row = event(seq, session, name, value, **labels)
+    return *row[:4], None if seconds is None else at(seconds), *row[5:]
+
+
+def test_stretches_are_cut_only_by_more_than_the_idle_gap(table):
+    log = [
+        timed(1, 0, "first_key_action", variant="B", source=" Real"),
+        timed(3, 60, variant="", run=None, source=None),
+        timed(2, 120, run="pilot", variant=None, source=""),
+        timed(5, 180.000001, "session_end", "duration_seconds=9"),
+        timed(4, 200, "session_end", "duration_seconds=7.5"),
+        timed(6, 1000, "session_end", "unreadable", variant=None),
+        timed(7, None, "task_completed"),
+        timed(8, 0, session=""),
+    ]
+    expected = [
+        ("s", at(0), at(120), False, "B", "pilot", "real_user", True, False, 120.0, 3),
+        ("s", at(180.000001), at(200), True, "A", "full", "simulated", False, False, 7.5, 2),
+        ("s", at(1000), at(1000), True, "", "full", "simulated", False, False, None, 1),
+        ("s", None, None, False, "A", "full", "simulated", False, True, None, 1),
+    ]
+    assert_same_rows(summarize_stretches(table(schemas.EVENT_LOG, log), idle_seconds=60), expected)
+
+
+def test_a_late_event_joins_two_stored_stretches(spark, table, tmp_path):
+    def stored():
+        return sorted(rows(spark.read.parquet(feed.output).select("started_at", "session_duration", "num_events")))
+
+    feed = Feed(spark, tmp_path, partial(sessions.summarize_idle_sessions, idle_seconds=60))
+    feed.deliver(table(schemas.EVENT_LOG, [timed(2, 10), timed(3, 20), timed(5, 130), timed(6, 900)]))
+    assert stored() == [(at(10), 10, 2), (at(130), 0, 1), (at(900), 0, 1)]
+    feed.deliver(table(schemas.EVENT_LOG, [timed(4, 75), timed(1, 0), timed(3, 20)]), then_replay=True)
+    assert stored() == [(at(0), 130, 5), (at(900), 0, 1)]
+
+    merged = merge_session_summaries(spark, str(tmp_path / "absent"), feed.output, str(tmp_path / "merged")).table
+    labels = ("s", "A", None, "full", "real_user", False, False)
+    assert_same_rows(merged, [(*labels, 130.0, 5), (*labels, 0.0, 1)])
+    with pytest.raises(InputError, match="another idle gap"):
+        Feed(spark, tmp_path, sessions.summarize_idle_sessions).deliver(table(schemas.EVENT_LOG, []))
 
 
 def test_a_late_stop_withdraws_or_adds_beats(spark, table, tmp_path, opened):
