@@ -12,18 +12,20 @@ from pyspark.sql import SparkSession
 from splitframe import schemas
 from splitframe.errors import InputError
 from splitframe.functions.draws import DEFAULT_SEED
+from splitframe.operators.idle_sessions import IDLE_SECONDS
 from splitframe.plans import analytics_export, event_log, experiment, manifest, migration, summaries, uploads
 from splitframe.plans.cleaning import CleaningOptions
 from splitframe.plans.exploration import Chart, RowFilter, explore
 from splitframe.plans.loading import load_table
 from splitframe.plans.preparation import prepare_dataset
 from splitframe.plans.recipe import step_from
-from splitframe.plans.study import Study
+from splitframe.plans.study import Arrivals, Study, resume_legacy_study
 from splitframe.session import build_session
 from splitframe.sources.csv_tables import write_csv
+from splitframe.sources.log_store import read_events
 from splitframe.sources.tables import read_table
 from splitframe.streaming import sessions, visits
-from splitframe.streaming.event_log import ingest_event_log
+from splitframe.streaming.event_log import follow_log, ingest_event_log, read_new_events
 from splitframe.streaming.runner import Progress, read_stream
 from splitframe.vocabulary import IMPUTED_USERS, MAIN_RUN, PUBLIC_RUN
 
@@ -83,7 +85,9 @@ _ARGUMENTS = {
     "--delivery": {"help": "a name for this append, which makes it safe to repeat"},
     "--interval": {"help": 'keep running and look for input this often, such as "30 seconds"'},
     "--files-per-batch": {"type": int},
+    "--idle-seconds": {"type": int, "default": IDLE_SECONDS, "help": "the longest pause within one stretch"},
 }
+_STUDY_ARGUMENTS = ("store", "--enrolments", "--batch-events", "--live-events", "--delivery", "--reset")
 _STREAM_ARGUMENTS = ("output", "progress", "--interval", "--files-per-batch")
 
 
@@ -153,13 +157,13 @@ def _write_session_log(spark: SparkSession, args: Namespace) -> Report:
 
 @_command("prune-event-log", "log", "manifest")
 def _prune_event_log(spark: SparkSession, args: Namespace) -> Report:
-    """Rewrite the log without the runs that the manifest does not list."""
+    """Remove the runs that the manifest does not list from the log."""
     return {"rows": event_log.prune_event_log(spark, args.log, args.manifest).count()}
 
 
 @_command("repair-event-log", "log")
 def _repair_event_log(spark: SparkSession, args: Namespace) -> Report:
-    """Rewrite the log with an end event for every session that lacks one."""
+    """Add an end event to the log for every session that lacks one."""
     return {"rows": event_log.repair_event_log(spark, args.log).count()}
 
 
@@ -193,12 +197,12 @@ def _append_manifest_rows(spark: SparkSession, args: Namespace) -> Report:
 @_command("append-events", "input", "log", "--delivery", "--extra-sources")
 def _append_events(spark: SparkSession, args: Namespace) -> Report:
     """Append a batch of events to the stored log of their source."""
-    events = read_table(spark, args.input, "log_seq", infer_types=False)
+    events = read_events(spark, args.input)
     event_log.append_events(events, args.log, args.delivery, extra_sources=args.extra_sources)
     return {"events": events.count()}
 
 
-@_command("record-study", "store", "--enrolments", "--batch-events", "--live-events", "--delivery", "--reset")
+@_command("record-study", *_STUDY_ARGUMENTS)
 def _record_study(spark: SparkSession, args: Namespace) -> Report:
     """Take enrolments and events into a study's stores, rebuild its summaries, prune its log and report its runs."""
     study = Study(spark, args.store)
@@ -207,12 +211,25 @@ def _record_study(spark: SparkSession, args: Namespace) -> Report:
     if args.enrolments:
         study.enroll(read_table(spark, args.enrolments, infer_types=False))
     if args.batch_events:
-        study.take_batch(read_table(spark, args.batch_events, "log_seq", infer_types=False), args.delivery)
+        study.take_batch(read_events(spark, args.batch_events), args.delivery)
     if args.live_events:
         study.take_live(args.live_events)
     return {"runs": [row.asDict() for row in study.settle().orderBy("run_label", "variant").collect()]}
 
 
+@_command("resume-legacy-study", "legacy", *_STUDY_ARGUMENTS, "--summaries", "--packed")
+def _resume_legacy_study(spark: SparkSession, args: Namespace) -> Report:
+    """Migrate a study's old files, take new rows into the same stores, prune its log and follow it throughout."""
+    arrivals = Arrivals(args.enrolments, args.summaries, args.batch_events, args.live_events, args.delivery)
+    return resume_legacy_study(Study(spark, args.store), args.legacy, arrivals, args.packed, args.reset).report()
+
+
+@_command("read-new-events", "log", "output", "progress")
+def _read_new_events(spark: SparkSession, args: Namespace) -> Report:
+    """Take the events that a log has gained since the last read."""
+    return {"events": read_new_events(spark, args.log, args.output, args.progress).count()}
+
+
 @_command("append-session-summaries", "input", "store", "--delivery", "--extra-sources")
 def _append_session_summaries(spark: SparkSession, args: Namespace) -> Report:
     """Append arriving summaries to the stored table of their source."""
@@ -253,20 +270,25 @@ def _analyze_real_users(spark: SparkSession, args: Namespace) -> Report:
     return {"tests": [row.asDict() for row in experiment.rounded(tests).collect()]}
 
 
-def _stream_command(name: str, start: Callable, source: str, *stored_inputs: str) -> None:
-    schema = {"events": schemas.EVENT_LOG, "actions": schemas.ACTIONS}[source]
+def _stream_command(name: str, start: Callable, source: str, *stored_inputs: str, options: Sequence[str] = ()) -> None:
+    flags = (f"--{option.replace('_', '-')}" for option in options)
 
-    @_command(name, source, *stored_inputs, *_STREAM_ARGUMENTS, described_by=start)
+    @_command(name, source, *stored_inputs, *_STREAM_ARGUMENTS, *flags, described_by=start)
     def run(spark: SparkSession, args: Namespace) -> Report:
-        stream = read_stream(spark, getattr(args, source), schema, args.files_per_batch)
+        progress = Progress(args.progress, args.interval)
+        if source == "events":
+            stream = follow_log(spark, args.events, progress, args.files_per_batch)
+        else:
+            stream = read_stream(spark, args.actions, schemas.ACTIONS, args.files_per_batch)
         paths = (getattr(args, argument) for argument in (*stored_inputs, "output"))
-        query = start(stream, *paths, Progress(args.progress, args.interval))
+        query = start(stream, *paths, progress, **{option: getattr(args, option) for option in options})
         query.awaitTermination()
         return {"output": args.output, "last_batch": query.lastProgress and query.lastProgress.batchId}
 
 
 _stream_command("stream-event-log", ingest_event_log, "events")
 _stream_command("stream-session-summary", sessions.summarize_ended_sessions, "events")
+_stream_command("stream-idle-summaries", sessions.summarize_idle_sessions, "events", options=["idle_seconds"])
 _stream_command("stream-summary-upsert", sessions.upsert_sessions, "events")
 _stream_command("stream-variant-scoreboard", sessions.keep_scoreboard, "events")
 _stream_command("stream-milestones", visits.track_milestones, "actions")

@@ -1,19 +1,27 @@
 """A study's bookkeeping: its log, manifest and summaries, kept together in one folder."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitframe import schemas
+from splitframe.distributed.workers import run_together
+from splitframe.errors import InputError
+from splitframe.functions.text import or_empty
 from splitframe.operators.conform import nulls_as_empty
 from splitframe.plans.event_log import append_events, log_store, prune_event_log
-from splitframe.plans.manifest import append_manifest_rows, reset_manifest
-from splitframe.plans.summaries import build_session_summary
+from splitframe.plans.manifest import append_manifest_rows, read_manifest, reset_manifest
+from splitframe.plans.migration import EVENT_LOG, MANIFEST, SESSION_SUMMARY, Migration, migrate_legacy_files
+from splitframe.plans.summaries import append_session_summaries, build_session_summary, summary_store
 from splitframe.session import small_table
 from splitframe.sources.csv_tables import write_csv
+from splitframe.sources.log_store import read_events
 from splitframe.sources.storage import Location
-from splitframe.streaming.event_log import ingest_event_log
+from splitframe.sources.tables import read_table
+from splitframe.streaming.event_log import ingest_event_log, read_new_events, taken_events
 from splitframe.streaming.runner import Progress, read_stream
 
 
@@ -30,6 +38,21 @@ def run_report(log: DataFrame, summaries: DataFrame) -> DataFrame:
     return enrolled.join(logged, keys, "full").fillna(0)
 
 
+def session_report(manifest: DataFrame, summaries: DataFrame, log: DataFrame, taken: DataFrame) -> DataFrame:
+    """Per session and run: its rows in each store, its rows that a reader has ``taken``, and its last event."""
+    keys = ["session_id", "run_label"]
+    tables = {"n_enrolments": manifest, "n_summaries": summaries, "n_log_events": log, "n_read": taken}
+    last_event = F.max(F.struct("log_seq", "event_name")).alias("last_event")
+    tallies = (
+        nulls_as_empty(table, *keys).groupBy(*keys).agg(F.count("*").alias(name), *[last_event] * (table is log))
+        for name, table in tables.items()
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies).groupBy(*keys).agg(
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in tables),
+        or_empty(F.max("last_event")["event_name"]).alias("last_event_name"),
+    )
+
+
 @dataclass(frozen=True)
 class Study:
     """The stores in a folder, under the names that ``analyze_experiment`` reads. Absent ones are created."""
@@ -49,16 +72,48 @@ class Study:
     def summary_path(self) -> str:
         return f"{self.folder}/session_summary"
 
+    @property
+    def collected_path(self) -> str:
+        return f"{self.folder}/collected_summaries"
+
     def reset(self) -> None:
-        """Leave all three stores empty, with their schemas. Live events taken earlier are not taken again."""
+        """Leave the stores empty, with their schemas, and forget what was taken in and read, so all can come anew."""
+        # The progress goes first: a stop in between must not leave an empty log that passes over its inbox.
+        Location(self.spark, self._intake.path).set_aside()
         log_store(self.spark, self.log_path).reset()
         reset_manifest(self.spark, self.manifest_path)
         write_csv(small_table(self.spark, [], schemas.SESSION_SUMMARY), self.summary_path)
+        if Location(self.spark, self.collected_path).exists():
+            summary_store(self.spark, self.collected_path).reset()
+
+    def migrate(self, legacy_path: str, packed: bool = False) -> dict[str, Migration]:
+        """Fill the absent stores from old files: a packed table with a ``table_kind``, or a folder for each kind."""
+        targets = {EVENT_LOG: self.log_path, SESSION_SUMMARY: self.collected_path, MANIFEST: self.manifest_path}
+        legacy = Location(self.spark, legacy_path).require()
+        sources = {kind: legacy if packed else legacy / kind for kind in targets}
+        jobs = {
+            kind: partial(migrate_legacy_files, self.spark, kind, source.path, targets[kind], packed)
+            for kind, source in sources.items()
+            if source.exists()
+        }
+        if not jobs:
+            raise InputError(f"{legacy_path} has none of the folders {list(targets)}.")
+        return dict(zip(jobs, run_together(self.spark, *jobs.values())))
+
+    def create(self) -> None:
+        """Make the log and the manifest if they are absent."""
+        log_store(self.spark, self.log_path).create()
+        if not Location(self.spark, self.manifest_path).exists():
+            self.enroll(small_table(self.spark, [], schemas.MANIFEST))
 
     def enroll(self, sessions: DataFrame) -> None:
         """Append sessions to the manifest."""
         append_manifest_rows(sessions, self.manifest_path)
 
+    def take_summaries(self, arriving: DataFrame, delivery: str | None = None) -> None:
+        """Append summaries from elsewhere to the collected ones."""
+        append_session_summaries(arriving, self.collected_path, delivery)
+
     def take_batch(self, events: DataFrame, delivery: str | None = None) -> None:
         """Append events to the log."""
         append_events(events, self.log_path, delivery)
@@ -66,12 +121,93 @@ class Study:
     def take_live(self, inbox: str) -> None:
         """Stream into the log whatever has reached a folder since the last time, and stop."""
         events = read_stream(self.spark, inbox, schemas.EVENT_LOG)
-        ingest_event_log(events, self.log_path, Progress(f"{self.folder}/progress")).awaitTermination()
+        ingest_event_log(events, self.log_path, self._intake).awaitTermination()
+
+    def read_new(self) -> DataFrame:
+        """Let the study's reader take the events that it has not had yet."""
+        return read_new_events(self.spark, self.log_path, self._taken_path, f"{self.folder}/reader/progress")
+
+    def prune(self) -> DataFrame:
+        """Remove the runs that nobody is enrolled in from the log."""
+        return prune_event_log(self.spark, self.log_path, self.manifest_path)
 
     def settle(self) -> DataFrame:
         """Rebuild the summaries, prune the log to the enrolled runs, and give the ``run_report``."""
-        log_store(self.spark, self.log_path).create()
-        if not Location(self.spark, self.manifest_path).exists():
-            self.enroll(small_table(self.spark, [], schemas.MANIFEST))
+        self.create()
         summaries = build_session_summary(self.spark, self.log_path, self.manifest_path, self.summary_path)
-        return run_report(prune_event_log(self.spark, self.log_path, self.manifest_path), summaries.table)
+        return run_report(self.prune(), summaries.table)
+
+    def sessions(self) -> DataFrame:
+        """The ``session_report`` of the manifest, the collected summaries, the log and the study's reader."""
+        return session_report(
+            read_manifest(self.spark, self.manifest_path),
+            summary_store(self.spark, self.collected_path).read(),
+            log_store(self.spark, self.log_path).read(),
+            taken_events(self.spark, self.log_path, self._taken_path),
+        )
+
+    @property
+    def _intake(self) -> Progress:
+        return Progress(f"{self.folder}/progress")
+
+    @property
+    def _taken_path(self) -> str:
+        return f"{self.folder}/reader/taken"
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """The paths of what a study is to take in, each optional. A named ``delivery`` of batches is taken only once."""
+
+    enrolments: str | None = None
+    summaries: str | None = None
+    batch_events: str | None = None
+    live_events: str | None = None
+    delivery: str | None = None
+
+
+@dataclass(frozen=True)
+class ResumedStudy:
+    """What was migrated, what the reader took after each step, and the ``session_report`` at the end."""
+
+    migrations: Mapping[str, Migration]
+    reads: Mapping[str, DataFrame]
+    sessions: DataFrame
+
+    def report(self) -> dict[str, object]:
+        return {
+            "migrations": {kind: migration.action for kind, migration in self.migrations.items()},
+            "rejected_files": sum(migration.rejected.count() for migration in self.migrations.values()),
+            "events_read_after": {step: taken.count() for step, taken in self.reads.items()},
+            "sessions": self.sessions.count(),
+        }
+
+
+def resume_legacy_study(
+    study: Study, legacy_path: str, arrivals: Arrivals, packed: bool = False, reset: bool = False
+) -> ResumedStudy:
+    """Upgrade a study and carry on: migrate its old files, take new rows into the same stores, and prune the log.
+
+    The study's reader follows the log after every step, so it gets each event once, even one that is pruned
+    later. Unreadable old files are listed beside their store, in ``<store>.rejected``. With ``reset``, the
+    stores are emptied after the migration, and the same arrivals are taken in and read anew.
+    """
+    spark = study.spark
+    migrations = study.migrate(legacy_path, packed)
+    if reset:
+        study.reset()
+    study.create()
+    reads = {"migration": study.read_new()}
+    if arrivals.enrolments:
+        study.enroll(read_table(spark, arrivals.enrolments, infer_types=False))
+    if arrivals.summaries:
+        study.take_summaries(read_table(spark, arrivals.summaries, infer_types=False), arrivals.delivery)
+    if arrivals.batch_events:
+        study.take_batch(read_events(spark, arrivals.batch_events), arrivals.delivery)
+        reads["batch"] = study.read_new()
+    if arrivals.live_events:
+        study.take_live(arrivals.live_events)
+        reads["stream"] = study.read_new()
+    study.prune()
+    reads["pruning"] = study.read_new()
+    return ResumedStudy(migrations, reads, study.sessions())
