@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import ArrayType, IntegralType
 
 from splitframe.functions.columns import column, columns_of_type, text_columns
 from splitframe.functions.logic import all_of, any_of
@@ -94,10 +94,12 @@ def salted_join(
 
 
 def measured_bytes(df: DataFrame) -> int:
-    """The memory that a table of flat columns takes, measured over all of its rows."""
+    """About the memory that a table takes, measured over all of its rows."""
     row_bytes = F.lit(_ROW_BYTES + _FIELD_BYTES * len(df.columns)).cast("bigint")
     for name in text_columns(df):
         row_bytes += F.coalesce(F.octet_length(column(name)), F.lit(0))
+    for items in map(column, columns_of_type(df, ArrayType)):
+        row_bytes += F.coalesce(F.octet_length(items.cast("string")) + _FIELD_BYTES * F.array_size(items), F.lit(0))
     return df.agg(F.sum(row_bytes)).first()[0] or 0
 
 

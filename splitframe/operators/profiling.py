@@ -22,11 +22,12 @@ _SKETCH_BITS = 16
 def dataset_overview(df: DataFrame, position: str | None = None) -> DataFrame:
     """One row with the numbers of rows, data columns, and cells that are null or NaN."""
     names = data_columns(df, position)
-    gaps = F.size(F.array_remove(F.array(F.lit(False), *(column(name).isNull() for name in names)), False))
-    return nullify_nans(df).agg(
-        F.count("*").alias("n_rows"),
+    # The count of a column that is null by construction is folded away, so such columns cost nothing.
+    counts = F.array(F.lit(0).cast("bigint"), *(F.count(column(name)) for name in names))
+    return nullify_nans(df).agg(F.count("*").alias("n_rows"), counts.alias("counts")).select(
+        "n_rows",
         F.lit(len(names)).cast("bigint").alias("n_columns"),
-        F.zeroifnull(F.sum(gaps)).alias("n_missing"),
+        F.aggregate("counts", F.col("n_rows") * len(names), lambda left, filled: left - filled).alias("n_missing"),
     )
 
 

@@ -11,6 +11,7 @@ from splitframe.operators.profiling import dataset_overview
 from splitframe.sources.tables import read_table
 
 _POSITION = "__file_position"
+_PREVIEW_ROWS = 10
 
 
 @dataclass(frozen=True)
@@ -26,7 +27,8 @@ class LoadedTable:
     def report(self) -> dict[str, object]:
         """The numbers of rows, columns and missing cells, each column's type, and the first ten rows."""
         unambiguous = self.rows.toDF(*distinct_names(self.rows.columns))
-        first_rows = preview(unambiguous, _POSITION).drop(_POSITION).collect()
+        opening = unambiguous.where(F.col(_POSITION) <= _PREVIEW_ROWS)
+        first_rows = preview(opening, _POSITION, _PREVIEW_ROWS).drop(_POSITION).collect()
         sizes = dataset_overview(unambiguous, _POSITION).first().asDict()
         return sizes | {"types": self.rows.drop(_POSITION).dtypes, "preview": [list(row) for row in first_rows]}
 

@@ -15,17 +15,17 @@ from splitframe.operators.missing import MISSING_LABEL
 from splitframe.sources.cell_types import BOOLEAN, NUMBERS, TEXT
 from splitframe.sources.csv_tables import write_csv
 from splitframe.sources.formats import CSV, upload_format
-from splitframe.sources.records import cells, data_rows, file_rows, rejected_files
+from splitframe.sources.records import cells, data_rows, file_rows, one_row_per_record, rejected_files
 from splitframe.sources.storage import Location
 from splitframe.sources.text_files import write_text_files
-from splitframe.sources.uploads import UPLOAD_ID, all_upload_records, read_uploads, upload_records
+from splitframe.sources.uploads import UPLOAD_ID, Uploads
 from splitframe.vocabulary import MISSING_TEXT
 
 
 def _file_report(uploads: DataFrame, records: DataFrame) -> DataFrame:
     """One row per upload: its format, its status and either its size or why it was not loaded."""
     loaded = F.max("reason").isNull()
-    missing = F.when(F.col("row_no") > 0, F.size(F.filter("texts", F.isnull))).otherwise(0)
+    missing = F.when(F.col("row_no") > 0, F.size(F.filter("texts", F.isnull)) * F.col("n_records")).otherwise(0)
     decoded = records.groupBy(UPLOAD_ID).agg(
         F.when(loaded, "loaded").otherwise("rejected").alias("status"),
         F.when(loaded, F.max("row_no")).alias("n_rows"),
@@ -60,9 +60,10 @@ def ingest_uploads(spark: SparkSession, input_path: str, output_dir: str, packed
     Replaces ``cells``, a Parquet table of every loaded file's cells, and ``files``, a CSV report
     that gives the reason for each rejected or unsupported file.
     """
-    uploads = read_uploads(spark, input_path, packed)
-    records = materialize(all_upload_records(uploads))
-    result = IngestedUploads(cells(records, UPLOAD_ID), materialize(_file_report(uploads, records)))
+    uploads = Uploads(Location(spark, input_path).require(), packed)
+    records = materialize(uploads.records())
+    files = materialize(_file_report(uploads.names(), records))
+    result = IngestedUploads(cells(one_row_per_record(records), UPLOAD_ID), files)
     Location(spark, f"{output_dir}/cells").require_replaceable(result.cells)
     result.cells.write.parquet(f"{output_dir}/cells", mode="overwrite")
     write_csv(result.files, f"{output_dir}/files")
@@ -144,7 +145,7 @@ def prepare_uploads(spark: SparkSession, input_path: str, output_dir: str, packe
 
     Each upload replaces its own earlier export in ``cleaned``; ``rejected`` lists the unreadable.
     """
-    records = materialize(upload_records(read_uploads(spark, input_path, packed), CSV))
+    records = materialize(Uploads(Location(spark, input_path).require(), packed).records(CSV))
     cleaned = materialize(clean_records(records))
     rejected = rejected_files(records, UPLOAD_ID)
     _write_one_csv_per_upload(records, cleaned, f"{output_dir}/cleaned")

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitframe.distributed.checkpoints import scratch_folder
+from splitframe.distributed.checkpoints import materialize, scratch_folder
 from splitframe.plans import uploads
 from splitframe.queries.inputs import table_path
 from splitframe.sources.formats import CSV, JSON, TSV, XLSX
 from splitframe.sources.json_tables import JSON_LINES, RECORD_ARRAY
-from splitframe.sources.records import cells
+from splitframe.sources.records import cells, one_row_per_record
 from splitframe.sources.uploads import UPLOAD_ID, header_names, read_uploads, split_uploads, upload_records
 
 _CELL_ADDRESS = (UPLOAD_ID, "row_no", "column_no")
@@ -43,7 +43,7 @@ def read_tsv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_xlsx_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the first sheet of each uploaded workbook."""
-    return _valued_cells(_records(spark, data_dir, XLSX))
+    return _valued_cells(one_row_per_record(materialize(_records(spark, data_dir, XLSX))))
 
 
 def read_ndjson_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,14 +26,25 @@ _FITS: dict[str, CellTest] = {
 }
 
 
+def _or_missing(fits: CellTest) -> CellTest:
+    return lambda cell: cell.isNull() | cell.isin("", MISSING_TEXT) | fits(cell)
+
+
 def inferred_type(holds_for_all: Callable[[CellTest], Column]) -> Column:
     """The narrowest type that fits all of a column's cells, missing and empty ones aside.
 
     ``holds_for_all`` applies a test to the column's cells, be they rows or the items of an array.
     """
+    fitting = (F.when(holds_for_all(_or_missing(fits)), name) for name, fits in _FITS.items())
+    return F.coalesce(*fitting, F.lit(TEXT))
+
+
+def misfits_of(cell: Column) -> Column:
+    """One bit for each type that a cell rules out. The bits of many cells merge by ``bit_or``."""
+    return sum(F.when(_or_missing(fits)(cell), 0).otherwise(2**bit) for bit, fits in enumerate(_FITS.values()))
 
-    def or_missing(fits: CellTest) -> CellTest:
-        return lambda cell: cell.isNull() | cell.isin("", MISSING_TEXT) | fits(cell)
 
-    fitting = (F.when(holds_for_all(or_missing(fits)), name) for name, fits in _FITS.items())
+def type_despite(misfits: Column) -> Column:
+    """The narrowest type that the merged ``misfits_of`` a column leave."""
+    fitting = (F.when(misfits.bitwiseAND(2**bit) == 0, name) for bit, name in enumerate(_FITS))
     return F.coalesce(*fitting, F.lit(TEXT))

@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitframe.distributed.checkpoints import materialize
-from splitframe.distributed.ranks import with_rank
 from splitframe.distributed.skew import lookup_join
-from splitframe.functions.columns import computed_once
 from splitframe.session import WHOLE_FILE_BYTES
 from splitframe.sources.csv_records import file_verdicts, read_records
-from splitframe.sources.delimited import split_cells, split_files
-from splitframe.sources.file_sets import read_collection, read_files
+from splitframe.sources.delimited import split_files
+from splitframe.sources.file_sets import FileTest, read_collection, read_files
 from splitframe.sources.storage import Location
 
 
@@ -18,17 +16,25 @@ def _split_whole_files(files: DataFrame, content: str) -> DataFrame:
     return split_files(files, content).withColumn("rows_before", F.lit(0).cast("bigint"))
 
 
-def _split_large_files(location: Location, names: DataFrame, above_bytes: int) -> DataFrame:
-    """The form of ``split_files``, with one row for each file and one for each record of a readable file."""
-    records = computed_once(read_records(location, ",", above_bytes), cells=split_cells(F.col("text"), ","))
-    verdicts = names.join(file_verdicts(records, ","), "file", "left")
+def split_large_files(
+    location: Location, chosen: FileTest, separator: str = ",", infer_types: bool = False
+) -> DataFrame | None:
+    """The chosen files, each read by many tasks; None if there is none.
+
+    Every ``file`` has a row with ``row_no`` 0, and a readable one a further row with the ``cells`` of each record.
+    All rows have their file's ``header``, its columns' ``misfits`` and the ``reason`` to reject it, if any.
+    """
+    names = read_files(location, chosen).select(F.col("name").alias("file"))
+    if names.isEmpty():
+        return None
+    records = read_records(location, separator, chosen)
+    verdicts = names.join(file_verdicts(records, infer_types), "file", "left")
     reason = F.when(F.col("header").isNull(), "no header").otherwise(F.col("fault"))
-    files = materialize(verdicts.select("file", "header", reason.alias("reason")))
+    files = materialize(verdicts.select("file", "header", "misfits", reason.alias("reason")))
 
-    body = with_rank(records.drop("text"), ["file"], ["block", "line"], "nth").where("nth > 1")
+    body = records.where("row_no > 1").select("file", (F.col("row_no") - 1).alias("row_no"), "cells")
     headed = lookup_join(body, files.where(F.col("reason").isNull()), ["file"], "inner")
-    pieces = headed.select(*files.columns, F.array("cells").alias("rows"), (F.col("nth") - 2).alias("rows_before"))
-    return pieces.unionByName(files, allowMissingColumns=True)
+    return headed.unionByName(files.withColumn("row_no", F.lit(0)), allowMissingColumns=True)
 
 
 def split_collection(spark: SparkSession, path: str, key: str, name: str, packed: bool) -> DataFrame:
@@ -40,9 +46,10 @@ def split_collection(spark: SparkSession, path: str, key: str, name: str, packed
     if packed:
         return _split_whole_files(read_collection(spark, path, key, name, "csv_text", packed), "csv_text")
     location, limit = Location(spark, path).require(), int(WHOLE_FILE_BYTES.in_session(spark))
-    files = read_files(location, with_size=True).withColumnRenamed("name", "file")
-    tables = _split_whole_files(files.where(F.col("size") <= limit).drop("size"), "content")
-    large = files.where(F.col("size") > limit).select("file")
-    if not large.isEmpty():
-        tables = tables.unionByName(_split_large_files(location, large, limit))
+    small = read_files(location, lambda _, size: size <= limit).withColumnRenamed("name", "file")
+    tables = _split_whole_files(small, "content")
+    if (large := split_large_files(location, lambda _, size: size > limit)) is not None:
+        rows = F.when(F.col("row_no") > 0, F.array("cells")).alias("rows")
+        pieces = large.select("file", "header", "reason", rows, (F.col("row_no") - 1).alias("rows_before"))
+        tables = tables.unionByName(pieces)
     return tables.withColumns({key: F.col("file"), name: F.col("file")}).drop("file")

@@ -1,86 +1,61 @@
-"""The records of delimited files of any size, found in parallel even where quoted cells span lines.
+"""The records of delimited files of any size, found in parallel even where quoted cells span lines."""
 
-A line starts either outside or inside a quoted cell, and only the lines before it can tell which. So
-every block of a file is followed through under both assumptions. Chaining the blocks' outcomes, one
-row per block, then shows which assumption holds for each.
-"""
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from splitframe.distributed.checkpoints import materialize
-from splitframe.distributed.skew import lookup_join
+from splitframe.distributed.checkpoints import materialize_columns
 from splitframe.functions.columns import computed_once
-from splitframe.session import parallelism
-from splitframe.sources.delimited import ends_in_open_quote
-from splitframe.sources.file_sets import read_lines
+from splitframe.sources.cell_types import misfits_of
+from splitframe.sources.delimited import ends_in_open_quote, split_cells
+from splitframe.sources.file_sets import FileTest, read_pieces
+from splitframe.sources.positions import with_record_numbers
+from splitframe.sources.splitting import Grammar, split_records
 from splitframe.sources.storage import Location
 
-_OUTSIDE, _INSIDE = _STATES = 0, 1
-
-
-def _with_starting_states(steps: DataFrame, sequence: WindowSpec) -> DataFrame:
-    """Add ``starts``: the state before each step, for either state before the first.
-
-    ``ends`` is the state after a step, for either state before it. A step keeps the state, flips it or
-    forces it, so the state is the last forced one plus the flips since.
-    """
-    earlier, ends = sequence.rowsBetween(Window.unboundedPreceding, -1), F.col("ends")
-    counted = steps.withColumn("flips", F.count_if(ends[_OUTSIDE] > ends[_INSIDE]).over(earlier))
-    forced = F.last(F.when(ends[_OUTSIDE] == ends[_INSIDE], ends[_OUTSIDE] + F.col("flips")), True).over(earlier)
-    starts = (((F.coalesce(forced, F.lit(first)) + F.col("flips")) % 2).cast("int") for first in _STATES)
-    return counted.withColumn("starts", F.array(*starts)).drop("flips")
-
 
-def _joined_lines(lines: DataFrame, separator: str) -> DataFrame:
-    text = F.col("text")
-    if_quoted = (ends_in_open_quote(line, separator).cast("int") for line in (text, F.concat(F.lit('"'), text)))
-    steps = computed_once(lines, ends=F.when(text.contains('"'), F.array(*if_quoted)).otherwise(F.lit(list(_STATES))))
-    in_block = Window.partitionBy("file", "block").orderBy("line")
-    # A block has at most one more line than it has bytes, so places rise throughout the file.
-    place = 2 * F.col("block") + F.row_number().over(in_block)
-    placed = _with_starting_states(steps, in_block).withColumn("place", place)
+def _opens_quote(line: Column, separator: str) -> Column:
+    return line.contains('"') & ends_in_open_quote(line, separator)
 
-    def last_opening(first: int) -> Column:
-        return F.max(F.when(F.col("starts")[first] == _OUTSIDE, F.struct("block", "place"))).over(in_block)
 
-    followed = materialize(placed.withColumn("openings", F.array(*map(last_opening, _STATES))))
-    last_line = F.struct(F.transform("starts", lambda state: F.col("ends")[state]).alias("ends"), "openings")
-    blocks = followed.groupBy("file", "block").agg(F.max_by(last_line, "place").alias("last"))
-    in_file = Window.partitionBy("file").orderBy("block")
-    chained = _with_starting_states(blocks.select("file", "block", "last.*"), in_file)
-    chained = chained.withColumn("state", F.col("starts")[_OUTSIDE])
-    opening = F.col("openings")[F.col("state")]
-    inherited = F.max(opening).over(in_file.rowsBetween(Window.unboundedPreceding, -1)).alias("inherited")
-    known = lookup_join(followed, materialize(chained.select("file", "block", "state", inherited)), ["file", "block"])
+def _grammar(separator: str) -> Grammar:
+    def step(line: Column) -> list[Column]:
+        stays_open = ~line.contains('"') | ends_in_open_quote(F.concat(F.lit('"'), line), separator)
+        return [_opens_quote(line, separator), stays_open, F.lit(0), F.lit(0)]
 
-    owned = known.select("file", F.coalesce(opening, "inherited").alias("start"), "place", "text")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
-    records = owned.repartitionByRange(parallelism(lines), "file", "start").groupBy("file", "start")
-    joined = records.agg(F.array_join(in_order, "\n").alias("text")).sortWithinPartitions("file", "start")
-    line = F.col("start.place") - 2 * F.col("start.block")
-    return materialize(joined.select("file", "start.block", line.alias("line"), "text"))
+    return Grammar("\n", step, is_finished=F.col("quoted") == 0)
 
 
-def read_records(location: Location, separator: str, above_bytes: int = 0) -> DataFrame:
-    """The non-empty records in the form of ``read_lines``. Only files with quoted line breaks are shuffled."""
-    text = F.col("text")
-    records = lines = read_lines(location, above_bytes)
-    spanning = lines.where(text.contains('"') & ends_in_open_quote(text, separator)).select("file").distinct()
-    if not (spanning := materialize(spanning)).isEmpty():
-        joined = _joined_lines(lookup_join(lines, spanning, ["file"], "left_semi"), separator)
-        records = lookup_join(lines, spanning, ["file"], "left_anti").unionByName(joined)
-    without_return = F.when(text.endswith("\r") & F.is_valid_utf8(text), F.left(text, F.length(text) - 1))
-    return records.where(~text.isin("", "\r")).withColumn("text", F.coalesce(without_return, text))
+def read_records(location: Location, separator: str, chosen: FileTest | None = None) -> DataFrame:
+    """The ``cells`` of each non-empty record, any ``fault`` in it, and the numbers of ``with_record_numbers``.
 
-
-def file_verdicts(records: DataFrame, separator: str) -> DataFrame:
-    """From records with their ``cells``, each ``file`` with its ``header`` and any ``fault`` that rules it out."""
-    text, order = F.col("text"), F.struct("block", "line")
-    header = F.min_by("cells", order)
-    fault = (
-        F.when(~F.bool_and(F.is_valid_utf8(text)), "not UTF-8")
-        .when(F.bool_or(text.contains('"') & ends_in_open_quote(text, separator)), "unclosed quote")
-        .when(F.max(F.size("cells")) > F.size(header), "more cells than headers")
+    The cells are stored once. Unless some quoted cell spans lines, nothing is shuffled or leaves the JVM.
+    """
+    text, is_blank = F.col("text"), F.col("text").isin("", "\r")
+
+    def parse(records: DataFrame) -> DataFrame:
+        fault = F.when(text.isNull(), "unclosed quote").when(~F.is_valid_utf8(text), "not UTF-8")
+        line = F.when(text.endswith("\r") & fault.isNull(), F.left(text, F.length(text) - 1)).otherwise(text)
+        checked = computed_once(records, line=line, fault=fault)
+        return checked.withColumn("cells", split_cells(F.col("line"), separator)).drop("text", "line")
+
+    lines = read_pieces(location, chosen)
+    if lines.where(_opens_quote(text, separator)).isEmpty():
+        filled = lines.drop("size").where(~is_blank).withColumn("row_no", F.monotonically_increasing_id())
+        return with_record_numbers(materialize_columns(parse(filled)))
+    return with_record_numbers(split_records(lines, _grammar(separator), is_blank, parse))
+
+
+def file_verdicts(records: DataFrame, infer_types: bool = False) -> DataFrame:
+    """From one scan, each ``file`` with its ``header``, its columns' ``misfits`` and any ``fault``."""
+    is_header, cell = F.col("row_no") == 1, F.col("cell")
+    cells = records.select("file", "row_no", "fault", F.posexplode_outer("cells").alias("offset", "cell"))
+    misfits = F.bit_or(F.when(~is_header & infer_types, misfits_of(cell)).otherwise(0)).alias("misfits")
+    # Names and faults are rare, so they can be grouped by, which keeps the large aggregation to plain numbers.
+    kinds = cells.groupBy("file", "offset", "fault", F.when(is_header, cell).alias("name")).agg(misfits)
+    columns = kinds.groupBy("file", "offset").agg(
+        F.min("fault").alias("fault"), F.min("name").alias("name"), F.bit_or("misfits").alias("misfits")
     )
-    return records.groupBy("file").agg(header.alias("header"), fault.alias("fault"))
+    named = F.sort_array(F.collect_list(F.when(F.isnotnull("name"), F.struct("offset", "name", "misfits"))))
+    fault = F.coalesce(F.min("fault"), F.when(F.count("name") < F.count("*"), "more cells than headers"))
+    aggregates = {"header": named["name"], "misfits": named["misfits"], "fault": fault}
+    return columns.groupBy("file").agg(*(value.alias(name) for name, value in aggregates.items()))

@@ -1,17 +1,15 @@
 """Reading and writing one delimited table of any size."""
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from splitframe.errors import InputError
-from splitframe.functions.columns import computed_once
 from splitframe.functions.text import or_empty
 from splitframe.operators.tidy import nullify_nans
-from splitframe.sources.cell_types import SPARK_TYPES, TEXT, inferred_type
+from splitframe.sources.cell_types import SPARK_TYPES, TEXT, type_despite
 from splitframe.sources.csv_records import file_verdicts, read_records
-from splitframe.sources.delimited import split_cells
-from splitframe.sources.positions import with_position
+from splitframe.sources.file_sets import read_pieces
 from splitframe.sources.storage import Location
 from splitframe.vocabulary import MISSING_TEXT
 
@@ -47,18 +45,26 @@ def append_csv(df: DataFrame, path: str, separator: str = ",") -> None:
     nullify_nans(df).write.options(**_DIALECT, sep=separator, lineSep="\n").csv(path, mode="append")
 
 
-def _checked_header(records: DataFrame, path: str, separator: str) -> list[str]:
-    """The header that all files share. Any faulty file is an error, since its rows cannot be trusted."""
-    files = file_verdicts(records, separator)
-    faulty, headed = F.when(F.col("fault").isNotNull(), F.struct("file", "fault")), F.struct("header", "file")
-    worst, one, another = files.agg(F.min(faulty), F.min(headed), F.max(headed)).first()
+def _checked_columns(records: DataFrame, path: str, infer_types: bool) -> list[tuple[str, str]]:
+    """The names and types that all files share. Any faulty file is an error, since its rows cannot be trusted."""
+    faulty = F.when(F.col("fault").isNotNull(), F.struct("file", "fault")).alias("faulty")
+    headed = F.struct(F.sha2(F.to_json("header"), 256).alias("header"), "file").alias("headed")
+    files = file_verdicts(records, infer_types).select(faulty, headed, F.arrays_zip("header", "misfits").alias("all"))
+    cell_type = type_despite(F.bit_or("col.misfits")) if infer_types else F.lit(TEXT)
+    columns = sorted(
+        files.select("faulty", "headed", F.posexplode_outer("all"))
+        .groupBy(F.coalesce("pos", F.lit(0)))
+        .agg(F.min("faulty"), F.min("headed"), F.max("headed"), F.min("col.header"), cell_type)
+        .collect()
+    )
+    if not columns:
+        raise InputError(f"Cannot read {path}: no header.")
+    _, worst, one, another, *_ = columns[0]
     if worst:
         raise InputError(f"Cannot read {worst.file} at {path}: {worst.fault}.")
-    if one is None:
-        raise InputError(f"Cannot read {path}: no header.")
     if one.header != another.header:
         raise InputError(f"Cannot read {path}: {one.file} and {another.file} have different headers.")
-    return one.header
+    return [column[-2:] for column in columns]
 
 
 def read_csv_as(spark: SparkSession, path: str, schema: StructType, separator: str = ",") -> DataFrame:
@@ -79,30 +85,22 @@ def read_csv(
     ``NA`` is null, and so is an empty cell outside text columns. Each column gets the narrowest of
     boolean, int, double and string that fits all of its cells; without ``infer_types`` all is text.
     Content that is not UTF-8, an unclosed quote or more cells than headers fail the read and name
-    the file. Files of any size are split across tasks, quoted line breaks or not.
+    the file. Files of any size are split across tasks, quoted line breaks or not, and are split into
+    cells only once.
     """
-    records = read_records(Location(spark, path).require(), separator)
-    records = computed_once(records, cells=split_cells(F.col("text"), separator))
-    names = _checked_header(records, path, separator)
-
-    # A record may equal the header, so of those that do, only each file's first is dropped.
-    is_like_header = F.col("cells") == F.lit(names)
-    nth = F.row_number().over(Window.partitionBy("file").orderBy("block", "line"))
-    lookalikes = records.where(is_like_header).withColumn("nth", nth).where("nth > 1").drop("nth")
-    body = records.where(~is_like_header).union(lookalikes).drop("text")
-    cells = [F.get("cells", offset) for offset in range(len(names))]
-
-    def type_of(cell: Column) -> Column:
-        return inferred_type(lambda fits: F.count_if(~fits(cell)) == 0)
+    location = Location(spark, path).require()
+    records = read_records(location, separator)
+    columns = _checked_columns(records, path, infer_types)
 
-    def value(cell: Column, cell_type: str) -> Column:
+    def value(offset: int, cell_type: str) -> Column:
+        cell = F.get("cells", offset)
         if cell_type == TEXT:
             return F.nullif(or_empty(cell), F.lit(MISSING_TEXT))
         return F.nullif(cell, F.lit(MISSING_TEXT)).try_cast(SPARK_TYPES[cell_type])
 
-    placed = []
-    if position not in (None, *names):
-        body = with_position(body, "position", F.col("file"), F.col("block"), F.col("line"))
-        placed = [F.col("position").alias(position)]
-    types = body.agg(*map(type_of, cells)).first() if infer_types else [TEXT] * len(names)
-    return body.select(*placed, *(value(cell, kind).alias(name) for cell, kind, name in zip(cells, types, names)))
+    # A scan that opens no file keeps the files among the table's inputs, which no export may overwrite.
+    inputs = read_pieces(location, lambda _, size: size < 0).select("file")
+    body = records.where("row_no > 1").unionByName(inputs, allowMissingColumns=True)
+    is_new = position not in (None, *(name for name, _ in columns))
+    placed = [(F.col("position") - F.col("file_no")).alias(position)] if is_new else []
+    return body.select(*placed, *(value(offset, kind).alias(name) for offset, (name, kind) in enumerate(columns)))

@@ -1,6 +1,8 @@
 """Running a Python decoder over files, for the formats that Spark's functions cannot read exactly."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -9,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from splitframe.distributed.checkpoints import materialize_columns
 from splitframe.distributed.workers import ship_by_value
+from splitframe.sources.records import one_row_per_record
 
-_RECORD_COLUMNS = (
-    "reason string, layout string, header array<string>, row_no bigint, "
-    "kinds array<string>, texts array<string>"
-)
-_CELLS_PER_BATCH = 200_000
+_CELL_COLUMNS = "kinds array<string>, texts array<string>"
+_RECORD_COLUMNS = f"reason string, layout string, header array<string>, row_no long, n_records long, {_CELL_COLUMNS}"
+_CELLS_PER_BATCH = 50_000
 
 # A cell's type and its text.
 Cell = tuple[str | None, str | None]
@@ -23,31 +25,47 @@ NO_CELL: Cell = (None, None)
 
 
 class DecodedTable(NamedTuple):
-    """A file's table. Each row maps column offsets to the cells that it has."""
+    """A file's table. Each row maps column offsets to the cells that it has; the rows may be read only once."""
 
     layout: str
     header: list[str]
-    rows: Sequence[Mapping[int, Cell]]
+    rows: Iterable[Mapping[int, Cell]]
+
+    def with_numbered_names(self) -> "DecodedTable":
+        """The table with each name preceded by how often it has occurred and a colon, which tells repeats apart."""
+        seen, numbered = Counter(), []
+        for name in self.header:
+            seen[name] += 1
+            numbered.append(f"{seen[name]}:{name}")
+        return self._replace(header=numbered)
 
 
 # A decoder rejects a file by raising ValueError with the reason.
 Decoder = Callable[[bytes], DecodedTable]
-# From lines that each hold one record, each line's cells by column name, or the reason to reject it.
+# From texts that each hold one record, each one's cells by column name, or the reason to reject it.
 LineDecoder = Callable[[Iterable[bytes]], Iterator[Mapping[str, Cell] | str]]
 
 
-def _records(key: object, content: bytes | None, decode: Decoder) -> Iterator[tuple]:
+def _kinds_and_texts(cells: Iterable[Cell]) -> tuple[tuple, tuple]:
+    return tuple(zip(*cells)) or ((), ())
+
+
+def _records(key: object, content: bytes | None, decode: Decoder, is_sparse: bool) -> Iterator[tuple]:
     try:
         if not content:
             raise ValueError("no content")
         layout, header, rows = decode(content)
     except ValueError as error:
-        yield key, str(error), None, None, 0, (), ()
+        yield key, str(error), None, None, 0, 1, (), ()
         return
-    yield key, None, layout, header, 0, (), ()
-    for row_no, row in enumerate(rows, start=1):
-        cells = [row.get(offset, NO_CELL) for offset in range(len(header))]
-        yield key, None, layout, header, row_no, [kind for kind, _ in cells], [text for _, text in cells]
+    yield key, None, layout, header, 0, 1, (), ()
+    row_no = 0
+    for is_filled, run in groupby(rows, bool):
+        for row, n_records in ((row, 1) for row in run) if is_filled else [({}, sum(1 for _ in run))]:
+            names = [header[offset] for offset in row] if is_sparse else header
+            cells = row.values() if is_sparse else [row.get(offset, NO_CELL) for offset in range(len(header))]
+            row_no += n_records
+            yield key, None, layout, names, row_no, n_records, *_kinds_and_texts(cells)
 
 
 def decode_files(files: DataFrame, key: str, content: str, decode: Decoder) -> DataFrame:
@@ -55,8 +73,15 @@ def decode_files(files: DataFrame, key: str, content: str, decode: Decoder) -> D
     return decode_mixed_files(files, key, content, [decode], F.lit(0))
 
 
+def decode_sparsely(files: DataFrame, content: str, decode: Decoder) -> DataFrame:
+    """Whole files, named by ``file``, in the form that ``typed_table`` takes."""
+    stored = materialize_columns(decode_mixed_files(files, "file", content, [decode], F.lit(0), is_sparse=True))
+    place = {"block": F.lit(0).cast("bigint"), "row_no": F.nullifzero("row_no")}
+    return one_row_per_record(stored).drop("layout", "n_records").withColumns(place)
+
+
 def decode_mixed_files(
-    files: DataFrame, key: str, content: str, decoders: Sequence[Decoder], choice: Column
+    files: DataFrame, key: str, content: str, decoders: Sequence[Decoder], choice: Column, is_sparse: bool = False
 ) -> DataFrame:
     """``decode_files`` for several formats in one scan. ``choice`` is the index of a file's decoder."""
     ship_by_value(__name__, *(decode.__module__ for decode in decoders))
@@ -67,7 +92,7 @@ def decode_mixed_files(
         pending, n_cells = [], 0
         for batch in batches:
             for file_key, file_bytes, chosen in zip(batch[0].to_pylist(), batch[1], batch[2].to_pylist()):
-                for record in _records(file_key, file_bytes.as_py(), decoders[chosen]):
+                for record in _records(file_key, file_bytes.as_py(), decoders[chosen], is_sparse):
                     pending.append(record)
                     n_cells += 1 + len(record[-1])
                     if n_cells >= _CELLS_PER_BATCH:
@@ -79,20 +104,20 @@ def decode_mixed_files(
     return files.select(key, files[content].cast("binary"), choice.alias("choice")).mapInArrow(decode_batches, schema)
 
 
-def decode_lines(lines: DataFrame, key: str, content: str, layout: str, decode: LineDecoder) -> DataFrame:
-    """``decode_files`` for one record per row, a batch at a time. Only a rejected line gives a row 0."""
+def decode_lines(lines: DataFrame, content: str, decode: LineDecoder) -> DataFrame:
+    """Replace each row's one record by its ``reason`` for rejection, or its ``header``, ``kinds`` and ``texts``."""
     ship_by_value(__name__, decode.__module__)
-    schema = StructType([lines.schema[key], *StructType.fromDDL(_RECORD_COLUMNS)])
+    carried = lines.drop(content).schema
+    schema = StructType([*carried, *StructType.fromDDL(f"reason string, header array<string>, {_CELL_COLUMNS}")])
     arrow_schema = to_arrow_schema(schema)
 
     def record(cells: Mapping[str, Cell] | str) -> tuple:
         if isinstance(cells, str):
-            return cells, None, None, 0, (), ()
-        kinds, texts = zip(*cells.values()) if cells else ((), ())
-        return None, layout, list(cells), 1, kinds, texts
+            return cells, None, (), ()
+        return None, list(cells), *_kinds_and_texts(cells.values())
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            yield pa.record_batch([batch[0], *zip(*map(record, decode(batch[1].to_pylist())))], schema=arrow_schema)
+        for *others, texts in (batch.columns for batch in filter(len, batches)):
+            yield pa.record_batch([*others, *zip(*map(record, decode(texts.to_pylist())))], schema=arrow_schema)
 
-    return lines.select(key, lines[content].cast("binary")).mapInArrow(decode_batches, schema)
+    return lines.select(*carried.names, lines[content].cast("binary")).mapInArrow(decode_batches, schema)

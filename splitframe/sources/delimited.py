@@ -107,26 +107,34 @@ def named_records(
     return records.select(*carried, record_no, *(cell(*entry) for entry in enumerate(headers)))
 
 
-def typed_records(tables: DataFrame, key: str) -> DataFrame:
-    """Split files in the form of ``splitframe.sources.records``, each column's type inferred."""
-
-    def column_type(_: Column, index: Column) -> Column:
-        return inferred_type(lambda fits: F.forall("rows", lambda row: fits(F.get(row, index))))
+def as_records(rows: DataFrame, key: str) -> DataFrame:
+    """Rows of ``reason``, ``header``, ``kinds``, ``row_no`` and ``cells`` in the form of ``sources.records``."""
 
     def value(kind: Column, cell: Column) -> Column:
         text = or_empty(cell)
         return F.when((text != MISSING_TEXT) & ((text != "") | (kind == TEXT)), text)
 
     readable = F.col("reason").isNull()
-    typed = computed_once(tables, kinds=F.when(readable, F.transform("header", column_type)))
-    own_row = F.array(F.lit(None).cast("array<string>"))
-    rows = F.when(readable, F.concat(own_row, "rows")).otherwise(own_row)
-    return typed.select(key, "reason", "header", "kinds", F.posexplode(rows).alias("row_no", "cells")).select(
+    return rows.select(
         key,
         "reason",
         F.when(readable, "delimited").alias("layout"),
         F.when(readable, F.col("header")).alias("header"),
         F.col("row_no").cast("bigint"),
+        F.lit(1).cast("bigint").alias("n_records"),
         "kinds",
         F.zip_with("kinds", "cells", value).alias("texts"),
     )
+
+
+def typed_records(tables: DataFrame, key: str) -> DataFrame:
+    """Split files in the form of ``splitframe.sources.records``, each column's type inferred."""
+
+    def column_type(_: Column, index: Column) -> Column:
+        return inferred_type(lambda fits: F.forall("rows", lambda row: fits(F.get(row, index))))
+
+    readable = F.col("reason").isNull()
+    typed = computed_once(tables, kinds=F.when(readable, F.transform("header", column_type)))
+    own_row = F.array(F.lit(None).cast("array<string>"))
+    rows = F.when(readable, F.concat(own_row, "rows")).otherwise(own_row)
+    return as_records(typed.select(key, "reason", "header", "kinds", F.posexplode(rows).alias("row_no", "cells")), key)

@@ -16,6 +16,8 @@ _VISIBLE = "v"
 
 # From the URL of a file, its name relative to the folder that was asked for.
 _Namer = Callable[[Column], Column]
+# From that name and the size of a file, whether to read it. Files that fail the test are not opened.
+FileTest = Callable[[Column, Column], Column]
 
 
 def relative_name(root: Location, url: Column) -> Column:
@@ -40,39 +42,40 @@ def _scan_all(location: Location, scan: Callable[[str, _Namer], DataFrame]) -> D
     return reduce(DataFrame.union, scans)
 
 
-def read_files(location: Location, with_size: bool = False) -> DataFrame:
-    """The ``name``, relative to the folder, and the ``content`` of every file below it.
+def _name_and_size(name_of: _Namer) -> tuple[Column, Column]:
+    return name_of(F.col("_metadata.file_path")), F.col("_metadata.file_size")
 
-    A filter on the optional ``size`` applies before a file is opened.
-    """
-    spark = location.spark
+
+def read_files(location: Location, chosen: FileTest | None = None) -> DataFrame:
+    """The ``name``, relative to the folder, and the ``content`` of every chosen file below it."""
+    spark, is_chosen = location.spark, chosen or (lambda *_: F.lit(True))
 
     def scan(path: str, name_of: _Namer) -> DataFrame:
-        found = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-        name = name_of(F.col("_metadata.file_path"))
-        files = found.select(name.alias("name"), "content", F.col("length").alias("size"))
+        found, (name, size) = spark.read.load(path, "binaryFile", recursiveFileLookup=True), _name_and_size(name_of)
         # The scan skips files of zero bytes. Spark's listing has them, and becomes a table within the JVM.
         urls = Column(spark._jvm.org.apache.spark.sql.functions.lit(found._jdf.inputFiles()))
         listing = spark.range(1, numPartitions=1).select(F.explode(urls).alias("url"))
-        names = listing.select(name_of(F.col("url")).alias("name"))
-        return files.union(names.join(files, "name", "left_anti").select("name", F.lit(b""), F.lit(0)))
+        names = listing.select(name_of(F.col("url")).alias("name")).where(is_chosen(F.col("name"), F.lit(0)))
+        empty = names.join(found.select(name.alias("name")), "name", "left_anti").select("name", F.lit(b""))
+        return found.where(is_chosen(name, size)).select(name.alias("name"), "content").union(empty)
 
-    sized = _scan_all(location, scan)
-    return sized if with_size else sized.drop("size")
+    return _scan_all(location, scan)
 
 
-def read_lines(location: Location, above_bytes: int = 0) -> DataFrame:
-    """The ``text`` up to each line feed, in the order of ``file``, ``block`` and ``line``. Large files are split.
+def read_pieces(location: Location, chosen: FileTest | None = None, delimiter: str = "\n") -> DataFrame:
+    """The ``text`` up to each delimiter of the chosen files, and their ``size``. Large files are split.
 
-    Only files of more than ``above_bytes`` are opened.
+    The pieces are in the order of ``file``, of ``block``, which is the offset of a split, and of ``row_no``.
     """
 
     def scan(path: str, name_of: _Namer) -> DataFrame:
-        lines = location.spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        return lines.where(F.col("_metadata.file_size") > above_bytes).select(
-            name_of(F.col("_metadata.file_path")).alias("file"),
+        pieces = location.spark.read.text(path, lineSep=delimiter, recursiveFileLookup=True)
+        name, size = _name_and_size(name_of)
+        return pieces.where(chosen(name, size) if chosen else F.lit(True)).select(
+            name.alias("file"),
+            size.alias("size"),
             F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line"),
+            F.monotonically_increasing_id().alias("row_no"),
             F.col("value").alias("text"),
         )
 

@@ -1,7 +1,7 @@
 """Finding the table in one JSON file.
 
-Spark's JSON functions reorder keys, respell numbers and cannot tell "12" from 12 without a schema,
-so this step is done in Python on the executors.
+The search through a document is recursive, and nested values must keep the order of their keys and the
+spelling of their numbers, so this step is done in Python on the executors.
 """
 
 import json
@@ -172,7 +172,7 @@ def _line_objects(content: bytes) -> list[dict]:
 def decode_objects(lines: Iterable[bytes]) -> Iterator[dict[str, Cell] | str]:
     """The cells of each line's object by key, or the reason why the line has none."""
     for found in _objects_or_faults(lines):
-        yield f"a line is not {found}" if isinstance(found, str) else {key: _cell(item) for key, item in found.items()}
+        yield f"not {found}" if isinstance(found, str) else {key: _cell(item) for key, item in found.items()}
 
 
 def decode_json_lines(content: bytes) -> DecodedTable:

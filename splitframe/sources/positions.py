@@ -43,3 +43,22 @@ def with_file_position(scan: DataFrame, position: str) -> DataFrame:
     """``with_position`` for the rows of a file scan as they are read."""
     metadata = scan.metadataColumn("_metadata")
     return with_position(scan, position, metadata.file_path, metadata.file_block_start, F.monotonically_increasing_id())
+
+
+def with_record_numbers(records: DataFrame) -> DataFrame:
+    """Number stored records whose ``row_no`` counts on without gaps within each ``block`` of a ``file``.
+
+    ``row_no`` then counts from 1 within the file and ``position`` across all files, which ``file_no`` counts in
+    the order of their names. Only the list of blocks is sorted; the records are neither shuffled nor stored again.
+    """
+    blocks = records.groupBy("file", "block").agg(F.count("*").alias("n_rows"), F.max("row_no").alias("last"))
+    overall, in_file = Window.orderBy("file", "block"), Window.partitionBy("file").orderBy("block")
+    shifts = blocks.select(
+        "file",
+        "block",
+        F.dense_rank().over(Window.orderBy("file")).alias("file_no"),
+        (F.sum("n_rows").over(overall) - F.col("last")).alias("position"),
+        (F.sum("n_rows").over(in_file) - F.col("last")).alias("__shift"),
+    )
+    numbers = {"position": F.col("row_no") + F.col("position"), "row_no": F.col("row_no") + F.col("__shift")}
+    return lookup_join(records, materialize(shifts), ["file", "block"]).withColumns(numbers).drop("__shift")

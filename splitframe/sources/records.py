@@ -1,23 +1,27 @@
 """The common form of decoded files: one row per record, whatever the format and the columns.
 
-    <key>    the file
-    reason   why the file cannot be read; null if it can
-    layout   how the table was laid out in the file
-    header   the file's column names
-    row_no   the record's number from 1; every file also has a row 0, which holds no cells
-    kinds    the cell type of each cell
-    texts    each cell as text; null if it is missing
+    <key>      the file
+    reason     why the file cannot be read; null if it can
+    layout     how the table was laid out in the file
+    header     the file's column names
+    row_no     the record's number from 1; every file also has a row 0, which holds no cells
+    n_records  1, or the number of empty records up to ``row_no`` that the row stands for
+    kinds      the cell type of each cell
+    texts      each cell as text; null if it is missing
 """
 
-from collections import Counter
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splitframe.distributed.checkpoints import materialize
 from splitframe.errors import InputError
+from splitframe.session import parallelism
 from splitframe.sources.cell_types import DOUBLE, INTEGER, NUMBERS, SPARK_TYPES, TEXT
-from splitframe.sources.positions import with_position
+from splitframe.sources.positions import with_record_numbers
+
+# A run of more empty records than this is dealt out over the tasks, in parts of this length.
+_RUN_PART = 256
 
 
 def file_rows(records: DataFrame) -> DataFrame:
@@ -35,10 +39,25 @@ def rejected_files(files: DataFrame, *identity: str) -> DataFrame:
     return files.where(F.col("reason").isNotNull()).select(*identity, "reason")
 
 
+def _unrolled(records: DataFrame, step: int = 1) -> DataFrame:
+    """The records with every run cut into runs of at most ``step``."""
+    first = F.col("row_no") - F.col("n_records") + 1
+    lasts = F.explode(F.sequence("row_no", "first", F.lit(-step)))
+    cut = records.withColumn("first", first).withColumn("row_no", lasts)
+    return cut.withColumn("n_records", F.least(F.col("row_no") - F.col("first") + 1, F.lit(step))).drop("first")
+
+
+def one_row_per_record(stored: DataFrame) -> DataFrame:
+    """Make the empty records of stored runs. All tasks share the long runs, which a decoder gives as single rows."""
+    is_long = F.col("n_records") > _RUN_PART
+    dealt = _unrolled(stored.where(is_long), _RUN_PART).repartition(parallelism(stored), "row_no", stored.columns[0])
+    return _unrolled(stored.where(~is_long).union(dealt))
+
+
 def cells(records: DataFrame, key: str) -> DataFrame:
     """One row per cell, as ``cell`` text of a ``cell_type`` and as either a number or a text."""
     zipped = F.arrays_zip("header", "kinds", "texts")
-    spread = data_rows(records).select(key, "row_no", F.posexplode(zipped).alias("offset", "item"))
+    spread = _unrolled(data_rows(records)).select(key, "row_no", F.posexplode(zipped).alias("offset", "item"))
     text, is_number = F.col("item.texts"), F.col("item.kinds").isin(*NUMBERS)
     return spread.select(
         key,
@@ -52,54 +71,47 @@ def cells(records: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _column_names(records: DataFrame, key: str) -> list[str]:
-    """The files' headers in first-seen order; a name repeats as often as in any one file."""
-    per_block = records.groupBy("header", f"{key}.file", f"{key}.block").agg(F.min(f"{key}.line").alias("line"))
-    distinct = per_block.select(F.struct("file", "block", "line").alias(key), "header")
-    headers = distinct.select(key, "header", F.posexplode("header").alias("offset", "name"))
-    earlier = F.slice("header", 1, F.col("offset"))
-    repeat = F.size(F.filter(earlier, lambda name: name == F.col("name"))).alias("repeat")
-    firsts = headers.groupBy("name", repeat).agg(F.min(F.struct(key, "offset")).alias("first_seen"))
-    return [row.name for row in firsts.orderBy("first_seen").collect()]
-
-
-def _offset(name: str, repeat: int) -> Column:
-    if repeat == 0:
-        return F.array_position("header", name).cast("int") - 1
-    offsets = F.transform("header", lambda header, offset: F.when(header == name, offset))
-    return F.get(F.array_compact(offsets), repeat)
-
-
 def _common_type(kinds: set[str]) -> str:
     if kinds == {INTEGER, DOUBLE}:
         return DOUBLE
     return next(iter(kinds)) if len(kinds) == 1 else TEXT
 
 
-def typed_table(records: DataFrame, key: str, position: str | None = None) -> DataFrame:
+def _column_types(records: DataFrame) -> dict[str, str]:
+    """From one scan, every column's Spark type in first-seen order, unless a file is unreadable."""
+    place = ["file", "block", "row_no"]
+    earliest = F.min(F.coalesce("row_no", F.lit(-1))).alias("row_no")
+    shapes = records.groupBy("reason", "header", "kinds", "file", "block").agg(earliest)
+    entries = shapes.select("reason", *place, F.posexplode_outer(F.arrays_zip("header", "kinds")))
+    found = entries.groupBy("col.header").agg(
+        F.min(F.struct(*place, "pos")).alias("first_seen"),
+        F.collect_set("col.kinds").alias("kinds"),
+        F.min(F.when(F.isnotnull("reason"), F.struct(*place, "reason"))).alias("fault"),
+    ).collect()
+    for fault in filter(None, (entry.fault for entry in found)):
+        raise InputError(f"Cannot read {fault.file}: {fault.reason}.")
+    named = sorted((entry for entry in found if entry.header is not None), key=lambda entry: entry.first_seen)
+    return {entry.header: SPARK_TYPES[_common_type(set(entry.kinds))] if entry.kinds else "void" for entry in named}
+
+
+def typed_table(records: DataFrame, position: str | None = None, name_of: Callable[[str], str] = str) -> DataFrame:
     """Like files as one table whose columns are the union of their headers.
 
-    A column whose cells differ in type is text. Any unreadable file fails the read, since a table
-    with part of its rows missing would pass for a whole one. ``key`` is a struct of ``file``, ``block``
-    and ``line``, as ``read_lines`` gives them.
-    """
-    records = materialize(records)
-    for place, reason in rejected_files(records, key).take(1):
-        raise InputError(f"Cannot read {place.file}: {reason}.")
-
-    names, seen, offsets = _column_names(records, key), Counter(), []
-    for name in names:
-        offsets.append(_offset(name, seen[name]))
-        seen[name] += 1
+    The records are stored ones that ``with_record_numbers`` can number. Each one's ``header`` lists just the
+    cells that it has, by distinct keys from which ``name_of`` gives the column names. A row without
+    a ``row_no`` is no record, but may give its file's whole header or the ``reason`` to reject it.
 
-    rows = data_rows(records)
-    kinds = rows.agg(F.array(*(F.collect_set(F.get("kinds", at)) for at in offsets))).first()[0]
+    A column whose cells differ in type is text, and so is one without any. Any unreadable file fails the read,
+    since a table with part of its rows missing would pass for a whole one.
+    """
+    types = _column_types(records)
+    names, rows = list(map(name_of, types)), records.dropna(subset="row_no")
     values = {
-        f"value_{index}": F.get("texts", at).try_cast(SPARK_TYPES[_common_type(set(found))])
-        for index, (at, found) in enumerate(zip(offsets, kinds))
+        f"value_{index}": F.get("texts", F.array_position("header", key).cast("int") - 1).try_cast(spark_type)
+        for index, (key, spark_type) in enumerate(types.items())
+        if spark_type != "void"
     }
-    table = rows.select(f"{key}.*", "row_no", *(value.alias(plain) for plain, value in values.items()))
+    columns = [f"value_{index}" if f"value_{index}" in values else "string(null)" for index in range(len(names))]
     if position in (None, *names):
-        return table.select(*values).toDF(*names)
-    placed = with_position(table, "position", F.col("file"), F.col("block"), F.col("line") + F.col("row_no"))
-    return placed.select("position", *values).toDF(position, *names)
+        return rows.withColumns(values).selectExpr(*columns).toDF(*names)
+    return with_record_numbers(rows).withColumns(values).selectExpr("position", *columns).toDF(position, *names)

@@ -3,53 +3,35 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from splitframe.distributed.checkpoints import materialize
-from splitframe.distributed.skew import lookup_join
-from splitframe.functions.text import is_blank
 from splitframe.session import small_table
 from splitframe.sources.csv_tables import append_csv, read_csv, write_csv
-from splitframe.sources.decoding import decode_files, decode_lines
-from splitframe.sources.file_sets import read_files, read_lines
+from splitframe.sources.decoding import decode_sparsely
+from splitframe.sources.file_sets import read_files
 from splitframe.sources.formats import JSON, PARQUET, SEPARATORS, XLSX, table_format
-from splitframe.sources.json_tables import JSON_LINES, decode_json, decode_objects
+from splitframe.sources.json_records import read_json_records
+from splitframe.sources.json_tables import decode_json
 from splitframe.sources.positions import with_file_position
 from splitframe.sources.records import typed_table
 from splitframe.sources.rewriting import finish_rewrite
 from splitframe.sources.storage import LEDGER, Location
-from splitframe.sources.workbooks import decode_workbook
+from splitframe.sources.workbooks import decode_numbered_workbook, decode_workbook
 
 DECODERS = {JSON: decode_json, XLSX: decode_workbook}
 
 _STAGED = ".staged"
 
 
-def _json_records(location: Location) -> DataFrame:
-    """Decode each file line by line if it goes on after a first line that is a whole object, or else as a whole."""
-    lines, place = read_lines(location), F.struct("file", "block", "line")
-    filled = lines.where(~is_blank(F.col("text")))
-    goes_on = F.json_object_keys(F.min_by("text", place)).isNotNull() & (F.count("*") > 1)
-    line_wise = materialize(filled.groupBy("file").agg(goes_on.alias("goes_on")).where("goes_on").select("file"))
-
-    objects = lookup_join(filled, line_wise, ["file"], "left_semi").select(place.alias("place"), "text")
-    by_line = decode_lines(objects, "place", "text", JSON_LINES, decode_objects)
-    whole = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"], "\n")
-    others = lookup_join(lines, line_wise, ["file"], "left_anti").groupBy("file")
-    by_file = decode_files(others.agg(F.min(place).alias("place"), whole.alias("text")), "place", "text", decode_json)
-    return by_line.union(by_file)
-
-
 def read_table(
     spark: SparkSession, path: str, position: str | None = None, infer_types: bool = True
 ) -> DataFrame:
     """Read a file, or a folder of like files, as one typed table.
 
     The extension picks the reader: CSV, tab-separated (.tsv, .txt), workbook (.xlsx), JSON or
-    Parquet. Delimited files, Parquet and JSON with one object per line are split across tasks;
-    workbooks and JSON documents are read in parallel file by file. If the table has no column
-    ``position``, one is added that counts the rows from 1 in the order of the files.
+    Parquet. Delimited files, Parquet, JSON with one object per line and large JSON arrays of objects
+    are split across tasks; workbooks and other JSON documents are read in parallel file by file. If the
+    table has no column ``position``, one is added that counts the rows from 1 in the order of the files.
     """
     location = Location(spark, path)
     file_format = table_format(location)
@@ -59,10 +41,10 @@ def read_table(
         table = spark.read.parquet(path)
         return table if position in (None, *table.columns) else with_file_position(table, position)
     if file_format == JSON:
-        return typed_table(_json_records(location), "place", position)
-    place = F.struct(F.col("name").alias("file"), F.lit(0).alias("block"), F.lit(0).alias("line"))
-    books = read_files(location).select(place.alias("place"), "content")
-    return typed_table(decode_files(books, "place", "content", decode_workbook), "place", position)
+        return typed_table(read_json_records(location), position)
+    books = read_files(location).withColumnRenamed("name", "file")
+    sheets = decode_sparsely(books, "content", decode_numbered_workbook)
+    return typed_table(sheets, position, lambda numbered: numbered.partition(":")[2])
 
 
 def find_table(spark: SparkSession, folder: str, name: str) -> str:

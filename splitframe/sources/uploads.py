@@ -1,14 +1,22 @@
-"""Uploaded files, each a small table with its own columns and format."""
+"""Uploaded files, each a table with its own columns and format."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitframe.functions.columns import computed_once
 from splitframe.functions.names import base_name_of, distinct_names_of
+from splitframe.session import WHOLE_FILE_BYTES
+from splitframe.sources.cell_types import type_despite
+from splitframe.sources.csv_collections import split_large_files
 from splitframe.sources.decoding import decode_files, decode_mixed_files
-from splitframe.sources.delimited import split_files, typed_records
-from splitframe.sources.file_sets import read_collection
+from splitframe.sources.delimited import as_records, split_files, typed_records
+from splitframe.sources.file_sets import FileTest, read_collection, read_files
 from splitframe.sources.formats import SEPARATORS, upload_format
+from splitframe.sources.storage import Location
 from splitframe.sources.tables import DECODERS
 
 UPLOAD_ID = "upload_id"
@@ -47,6 +55,46 @@ def all_upload_records(uploads: DataFrame) -> DataFrame:
     return typed_records(split, UPLOAD_ID).unionByName(decoded)
 
 
+@dataclass(frozen=True)
+class Uploads:
+    """A folder or packed table of uploads. A large delimited file of a folder is read by many tasks."""
+
+    location: Location
+    packed: bool = False
+
+    def names(self) -> DataFrame:
+        """The id and the name of every upload."""
+        return read_uploads(self.location.spark, self.location.path, self.packed).select(UPLOAD_ID, "file_name")
+
+    def records(self, file_format: str | None = None) -> DataFrame:
+        """``upload_records`` of one format, or of all."""
+        whole = upload_records(self._whole(), file_format) if file_format else all_upload_records(self._whole())
+        formats = [] if self.packed else [name for name in SEPARATORS if file_format in (None, name)]
+        return reduce(DataFrame.unionByName, (part for part in map(self._split, formats) if part is not None), whole)
+
+    def _is_large(self, formats: Iterable[str]) -> FileTest:
+        limit = int(WHOLE_FILE_BYTES.in_session(self.location.spark))
+
+        def test(name: Column, size: Column) -> Column:
+            return (size > limit) & F.coalesce(upload_format(name).isin(*formats), F.lit(False))
+
+        return test
+
+    def _whole(self) -> DataFrame:
+        if self.packed:
+            return read_uploads(self.location.spark, self.location.path, packed=True)
+        is_split = self._is_large(SEPARATORS)
+        files = read_files(self.location, lambda name, size: ~is_split(name, size))
+        return files.select("name", "name", "content").toDF(UPLOAD_ID, "file_name", "file_bytes")
+
+    def _split(self, file_format: str) -> DataFrame | None:
+        chosen = self._is_large([file_format])
+        if (rows := split_large_files(self.location, chosen, SEPARATORS[file_format], infer_types=True)) is None:
+            return None
+        typed = rows.withColumn("kinds", F.transform("misfits", type_despite))
+        return as_records(typed.withColumnRenamed("file", UPLOAD_ID), UPLOAD_ID)
+
+
 def header_names(tables: DataFrame) -> DataFrame:
     """One row per header of each readable split upload: as written, made safe, and made distinct."""
     based = computed_once(tables.where(F.col("reason").isNull()), base=F.transform("header", base_name_of))

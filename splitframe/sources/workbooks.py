@@ -1,4 +1,8 @@
-"""Reading the first sheet of one .xlsx workbook (Office Open XML, ECMA-376)."""
+"""Reading the first sheet of one .xlsx workbook (Office Open XML, ECMA-376).
+
+The sheet is streamed: beside the compressed file and its shared strings, a task holds a bounded number of cells,
+however long the sheet is. Only filled cells are decoded; Spark makes the empty ones.
+"""
 
 import datetime
 import io
@@ -6,9 +10,11 @@ import math
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import repeat
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -17,6 +23,15 @@ from splitframe.sources.decoding import NO_CELL, Cell, DecodedTable
 
 # The built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59), *range(71, 82)}
+_MOST_ROWS, _MOST_COLUMNS = 2**20, 2**14
+_ESCAPED_CHARACTER = re.compile("_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
+
+_XML_BYTES_AT_ONCE = 2**15
+# A sheet of at most this many cells is kept while it is checked and measured, which spares a second reading.
+_KEPT_CELLS = 200_000
+
+# A row's number, and its filled cells by column number.
+_SheetRow = tuple[int, dict[int, Cell]]
 
 
 def _links(book: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -29,21 +44,49 @@ def _links(book: zipfile.ZipFile, part: str) -> dict[str, str]:
     return targets
 
 
-def _elements(book: zipfile.ZipFile, part: str | None, tag: str) -> Iterator[Element]:
-    """A part's elements of one kind, streamed so that its whole tree is never in memory."""
-    if part in book.namelist():
-        for _, element in ElementTree.iterparse(book.open(part)):
-            if element.tag.rpartition("}")[2] == tag:
-                yield element
-                element.clear()
+def _children(book: zipfile.ZipFile, part: str | None, path: str) -> Iterator[Element]:
+    """The children of the element at a path in a part, each cut off the tree as soon as it is whole."""
+    if part not in book.namelist():
+        return
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+    with book.open(part) as stream:
+        while chunk := stream.read(_XML_BYTES_AT_ONCE):
+            parser.feed(chunk)
+            for parent in document.findall(path):
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.iterfind(f"{path}/*")
+
+
+def _name(element: Element) -> str:
+    return element.tag.rpartition("}")[2]
 
 
 def _rich_text(item: Element) -> str:
-    return "".join(run.text or "" for run in (*item.findall("{*}t"), *item.findall("{*}r/{*}t")))
+    """The text of a string, or of all its runs, without any phonetic guide."""
+    parts = (child for child in item if _name(child) in ("r", "t"))
+    return "".join(_rich_text(part) if len(part) else part.text or "" for part in parts)
+
+
+class _SharedStrings:
+    """A workbook's table of strings, packed end to end."""
+
+    def __init__(self, items: Iterable[Element]):
+        self._data, self._bounds = bytearray(), array("Q", [0])
+        for item in items:
+            self._data += _rich_text(item).encode()
+            self._bounds.append(len(self._data))
+
+    def __getitem__(self, index: int) -> str:
+        if index < 0:
+            raise IndexError("no such shared string")
+        return self._data[self._bounds[index] : self._bounds[index + 1]].decode()
 
 
 def _date_styles(book: zipfile.ZipFile, part: str | None) -> set[int]:
-    codes = {int(f.get("numFmtId")): f.get("formatCode") for f in _elements(book, part, "numFmt")}
+    codes = {int(f.get("numFmtId")): f.get("formatCode") for f in _children(book, part, "*/{*}numFmts")}
 
     def shows_date(format_id: int) -> bool:
         if format_id not in codes:
@@ -51,20 +94,22 @@ def _date_styles(book: zipfile.ZipFile, part: str | None) -> set[int]:
         without_literals = re.sub(r'"[^"]*"|\[[^\]]*\]|[\\_*].', "", codes[format_id])
         return bool(re.search("[dmyhs]", without_literals, re.IGNORECASE))
 
-    styles = (style for table in _elements(book, part, "cellXfs") for style in table)
+    styles = _children(book, part, "*/{*}cellXfs")
     return {index for index, style in enumerate(styles) if shows_date(int(style.get("numFmtId", 0)))}
 
 
 @dataclass(frozen=True)
 class _CellReader:
-    shared_strings: list[str]
+    shared_strings: _SharedStrings
     date_styles: set[int]
     counts_from_1904: bool
 
     def read(self, cell: Element) -> Cell | None:
         """The cell's stored value; ``NO_CELL`` for an error or empty text, None if it holds nothing."""
-        kind, inline = cell.get("t", "n"), cell.find("{*}is")
-        stored = cell.findtext("{*}v") if inline is None else _rich_text(inline)
+        kind, stored = cell.get("t", "n"), None
+        for child in cell:
+            if (name := _name(child)) in ("v", "is"):
+                stored = child.text or "" if name == "v" else _rich_text(child)
         if stored is None or (not stored and kind == "n"):
             return None
         match kind:
@@ -77,62 +122,96 @@ class _CellReader:
             case "n":
                 return self._number(stored, int(cell.get("s", 0)) in self.date_styles)
         text = self.shared_strings[int(stored)] if kind == "s" else stored
-        text = re.sub("_x(00[0-9A-Fa-f]{2})_", lambda code: chr(int(code[1], 16)), text).strip(" \t")
+        text = _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text).strip(" \t")
         return (TEXT, text) if text else NO_CELL
 
     def _number(self, stored: str, is_date: bool) -> Cell:
         serial = float(stored)
+        if not is_date:
+            return DOUBLE, stored
         if self.counts_from_1904:
             origin = datetime.date(1904, 1, 1)
         else:
             # Serial 60 is 29 February 1900, a day that only spreadsheets have.
             origin = datetime.date(1899, 12, 31 if serial < 60 else 30)
-        if is_date and 0 <= serial <= (datetime.date.max - origin).days:
+        if 0 <= serial <= (datetime.date.max - origin).days:
             return DATE, (origin + datetime.timedelta(days=math.floor(serial))).isoformat()
         return DOUBLE, stored
 
 
-def _first_sheet(book: zipfile.ZipFile) -> dict[int, dict[int, Cell]]:
-    """The filled cells of the first sheet in the workbook's own order, by row and column number."""
-    main_part = _links(book, "")["officeDocument"]
-    workbook, links = ElementTree.fromstring(book.read(main_part)), _links(book, main_part)
-    reader = _CellReader(
-        [_rich_text(item) for item in _elements(book, links.get("sharedStrings"), "si")],
-        _date_styles(book, links.get("styles")),
-        any(p.get("date1904") in ("1", "true") for p in workbook.findall("{*}workbookPr")),
-    )
-    sheet = workbook.find("{*}sheets/{*}sheet")
-    sheet_part = links[next(value for name, value in sheet.items() if name.endswith("}id"))]
-
+class _FirstSheet:
+    """The first sheet in a workbook's own order, whose filled rows can be streamed any number of times."""
+
+    def __init__(self, book: zipfile.ZipFile):
+        main_part = _links(book, "")["officeDocument"]
+        workbook, links = ElementTree.fromstring(book.read(main_part)), _links(book, main_part)
+        self._reader = _CellReader(
+            _SharedStrings(_children(book, links.get("sharedStrings"), "*")),
+            _date_styles(book, links.get("styles")),
+            any(p.get("date1904") in ("1", "true") for p in workbook.findall("{*}workbookPr")),
+        )
+        link_id = next(value for name, value in workbook.find("{*}sheets/{*}sheet").items() if name.endswith("}id"))
+        self._book, self._part = book, book.getinfo(links[link_id]).filename
+
+    def __iter__(self) -> Iterator[_SheetRow]:
+        row_no, column_numbers = 0, {}
+        for row in _children(self._book, self._part, "*/{*}sheetData"):
+            row_no, column_no, cells = int(row.get("r", row_no + 1)), 0, {}
+            for element in row:
+                if (letters := element.get("r", "").rstrip("0123456789")) not in column_numbers:
+                    column_numbers[letters] = reduce(lambda n, letter: n * 26 + ord(letter) - 64, letters, 0)
+                column_no = column_numbers[letters] or column_no + 1
+                if not (0 < row_no <= _MOST_ROWS and 0 < column_no <= _MOST_COLUMNS):
+                    raise ValueError("a cell lies outside the sheet")
+                if (cell := self._reader.read(element)) is not None:
+                    cells[column_no] = cell
+            if cells:
+                yield row_no, cells
+
+
+def _in_order(rows: Iterable[_SheetRow]) -> list[_SheetRow]:
     grid: dict[int, dict[int, Cell]] = {}
-    row_no = 0
-    for row in _elements(book, book.getinfo(sheet_part).filename, "row"):
-        row_no, column_no = int(row.get("r", row_no + 1)), 0
-        for element in row.findall("{*}c"):
-            letters = element.get("r", "").rstrip("0123456789")
-            column_no = reduce(lambda n, letter: n * 26 + ord(letter) - 64, letters, 0) or column_no + 1
-            if not (0 < row_no <= 2**20 and 0 < column_no <= 2**14):
-                raise ValueError("a cell lies outside the sheet")
-            if (cell := reader.read(element)) is not None:
-                grid.setdefault(row_no, {})[column_no] = cell
-    return grid
+    for row_no, cells in rows:
+        grid.setdefault(row_no, {}).update(cells)
+    return sorted(grid.items())
+
+
+def _surveyed(sheet: _FirstSheet) -> tuple[range, Iterable[_SheetRow]]:
+    """The columns that the filled cells span, and the filled rows in order. Any damage shows before a row is given."""
+    left, right, last_row, is_ordered, kept, n_cells = _MOST_COLUMNS + 1, 0, 0, True, [], 0
+    for row_no, cells in sheet:
+        left, right, is_ordered = min(left, *cells), max(right, *cells), is_ordered and row_no > last_row
+        last_row, n_cells = row_no, n_cells + len(cells)
+        if n_cells <= _KEPT_CELLS:
+            kept.append((row_no, cells))
+    rows = kept if n_cells <= _KEPT_CELLS else sheet
+    # The standard demands rising rows. Only a sheet that breaks this rule has to be held whole.
+    return range(left, right + 1), rows if is_ordered else _in_order(rows)
+
+
+def _with_empty_rows(rows: Iterable[_SheetRow], left: int) -> Iterator[dict[int, Cell]]:
+    last_row = _MOST_ROWS
+    for row_no, cells in rows:
+        yield from repeat({}, row_no - last_row - 1)
+        yield {column_no - left: cell for column_no, cell in cells.items()}
+        last_row = row_no
 
 
 def decode_workbook(content: bytes) -> DecodedTable:
     """The smallest rectangle around the first sheet's filled cells, its top row as the header."""
     try:
-        grid = _first_sheet(zipfile.ZipFile(io.BytesIO(content)))
+        columns, filled = _surveyed(_FirstSheet(zipfile.ZipFile(io.BytesIO(content))))
     except MemoryError:
         raise
     except Exception as error:
         # Damage can surface in the archive, the compression, the XML or any value within.
         raise ValueError(f"unreadable workbook: {error}") from error
-    if not grid:
-        return DecodedTable("sheet", [], [])
-    left, right = min(map(min, grid.values())), max(map(max, grid.values()))
-    top, *rows = (
-        {column_no - left: cell for column_no, cell in grid.get(row_no, {}).items()}
-        for row_no in range(min(grid), max(grid) + 1)
-    )
-    header = [top.get(offset, NO_CELL)[1] or "" for offset in range(right - left + 1)]
-    return DecodedTable("sheet", header, rows)
+    rows = _with_empty_rows(filled, columns.start)
+    top = next(rows, {})
+    header = [top.get(offset, NO_CELL)[1] or "" for offset in range(len(columns))]
+    return DecodedTable("sheet", header, list(rows) if isinstance(filled, list) else rows)
+
+
+def decode_numbered_workbook(content: bytes) -> DecodedTable:
+    """``decode_workbook``, with names that are told apart even where they are equal or empty."""
+    return decode_workbook(content).with_numbered_names()
