@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from splitframe import schemas
+from splitframe.distributed.checkpoints import materialize
 from splitframe.errors import InputError
 from splitframe.functions.draws import DEFAULT_SEED
 from splitframe.operators.idle_sessions import IDLE_SECONDS
@@ -19,6 +20,7 @@ from splitframe.plans.exploration import Chart, RowFilter, explore
 from splitframe.plans.loading import load_table
 from splitframe.plans.preparation import prepare_dataset
 from splitframe.plans.recipe import step_from
+from splitframe.plans.screening import REDUNDANT_CORRELATION, redundant_pairs, screen_features
 from splitframe.plans.study import Arrivals, Study, resume_legacy_study
 from splitframe.session import build_session
 from splitframe.sources.csv_tables import write_csv
@@ -81,6 +83,7 @@ _ARGUMENTS = {
     "--packed": {"action": "store_true", "help": "the input is a Parquet table with one row per file"},
     "--extra-sources": {"nargs": "+", "default": (), "help": "source labels to keep apart from scripted traffic"},
     "--reset": {"action": "store_true", "help": "empty the stores first"},
+    "--threshold": {"type": float, "default": REDUNDANT_CORRELATION, "help": "the correlation of a redundant pair"},
     "--seed": {"type": int, "default": DEFAULT_SEED},
     "--delivery": {"help": "a name for this append, which makes it safe to repeat"},
     "--interval": {"help": 'keep running and look for input this often, such as "30 seconds"'},
@@ -134,6 +137,17 @@ def _explore_dataset(spark: SparkSession, args: Namespace) -> Report:
     return {f"{name}_rows": write_csv(view, f"{args.output}/{name}") for name, view in views.items()}
 
 
+@_command("screen-features", "input", "output", "--features", "--position", "--threshold")
+def _screen_features(spark: SparkSession, args: Namespace) -> Report:
+    """Add the given features, or every numeric one, and write the wide table and which of its columns are alike."""
+    screened = screen_features(read_table(spark, args.input, args.position), args.features or None, args.position)
+    correlations = materialize(screened.correlations)
+    redundant = redundant_pairs(correlations, args.threshold)
+    views = {"engineered": screened.engineered.data, "correlations": correlations, "redundant": redundant}
+    written = {f"{name}_rows": write_csv(view, f"{args.output}/{name}") for name, view in views.items()}
+    return written | {"features": screened.engineered.features}
+
+
 @_command("ingest-uploads", "input", "output", "--packed")
 def _ingest_uploads(spark: SparkSession, args: Namespace) -> Report:
     """Store the cells of uploaded files of any supported type, and report the unreadable ones."""

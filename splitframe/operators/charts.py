@@ -18,11 +18,14 @@ from splitframe.functions.columns import (
     require_numeric,
 )
 from splitframe.functions.numbers import bin_number, clamp, finite, nan_as_null, number
+from splitframe.operators.co_moments import correlate_by_matrices
 from splitframe.operators.outliers import FENCE_DISTANCE
 from splitframe.session import small_table
 
 HISTOGRAM_BINS = 20
 SCATTER_GRID = 200
+# Up to this many columns, correlating pair by pair costs less than starting Python workers.
+NARROW_COLUMNS = 12
 
 
 def histogram(df: DataFrame, x: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
@@ -146,11 +149,26 @@ def category_counts(df: DataFrame, x: str, colour: str | None = None) -> DataFra
     return lookup_join(counts, totals, [x], "inner", null_safe=True)
 
 
+def _correlate_by_cells(rows: DataFrame) -> DataFrame:
+    """``correlate_by_matrices`` within the JVM, at the price of handling every pair of every row."""
+    firsts = rows.select("values", F.posexplode("values").alias("i", "x"))
+    cells = firsts.select("i", "x", F.posexplode(F.slice("values", 1, F.col("i") + 1)).alias("j", "y"))
+
+    x, y = F.when(F.col("y").isNotNull(), F.col("x")), F.when(F.col("x").isNotNull(), F.col("y"))
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return cells.groupBy("i", "j").agg(
+        F.count(x).alias("n_pairs"),
+        F.when(both_vary, clamp(nan_as_null(pearson), -1.0, 1.0)).alias("correlation"),
+    )
+
+
 def correlation_matrix(df: DataFrame, position: str | None = None) -> DataFrame:
     """The Pearson correlation of every ordered pair of numeric columns, in long form.
 
     Each pair uses the rows where both have a value, and is null if either is constant on them.
-    One triangle is aggregated as the rows stream by and then mirrored; no row is shuffled.
+    One triangle is aggregated as the rows stream by and then mirrored; no row is shuffled. All but
+    narrow tables are aggregated by matrix products, a batch of rows at a time.
     """
     names = numeric_columns(df, data_columns(df, position))
     if len(names) < 2:
@@ -159,19 +177,10 @@ def correlation_matrix(df: DataFrame, position: str | None = None) -> DataFrame:
     # A row of nulls counts for nothing, but makes every pair appear even if the table is empty.
     blank = small_table(df.sparkSession, [([None] * len(names),)], "values array<double>")
     rows = df.select(F.array(*map(number, names)).alias("values")).unionByName(blank)
-    firsts = rows.select("values", F.posexplode("values").alias("i", "x"))
-    cells = firsts.select("i", "x", F.posexplode(F.slice("values", 1, F.col("i") + 1)).alias("j", "y"))
-
-    x, y = F.when(F.col("y").isNotNull(), F.col("x")), F.when(F.col("x").isNotNull(), F.col("y"))
-    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    triangle = cells.groupBy("i", "j").agg(
-        F.count(x).alias("n_pairs"),
-        F.when(both_vary, clamp(nan_as_null(pearson), -1.0, 1.0)).alias("correlation"),
-    )
+    triangle = _correlate_by_cells(rows) if len(names) <= NARROW_COLUMNS else correlate_by_matrices(rows)
 
     both_ways = F.array_distinct(F.array(F.array("i", "j"), F.array("j", "i")))
-    return triangle.withColumn("pair", F.explode(both_ways)).select(
+    return triangle.withColumn("pair", F.explode(both_ways.cast("array<array<int>>"))).select(
         F.get(F.lit(names), F.col("pair")[0]).alias("column_x"),
         F.get(F.lit(names), F.col("pair")[1]).alias("column_y"),
         "n_pairs",

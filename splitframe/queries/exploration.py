@@ -9,6 +9,7 @@ from splitframe.operators import charts, filters, profiling
 from splitframe.operators.features import Ratio
 from splitframe.plans.cleaning import CleaningOptions
 from splitframe.plans.exploration import BOX_PLOT, SCATTER_PLOT, Chart, RowFilter, chart_points, explore, suggest_charts
+from splitframe.plans.screening import screen_features
 from splitframe.queries.inputs import ROW_POSITION, load
 from splitframe.session import small_table
 
@@ -114,6 +115,11 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.correlation_matrix(load(spark, data_dir, "plant_samples"), ROW_POSITION)
 
 
+def screen_engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation of every two among the plant measurements and all their logs, roots, products and ratios."""
+    return screen_features(load(spark, data_dir, "plant_samples"), position=ROW_POSITION).correlations
+
+
 def explore_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of the cleaned air readings in built-up areas, with ozone per unit of wind."""
     return explore(

@@ -127,11 +127,7 @@ SELECT station, land_use, count(*) AS n_rows,
     (sum(count(*)) OVER (PARTITION BY station))::BIGINT AS station_rows
 FROM air_readings GROUP BY station, land_use"""
 
-CORRELATION_MATRIX = f"""
-WITH cells AS MATERIALIZED (
-    {each(f"SELECT row_pos, '@' AS name, {present('@')} AS value FROM plant_samples", PLANT_NUMBERS, " UNION ALL ")}
-),
-pairs AS (
+_PAIRWISE_CORRELATION = """pairs AS (
     SELECT a.name AS column_x, b.name AS column_y,
         if(b.value IS NULL, NULL, a.value) AS x, if(a.value IS NULL, NULL, b.value) AS y
     FROM cells a JOIN cells b USING (row_pos)
@@ -140,6 +136,28 @@ SELECT column_x, column_y, count(x) AS n_pairs,
     CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
 FROM pairs GROUP BY ALL"""
 
+CORRELATION_MATRIX = f"""
+WITH cells AS MATERIALIZED (
+    {each(f"SELECT row_pos, '@' AS name, {present('@')} AS value FROM plant_samples", PLANT_NUMBERS, " UNION ALL ")}
+),
+{_PAIRWISE_CORRELATION}"""
+
+_FEATURES = {
+    **{x: x for x in PLANT_NUMBERS},
+    **{f"log_{x}": f"ln(1 + if({x} < 0, 0, {x}))" for x in PLANT_NUMBERS},
+    **{f"sqrt_{x}": f"sqrt(if({x} < 0, 0, {x}))" for x in PLANT_NUMBERS},
+    **{f"{x}_times_{y}": f"{x} * {y}" for at, x in enumerate(PLANT_NUMBERS) for y in PLANT_NUMBERS[at:]},
+    **{f"{x}_per_{y}": f"{x} / nullif({y}, 0)" for x in PLANT_NUMBERS for y in PLANT_NUMBERS if x != y},
+}
+
+SCREEN_ENGINEERED_FEATURES = f"""
+WITH features AS (
+    SELECT row_pos, unnest({list(_FEATURES)}) AS name, unnest([{", ".join(_FEATURES.values())}]) AS value
+    FROM (SELECT row_pos, {each("if(isfinite(@::DOUBLE), @::DOUBLE, NULL) AS @", PLANT_NUMBERS)} FROM plant_samples)
+),
+cells AS MATERIALIZED (SELECT row_pos, name, if(isfinite(value), value, NULL) AS value FROM features),
+{_PAIRWISE_CORRELATION}"""
+
 EXPLORE_DATASET = f"""
 WITH filled AS (
     SELECT land_use, {each("coalesce(@::DOUBLE, avg(@) OVER (), 0) AS @", AIR_NUMBERS)}
