@@ -5,9 +5,10 @@ Viterbi decoding picks the path through this lattice that a character language m
 the channel's cost for each reading, finds likeliest.
 
 Where the last three characters have one reading each, all paths are in the same state. The lattice
-thus falls apart into short stretches, which are decoded side by side.
+thus falls apart into stretches, mostly short ones, which are decoded side by side and each to its end.
 """
 
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -43,7 +44,6 @@ _STATES = _SYMBOLS ** (_ORDER - 1)
 _NOTHING = -1
 _SEPARATOR = "\n" * _ORDER
 _PORTION_BYTES = 2**20
-_LONGEST_STRETCH = 256
 
 
 def _symbol_table() -> np.ndarray:
@@ -120,6 +120,14 @@ class Lattice:
     cost: np.ndarray
 
 
+def _cheapest_of_each(groups: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """For each distinct group in ascending order, the index of its first member with the least cost."""
+    order = np.argsort(groups, kind="stable")
+    opens, costs = starts_run(groups[order]), costs[order]
+    cheapest = order[costs == np.minimum.reduceat(costs, np.flatnonzero(opens))[np.cumsum(opens) - 1]]
+    return cheapest[starts_run(groups[cheapest])]
+
+
 class Decoder:
     """Restores batches of texts. It holds lookup tables, so make one per task."""
 
@@ -181,24 +189,20 @@ class Decoder:
         return Lattice(*columns[:, np.argsort(columns[0], kind="stable")])
 
     def best_path(self, codes: np.ndarray, lattice: Lattice) -> np.ndarray:
-        """The indices of the readings on the cheapest path.
-
-        A stretch that stays doubtful for more than 256 characters is decoded in parts of that length,
-        each of which starts from the text as it stands.
-        """
+        """The indices of the readings on the cheapest path."""
         first_reading = np.flatnonzero(starts_run(lattice.position))
         n_readings = np.diff(np.append(first_reading, len(lattice.position)))
         positions = lattice.position[first_reading]
         emitted = np.where(lattice.code == _NOTHING, _NOTHING, self._symbols[lattice.code])
 
-        unbroken = np.flatnonzero(starts_run(positions - np.arange(len(positions))))
-        opens = ranges(0, np.diff(np.append(unbroken, len(positions)))) % _LONGEST_STRETCH == 0
+        opens = starts_run(positions - np.arange(len(positions)))
         closes, step = np.roll(opens, -1), np.flatnonzero(opens)
         state, cost = np.zeros((2, len(step)), np.int64)
         for behind in range(_ORDER - 1, 0, -1):
             state = state * _SYMBOLS + self._symbols[codes[positions[step] - behind]]
 
-        trail = []
+        # Every surviving path is a node, which names its last reading and the node before it.
+        readings, parents, finished, node = array("q"), array("q"), array("q"), np.full(len(step), -1)
         while len(step):
             source, reading = owners(n_readings[step]), ranges(first_reading[step], n_readings[step])
             step, state, symbol = step[source], state[source], emitted[reading]
@@ -207,19 +211,19 @@ class Decoder:
             state = np.where(is_silent, state, gram % _STATES)
 
             # Of the paths that reach the same state, or the end of their stretch, the cheapest survives.
-            meeting = step * _STATES + np.where(closes[step], 0, state)
-            order = np.argsort(meeting << 22 | cost, kind="stable")
-            best = order[starts_run(meeting[order])]
-            is_done = closes[step[best]]
-            done, going = best[is_done], best[~is_done]
-            trail.append((source[done], reading[done], source[going], reading[going]))
+            best = _cheapest_of_each(step * _STATES + np.where(closes[step], 0, state), cost)
+            survivors, is_done = np.arange(len(readings), len(readings) + len(best)), closes[step[best]]
+            readings.frombytes(reading[best].tobytes())
+            parents.frombytes(node[source[best]].tobytes())
+            finished.frombytes(survivors[is_done].tobytes())
+            going, node = best[~is_done], survivors[~is_done]
             step, state, cost = step[going] + 1, state[going], cost[going]
 
-        followed, chosen = np.zeros(0, np.int64), [np.zeros(0, np.int64)]
-        for done_source, done_reading, source, reading in reversed(trail):
-            chosen += [done_reading, reading[followed]]
-            followed = np.append(done_source, source[followed])
-        return np.concatenate(chosen)
+        node, parent, is_chosen = np.asarray(finished), np.asarray(parents), np.zeros(len(readings), bool)
+        while len(node := node[node >= 0]):
+            is_chosen[node] = True
+            node = parent[node]
+        return np.asarray(readings)[is_chosen]
 
 
 def restored_portions(

@@ -123,8 +123,8 @@ def _restored_examples(docs: DataFrame, labels: DataFrame, characters: Character
     return texts.join(F.broadcast(sample), "doc_id").mapInArrow(restore, "text string, toxic int")
 
 
-def _candidate_terms(examples: DataFrame, limit: int) -> np.ndarray:
-    """The terms that go most clearly with toxic texts, the clearest first."""
+def _candidate_terms(examples: DataFrame) -> np.ndarray:
+    """All terms of the examples that go with toxic texts, ascending."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_portions(batches, _COUNTED_BYTES):
@@ -138,20 +138,19 @@ def _candidate_terms(examples: DataFrame, limit: int) -> np.ndarray:
     base_rate = examples.agg(F.avg("toxic")).first()[0] or 0.0
     share = F.col("in_toxic") / F.col("in_all")
     telling = totals.where((F.col("n_toxic") >= 2) & (share > base_rate + (1 - base_rate) / 3))
-    return telling.orderBy((F.col("in_toxic") * share).desc(), "term").limit(limit).toArrow()["term"].to_numpy()
+    return np.sort(telling.select("term").toArrow()["term"].to_numpy())
 
 
 def _example_terms(examples: DataFrame, candidates: np.ndarray) -> DataFrame:
     """Each example as its label, and the ``ranks`` and ``densities`` of all its candidates."""
-    order = np.argsort(candidates)
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_portions(batches):
             term, text, density = _term_densities(rows["text"])
-            found, entry = _look_up(term, candidates[order])
-            by_text = np.lexsort((order[entry], text[found]))
+            found, entry = _look_up(term, candidates)
+            by_text = np.lexsort((entry, text[found]))
             bounds = bounds_of(np.bincount(text[found], minlength=len(rows)))
-            lists = (order[entry][by_text].astype(np.int32), density[found][by_text].astype(np.float32))
+            lists = (entry[by_text].astype(np.int32), density[found][by_text].astype(np.float32))
             yield pa.record_batch([rows["toxic"], *(list_column(items, bounds) for items in lists)], names)
 
     names = ["toxic", "ranks", "densities"]
@@ -198,7 +197,7 @@ def _fit_lexicon(examples: DataFrame, candidates: np.ndarray) -> Lexicon:
     rates = in_toxic / exposure
     for _ in range(_FITTING_STEPS):
         rates *= evidence(toxic, rates) / exposure
-    useful = [rank for rank in np.argsort(candidates) if rates[rank] >= _FULL_RATE / 100]
+    useful = np.flatnonzero(rates[:-1] >= _FULL_RATE / 100)
     return Lexicon(candidates[useful], np.minimum(rates[useful] / _FULL_RATE, 1))
 
 
@@ -219,19 +218,17 @@ def _fit_curve(examples: DataFrame, lexicon: Lexicon) -> np.ndarray:
     return curve
 
 
-def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_terms: int = 20_000
-) -> ToxicityModel:
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> ToxicityModel:
     """Train the character model on all ``docs``, and the scorer on those that ``labels`` marks as ``toxic`` or not.
 
-    At most ``max_examples`` labelled documents are drawn, by a hash of their ids. They are fitted on the
-    ``max_terms`` most telling terms, each on all that it holds. Labels other than 0 and 1 and labels without
-    a document are ignored; of conflicting labels, 1 counts. Without toxic examples every score is near 0.
+    At most ``max_examples`` labelled documents are drawn, by a hash of their ids, and fitted on all the telling
+    terms that they hold. Labels other than 0 and 1 and labels without a document are ignored; of conflicting
+    labels, 1 counts. Without toxic examples every score is near 0.
     """
-    require_positive(max_examples=max_examples, max_terms=max_terms)
+    require_positive(max_examples=max_examples)
     characters = train_character_model(docs)
     examples = stored(_restored_examples(docs, labels, characters, max_examples))
-    candidates = _candidate_terms(examples, max_terms)
+    candidates = _candidate_terms(examples)
     lexicon = _fit_lexicon(stored(_example_terms(examples, candidates)), candidates)
     return ToxicityModel(characters, lexicon, _fit_curve(examples, lexicon))
 

@@ -1,5 +1,6 @@
 """Deobfuscation and toxicity scores. The insults and their corrupted spellings are made up for the tests."""
 
+import math
 import random
 from itertools import groupby, product
 
@@ -10,6 +11,7 @@ import pytest
 from splitframe.llm import toxicity
 from splitframe.llm.deobfuscation import Decoder, restore_texts
 from splitframe.llm.toxicity import THRESHOLD, drop_toxic, score_toxicity, train_toxicity_model
+from splitframe.llm.words import Words
 from splitframe.session import small_table
 from tests.compare import rows, values
 from tests.llm.prose import DOCUMENTS, prose
@@ -72,6 +74,52 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, rng):
         assert cost_of(decoder.best_path(codes, lattice)) == min(cost_of(list(path)) for path in product(*choices))
 
 
+def test_a_stretch_of_thousands_of_doubtful_characters_is_decoded_as_by_plain_viterbi(model, rng):
+    decoder, costs = Decoder(model.characters), model.characters.costs.reshape((40,) * 4)
+
+    def cheapest(choices):
+        paths = {(0, 0, 0): 0}
+        for readings in choices:
+            before, paths = paths, {}
+            for (state, so_far), (code, cost) in product(before.items(), readings):
+                if code >= 0:
+                    symbol = code - 96 if chr(code).isalpha() else 27 * chr(code).isdigit()
+                    state, cost = (*state[1:], symbol), cost + int(costs[*state, symbol])
+                paths[state] = min(so_far + cost, paths.get(state, math.inf))
+        return min(paths.values())
+
+    for _ in range(3):
+        text = ".".join(rng.choices("idotkalmnesu10", k=1500))
+        codes = np.array([ord(character) for character in f"\n\n\n\n{text}\n\n\n\n"])
+        lattice = decoder.lattice(codes)
+
+        def choices_among(readings):
+            doubtful = groupby(sorted(readings), lattice.position.__getitem__)
+            found = {place: [(lattice.code[one], lattice.cost[one]) for one in same] for place, same in doubtful}
+            return [found.get(place, [(code, 0)]) for place, code in enumerate(codes)]
+
+        chosen, every = decoder.best_path(codes, lattice), range(len(lattice.position))
+        assert len(chosen) >= len(text) and cheapest(choices_among(chosen)) == cheapest(choices_among(every))
+
+
+def test_the_measures_are_those_of_trying_every_passage(rng):
+    (whole, _), (stems, _), *_ = toxicity._terms(Words.of_letters(pa.array(["loser idio"])))
+    terms, weights = zip(*sorted([(whole[0], 0.25), (stems[0], 0.875), (stems[1], 0.5)]))
+    weight_of = {"loser": 1, "loses": 0.875, "idiotic": 0.5, "idi": 0, "kalo": 0}
+    texts = [rng.choices(list(weight_of), [1, 1, 1, 1, 30], k=count) for count in (0, 1, 40, 129, 900, 300)]
+    measured = toxicity.Lexicon(np.array(terms), np.array(weights)).measures(pa.array(map(" ".join, texts)))
+    for words, (worst, density) in zip(texts, np.expm1(measured)):
+        found = [weight_of[word] for word in words]
+        assert worst == pytest.approx(max((sum(found[at : at + 128]) for at in range(len(found))), default=0))
+        assert density == pytest.approx(100 * sum(found) / (len(words) + 50))
+
+
+def test_no_telling_term_is_left_out(table):
+    tirade = " ".join(map("".join, product("abcdefghijklmnopqrstuvwxyz0123", repeat=3)))
+    examples = table("text string, toxic int", [(tirade, 1)] * 2 + [("good book", 0)] * 5)
+    assert len(toxicity._candidate_terms(examples)) == 27_000
+
+
 def test_disguised_insults_are_caught_and_so_is_one_abusive_passage_of_a_long_text(model, cluttered, rng):
     toxic = [f"{prose(rng, 20)} {word} {prose(rng, 20)}" for word in [*INSULTS, *DISGUISES]]
     toxic.append(f"{prose(rng, 200_000)} {'a' * 5000} {', '.join(DISGUISES)}")
