@@ -36,9 +36,11 @@ _SIEVE_BITS = 20
 _TERMS_IN_MEMORY = 2**21
 _FITTING_STEPS = 100
 # Every term is fitted as if harmless texts had shown this much more of it.
-_PRIOR_DENSITY = 0.5
+_PRIOR_DENSITY = 2.0
 # A term with this rate, or a higher one, has the full weight of 1.
-_FULL_RATE = 0.5
+_FULL_RATE = 2.0
+# The rate of a term that others explain away tends to 0 without reaching it.
+_LEAST_RATE = 0.001
 
 
 def _density(count: np.ndarray, n_words: np.ndarray) -> np.ndarray:
@@ -197,7 +199,7 @@ def _fit_lexicon(examples: DataFrame, candidates: np.ndarray) -> Lexicon:
     rates = in_toxic / exposure
     for _ in range(_FITTING_STEPS):
         rates *= evidence(toxic, rates) / exposure
-    useful = np.flatnonzero(rates[:-1] >= _FULL_RATE / 100)
+    useful = np.flatnonzero(rates[:-1] >= _LEAST_RATE)
     return Lexicon(candidates[useful], np.minimum(rates[useful] / _FULL_RATE, 1))
 
 
