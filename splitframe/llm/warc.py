@@ -22,23 +22,61 @@ from splitframe.llm.web_pages import decode_body, read_html
 _LINE_END = "\r\n"
 _BLANK_LINE = "\r\n\r\n"
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*([0-9]{1,10})\s*$", re.IGNORECASE | re.MULTILINE)
-_PAGE = "title string, text string, links array<struct<path: string, url: string>>"
+_VERSION_LINE = re.compile(rb"WARC/[0-9]+\.[0-9]+\r?\n")
+_PAGE = "title string, text string, links array<struct<path: string, url: string>>, page_problem string"
 _ROWS_PER_BATCH = 256
 
 
+class _Rereadable:
+    """The bytes of a plain or gzipped file, into which a reader can put back what it took in error."""
+
+    def __init__(self, content: bytes):
+        file = io.BytesIO(content)
+        self._stream = gzip.GzipFile(fileobj=file) if content.startswith(b"\x1f\x8b") else file
+        self._returned = io.BytesIO()
+
+    def readline(self) -> bytes:
+        line = self._returned.readline()
+        return line if line.endswith(b"\n") else line + self._stream.readline()
+
+    def read(self, size: int) -> bytes:
+        """Up to ``size`` bytes, without setting aside room for a size that a damaged header made up."""
+        taken = bytearray(self._returned.read(size))
+        while more := self._stream.read(min(size - len(taken), 2**20)):
+            taken += more
+        return bytes(taken)
+
+    def put_back(self, taken: bytes) -> None:
+        self._returned = io.BytesIO(taken + self._returned.read())
+
+
+def _read_block(source: _Rereadable, length: int) -> bytes:
+    """A block with its closing blank line. If it has none, its length is wrong and a later record may lie in it."""
+    block = source.read(length + len(_BLANK_LINE))
+    if block[length:] != _BLANK_LINE.encode():
+        block += source.readline()
+        if following := _VERSION_LINE.search(block):
+            source.put_back(block[following.start() :])
+            return block[: following.start()]
+    return block
+
+
 def _split_records(content: bytes) -> Iterator[bytes]:
-    """The records of a file. Where it stops making sense, what is left comes as one last, faulty record."""
-    stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
-    lines = []
+    """The records of a file. Where it stops making sense, all up to the next version line is one faulty record."""
+    source, lines, is_lost = _Rereadable(content), [], False
     try:
-        for line in stream:
-            if line.strip():
+        while line := source.readline():
+            if lines and _VERSION_LINE.match(line):
+                yield b"".join(lines)
+                lines, is_lost = [], False
+            if lines or line.strip():
                 lines.append(line)
-            elif lines:
+            if lines and not (line.strip() or is_lost):
                 header = b"".join(lines)
-                length = _CONTENT_LENGTH.search(header)
-                yield header + line + stream.read(int(length[1]) + len(_BLANK_LINE) if length else -1)
-                lines = []
+                length = _CONTENT_LENGTH.search(header) if _VERSION_LINE.match(header) else None
+                if not (is_lost := length is None):
+                    yield header + _read_block(source, int(length[1]))
+                    lines = []
     except (EOFError, gzip.BadGzipFile, zlib.error):
         lines.append(b"")
     if lines:
@@ -146,15 +184,21 @@ def _read_page(payload: bytes | None, content_type: str, encodings: str) -> tupl
     is_html = "html" in content_type or not content_type
     is_readable = set(re.findall(r"[\w-]+", encodings)) <= {"chunked", "deflate", "gzip", "x-gzip", "identity"}
     if payload is None or not is_readable or not (is_html or content_type.startswith("text/plain")):
-        return None, None, None
-    source = decode_body(payload, content_type, encodings)
-    return read_html(source) if is_html else (None, source, None)
+        return None, None, None, None
+    try:
+        source = decode_body(payload, content_type, encodings)
+        return *(read_html(source) if is_html else (None, source, None)), None
+    except MemoryError:
+        raise
+    except Exception as error:
+        # Anyone can put a page on the web, so none may be able to fail the job.
+        return None, None, None, f"unreadable page: {error}"
 
 
 def _with_pages(responses: DataFrame) -> DataFrame:
     inputs = ["payload", "content_type", "encodings"]
     link = pa.struct({"path": pa.string(), "url": pa.string()})
-    outputs = {"title": pa.string(), "text": pa.string(), "links": pa.list_(link)}
+    outputs = {"title": pa.string(), "text": pa.string(), "links": pa.list_(link), "page_problem": pa.string()}
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,7 +210,8 @@ def _with_pages(responses: DataFrame) -> DataFrame:
                     rows = rows.append_column(name, pa.array(values, kind))
                 yield rows
 
-    return responses.mapInArrow(read, StructType([*responses.drop(*inputs).schema, *StructType.fromDDL(_PAGE)]))
+    pages = responses.mapInArrow(read, StructType([*responses.drop(*inputs).schema, *StructType.fromDDL(_PAGE)]))
+    return pages.withColumn("problem", F.coalesce("problem", "page_problem"))
 
 
 def _object(members: Mapping[str, Column | Mapping]) -> Column:
@@ -208,8 +253,9 @@ def derive_records(records: DataFrame) -> DataFrame:
     whether the SHA-1 digests that the source states are true, or null if it states none.
 
     Records of other types give nothing. A null, empty, cut-off or otherwise unusable record gives one row that
-    has only a ``problem``. An empty page gives an empty text. Ids follow from the source, so a repeated record
-    gives the same derivatives again. Other columns are ignored, and an empty table gives no rows.
+    has only a ``problem``, and so does a page that cannot be read or inflates beyond ``MAX_INFLATED_BYTES``. An
+    empty page gives an empty text. Ids follow from the source, so a repeated record gives the same derivatives
+    again. Other columns are ignored, and an empty table gives no rows.
     """
     verified = F.least(
         _digest_agrees("WARC-Block-Digest", "block_digest"), _digest_agrees("WARC-Payload-Digest", "payload_digest")

@@ -5,6 +5,9 @@ import html
 import re
 import zlib
 
+# A compressed body that holds more than this is taken for an attack on the reader.
+MAX_INFLATED_BYTES = 2**26
+
 # Elements that start a new line of text.
 _BLOCKS = frozenset(
     "address article aside blockquote br dd div dl dt figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -22,6 +25,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
+# A decimal character reference. Eight digits after any zeros are already too many for a character.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _CHUNK_HEAD = re.compile(rb"(?:\r\n)?([0-9a-fA-F]{1,8})[^\r\n]*\r\n")
 
 
@@ -42,9 +47,12 @@ def decode_body(body: bytes, content_type: str, encodings: str) -> str:
         body = _unchunked(body)
     if "gzip" in encodings or "deflate" in encodings:
         try:
-            body = zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(body)
+            body = zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(body, MAX_INFLATED_BYTES + 1)
         except zlib.error:
             pass
+        else:
+            if len(body) > MAX_INFLATED_BYTES:
+                raise ValueError(f"it inflates to more than {MAX_INFLATED_BYTES} bytes")
     declared = _CHARSET.search(content_type) or _CHARSET.search(body[:1024].decode("latin-1"))
     if declared and not body.startswith(codecs.BOM_UTF8):
         try:
@@ -54,8 +62,13 @@ def decode_body(body: bytes, content_type: str, encodings: str) -> str:
     return body.decode("utf-8-sig", "replace")
 
 
+def _unescaped(text: str) -> str:
+    """``html.unescape``, which by itself fails on a number of thousands of digits."""
+    return html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
+
+
 def _tidied(text: str) -> str:
-    return " ".join(html.unescape(text).split())
+    return " ".join(_unescaped(text).split())
 
 
 def read_html(source: str) -> tuple[str | None, str, list[tuple[str, str]]]:
@@ -71,6 +84,6 @@ def read_html(source: str) -> tuple[str | None, str, list[tuple[str, str]]]:
             title = _tidied(markup[3])
         elif attributes and (wanted := _LINK_ATTRIBUTES.get(name)):
             values = ["".join(value) for key, *value in _ATTRIBUTE.findall(attributes) if key.lower() == wanted]
-            links += [(f"{name.upper()}@/{wanted}", html.unescape(value)) for value in values[:1]]
+            links += [(f"{name.upper()}@/{wanted}", _unescaped(value)) for value in values[:1]]
     lines[-1].append(source[place:])
     return title, "\n".join(filter(None, (_tidied("".join(line)) for line in lines if any(line)))), links

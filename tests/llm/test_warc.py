@@ -4,11 +4,13 @@ import base64
 import gzip
 import hashlib
 import json
+from html.parser import HTMLParser
 
 import pytest
 
 from splitframe.llm.warc import derive_records, read_warc, write_warc
-from splitframe.llm.web_pages import read_html
+from splitframe.llm.web_pages import MAX_INFLATED_BYTES, read_html
+from splitframe.queries.inputs import load
 from tests.compare import values
 
 RECORDS = "record binary"
@@ -104,6 +106,59 @@ def test_from_files_to_files_and_back(spark, tmp_path):
     assert sorted(values(read_warc(spark, f"{tmp_path}/out"), "record")) == sorted(written)
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_the_records_after_a_damaged_one_survive(spark, tmp_path, pack):
+    damaged = [
+        b"WARC/1.0\r\nWARC-Type: response\r\n\r\nHTTP/1.1 200 OK\r\nContent-Length: 900\r\n\r\nno length\r\n\r\n",
+        b"WARC/1.0\r\nContent-Length: 9999999999\r\n\r\ntoo long\r\n\r\n",
+        b"WARC/1.0\r\nContent-Length: 7\r\n\r\ncut",
+        b"WARC/1.0\r\nWARC-Type: half a head\r\n",
+        b"\xff junk\n",
+    ]
+    quoting = response("inner", b"quoted")
+    records = [part for number, fault in enumerate(damaged) for part in (fault, response(number, quoting))]
+    (tmp_path / "a.warc").write_bytes(pack(b"".join(records)))
+    assert values(read_warc(spark, str(tmp_path)), "record") == records
+
+
+def test_no_page_can_fail_the_job(table):
+    pages = [
+        response("digits", b"<a href='&#" + b"7" * 5000 + b"'>&#" + b"1" * 5000 + b";&#" + b"0" * 5000 + b"65;"),
+        response("bomb", gzip.compress(bytes(MAX_INFLATED_BYTES + 1), 1), "Content-Encoding: gzip"),
+    ]
+    derived = derive_records(table(RECORDS, pages)).collect()
+    assert [parsed(row.record)[1] for row in derived if row.warc_type == "conversion"] == ["\ufffdA"]
+    assert [row.problem[:15] for row in derived if row.problem] == ["unreadable page"]
+
+
+class PlainPage(HTMLParser):
+    """What Python's own HTML parser finds in a page."""
+
+    def __init__(self, source):
+        super().__init__()
+        self.inside, self.title, self.text, self.links = None, "", "", []
+        self.feed(source)
+        self.close()
+
+    def handle_starttag(self, tag, attributes):
+        self.inside = tag
+        self.links += [value for name, value in attributes if (tag, name) == ("a", "href")]
+
+    def handle_endtag(self, tag):
+        self.inside = None
+
+    def handle_data(self, data):
+        self.title += data * (self.inside == "title")
+        self.text += data * (self.inside not in ("title", "script", "style"))
+
+
+def test_all_pages_read_as_with_pythons_html_parser(spark, data_dir):
+    for source in values(load(spark, data_dir, "pages").dropna(), "html"):
+        (title, text, links), plain = read_html(source), PlainPage(source)
+        assert (title or "").split() == plain.title.split() and "".join(text.split()) == "".join(plain.text.split())
+        assert [url for path, url in links if path == "A@/href"] == plain.links
+
+
 @pytest.mark.parametrize("opening", ["<!--", "<script>", "<a href='", "<a x=\"y\" ", "<title"])
 def test_unclosed_markup_takes_linear_time(opening):
     assert read_html("text" + opening * 100_000)[1] == "text"
