@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from splitframe.distributed.checkpoints import stored
 from splitframe.functions.columns import require_columns
 from splitframe.llm.chat_template import ChatTemplate, GrammarError, unescape
 from splitframe.llm.corpus import clean_text, require_positive, texts_of
@@ -118,5 +119,13 @@ def digest_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemp
                 counts["formatted_chars"] += len(part["text"])
             yield counts | {"conv_id": conv_id, "turns_sha256": spoken.hexdigest(), "loss_sha256": trained.hexdigest()}
 
-    split = formatted.where("not is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-    return _map_rows(formatted.where("is_whole"), digest, DIGESTS).union(_map_rows(split, digest, DIGESTS))
+    def digest_if_whole(parts: Iterator[dict]) -> Iterator[dict]:
+        for part in parts:
+            yield {"digest": next(digest([part]))} if part["is_whole"] else {"part": part}
+
+    # The conversations are rendered once: only digests, and the parts that must still be brought together, are stored.
+    either = f"digest {StructType.fromDDL(DIGESTS).simpleString()}, part {StructType.fromDDL(PARTS).simpleString()}"
+    sorted_out = stored(_map_rows(formatted, digest_if_whole, either))
+    split = sorted_out.dropna(subset="part").select("part.*").repartition("conv_id")
+    joined_up = _map_rows(split.sortWithinPartitions("conv_id", "section", "part"), digest, DIGESTS)
+    return sorted_out.dropna(subset="digest").select("digest.*").union(joined_up)
