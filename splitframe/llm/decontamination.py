@@ -1,43 +1,49 @@
-"""Finding benchmark items in training text, verbatim or edited: seed by n-grams, then align.
+"""Finding benchmark items in training text, verbatim or edited: seed by rare n-grams, then align.
 
-Documents and items are compared as lower-case words, without punctuation. A word n-gram that both hold
-points at a passage, and Smith-Waterman alignment scores that passage against the item, allowing for
-replaced, inserted and deleted words. Only passages that provably score too little are spared the alignment.
+Documents and items are compared as lower-case words, without punctuation. An n-gram that few items hold points
+from a passage straight at those items, and Smith-Waterman alignment scores the passage against each, allowing
+for replaced, inserted and deleted words.
+
+An n-gram of many items is never joined to them. Items with the same *shared wording* form a *family*, a passage
+is aligned with that wording once, and it is led on only to the members for which that score is already enough.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitframe.distributed.checkpoints import stored
+from splitframe.distributed.skew import lookup_join
 from splitframe.llm.alignment import Scoring, Stretches, align
-from splitframe.llm.arrays import bounds_of, in_portions, list_column, owners, ranges
+from splitframe.llm.arrays import GOLDEN, bounds_of, in_portions, list_column, owners
 from splitframe.llm.corpus import never_broadcast, require_positive, texts_of
-from splitframe.llm.words import Words, ngrams, row_hashes
+from splitframe.llm.words import Words, row_hashes
 
 # The size of the filter that tells tasks which n-grams may be in the benchmark: 16 MB, however large that is.
 _FILTER_BITS = 2**27
 # The item words that are aligned with a document at once; more leads make more rows.
 _WORDS_PER_ROW = 2**18
-_GRAMS = "id bigint, position bigint, gram bigint"
+_GRAMS = "id bigint, position bigint, gram bigint, is_plain boolean"
 
 
 @dataclass(frozen=True)
 class Matching:
     """Which n-grams are seeds, and when an alignment is a leak.
 
-    Every n-gram of ``seed_words`` is a seed, however many documents or items hold it, so an item cannot hide
-    by being leaked often or by having many variants.
+    A plain n-gram is ``seed_words`` words in a row. A paired one is two runs, each a word shorter, with at most
+    one word between them, which finds copies in which edits leave no plain one whole. An n-gram is rare if at
+    most ``template_items`` different items hold it. The documents play no part in that, so an item cannot hide
+    by being leaked often.
 
     A document is contaminated if an alignment earns ``min_similarity`` of a verbatim copy's score, or as
-    much as ``min_words`` verbatim words. An n-gram in more than ``template_items`` different items is their
-    shared wording, except in items that have nothing rarer. A match of shared wording alone must reach
-    ``min_similarity``: a common preamble is no leak, but a passage that makes up most of the item is.
+    much as ``min_words`` verbatim words. A match of shared wording alone must reach ``min_similarity``, unless
+    the item has nothing rarer: a common preamble is no leak, but a passage that makes up most of the item is.
     """
 
     seed_words: int = 3
@@ -51,19 +57,40 @@ class Matching:
         require_positive(**vars(self.scoring))
 
 
-def _grams_of(texts: DataFrame, size: int, bits: np.ndarray | None = None) -> DataFrame:
-    """The n-grams of (id, text) rows with their word positions; with ``bits``, only those that pass the filter."""
-
+def _grams(
+    ids: pa.Array, words: np.ndarray, counts: np.ndarray, size: int, bits: np.ndarray | None = None
+) -> Iterator[pa.RecordBatch]:
+    """The n-grams of some texts, given as word hashes end to end; with ``bits``, only those that pass the filter."""
+    half, bounds = max(size - 1, 1), bounds_of(counts)
+    padded = np.append(words, np.zeros(2 * half + 1, np.uint64))
+    plain, halves = (row_hashes(sliding_window_view(padded, length)) for length in (size, half))
+    paired = ((halves[: len(words)] * GOLDEN + halves[half + gap :][: len(words)], 2 * half + gap) for gap in (0, 1))
+    for shape, (hashes, span) in enumerate([(plain[: len(words)], size), *paired]):
+        grams = hashes.view(np.int64)
+        slots = grams & _FILTER_BITS - 1
+        starts = np.arange(len(grams)) if bits is None else np.flatnonzero(bits[slots >> 6] >> (slots & 63) & 1)
+        text = np.searchsorted(bounds, starts, "right") - 1
+        found = {"id": ids.take(text), "position": starts - bounds[text], "gram": grams[starts]}
+        shaped = pa.record_batch(found | {"is_plain": np.full(len(starts), shape == 0)})
+        yield shaped.filter(starts + span <= bounds[text + 1])
+
+
+def _hits(texts: DataFrame, size: int, bits: np.ndarray) -> DataFrame:
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_portions(batches):
             words = Words.of_letters(rows["text"])
-            runs, counts = ngrams(words.hashes(), words.counts, size)
-            grams = row_hashes(runs).view(np.int64)
-            found = pa.record_batch({"id": rows[0].take(owners(counts)), "position": ranges(0, counts), "gram": grams})
-            slots = grams & _FILTER_BITS - 1
-            yield found if bits is None else found.filter(bits[slots >> 6] >> (slots & 63) & 1 == 1)
+            yield from _grams(rows["doc_id"], words.hashes(), words.counts, size, bits)
 
-    return texts.mapInArrow(find, _GRAMS)
+    return texts.mapInArrow(find, _GRAMS).select(F.col("id").alias("doc_id"), "position", "gram")
+
+
+def _item_grams(items: DataFrame, size: int) -> DataFrame:
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            words, counts = rows["words"].flatten().to_numpy(), pc.list_value_length(rows["words"]).to_numpy()
+            yield from _grams(rows["item_id"], words.view(np.uint64), counts, size)
+
+    return items.select("item_id", "words").mapInArrow(find, _GRAMS).toDF("item_id", "offset", "gram", "is_plain")
 
 
 def _filter_of(grams: DataFrame) -> np.ndarray:
@@ -85,21 +112,54 @@ def _item_words(items: DataFrame) -> DataFrame:
     return items.mapInArrow(split, "item_id bigint, words array<bigint>")
 
 
-def _seeds(items: DataFrame, matching: Matching) -> DataFrame:
-    """All n-grams of the items, each with its item's length and whether it is wording that many items share."""
-    grams = stored(_grams_of(items, matching.seed_words).toDF("item_id", "offset", "gram"))
+def _counted_grams(items: DataFrame, size: int) -> DataFrame:
+    """The n-grams of the items, each with the number of items that hold it."""
+    grams = stored(_item_grams(items, size))
     usage = stored(grams.groupBy("gram").agg(F.count_distinct("item_id").alias("n_items")))
-    item = Window.partitionBy("item_id")
-    is_shared = F.col("n_items") > F.greatest(F.min("n_items").over(item), F.lit(matching.template_items))
-    measures = {"item_words": F.max("offset").over(item) + matching.seed_words, "is_shared": is_shared}
-    return grams.join(usage, "gram").withColumns(measures).drop("n_items")
+    return lookup_join(grams, usage, ["gram"], "inner")
+
 
+def _with_wording(items: DataFrame, grams: DataFrame, matching: Matching) -> DataFrame:
+    """Give each item its words in common n-grams as ``template``, and the places of those in no other as ``shared``."""
+    is_common = F.col("n_items") > matching.template_items
+    is_own = ~is_common | (F.col("n_items") == F.min("n_items").over(Window.partitionBy("item_id")))
+    place = F.explode(F.sequence("offset", F.col("offset") + matching.seed_words - 1))
+    covered = grams.where("is_plain").withColumn("is_own", is_own).withColumn("place", place)
+    common, own = (F.collect_set(F.when(counts, F.col("place"))) for counts in (is_common, F.col("is_own")))
+    places = covered.groupBy("item_id").agg(F.sort_array(common).alias("common"), own.alias("own"))
+    template = F.transform("common", lambda at: F.get("words", at.cast("int"))).alias("template")
+    shared = F.array_except("common", "own").alias("shared")
+    return items.join(places, "item_id").select("item_id", "words", shared, template)
 
-def _shared_words(seeds: DataFrame, size: int) -> DataFrame:
-    """Per item, the places of the ``shared`` words, which lie in none of its own n-grams."""
-    covered = seeds.withColumn("place", F.explode(F.sequence("offset", F.col("offset") + size - 1)))
-    own = F.collect_set(F.when(~F.col("is_shared"), F.col("place")))
-    return covered.groupBy("item_id").agg(F.array_except(F.collect_set("place"), own).alias("shared"))
+
+def _needed_score(matching: Matching) -> Column:
+    """The score with which an item's shared wording is a leak by itself."""
+    long_match = F.when(F.size("shared") == 0, matching.min_words)
+    return matching.scoring.match * F.least(matching.min_similarity * F.size("words"), long_match)
+
+
+def _seeded_leads(hits: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
+    """Seeds that put the start of an item within one item's length of each other make one lead."""
+    lengths = items.select("item_id", F.size("words").alias("item_words"))
+    seeds = stored(seeds.select("item_id", "offset", "gram").join(lengths, "item_id"))
+    origin = F.col("position") - F.col("offset")
+    stretch = F.floor(origin / F.col("item_words")).alias("stretch")
+    nearby = lookup_join(hits, seeds, ["gram"], "inner").groupBy("doc_id", "item_id", stretch)
+    return nearby.agg(F.min(origin).alias("first"), F.max(origin).alias("last")).drop("stretch")
+
+
+def _family_leads(
+    texts: DataFrame, hits: DataFrame, families: DataFrame, members: DataFrame, matching: Matching
+) -> DataFrame:
+    """Leads to the members of families, from one alignment of each passage with a family's wording."""
+    # That wording lacks the members' own words, so where an item would have a mismatch it has a gap.
+    scoring = replace(matching.scoring, gap=min(matching.scoring.gap, matching.scoring.mismatch))
+    leads = _seeded_leads(hits, _item_grams(families, matching.seed_words), families)
+    matches = stored(_aligned(texts, leads, families, replace(matching, scoring=scoring)))
+    reached = lookup_join(matches.withColumnRenamed("item_id", "family"), members, ["family"], "inner")
+    origins = F.col("start_word"), F.col("end_word") - F.col("item_words")
+    span = F.least(*origins).alias("first"), F.greatest(*origins).alias("last")
+    return reached.where("score >= needed").select("doc_id", "item_id", *span)
 
 
 def _bundled(leads: DataFrame) -> DataFrame:
@@ -117,8 +177,8 @@ def _without_shared_words(items: Stretches, shared: pa.ListArray) -> Stretches:
     return items._replace(tokens=tokens)
 
 
-def _aligned(candidates: DataFrame, matching: Matching) -> DataFrame:
-    """Align each document with the items in its ``leads``, in the passages that those point at; keep the leaks."""
+def _aligned(texts: DataFrame, leads: DataFrame, wording: DataFrame, matching: Matching) -> DataFrame:
+    """Align each document with the items of its leads, in the passages that those point at; keep the leaks."""
     scoring = matching.scoring
     seed_score, long_score = scoring.match * matching.seed_words, scoring.match * matching.min_words
 
@@ -158,35 +218,49 @@ def _aligned(candidates: DataFrame, matching: Matching) -> DataFrame:
             ).filter(is_leak)
 
     schema = "doc_id bigint, item_id bigint, score bigint, similarity double, start_word bigint, end_word bigint"
-    return candidates.mapInArrow(extend, schema)
+    # The leads reach their document before they get their words, which are then not shuffled if they are few.
+    lookup = wording.select("item_id", "words", "shared")
+    worded = lookup_join(leads.repartition("doc_id"), lookup, ["item_id"], "inner")
+    return texts.join(never_broadcast(_bundled(worded)), "doc_id").mapInArrow(extend, schema)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row for each document and each benchmark item (``item_id``, ``text``) that it holds a copy of.
 
     The row describes the best alignment, the earliest of equals: its ``score``, its ``similarity`` from 0 to 1,
-    and ``start_word`` and the exclusive ``end_word`` in the document. Neither table is broadcast.
+    and ``start_word`` and the exclusive ``end_word`` in the document. What is derived from the benchmark is
+    broadcast only if it measures small, and is otherwise joined with its hot keys salted.
 
-    Null, empty and other texts shorter than a seed match nothing, on either side. Items with the same text
-    are reported under their smallest id. Rows that share an id are reported once, by the best of their texts.
-    Rows without an id and other columns are ignored, and either table being empty gives no rows.
+    Null, empty and other texts shorter than a seed match nothing, on either side. Items with the same words are
+    aligned once and all reported. Rows that share an id are reported once, by the best of their texts. Rows
+    without an id and other columns are ignored, and either table being empty gives no rows.
     """
-    texts = texts_of(docs)
-    items = texts_of(benchmark, key="item_id").groupBy("text").agg(F.min("item_id").alias("item_id"))
-    items = stored(items.select("item_id", "text"))
-    seeds = stored(_seeds(items, matching))
-    wording = stored(_item_words(items).join(_shared_words(seeds, matching.seed_words), "item_id"))
-    hits = stored(_grams_of(texts, matching.seed_words, _filter_of(seeds)).withColumnRenamed("id", "doc_id"))
-
-    # Seeds that put the start of an item within one item's length of each other make one lead.
-    origin = F.col("position") - F.col("offset")
-    nearby = hits.join(seeds, "gram").groupBy("doc_id", "item_id", F.floor(origin / F.col("item_words")))
-    leads = nearby.agg(F.min(origin).alias("first"), F.max(origin).alias("last")).join(wording, "item_id")
-    aligned = _aligned(texts.join(never_broadcast(_bundled(leads)), "doc_id"), matching)
+    texts, size = texts_of(docs), matching.seed_words
+    # Until the end, an item goes by a hash of its words.
+    listed = _item_words(texts_of(benchmark, key="item_id")).withColumnRenamed("item_id", "listed_id")
+    listed = stored(listed.withColumn("item_id", F.xxhash64("words")))
+    items = listed.select("item_id", "words").distinct()
+    grams = stored(_counted_grams(items, size))
+    wording = stored(_with_wording(items, grams, matching).withColumn("needed", _needed_score(matching)))
+
+    family = F.xxhash64("template").alias("family")
+    templated = wording.where(matching.scoring.match * F.size("template") >= F.col("needed"))
+    nothing_shared = F.array().cast("array<bigint>")
+    families = templated.select(family, "template", nothing_shared).toDF("item_id", "words", "shared").distinct()
+    rare, has_families = grams.where(F.col("n_items") <= matching.template_items), not templated.isEmpty()
+    sought = rare.select("gram").union(_item_grams(families, size).select("gram")) if has_families else rare
+    hits = stored(_hits(texts, size, _filter_of(sought)))
+
+    leads = _seeded_leads(hits, rare, wording)
+    if has_families:
+        members = templated.select(family, "item_id", F.size("words").alias("item_words"), "needed")
+        leads = leads.union(_family_leads(texts, hits, stored(families), members, matching))
+    aligned = stored(_aligned(texts, leads, wording, matching))
 
     alignment = F.struct("score", "similarity", "start_word", "end_word")
-    best = F.min_by(alignment, F.struct(-F.col("score"), "start_word", "end_word")).alias("best")
-    leaks = aligned.groupBy("doc_id", "item_id").agg(best)
+    best = F.min_by(alignment, F.struct(-F.col("score"), "start_word", "end_word", -F.col("similarity"))).alias("best")
+    named = lookup_join(aligned, listed.select("item_id", "listed_id"), ["item_id"], "inner")
+    leaks = named.groupBy("doc_id", F.col("listed_id").alias("item_id")).agg(best)
     return leaks.select("doc_id", "item_id", "best.*")
 
 

@@ -1,5 +1,7 @@
 """Alignment against the textbook recurrence, and planted benchmark items."""
 
+from itertools import chain, product
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -26,7 +28,7 @@ def textbook_score(item, passage):
 
 def stretches(sequences):
     lengths = np.array([len(tokens) for tokens in sequences])
-    return Stretches(np.array([*sum(sequences, []), 0]), bounds_of(lengths)[:-1], lengths)
+    return Stretches(np.array([*chain(*sequences), 0]), bounds_of(lengths)[:-1], lengths)
 
 
 @settings(deadline=None, database=None)
@@ -61,7 +63,7 @@ def test_verbatim_edited_and_partial_copies_are_found_and_clean_texts_are_not(cl
     items += [(1, None), (2, ""), (3, "one two"), (None, "x y z")]
 
     leaks = {(row.doc_id, row.item_id): row[2:] for row in find_leaks(docs, cluttered(BENCHMARK, items)).collect()}
-    assert set(leaks) == {*((doc_id, 7) for doc_id in copies), (6, 8)}
+    assert set(leaks) == {*((doc_id, item_id) for doc_id in copies for item_id in (7, 9)), (6, 8)}
     assert leaks[1, 7] == leaks[2, 7] == (80, 1.0, 2, 42) and leaks[6, 7] == (80, 1.0, 60_022, 60_062)
     assert leaks[3, 7][0] == textbook_score(item, reworded) and leaks[4, 7][0] == 2 * 37 - 6
     kept = drop_contaminated(docs, cluttered(BENCHMARK, items))
@@ -106,6 +108,51 @@ def test_wording_of_many_items_is_a_leak_if_it_is_most_of_them_or_comes_with_the
     assert sorted(rows(leaks.select("doc_id", "item_id", "score"))) == [*families, (4, 205, 50), (5, 206, 40)]
 
 
+def test_wording_that_all_items_and_documents_share_makes_few_leads(table, rng, monkeypatch):
+    aligned, n_leads = decontamination._aligned, []
+
+    def counting(texts, leads, *rest):
+        n_leads.append(leads.count())
+        return aligned(texts, leads, *rest)
+
+    def own(kind, number):
+        return " ".join(f"{kind}{number}w{place}" for place in range(12))
+
+    monkeypatch.setattr(decontamination, "_aligned", counting)
+    phrase, passage = "which of the following", prose(rng, 40)
+    items = [f"{passage * (number % 2)} {phrase} {own('q', number)}" for number in range(2000)]
+    texts = [items[6], *(f"{own('d', number)} {phrase} {own('e', number)}" for number in range(1, 2000))]
+    leaks = find_leaks(table(DOCUMENTS, list(enumerate(texts))), table(BENCHMARK, list(enumerate(items))))
+    assert rows(leaks.select("doc_id", "item_id")) == [(0, 6)] and n_leads == [2000, 1]
+
+
+def test_edited_copies_are_found_as_by_aligning_every_pair(table, rng):
+    def every(period, change):
+        return lambda item: chain(*([word] if at % period else change(word) for at, word in enumerate(item, 1)))
+
+    def at_random(rate):
+        choices = [1 - rate, *[rate / 3] * 3]
+        return lambda item: [new for word in item for new in rng.choices([[word], [], ["x"], [word, "x"]], choices)[0]]
+
+    edits = [every(2, lambda word: [word, "x"]), every(3, lambda _: ["x"]), every(3, lambda _: [])]
+    edits += [at_random(rate) for rate in (0.1, 0.2, 0.3, 0.4, 0.5)]
+    items = [words(rng, rng.randint(6, 40)) for _ in range(40)]
+    texts = [[*words(rng, 9), *edit(item), *words(rng, 9)] for item in items for edit in edits]
+
+    numbers, pairs = {}, list(product(range(len(texts)), range(len(items))))
+    texts_as_numbers, items_as_numbers = (
+        [[numbers.setdefault(word, len(numbers) + 1) for word in text] for text in side] for side in (texts, items)
+    )
+    sides = zip(*((items_as_numbers[item], texts_as_numbers[text]) for text, item in pairs))
+    scores = dict(zip(pairs, align(*map(stretches, sides))[0]))
+    expected = {(*pair, score) for pair, score in scores.items() if score >= min(len(items[pair[1]]), 26)}
+
+    docs, benchmark = (list(enumerate(map(" ".join, side))) for side in (texts, items))
+    leaks = find_leaks(table(DOCUMENTS, docs), table(BENCHMARK, benchmark))
+    found = set(rows(leaks.select("doc_id", "item_id", "score")))
+    assert len(expected) > 200 and found <= expected and len(found) >= 0.98 * len(expected)
+
+
 def test_a_document_that_quotes_the_whole_benchmark_loses_no_item(table, rng, monkeypatch):
     monkeypatch.setattr(decontamination, "_WORDS_PER_ROW", 70)
     items = [prose(rng, 20) for _ in range(40)]
