@@ -10,6 +10,10 @@ compared on their full shingle sets or already known to be connected, without li
 Either comparison runs in *tiles* of two cells of bounded size, and a tile returns one row per document,
 not per pair. The work is linear in a group whose members resemble its leader. Only the members that do
 not are compared with all the others, since any of those may be their one link.
+
+Shared boilerplate makes *crowds* of such members, which would meet in quadratically many tiles. They go
+through the two steps once more instead, with their rarest shingles as buckets. That prefix filter (Xiao et
+al., 2008) is exact, and documents that have only the boilerplate in common share no bucket in it.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,7 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitframe.distributed.checkpoints import stored
-from splitframe.llm.arrays import bounds_of, in_portions, list_column
+from splitframe.distributed.skew import lookup_join
+from splitframe.llm.arrays import bounds_of, in_portions, list_column, owners
 from splitframe.llm.components import connected_components, local_roots
 from splitframe.llm.corpus import carrying_columns, never_broadcast, require_positive, restored_columns, texts_of
 from splitframe.llm.sketching import band_buckets, intersection_sizes, shingle_sets, similarity_sketches
@@ -30,6 +35,8 @@ from splitframe.llm.sketching import band_buckets, intersection_sizes, shingle_s
 _LEADER, _SETTLED, _UNSETTLED, _COMPARED = range(4)
 # A document weighs this much besides its text, which bounds the number of documents in a cell.
 _SEAT_BYTES = 2**13
+# Two parties that each fill more cells than this are a crowd.
+_CROWD_CELLS = 4
 
 
 @dataclass(frozen=True)
@@ -73,9 +80,9 @@ def _per_bucket(docs: DataFrame) -> DataFrame:
     return docs.withColumn("bucket", F.explode("buckets")).drop("buckets")
 
 
-def _per_document(members: DataFrame, more: Column) -> DataFrame:
+def _per_document(members: DataFrame, *more: Column) -> DataFrame:
     buckets = F.collect_set("bucket").alias("buckets")
-    return members.groupBy("doc_id").agg(F.max("weight").alias("weight"), buckets, more)
+    return members.groupBy("doc_id").agg(F.max("weight").alias("weight"), buckets, *more)
 
 
 def _followers(originals: DataFrame) -> DataFrame:
@@ -91,8 +98,8 @@ def _party(part: Column | int) -> Column:
     return F.struct(F.col("leader"), F.lit(part).alias("part"))
 
 
-def _tiles(meetings: DataFrame, cell_bytes: int) -> DataFrame:
-    """Split both parties of each meeting into cells, and seat a document opposite every cell of the other.
+def _with_cells(meetings: DataFrame, cell_bytes: int) -> DataFrame:
+    """Add the numbers of cells that the two parties of each meeting fill.
 
     ``meetings`` has a document's ``weight``, its ``own`` party and the ``other`` one, which may be the same.
     """
@@ -104,8 +111,13 @@ def _tiles(meetings: DataFrame, cell_bytes: int) -> DataFrame:
 
     sizes = meetings.groupBy("parties").agg(F.array(cells(own <= other), cells(own >= other)).alias("cells"))
     sized = meetings.join(stored(sizes.where(F.array_max("cells") > 1)), "parties", "left")
-    own_cells = F.coalesce(F.col("cells")[(own > other).cast("int")], F.lit(1))
-    other_cells = F.coalesce(F.col("cells")[(own < other).cast("int")], F.lit(1))
+    sides = {"own_cells": own > other, "other_cells": own < other}
+    return sized.withColumns({name: F.coalesce(F.col("cells")[at.cast("int")], F.lit(1)) for name, at in sides.items()})
+
+
+def _tiles(sized: DataFrame) -> DataFrame:
+    """Split both parties of each meeting into their cells, and seat a document opposite every cell of the other."""
+    own, other, own_cells, other_cells = map(F.col, ("own", "other", "own_cells", "other_cells"))
     seated = sized.withColumn("opposite", F.explode(F.sequence(F.lit(0), other_cells - 1)))
     here = F.struct(own.alias("party"), F.pmod(F.xxhash64("doc_id"), own_cells).alias("cell"))
     there = F.struct(other.alias("party"), F.col("opposite").alias("cell"))
@@ -146,14 +158,45 @@ def _remaining_meetings(followers: DataFrame, verdicts: DataFrame) -> DataFrame:
     return members.join(present, "bucket").where(must_meet).drop("bucket").distinct()
 
 
-def _links(originals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _with_rarest_shingles(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """Documents with those of their shingles as ``buckets`` that could be the rarest one they share with a link.
+
+    Two sets share no more shingles than either has from that rarest one on. A link needs ``percent`` of each set,
+    and more still of the smaller one.
+    """
+
+    def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_portions(batches):
+            shingles, sizes = shingle_sets(rows["text"], similarity.words_per_shingle)
+            described = rows.drop_columns("text").append_column("n_shingles", pa.array(sizes)).take(owners(sizes))
+            yield described.append_column("bucket", pa.array(shingles.view(np.int64)))
+
+    schema = "doc_id bigint, version bigint, weight bigint, n_shingles bigint, bucket bigint"
+    versions = crowd.select("doc_id", F.xxhash64("text").alias("version"), "weight", "text")
+    shingles = stored(versions.mapInArrow(shingle, schema))
+    counts = stored(shingles.groupBy("bucket").count().where("count > 1"))
+    overlap = F.row_number().over(Window.partitionBy("doc_id", "version").orderBy(F.desc("count"), "bucket"))
+    ranked = lookup_join(shingles, counts, ["bucket"], "inner").withColumn("overlap", overlap.cast("bigint"))
+    overlap, size, percent = F.col("overlap"), F.col("n_shingles"), similarity.percent
+    prefixes = stored(ranked.where(100 * overlap >= percent * size))
+    of_the_smaller = stored(prefixes.where((100 + percent) * overlap >= 2 * percent * size).select("bucket").distinct())
+    return _per_document(lookup_join(prefixes, of_the_smaller, ["bucket"], "left_semi"))
+
+
+def _links(originals: DataFrame, texts: DataFrame, similarity: Similarity, thins_crowds: bool = True) -> DataFrame:
     """Verified links that connect whatever the links of all pairs that share a bucket would."""
     followers = stored(_followers(originals))
     texts = stored(texts.join(never_broadcast(followers), "doc_id", "left_semi").distinct())
-    verdicts = stored(_verified(_tiles(_family_meetings(followers), similarity.cell_bytes), texts, similarity))
-    meetings = stored(_remaining_meetings(followers, verdicts))
-    further = _verified(_tiles(meetings, similarity.cell_bytes), texts, similarity)
-    return verdicts.union(further).select("doc_id", "root")
+    with_leaders = _with_cells(_family_meetings(followers), similarity.cell_bytes)
+    verdicts = stored(_verified(_tiles(with_leaders), texts, similarity))
+    meetings = _with_cells(stored(_remaining_meetings(followers, verdicts)), similarity.cell_bytes)
+
+    links, is_crowded = verdicts.select("doc_id", "root"), F.least("own_cells", "other_cells") > _CROWD_CELLS
+    if thins_crowds and not meetings.where(is_crowded).isEmpty():
+        crowd = meetings.where(is_crowded).select("doc_id", "weight").distinct().join(texts, "doc_id")
+        thinned = stored(_with_rarest_shingles(crowd, similarity))
+        links, meetings = links.union(_links(thinned, texts, similarity, False)), meetings.where(~is_crowded)
+    return links.union(_verified(_tiles(meetings), texts, similarity).select("doc_id", "root"))
 
 
 def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from splitframe.llm import near_duplicates
 from splitframe.llm.arrays import GOLDEN, mix
 from splitframe.llm.components import connected_components
 from splitframe.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
@@ -83,6 +84,23 @@ def test_classes_are_those_of_comparing_all_pairs(cluttered, rng, cell_bytes):
     assert sorted(rows(classes)) == brute_force(documents)
 
 
+def test_shared_boilerplate_does_not_make_all_documents_meet(table, rng, monkeypatch):
+    verified, n_seats = near_duplicates._verified, []
+
+    def counting(seats, *rest):
+        n_seats.append(seats.count())
+        return verified(seats, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    footer = prose(rng, 80)
+    texts = [f"{prose(rng, 22)} {footer}" for _ in range(1200)]
+    documents = list(enumerate([*texts, *(f"again {text}" for text in texts[:300])]))
+    classes = duplicate_classes(table(DOCUMENTS, documents), Similarity(cell_bytes=2**16))
+    assert sorted(rows(classes)) == brute_force(documents)
+    # Seating every document opposite every cell would take 200 seats each.
+    assert sum(n_seats) < 30 * len(documents)
+
+
 def test_one_row_of_each_class_stays_unchanged(cluttered):
     kept = [(1, "a b c"), (3, None), (4, ""), (5, "m n"), (8, "x")]
     docs = cluttered(DOCUMENTS, [*kept, (1, "a b c"), (2, "A b  c"), (5, "p q"), (6, "P q"), (7, "M n"), (None, "y")])
