@@ -4,26 +4,33 @@ Close vectors see a fixed set of pivots in much the same order. Each vector is p
 rank, in the inverted files of its nearest pivots. A query reads the files of its own nearest pivots,
 ranks vectors by Spearman's footrule between the two orders, and measures true distances to the best.
 
-The index is split by id into segments of even size, so neither a popular pivot nor a repeated vector
-can unbalance it.
+The index is split into segments of even size by each vector's nearest pivot, its *home*. Pivots with few
+vectors share a segment with their neighbours, and a popular one is salted over many. A query is sent only to the
+segments of its own nearest pivots. How many pivots that must be, the *reach*, is measured on the sample: a few if
+the vectors are clustered, nearly all if they have no structure.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from splitframe.distributed.checkpoints import stored
+from splitframe.distributed.skew import lookup_join
 from splitframe.functions.columns import require_columns
-from splitframe.llm.arrays import bounds_of, ranges
+from splitframe.llm.arrays import bounds_of, distinct, ranges
 from splitframe.llm.corpus import bounded_sample, require_positive
 
 _SEGMENT_VECTORS = 4096
 _BLOCK_QUERIES = 4096
+# The reach covers the homes of this share of the nearest few neighbours within the sample.
+_REACHED_SHARE, _SAMPLE_NEIGHBOURS = 0.99, 10
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 # From a segment's arrays and a matrix of queries, the rows worth measuring for each query.
@@ -32,10 +39,15 @@ _Shortlister = Callable[[dict[str, np.ndarray], np.ndarray], Iterator[np.ndarray
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The pivots, how many of them represent a vector, and a table with one row per segment."""
+    """The pivots, how many of them represent a vector and are visited by a query, and a row per segment.
+
+    ``homes`` gives, for each pivot, the first of its segments and the number of them.
+    """
 
     pivots: np.ndarray
     prefix: int
+    reach: int
+    homes: np.ndarray
     n_segments: int
     segments: DataFrame
 
@@ -50,8 +62,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return sound.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min(vector).alias("embedding"))
 
 
-def _matrix(rows: pa.Table, dimension: int) -> np.ndarray:
-    return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), dimension)
+def _matrix(rows: pa.Table | pa.RecordBatch, dimension: int) -> np.ndarray:
+    return pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(rows), dimension)
 
 
 def _farthest_first(sample: np.ndarray, n_pivots: int) -> np.ndarray:
@@ -70,6 +82,57 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.n
     return np.argsort(np.square(pivots).sum(axis=1) - 2 * (vectors - centre) @ pivots.T, axis=1)[:, :prefix]
 
 
+def _measured_reach(sample: np.ndarray, pivots: np.ndarray) -> int:
+    """How many of its nearest pivots a vector must visit to be at the homes of nearly all its neighbours.
+
+    Neighbours in the whole table are closer than those in the sample, so this errs on the safe side.
+    """
+    if not len(sample):
+        return 0
+    orders = nearest_pivots(sample, pivots, len(pivots))
+    homes, neighbours = orders[:, 0], nearest_pivots(sample, sample, _SAMPLE_NEIGHBOURS + 1)[:, 1:]
+    # A vector that is itself a pivot is easier to find than any outside the sample.
+    is_typical = (sample != pivots[homes]).any(axis=1)
+    ranks = np.take_along_axis(np.argsort(orders, axis=1), homes[neighbours], axis=1)[is_typical[neighbours]]
+    return int(np.quantile(ranks, _REACHED_SHARE)) + 1 if len(ranks) else len(pivots)
+
+
+def _chained(pivots: np.ndarray) -> list[int]:
+    """The pivots' numbers in an order in which each is followed by the nearest one left."""
+    orders, chain = nearest_pivots(pivots, pivots, len(pivots)).tolist() if len(pivots) else [], {}
+    while len(chain) < len(orders):
+        chain[next(pivot for pivot in orders[next(reversed(chain), 0)] if pivot not in chain)] = None
+    return list(chain)
+
+
+def _with_column(vectors: DataFrame, field: str, dimension: int, compute: Callable[[np.ndarray], object]) -> DataFrame:
+    """Add the column that ``compute`` gives for each matrix of vectors."""
+    schema = StructType([*vectors.schema, *StructType.fromDDL(field)])
+    name = schema.names[-1]
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _SEGMENT_VECTORS):
+                rows = batch.slice(start, _SEGMENT_VECTORS)
+                yield rows.append_column(name, pa.array(compute(_matrix(rows, dimension))))
+
+    return vectors.mapInArrow(add, schema)
+
+
+def _dealt(vectors: DataFrame, pivots: np.ndarray, n_segments: int) -> tuple[DataFrame, np.ndarray]:
+    """The vectors with their ``segment``, and the index's ``homes``. The homes are laid end to end and cut evenly."""
+    homed = _with_column(vectors, "home bigint", pivots.shape[1], lambda rows: nearest_pivots(rows, pivots, 1)[:, 0])
+    counted, chain = dict(homed.groupBy("home").count().collect()), _chained(pivots)
+    sizes = np.array([counted.get(pivot, 1) for pivot in range(len(pivots))], np.int64)
+    starts, total = np.zeros_like(sizes), max(int(sizes.sum()), 1)
+    starts[chain] = bounds_of(sizes[chain])[:-1]
+
+    start, size = (F.lit(table.tolist()).cast("array<bigint>")[F.col("home")] for table in (starts, sizes))
+    length = math.ceil(total / n_segments)
+    dealt = homed.withColumn("segment", F.floor((start + F.pmod(F.xxhash64("vec_id"), size)) / length))
+    return dealt, np.column_stack((starts // length, (starts + sizes - 1) // length - starts // length + 1))
+
+
 def inverted_files(permutations: np.ndarray, n_pivots: int) -> dict[str, np.ndarray]:
     """For each pivot in turn, the rows that list it and the rank that they give it."""
     posted = permutations.ravel()
@@ -118,15 +181,26 @@ def build_index(
         f"segment bigint, vec_ids array<bigint>, components {usable.schema['embedding'].dataType.simpleString()}, "
         "file_bounds array<bigint>, posted_rows array<smallint>, posted_ranks array<smallint>"
     )
-    dealt = usable.withColumn("segment", F.pmod(F.xxhash64("vec_id"), F.lit(n_segments)))
-    return PermutationIndex(pivots, prefix, n_segments, dealt.groupBy("segment").applyInArrow(build, schema))
+    dealt, homes = _dealt(usable, pivots, n_segments)
+    segments = dealt.groupBy("segment").applyInArrow(build, schema)
+    return PermutationIndex(pivots, prefix, _measured_reach(sample, pivots), homes, n_segments, segments)
+
+
+def route(index: PermutationIndex, queries: DataFrame) -> DataFrame:
+    """One row for each usable query and each ``segment`` that is home to a pivot within its reach."""
+    pivots, reach, homes, dimension = index.pivots, index.reach, index.homes, index.pivots.shape[1]
+
+    def visited(wanted: np.ndarray) -> list[np.ndarray]:
+        return [distinct(ranges(*homes[nearest].T)) for nearest in nearest_pivots(wanted, pivots, reach)]
+
+    asked = _usable(queries).where(F.size("embedding") == dimension)
+    routed = stored(_with_column(asked, "segment array<bigint>", dimension, visited))
+    return routed.withColumn("segment", F.explode("segment"))
 
 
 def _nearest(index: PermutationIndex, queries: DataFrame, k: int, shortlist: _Shortlister) -> DataFrame:
-    """Bring each block of queries to each segment, measure the shortlists there, and merge the segments' best."""
+    """Bring the queries to their segments, in blocks, measure the shortlists there, and merge the segments' best."""
     dimension = index.pivots.shape[1]
-    asked = _usable(queries).where(F.size("embedding") == dimension)
-    n_blocks = max(1, math.ceil(queries.count() / _BLOCK_QUERIES))
 
     def measure(segments: pa.Table, block: pa.Table) -> pa.Table:
         if not len(segments) or not len(block):
@@ -142,12 +216,12 @@ def _nearest(index: PermutationIndex, queries: DataFrame, k: int, shortlist: _Sh
             found.append((np.full(len(best), query_id), vec_ids[rows[best]], scores[best]))
         return pa.table([np.concatenate(part) for part in zip(*found)], schema=_FOUND)
 
-    def each_of(n: int):
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1)))
-
-    segments = index.segments.withColumn("block", each_of(n_blocks))
-    blocks = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
-    blocks = blocks.withColumn("segment", each_of(index.n_segments))
+    # A segment that no query visits stays where it is, and only one that very many visit is copied.
+    visits, n_blocks = route(index, queries), F.col("n_blocks")
+    demand = stored(visits.groupBy("segment").agg(F.ceil(F.count("*") / _BLOCK_QUERIES).alias("n_blocks")))
+    wanted = index.segments.join(demand, "segment")
+    segments = wanted.withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1))).drop("n_blocks")
+    blocks = lookup_join(visits, demand, ["segment"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), n_blocks))
     tiles = segments.groupBy("segment", "block").cogroup(blocks.groupBy("segment", "block"))
     found = tiles.applyInArrow(measure, "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
@@ -157,10 +231,10 @@ def _nearest(index: PermutationIndex, queries: DataFrame, k: int, shortlist: _Sh
 def search(index: PermutationIndex, queries: DataFrame, k: int = 10, rerank_share: float = 0.1) -> DataFrame:
     """Each query's ``k`` nearest vectors found, as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    In every segment, the ``rerank_share`` of rows with the lowest footrule distance, but at least 20 k
+    In every segment visited, the ``rerank_share`` of rows with the lowest footrule distance, but at least 20 k
     and all that tie with the last, are reranked by ``score``: the Euclidean distance in double precision.
-    Equal scores go to the smaller id. A query never finds its own id, and has fewer rows if the index
-    has too few. Queries are read like the indexed vectors; an unusable one has no rows.
+    Equal scores go to the smaller id. A query never finds its own id, and has fewer rows if its segments
+    have too few. Queries are read like the indexed vectors; an unusable one has no rows.
     """
     require_positive(k=k, rerank_share=rerank_share)
     pivots, prefix = index.pivots, index.prefix
@@ -177,7 +251,11 @@ def search(index: PermutationIndex, queries: DataFrame, k: int = 10, rerank_shar
 
 def measure_recall(index: PermutationIndex, queries: DataFrame, k: int = 10, rerank_share: float = 0.1) -> float:
     """The share of the queries' true ``k`` nearest, by brute force, that ``search`` finds; 1 if there are none."""
-    exact = _nearest(index, queries, k, lambda segment, wanted: (np.arange(len(segment["vec_ids"])) for _ in wanted))
+
+    def all_rows(segment: dict[str, np.ndarray], wanted: np.ndarray) -> Iterator[np.ndarray]:
+        return (np.arange(len(segment["vec_ids"])) for _ in wanted)
+
+    exact = _nearest(replace(index, reach=len(index.pivots)), queries, k, all_rows)
     found = search(index, queries, k, rerank_share).select("query_id", "vec_id", F.lit(1).alias("hit"))
     share = exact.join(found, ["query_id", "vec_id"], "left").agg(F.avg(F.coalesce("hit", F.lit(0)))).first()[0]
     return 1.0 if share is None else share

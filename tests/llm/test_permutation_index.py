@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from splitframe.llm import permutation_index
 from splitframe.llm.permutation_index import build_index, footrule_distances, inverted_files, measure_recall, search
 from tests.compare import rows
 
@@ -41,6 +42,20 @@ def test_recall_on_vectors_without_structure_beside_a_dense_cluster(table):
     assert measure_recall(index, queries) == pytest.approx(hits / len(found))
 
 
+def test_queries_among_clustered_vectors_visit_few_segments_of_even_size(table, monkeypatch):
+    monkeypatch.setattr(permutation_index, "_SEGMENT_VECTORS", 300)
+    monkeypatch.setattr(permutation_index, "_BLOCK_QUERIES", 20)
+    generator = np.random.default_rng(2)
+    matrix = generator.normal(size=(40, 32))[generator.integers(40, size=12_000)]
+    matrix += 0.3 * generator.normal(size=matrix.shape)
+    matrix[1::3] = matrix[1]
+    vectors = table(VECTORS, list(enumerate(matrix.tolist())))
+    index, queries = build_index(vectors), vectors.where("vec_id % 100 = 0")
+    assert index.n_segments == 40 and index.segments.selectExpr("max(size(vec_ids))").first()[0] < 400
+    assert permutation_index.route(index, queries).count() < 0.25 * 120 * 40
+    assert measure_recall(index, queries) >= 0.95
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(cluttered):
     usable = [(0, [1, 0]), (5, [1, 0]), (3, [1, 2]), (2, [1, -2]), (2, [1, -2]), (2, [7, 7]), (4, [4, 4])]
     unusable = [None, [], [0, 0], [1, None], [math.nan, 1], [1, -math.inf], [1, 0, 0]]
