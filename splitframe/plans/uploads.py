@@ -101,7 +101,7 @@ def clean_records(records: DataFrame) -> DataFrame:
     over the cluster like the rest.
     """
     canonical = data_rows(records).withColumn("texts", F.zip_with("kinds", "texts", _canonical))
-    distinct = canonical.groupBy(UPLOAD_ID, "header", "kinds", "texts")
+    distinct = canonical.groupBy(UPLOAD_ID, "header", "n_records", "kinds", "texts")
     rows = materialize(distinct.agg(F.min("row_no").alias("row_no")))
 
     def filled(text: Column, offset: Column) -> Column:
