@@ -30,6 +30,7 @@ _PLACE = ["file", "block", "row_no"]
 _SPACE = WHITESPACE_RUN
 _BYTE_ORDER_MARK_BYTES = 3
 _COMPACT_DEPTH = 6
+_MIXED_ARRAY = "an array of more than objects"
 
 
 def _member_pattern() -> str:
@@ -109,7 +110,8 @@ def _array_records(location: Location, chosen: FileTest) -> DataFrame:
         reason = (
             F.when(text.isNull(), "invalid or cut-off JSON")
             .when(~F.is_valid_utf8(text), "not UTF-8")
-            .when(~is_element, f"invalid JSON, or an array of more than objects and over {WHOLE_FILE_BYTES.key}")
+            .when(text.rlike(rf'\A{_SPACE},{_SPACE}[-\w"\[]'), _MIXED_ARRAY)
+            .when(~is_element, "invalid JSON")
         )
         element = F.when(F.isnull("reason"), F.concat(F.substr(text, F.instr(text, "{")), F.lit("}")))
         unwrapped = computed_once(computed_once(records, reason=reason), element=element)
@@ -132,6 +134,16 @@ def _find_large_arrays(location: Location) -> FileTest | None:
     return None if others is None else lambda name, size: (size > limit) & ~name.isin(others)
 
 
+def _large_arrays(location: Location) -> tuple[list[DataFrame], FileTest | None]:
+    """The records of the large arrays of objects, if there are any, and a test for all the other files."""
+    if (is_array := _find_large_arrays(location)) is None:
+        return [], None
+    records = _array_records(location, is_array)
+    # The table in an array that also holds other values depends on all of them, so it is read as a document.
+    (mixed,) = records.where(F.col("reason") == _MIXED_ARRAY).agg(F.collect_set("file")).first()
+    return [records.where(~F.col("file").isin(mixed))], lambda name, size: ~is_array(name, size) | name.isin(mixed)
+
+
 def _is_filled() -> Column:
     return ~F.col("text").rlike(rf"\A{_SPACE}\z")
 
@@ -166,10 +178,8 @@ def _document_records(lines: DataFrame, documents: DataFrame) -> DataFrame:
 
 def read_json_records(location: Location) -> DataFrame:
     """The records of JSON files in the form that ``typed_table`` takes, each file read in its own layout."""
-    is_array, parts = _find_large_arrays(location), []
-    if is_array:
-        parts.append(_array_records(location, is_array))
-    lines = read_pieces(location, is_array and (lambda name, size: ~is_array(name, size)))
+    parts, is_other = _large_arrays(location)
+    lines = read_pieces(location, is_other)
     layouts = _layouts(lines)
     documents, (found,) = layouts.where("not has_lines"), layouts.agg(F.collect_set("has_lines")).first()
     if True in found:

@@ -99,6 +99,14 @@ def test_a_damaged_array_fails_by_name(spark, stored, tiny_splits, content, reas
         load_table(spark, stored("bad.json", content))
 
 
+def test_an_array_of_more_than_objects_gives_the_same_table_at_any_size(spark, stored, tmp_path, tiny_splits):
+    stored("in/a.json", '[{"n": 1}, [], {"n": 3}]')
+    stored("in/b.json", '[{"n": 4}]')
+    stored("in/c.json", '{"n": 5}\n{"n": 6}')
+    loaded = load_table(spark, str(tmp_path / "in")).numbered().orderBy("row_no")
+    assert rows(loaded) == [(1, 1), (None, 2), (3, 3), (4, 4), (5, 5), (6, 6)]
+
+
 def test_plain_lines_need_no_python(spark, stored, forbid):
     forbid(type(spark.range(0)), "mapInArrow")
     lines = '{"n": 1, "s": "a\\"\\u00e9", "mixed": 1.50}\n{}\n{"mixed": [{"k":2}], "ok": false, "n": null}\n'
