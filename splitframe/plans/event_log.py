@@ -112,8 +112,7 @@ def prune_event_log(spark: SparkSession, log_path: str, manifest_path: str) -> D
     if table_format(location) != PARQUET or not location.is_folder() or (location / "_spark_metadata").exists():
         return _rewrite_log(spark, log_path, pruned)
     if "run_label" in read_table(spark, log_path).columns:
-        retire = log_store(spark, log_path).retire if holds_deliveries(location) else None
-        keep_matching_rows(location, listed_runs(manifest), ["run_label"], retire)
+        keep_matching_rows(location, listed_runs(manifest), ["run_label"], log_store(spark, log_path).retire)
     return read_table(spark, log_path)
 
 

@@ -94,7 +94,9 @@ class LogStore(SourceStore):
 
     def retire(self, events: DataFrame) -> None:
         """Keep the positions of events that are about to be removed from being used again."""
-        events.select("log_seq").write.parquet(self._record("retired").path, mode="append")
+        if "log_seq" in events.columns:
+            positions = events.select(F.col("log_seq").try_cast("bigint").alias("log_seq"))
+            positions.write.parquet(self._record("retired").path, mode="append")
 
     def _admitted(self, rows: DataFrame, delivery: str) -> DataFrame:
         """Positions are recorded before their rows are written, so no stop lets them be given out again."""
@@ -120,9 +122,7 @@ class LogStore(SourceStore):
         """Whether late events come after all that the log has numbered itself, and their positions are free."""
         if any(late.low <= given for given in self._numbers("last-given")):
             return False
-        taken = self._positions().where(F.col("delivery") != delivery).select("log_seq")
-        if self._record("retired").exists():
-            taken = taken.union(self.spark.read.schema(taken.schema).parquet(self._record("retired").path))
+        taken = self._positions().where(F.col("delivery") != delivery).select("log_seq").union(self._retired())
         nearby = taken.where(F.col("log_seq").between(late.low, late.high))
         return nearby.join(late.events, "log_seq", "left_semi").isEmpty()
 
@@ -133,12 +133,19 @@ class LogStore(SourceStore):
         return _Positioned.of(super()._adopted(with_log_time(table), [*keep, *order_hints(table)])).events
 
     def _open_ledger(self) -> None:
+        was_there = self._retired()
         if self._root.holds(f"data_source=*/delivery={ADOPTED}"):
-            (highest,) = self._positions().where(F.col("delivery") == ADOPTED).agg(F.max("log_seq")).first()
+            was_there = was_there.union(self._positions().where(F.col("delivery") == ADOPTED).select("log_seq"))
+        if was_there.inputFiles() and (highest := was_there.agg(F.max("log_seq")).first()[0]) is not None:
             self._write_numbers(["last-position"], max(highest, self.recorded_position() or 0))
             self._write_numbers(["last-given"], highest)
         super()._open_ledger()
 
+    def _retired(self) -> DataFrame:
+        if not self._record("retired").exists():
+            return self._no_rows().select("log_seq")
+        return self.spark.read.schema("log_seq bigint").parquet(self._record("retired").path)
+
     def _positions(self) -> DataFrame:
         return self.spark.read.schema("log_seq bigint, data_source string, delivery string").parquet(self.path)
 

@@ -104,7 +104,7 @@ def replace_table(df: DataFrame, path: str, file_format: str = PARQUET, partitio
         writer = df.write.option("partitionOverwriteMode", "static")
         partition_columns = list(partition_by) or _partition_columns(target)
         writer.parquet(staged.path, mode="overwrite", partitionBy=partition_columns)
-        if staged.any_data_file() is None:
+        if staged.any_data_file() is None and not partition_by:
             # A partitioned write of no rows leaves no file to carry the schema.
             no_rows = small_table(df.sparkSession, [], df.drop(*partition_columns).schema)
             no_rows.write.parquet("/".join([staged.path, *_partition_folders(target)]), mode="append")

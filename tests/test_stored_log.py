@@ -12,8 +12,8 @@ from splitframe.plans.study import Arrivals, Study, resume_legacy_study
 from splitframe.plans.summaries import append_session_summaries
 from splitframe.sources.log_store import read_events
 from splitframe.sources.source_store import SourceStore
-from splitframe.streaming.event_log import follow_log
-from splitframe.streaming.runner import Progress
+from splitframe.streaming.event_log import follow_log, ingest_event_log, read_new_events
+from splitframe.streaming.runner import Progress, read_stream
 from splitframe.streaming.sessions import upsert_sessions
 from tests.compare import assert_same_rows, rows
 from tests.files import csv_rows
@@ -131,6 +131,19 @@ def test_a_parquet_log_of_any_layout_is_adopted_once(spark, tmp_path, events, la
     assert adopted and adopted.items() <= files(tmp_path / "log").items()
 
 
+def test_a_reader_keeps_its_place_when_a_flat_log_is_pruned_and_adopted(spark, table, tmp_path, events):
+    log, manifest, inbox, *reader = (str(tmp_path / name) for name in ("log", "manifest", "inbox", "taken", "place"))
+    table(schemas.MANIFEST, [enrolled("new")]).write.parquet(manifest)
+    events(a=1, b_=2).write.parquet(log)
+    assert positions(read_new_events(spark, log, *reader)) == {"a": 1, "b_": 2}
+    prune_event_log(spark, log, manifest)
+    events(c=2).write.parquet(inbox)
+    arriving = read_stream(spark, inbox, schemas.EVENT_LOG)
+    ingest_event_log(arriving, log, Progress(str(tmp_path / "intake"))).awaitTermination()
+    taken = read_new_events(spark, log, *reader)
+    assert rows(taken.select("event_name", "log_seq", "data_source")) == [("c", 3, "simulated")]
+
+
 def test_csv_events_continue_a_csv_log_in_the_order_of_their_file(spark, tmp_path):
     (tmp_path / "log_real.csv").write_text("session_id,timestamp,event_name\ns,2025-09-01 12:00:01,z\ns,,y\n")
     for number in (1, 2):
