@@ -5,8 +5,9 @@ holds the tables ``documents``, ``labels`` and ``benchmark``. All stages but the
 that they were given, whatever those are called.
 
 A row without a ``doc_id`` is dropped by whichever stage meets it. Null and empty texts pass every filter
-and are packed as an end id alone. Of rows that repeat an id, one survives the near-duplicate stage. An
-empty table stays empty.
+and are packed as an end id alone. Of rows that repeat an id, one survives the near-duplicate stage. A very
+long text goes through every stage whole, within one task, and is packed as several pieces. An empty table
+stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession

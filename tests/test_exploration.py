@@ -8,6 +8,7 @@ from splitframe.errors import InputError
 from splitframe.operators import charts, filters, profiling
 from splitframe.plans.cleaning import CleaningOptions
 from splitframe.plans.exploration import PLOT_TYPES, Chart, RowFilter, explore, suggest_charts
+from splitframe.queries.exploration import explore_chart_points
 from tests.compare import assert_same_rows, rows, values
 
 
@@ -104,3 +105,21 @@ def test_category_counts_keep_null_and_empty_levels_apart(table):
     assert_same_rows(charts.category_counts(df, "x", "x"), [("a", 3), ("", 1), (None, 1), ("A", 1)])
     expected = [("a", "red", 2, 3), ("a", None, 1, 3), ("", "red", 1, 1), (None, "", 1, 1), ("A", "", 1, 1)]
     assert_same_rows(charts.category_counts(df, "x", "colour"), expected)
+
+
+def test_the_plotted_points_have_the_trend_of_all_cleaned_and_filtered_rows(spark, table, tmp_path):
+    readings = [
+        *((pos, "a", "urban", 5.0, float(pos), 1) for pos in (0, 1, 2, 3)),
+        (4, "a", "urban", 10.0, 4.0, 11),
+        (5, " a", "urban\t", 10.0, 4.0, 11),
+        (6, "b", None, 1.0, 2.0, 3),
+        (7, "b", None, 1.0, math.nan, 3),
+        (8, "a", "urban", 10.5, 9.0, 90),
+        (9, "a", "urban", 5.0, 9.0, None),
+    ]
+    schema = "row_pos bigint, station string, land_use string, wind double, temperature double, ozone int"
+    table(schema, readings).write.parquet(str(tmp_path / "air_readings.parquet"))
+    # The six points have the means 2 and 3 and the slope 20 / 10, so the line is 2 x - 1.
+    scatter = [("scatter", pos, trend) for pos, trend in {0: -1, 1: 1, 2: 3, 3: 5, 4: 7, 6: 3}.items()]
+    points = explore_chart_points(spark, str(tmp_path)).select("chart", "row_pos", "trend_ozone")
+    assert_same_rows(points, [*scatter, ("box", 4, None)])
