@@ -4,7 +4,8 @@ Documents are rows with an integer ``doc_id`` and a ``text``. Unless an operator
 
 - A row without an id takes no part and is left out of the result.
 - A null text is an empty text, and bytes that are not UTF-8 read as U+FFFD.
-- Texts are processed whole. A single text must fit in one task's memory, a few dozen times over.
+- Texts are processed whole. A single text must fit in one task's memory, a few dozen times over; the
+  tests go up to texts of a few megabytes.
 - Other columns are ignored, whatever their names. Operators that filter documents return them unchanged.
 - An empty table gives an empty result with the usual columns.
 """

@@ -22,7 +22,7 @@ from splitframe.distributed.checkpoints import materialize, stored
 from splitframe.distributed.ranks import with_rank
 from splitframe.distributed.skew import lookup_join
 from splitframe.errors import InputError
-from splitframe.functions.columns import require_columns
+from splitframe.functions.columns import computed_once, require_columns
 from splitframe.llm import edit_search
 from splitframe.llm.corpus import clean_text, never_broadcast, require_positive, texts_of
 from splitframe.llm.edit_search import COMPLETE, DELETE, EMPTY, FAULTS, INSERT, EditCosts, EditSearch, Turn
@@ -114,8 +114,8 @@ def _chained(sections: DataFrame, costs: EditCosts) -> DataFrame:
     return sections.drop("is_last").join(links, ["conv_id", "section"]).withColumn("is_whole", F.lit(False))
 
 
-def _best_script(costs: EditCosts) -> Column:
-    """A section's script: per repaired turn, the index of its source or -1, and its new role or null."""
+def _with_scripts(sections: DataFrame, costs: EditCosts) -> DataFrame:
+    """Add each section's ``script``: per repaired turn, the index of its source or -1, and its new role or null."""
     arrow_type = to_arrow_type(DataType.fromDDL(_SCRIPT))
 
     def search(outline: tuple[str, ...], entry: int, goal: int) -> tuple:
@@ -132,8 +132,7 @@ def _best_script(costs: EditCosts) -> Column:
             found = map(remembered, map(tuple, outlines.to_pylist()), entries.to_pylist(), goals.to_pylist())
             yield pa.array(list(found), arrow_type)
 
-    # The mark keeps Catalyst from copying the search into later filters.
-    return scripts.asNondeterministic()(_outline(), "entry", "goal")
+    return computed_once(computed_once(sections, outline=_outline()), script=scripts("outline", "entry", "goal"))
 
 
 def _repaired(sections: DataFrame, costs: EditCosts) -> DataFrame:
@@ -150,7 +149,7 @@ def _repaired(sections: DataFrame, costs: EditCosts) -> DataFrame:
     def occurrences(values: str, wanted: object) -> Column:
         return F.size(F.filter(values, lambda value: value == wanted)).cast("bigint")
 
-    searched = sections.withColumns({"script": _best_script(costs), "steps": F.transform("turns", with_predecessor)})
+    searched = _with_scripts(sections, costs).withColumn("steps", F.transform("turns", with_predecessor))
     return searched.select(
         "conv_id",
         "section",

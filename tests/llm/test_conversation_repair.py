@@ -75,6 +75,14 @@ def test_odd_rows_and_an_endless_conversation_are_repaired_like_the_plain_versio
     assert sorted(rows(repair_report(repair_conversations(turns, section_turns=section_turns)))) == expected
 
 
+def test_parts_of_the_result_can_be_filtered_and_aggregated(table):
+    said = [(1, 0, "user", "Hi!"), *((2, turn, "user", f"Line {turn}.") for turn in range(4))]
+    repaired = repair_conversations(table(TURNS, said), section_turns=2)
+    assert rows(repair_report(repaired).selectExpr("max(audit)", "sum(cost)", "count(*)")) == [("KRKR", 4, 2)]
+    assert rows(repair_report(repaired).where("audit = 'D'").select("conv_id", "cost")) == [(1, 2)]
+    assert repaired.selectExpr("explode(turns)").count() == 4
+
+
 def test_an_empty_table(table):
     repaired = repair_conversations(table(TURNS, []))
     assert repair_report(repaired).isEmpty() and repaired_turns(repaired).isEmpty()
