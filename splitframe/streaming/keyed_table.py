@@ -34,6 +34,8 @@ class KeyedTable:
     def replace(self, progress: Progress, batch_id: int, outdated: DataFrame, rows: DataFrame) -> None:
         """Store ``rows`` in place of those that match ``outdated``, a table of their first or of all key columns."""
         root = self._root
+        if root.any_data_file() and not (root.is_folder() and (root / LEDGER / "stream").exists()):
+            raise InputError(f"{self.path} holds a table that no stream keeps; choose another path.")
         if not (root / LEDGER / "stream").claim(progress.stream_id(self.spark)):
             raise InputError(f"{self.path} belongs to another stream; a new progress folder needs a new output.")
         staged = root / LEDGER / "staged"

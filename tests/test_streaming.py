@@ -234,6 +234,8 @@ def test_a_table_refuses_a_second_stream(spark, table, tmp_path):
     events = read_stream(spark, str(tmp_path / "inbox"), schemas.EVENT_LOG)
     with pytest.raises(StreamingQueryException, match="belongs to another stream"):
         sessions.upsert_sessions(events, feed.output, Progress(str(tmp_path / "other"))).awaitTermination()
+    with pytest.raises(StreamingQueryException, match="a table that no stream keeps"):
+        sessions.upsert_sessions(events, str(tmp_path / "inbox"), Progress(str(tmp_path / "third"))).awaitTermination()
 
 
 def test_files_out_of_log_order_stop_the_summaries_with_a_clear_error(spark, table, tmp_path):
