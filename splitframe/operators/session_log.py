@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from splitframe import schemas
 from splitframe.distributed.checkpoints import materialize
-from splitframe.distributed.running import count_so_far, latest, with_running
+from splitframe.distributed.running import count_so_far, latest, sum_so_far, with_running
 from splitframe.distributed.skew import lookup_join
 from splitframe.functions.dates import seconds_between, whole_seconds
 from splitframe.functions.labels import duration_value, key_value_text, normalize_data_source
@@ -71,22 +71,34 @@ def _caused_events(actions: DataFrame) -> DataFrame:
     return events.where(F.col("event_name").isNotNull())
 
 
+def _with_events_before(sessions: DataFrame, caused: DataFrame) -> DataFrame:
+    """The sessions, each with the number of events that all earlier visits log, their start events included."""
+    lengths = caused.groupBy("visit_id").agg(F.max("event_count").alias("n_events"))
+    measured = sessions.join(lengths, "visit_id", "left").fillna({"n_events": 1})
+    one_group = materialize(measured.withColumn("everyone", F.lit(True)))
+    summed = with_running(one_group, ["everyone"], "visit_id", {"n_so_far": sum_so_far(F.col("n_events"))})
+    return summed.select(*sessions.columns, (F.col("n_so_far") - F.col("n_events")).alias("events_before"))
+
+
 def derive_session_events(sessions: DataFrame, actions: DataFrame) -> DataFrame:
     """The events that the logger writes for enrolled visits, numbered by ``event_count``.
 
     A session starts when its visit opens. Landing views and key actions are logged under their own
     names, each milestone straight after its cause, and the first disconnect ends the session.
     Repeated actions count once. ``sessions`` is the result of ``enroll_visits``.
+
+    ``event_no`` counts all events from 1, visit by visit. It is a running sum over the visits, which reaches
+    the events along with their session's labels, so they are not sorted for it.
     """
     stamps = ("visit_id", "opened_at", "session_id", "assignment_mode", "variant", "run_label")
     source = normalize_data_source(F.col("data_source")).alias("data_source")
-    sessions = materialize(sessions.select(*stamps, source))
-    actions = actions.select(*schemas.ACTIONS.names)
+    caused = materialize(_caused_events(actions.select(*schemas.ACTIONS.names)))
+    sessions = materialize(_with_events_before(sessions.select(*stamps, source), caused))
 
     starts = sessions.withColumns(
         {"event_count": F.lit(1), "acted_at": F.col("opened_at"), "event_name": F.lit(SESSION_START)}
     )
-    later = lookup_join(_caused_events(actions), sessions, ["visit_id"], "inner", like=actions)
+    later = lookup_join(caused, sessions, ["visit_id"], "inner")
 
     length = F.round(seconds_between(F.col("opened_at"), F.col("acted_at")), 2)
     arm = {"variant": F.col("variant")}
@@ -99,6 +111,7 @@ def derive_session_events(sessions: DataFrame, actions: DataFrame) -> DataFrame:
     return later.unionByName(starts, allowMissingColumns=True).select(
         "visit_id",
         "event_count",
+        (F.col("events_before") + F.col("event_count")).alias("event_no"),
         "session_id",
         "variant",
         "run_label",

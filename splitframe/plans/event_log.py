@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitframe import schemas
-from splitframe.distributed.checkpoints import materialize
 from splitframe.distributed.workers import run_together
 from splitframe.functions.draws import DEFAULT_SEED
 from splitframe.operators.assignment import enroll_visits
 from splitframe.operators.conform import conform, conform_event_log, nulls_as_empty, with_log_time
 from splitframe.operators.session_log import derive_session_events, ended_session_summaries
-from splitframe.operators.sessions import close_sessions, keep_listed_runs, listed_runs, positioned_after
+from splitframe.operators.sessions import close_sessions, keep_listed_runs, listed_runs
 from splitframe.plans.summaries import summary_store
 from splitframe.sources.formats import PARQUET, table_format
 from splitframe.sources.log_store import LogStore, order_hints
@@ -72,12 +71,12 @@ def write_session_log(
     """
     spark = visits.sparkSession
     log = log_store(spark, log_path)
-    last_position = log.open_for_appending()
-    events = materialize(derive_session_events(enroll_visits(visits, seed, default_run_label), actions))
+    log.open_for_appending()
+    events = derive_session_events(enroll_visits(visits, seed, default_run_label), actions)
     summaries = ended_session_summaries(events)
     run_together(
         spark,
-        lambda: log.append(positioned_after(last_position, events, ["visit_id", "event_count"]), delivery),
+        lambda: log.append_in_order(events, "event_no", delivery),
         lambda: summary_store(spark, summary_path).append(summaries, delivery),
     )
     return LoggedSessions(events, summaries)

@@ -70,6 +70,14 @@ class _Positioned:
 class LogStore(SourceStore):
     """A ``SourceStore`` of events whose positions are unique, and in which appended events follow adopted ones."""
 
+    def append_in_order(self, events: DataFrame, number: str, delivery: str | None = None) -> None:
+        """Append events that the column ``number`` counts from 1, behind the end of the log.
+
+        The log gives out their positions, so a named delivery that is repeated gets the same ones again.
+        """
+        unplaced = {"log_seq": F.lit(None).cast("bigint"), _FILE_ORDER: F.col(number)}
+        self.append(events.withColumns(unplaced).select(*self.schema.names, _FILE_ORDER), delivery)
+
     def recorded_position(self) -> int | None:
         """The highest position that the ledger knows of, if the table has one."""
         return next(iter(self._numbers("last-position")), None)

@@ -205,6 +205,37 @@ def test_repeating_a_finished_delivery_changes_nothing(spark, table, tmp_path):
     assert files[0] == files[1] and event_log.log_store(spark, str(tmp_path / "log")).last_position() == 2
 
 
+def test_positions_continue_the_log_visit_by_visit(spark, table, tmp_path, either_plan):
+    n_landings = {visit_id: 150 if visit_id == 3 else visit_id % 4 for visit_id in range(-20, 40)}
+    visits = table(VISITS_SCHEMA, [(visit_id, at(0), None, None) for visit_id in reversed(n_landings)])
+    actors = [visit_id for visit_id, count in {**n_landings, -99: 5}.items() for _ in range(count)]
+    actions = [action(action_id, visit_id, "landing_view") for action_id, visit_id in enumerate(actors)]
+    log_path = str(tmp_path / "log")
+    event_log.append_events(table(schemas.EVENT_LOG, LOG), log_path)
+    logged = event_log.write_session_log(visits, table(schemas.ACTIONS, actions), log_path, str(tmp_path / "summaries"))
+
+    stored = event_log.log_store(spark, log_path).read()
+    sessions_of_visits = logged.events.select("session_id", "visit_id").distinct()
+    in_order = [visit_id for visit_id, count in n_landings.items() for _ in range(1 + count)]
+    found = stored.join(sessions_of_visits, "session_id").select("log_seq", "visit_id")
+    assert_same_rows(found, enumerate(in_order, start=len(LOG) + 1))
+
+
+def test_a_logger_stopped_before_its_receipt_keeps_its_positions(spark, table, tmp_path, monkeypatch):
+    def stop(_store) -> None:
+        raise RuntimeError("stopped")
+
+    inputs = table(VISITS_SCHEMA, [(1, at(0), None, None)]), table(schemas.ACTIONS, [action(1, 1, "disconnect")])
+    paths = str(tmp_path / "log"), str(tmp_path / "summaries")
+    log = event_log.log_store(spark, paths[0])
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(type(log), "_create_absent", stop)
+        event_log.write_session_log(*inputs, *paths, delivery="monday")
+    assert sorted(values(log.read(), "log_seq")) == [1, 2]
+    event_log.write_session_log(*inputs, *paths, delivery="monday")
+    assert sorted(values(log.read(), "log_seq")) == [1, 2]
+
+
 def test_an_outdated_manifest_is_conformed_before_rows_are_appended(spark, table, tmp_path):
     path = tmp_path / "manifest.csv"
     path.write_text("run_label,session_id,extra\npilot,007,x\n")
