@@ -77,7 +77,7 @@ def decode_sparsely(files: DataFrame, content: str, decode: Decoder) -> DataFram
     """Whole files, named by ``file``, in the form that ``typed_table`` takes."""
     stored = materialize_columns(decode_mixed_files(files, "file", content, [decode], F.lit(0), is_sparse=True))
     place = {"block": F.lit(0).cast("bigint"), "row_no": F.nullifzero("row_no")}
-    return one_row_per_record(stored).drop("layout", "n_records").withColumns(place)
+    return one_row_per_record(stored).drop("n_records").withColumns(place)
 
 
 def decode_mixed_files(

@@ -20,6 +20,11 @@ _Namer = Callable[[Column], Column]
 FileTest = Callable[[Column, Column], Column]
 
 
+def every_file(_name: Column, _size: Column) -> Column:
+    """The ``FileTest`` that all files pass."""
+    return F.lit(True)
+
+
 def relative_name(root: Location, url: Column) -> Column:
     """From the URL of a file below a folder, its name relative to that folder."""
     folder = root.qualified if root.is_folder() else root.qualified.rpartition("/")[0]
@@ -48,7 +53,7 @@ def _name_and_size(name_of: _Namer) -> tuple[Column, Column]:
 
 def read_files(location: Location, chosen: FileTest | None = None) -> DataFrame:
     """The ``name``, relative to the folder, and the ``content`` of every chosen file below it."""
-    spark, is_chosen = location.spark, chosen or (lambda *_: F.lit(True))
+    spark, is_chosen = location.spark, chosen or every_file
 
     def scan(path: str, name_of: _Namer) -> DataFrame:
         found, (name, size) = spark.read.load(path, "binaryFile", recursiveFileLookup=True), _name_and_size(name_of)

@@ -18,8 +18,8 @@ from splitframe.functions.text import WHITESPACE_RUN
 from splitframe.session import WHOLE_FILE_BYTES
 from splitframe.sources.cell_types import BOOLEAN, DOUBLE, TEXT
 from splitframe.sources.decoding import decode_lines, decode_sparsely
-from splitframe.sources.file_sets import FileTest, read_pieces
-from splitframe.sources.json_tables import decode_json, decode_objects
+from splitframe.sources.file_sets import FileTest, every_file, read_pieces
+from splitframe.sources.json_tables import JSON_LINES, RECORD_ARRAY, decode_json, decode_objects
 from splitframe.sources.splitting import Grammar, split_records
 from splitframe.sources.storage import Location
 
@@ -119,29 +119,37 @@ def _array_records(location: Location, chosen: FileTest) -> DataFrame:
 
     closes_array = (depth == -1) & text.rlike(rf"\A{_SPACE}\]{_SPACE}\z")
     stored = split_records(read_pieces(location, chosen, grammar.delimiter), grammar, closes_array, parse)
-    return _with_the_rest_decoded(stored, "a record")
+    return _with_the_rest_decoded(stored, "a record").withColumn("layout", F.lit(RECORD_ARRAY))
 
 
-def _find_large_arrays(location: Location) -> FileTest | None:
-    """A test for the large files that open an array of objects, or None if there are none."""
+def _find_large_arrays(location: Location, chosen: FileTest) -> FileTest | None:
+    """A test for the large chosen files that open an array of objects, or None if there are none."""
     limit = int(WHOLE_FILE_BYTES.in_session(location.spark))
-    heads = read_pieces(location, lambda _, size: size > limit, "}").where("block = 0")
+
+    def is_large(name: Column, size: Column) -> Column:
+        return chosen(name, size) & (size > limit)
+
+    heads = read_pieces(location, is_large, "}").where("block = 0")
     opening = F.when(F.col("text").rlike(rf"\A{_SPACE}\[{_SPACE}\{{"), F.col("row_no"))
     files = heads.groupBy("file").agg(F.min(opening).eqNullSafe(F.min("row_no")).alias("is_array"))
     # Like files are all arrays or none, so the exceptions are named only if there are both.
     exceptions = F.when(F.bool_or("is_array"), F.collect_list(F.when(~F.col("is_array"), F.col("file"))))
     (others,) = files.agg(exceptions).first()
-    return None if others is None else lambda name, size: (size > limit) & ~name.isin(others)
+    return None if others is None else lambda name, size: is_large(name, size) & ~name.isin(others)
 
 
-def _large_arrays(location: Location) -> tuple[list[DataFrame], FileTest | None]:
-    """The records of the large arrays of objects, if there are any, and a test for all the other files."""
-    if (is_array := _find_large_arrays(location)) is None:
-        return [], None
+def _large_arrays(location: Location, chosen: FileTest) -> tuple[list[DataFrame], FileTest]:
+    """The records of the large arrays of objects, if there are any, and a test for the other chosen files."""
+    if (is_array := _find_large_arrays(location, chosen)) is None:
+        return [], chosen
     records = _array_records(location, is_array)
     # The table in an array that also holds other values depends on all of them, so it is read as a document.
     (mixed,) = records.where(F.col("reason") == _MIXED_ARRAY).agg(F.collect_set("file")).first()
-    return [records.where(~F.col("file").isin(mixed))], lambda name, size: ~is_array(name, size) | name.isin(mixed)
+
+    def is_other(name: Column, size: Column) -> Column:
+        return chosen(name, size) & (~is_array(name, size) | name.isin(mixed))
+
+    return [records.where(~F.col("file").isin(mixed))], is_other
 
 
 def _is_filled() -> Column:
@@ -164,7 +172,8 @@ def _line_records(lines: DataFrame, documents: DataFrame | None) -> DataFrame:
     objects = numbered.select(*_PLACE, "text", F.lit(None).cast("string").alias("reason"))
     if documents is not None:
         objects = lookup_join(objects, documents.select("file"), ["file"], "left_anti")
-    return _with_the_rest_decoded(materialize_columns(_decoded_in_jvm(objects)), "a line")
+    records = _with_the_rest_decoded(materialize_columns(_decoded_in_jvm(objects)), "a line")
+    return records.withColumn("layout", F.lit(JSON_LINES))
 
 
 def _document_records(lines: DataFrame, documents: DataFrame) -> DataFrame:
@@ -176,9 +185,9 @@ def _document_records(lines: DataFrame, documents: DataFrame) -> DataFrame:
     return decoded.unionByName(documents.where(~fits).select("file", reason.alias("reason")), allowMissingColumns=True)
 
 
-def read_json_records(location: Location) -> DataFrame:
-    """The records of JSON files in the form that ``typed_table`` takes, each file read in its own layout."""
-    parts, is_other = _large_arrays(location)
+def read_json_records(location: Location, chosen: FileTest = every_file) -> DataFrame:
+    """The records of JSON files in the form that ``typed_table`` takes, each file read in its own ``layout``."""
+    parts, is_other = _large_arrays(location, chosen)
     lines = read_pieces(location, is_other)
     layouts = _layouts(lines)
     documents, (found,) = layouts.where("not has_lines"), layouts.agg(F.collect_set("has_lines")).first()

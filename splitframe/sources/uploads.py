@@ -15,12 +15,15 @@ from splitframe.sources.csv_collections import split_large_files
 from splitframe.sources.decoding import decode_files, decode_mixed_files
 from splitframe.sources.delimited import as_records, split_files, typed_records
 from splitframe.sources.file_sets import FileTest, read_collection, read_files
-from splitframe.sources.formats import SEPARATORS, upload_format
+from splitframe.sources.formats import JSON, SEPARATORS, upload_format
+from splitframe.sources.json_collections import split_json_files
 from splitframe.sources.storage import Location
 from splitframe.sources.tables import DECODERS
 
 UPLOAD_ID = "upload_id"
 
+_SPLITTABLE = (*SEPARATORS, JSON)
+
 
 def read_uploads(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
     """A folder or packed table of uploads as (upload_id, file_name, file_bytes)."""
@@ -57,7 +60,7 @@ def all_upload_records(uploads: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Uploads:
-    """A folder or packed table of uploads. A large delimited file of a folder is read by many tasks."""
+    """A folder or packed table of uploads. A large delimited or JSON file of a folder is read by many tasks."""
 
     location: Location
     packed: bool = False
@@ -69,7 +72,7 @@ class Uploads:
     def records(self, file_format: str | None = None) -> DataFrame:
         """``upload_records`` of one format, or of all."""
         whole = upload_records(self._whole(), file_format) if file_format else all_upload_records(self._whole())
-        formats = [] if self.packed else [name for name in SEPARATORS if file_format in (None, name)]
+        formats = [] if self.packed else [name for name in _SPLITTABLE if file_format in (None, name)]
         return reduce(DataFrame.unionByName, (part for part in map(self._split, formats) if part is not None), whole)
 
     def _is_large(self, formats: Iterable[str]) -> FileTest:
@@ -83,12 +86,15 @@ class Uploads:
     def _whole(self) -> DataFrame:
         if self.packed:
             return read_uploads(self.location.spark, self.location.path, packed=True)
-        is_split = self._is_large(SEPARATORS)
+        is_split = self._is_large(_SPLITTABLE)
         files = read_files(self.location, lambda name, size: ~is_split(name, size))
         return files.select("name", "name", "content").toDF(UPLOAD_ID, "file_name", "file_bytes")
 
     def _split(self, file_format: str) -> DataFrame | None:
         chosen = self._is_large([file_format])
+        if file_format == JSON:
+            records = split_json_files(self.location, chosen)
+            return None if records is None else records.withColumnRenamed("file", UPLOAD_ID)
         if (rows := split_large_files(self.location, chosen, SEPARATORS[file_format], infer_types=True)) is None:
             return None
         typed = rows.withColumn("kinds", F.transform("misfits", type_despite))

@@ -16,6 +16,7 @@ from splitframe.sources import json_records, splitting, workbooks
 from splitframe.sources.json_records import read_json_records
 from splitframe.sources.json_tables import decode_objects
 from splitframe.sources.storage import Location
+from splitframe.sources.uploads import Uploads
 from tests.compare import assert_same_rows, rows, values
 from tests.files import workbook
 
@@ -146,6 +147,59 @@ def test_large_uploads_are_read_like_small_ones(spark, stored, tmp_path, configu
     assert ingested("split") == whole and len(whole[1]) == 301 * 4 + 400 * 2 + 1
 
 
+def test_large_json_uploads_are_read_like_small_ones(spark, stored, tmp_path, configure):
+    objects = [*random_objects(200), '{"last": 1}']
+    readable = {
+        "array.JSON": "\ufeff[" + ",".join(objects) + "]",
+        "lines.json": "\r\n\n".join(reversed(objects)),
+        "envelope.json": '{"status": "ok",\n"rows": [' + ",\n".join(objects[:20]) + "]}",
+        "mixed.json": '[{"n": 1}, [], {"n": 3}]',
+        "keyless_array.json": "[{}, { }]",
+        "keyless_lines.json": "{}\n{}",
+        "no_records.json": "[]",
+    }
+    unreadable = {
+        "cut.json": "[" + ",".join(objects),
+        "bad_record.json": "[" + ",".join([*objects, '{"a": 01}']) + "]",
+        "bad_line.json": "\n".join([*objects, "7"]),
+        "latin.json": b'{"a": 1}\n{"a": "\xe9"}',
+        "only_a_mark.json": "\ufeff",
+        "empty.json": "",
+    }
+    for name, content in {**readable, **unreadable, "other.xml": '[{"a": 1}]'}.items():
+        stored(f"in/{name}", content)
+
+    def read() -> tuple[list, list]:
+        records = Uploads(Location(spark, str(tmp_path / "in"))).records().orderBy("upload_id", "row_no").collect()
+        files = [(row.upload_id, row.reason is None, row.layout, row.header) for row in records if not row.row_no]
+        cells = [
+            (row.upload_id, row_no, row.header, row.kinds, row.texts)
+            for row in records
+            for row_no in range(max(row.row_no - row.n_records, 0) + 1, row.row_no + 1)
+        ]
+        return files, cells
+
+    files, cells = read()
+    assert {file[:2] for file in files} == {(name, name in readable) for name in (*readable, *unreadable)}
+    assert len(cells) == 2 * 201 + 20 + 3 + 2 + 2
+    configure({WHOLE_FILE_BYTES.key: 0, "spark.sql.files.maxPartitionBytes": 1500})
+    configure({"spark.sql.sources.binaryFile.maxLength": 100})
+    assert read() == (files, cells)
+
+
+def test_an_oversized_uploaded_document_is_rejected_alone(
+    spark, stored, tmp_path, tiny_splits, monkeypatch, as_if_huge
+):
+    monkeypatch.setattr(json_records, "MAX_DOCUMENT_BYTES", 10)
+    stored("in/a.json", '{"rows": [{"a": 1}]}')
+    stored("in/b.json", '{"x": 1}\n{"y": 2, "x": 3}')
+    result = ingest_uploads(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    report = result.files.orderBy("upload_id").select("status", "n_rows", "n_columns", "n_missing")
+    assert rows(report) == [("rejected", None, None, None), ("loaded", 2, 2, 1)]
+    expected = [(1, 1, "x", 1.0), (1, 2, "y", None), (2, 1, "x", 3.0), (2, 2, "y", 2.0)]
+    assert_same_rows(result.cells.select("row_no", "column_no", "column_name", "number_value"), expected)
+
+
 def test_a_long_sheet_is_streamed(monkeypatch):
     def peak_bytes(n_rows: int) -> int:
         content = workbook("".join(f"<row><c><v>{n}</v></c></row>" for n in range(n_rows)))
