@@ -22,6 +22,7 @@ from splitframe.errors import InputError
 from splitframe.functions.columns import require_columns
 from splitframe.llm.arrays import in_portions
 from splitframe.llm.corpus import require_positive, texts_of
+from splitframe.llm.language_families import find_families
 from splitframe.llm.linear_svm import SLOTS, ByteGrams, fit_machine, log_odds_slope
 from splitframe.session import small_table
 
@@ -40,8 +41,10 @@ FAMILIES = {
     "semitic": ("am", "ar", "he", "mt"),
     "austronesian": ("id", "jv", "ms", "su", "tl"),
 }
-# The family of all languages that are not listed.
+# The family of the languages that are not listed. Its duels grow with the square of its size, so a larger one
+# than this is divided.
 OTHER_FAMILY = "other"
+LARGEST_UNLISTED_FAMILY = 8
 
 # A model of this many machines takes 256 MB.
 MAX_MACHINES = 1024
@@ -109,6 +112,20 @@ def _grouped(languages: Iterable[str], families: Mapping[str, Sequence[str]]) ->
     return dict(sorted(grouped.items()))
 
 
+def _with_found_families(grouped: Mapping[str, list[str]], sample: DataFrame) -> Mapping[str, list[str]]:
+    """The same languages, with too many unlisted ones divided into families that are named after their first."""
+    if len(unlisted := grouped.get(OTHER_FAMILY, [])) <= LARGEST_UNLISTED_FAMILY:
+        return grouped
+    found = find_families(sample, unlisted, LARGEST_UNLISTED_FAMILY)
+    listed = [(name, members) for name, members in grouped.items() if name != OTHER_FAMILY]
+    return dict(sorted([*listed, *((f"{OTHER_FAMILY}:{members[0]}", members) for members in found)]))
+
+
+def _require_few_machines(count: int) -> None:
+    if count > MAX_MACHINES:
+        raise InputError(f"These languages need more than {MAX_MACHINES} machines; name smaller families.")
+
+
 def _contests(grouped: Mapping[str, Sequence[str]]) -> list[_Sides]:
     """The sides of every machine: each family against the rest, and then the duels, family by family."""
     everyone = [language for members in grouped.values() for language in members]
@@ -181,6 +198,7 @@ def train_language_identifier(
 
     Each side of each machine is fitted on at most ``max_examples`` whole texts, drawn by a hash of their ids
     and evenly from its languages, so a dominant language neither crowds out the others nor fills a task.
+    Languages that ``families`` does not list form one more family or, if they are many, several of like writing.
     Rows without an id, a language or a letter teach nothing, copies of a text count once, and other columns
     are ignored. An identifier that has learned no language answers ``und``.
     """
@@ -188,14 +206,15 @@ def train_language_identifier(
     require_columns(docs, ["lang"])
     labelled = texts_of(docs, F.col("lang").cast("string").alias("lang")).dropna(subset="lang")
     sizes = dict(labelled.groupBy("lang").count().take(MAX_MACHINES + 1))
-    grouped = _grouped(sizes, families)
-    contests = _contests(grouped)
-    if len(contests) > MAX_MACHINES:
-        raise InputError(f"These languages need more than {MAX_MACHINES} machines; name smaller families.")
-    if not contests:
+    if not sizes:
         return LanguageIdentifier([], np.zeros((0, SLOTS), np.float32))
+    _require_few_machines(len(sizes))
+    sample = _ranked_sample(labelled, sizes, max_examples)
+    grouped = _with_found_families(_grouped(sizes, families), sample)
+    contests = _contests(grouped)
+    _require_few_machines(len(contests))
 
-    weights = _fit_contests(_ranked_sample(labelled, sizes, max_examples), contests, max_examples)
+    weights = _fit_contests(sample, contests, max_examples)
     n_duels = [len(members) * (len(members) - 1) // 2 for members in grouped.values()]
     against_rest, *duels = np.split(weights, np.cumsum([len(grouped), *n_duels[:-1]]))
     return LanguageIdentifier([Family(*named, rows) for named, rows in zip(grouped.items(), duels)], against_rest)

@@ -1,11 +1,14 @@
 """The support vector machines against their definition, and the identifier on held-out made-up languages."""
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from splitframe.errors import InputError
 from splitframe.llm import linear_svm
+from splitframe.llm.language_families import cluster
 from splitframe.llm.language_id import identify_languages, train_language_identifier
 from splitframe.llm.linear_svm import SLOTS, ByteGrams, solve_dual
 from tests.compare import rows
@@ -90,5 +93,38 @@ def test_one_language_none_or_too_many(table):
     untaught = train_language_identifier(table(LABELLED, []))
     assert rows(identify_languages(docs, untaught)) == [(1, "und", "und", 0)]
     assert identify_languages(table(DOCUMENTS, []), untaught).isEmpty()
+    many = [(number, "abc", f"l{number}") for number in range(50)]
     with pytest.raises(InputError, match="smaller families"):
-        train_language_identifier(table(LABELLED, [(number, "abc", f"l{number}") for number in range(50)]))
+        train_language_identifier(table(LABELLED, many), families={"all": [lang for *_, lang in many]})
+
+
+@pytest.mark.parametrize(("size", "largest"), [(2, 2), (9, 1), (12, 3), (25, 8)])
+def test_clusters_are_those_of_comparing_all_groups_anew(size, largest):
+    points = np.random.default_rng(size).normal(size=(size, 3))
+    alike, groups = points @ points.T, [[index] for index in range(size)]
+    usual = alike[np.triu_indices(size, 1)].mean()
+    while merges := [(alike[np.ix_(a, b)].mean(), a, b) for a, b in combinations(groups, 2) if len(a + b) <= largest]:
+        linkage, one, other = max(merges)
+        if linkage <= usual:
+            break
+        groups = [group for group in groups if group not in (one, other)] + [sorted(one + other)]
+    assert cluster(alike, largest) == sorted(groups)
+    assert cluster(alike[:1, :1], largest) == [[0]]
+
+
+def test_many_unlisted_languages_find_their_families(table, rng):
+    def syllables(count):
+        return ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(count)]
+
+    def text(lang):
+        return " ".join("".join(rng.choices(stock[lang], k=rng.randint(1, 3))) for _ in range(40))
+
+    shared = {family: syllables(8) for family in "abcdefghij"}
+    stock = {f"{family}{member}": shared[family] + syllables(2) for family in shared for member in range(5)}
+    docs = table(LABELLED, [(doc_id, text(lang), lang) for doc_id, lang in enumerate([*stock] * 15)])
+    identifier = train_language_identifier(docs, max_examples=100)
+    expected = {f"other:{family}0": [f"{family}{member}" for member in range(5)] for family in shared}
+    assert {family.name: family.languages for family in identifier.families} == expected
+    unseen = [*stock] * 4
+    found = identifier.identify(pa.array(map(text, unseen)))["lang"].to_pylist()
+    assert np.mean(np.array(found) == unseen) >= 0.98
