@@ -2,24 +2,26 @@
 
 Spark orders the turns, finds their faults and applies the edits, so only role initials and faults go to the
 search. A long conversation is never gathered. It is sorted across all tasks and cut into *sections*, each of
-which is searched between every two states of the grammar. Chaining those few numbers tells each section
-which of its scripts belongs to the best script of the whole.
+which is searched between every two states of the grammar. Chaining those few numbers in a tree tells each
+section which of its scripts belongs to the best script of the whole.
 """
 
 import hashlib
+import math
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from splitframe.distributed.checkpoints import materialize, stored
 from splitframe.distributed.ranks import with_rank
+from splitframe.distributed.running import sum_so_far, with_running
 from splitframe.distributed.skew import lookup_join
 from splitframe.errors import InputError
 from splitframe.functions.columns import computed_once, require_columns
@@ -35,6 +37,8 @@ _SENTENCE_ENDS = (".", "!", "?")
 _LEGAL_PAIRS = ("su", "ua", "au")
 # The search recurses once per edit.
 _MOST_SECTION_TURNS = 256
+_SPAN_SECTIONS = 256
+_WAYS = "array<array<bigint>>"
 _SCRIPT = "struct<cost: bigint, audit: string, sources: array<int>, roles: array<string>>"
 
 
@@ -91,27 +95,55 @@ def _cut_sections(rows: DataFrame, section_turns: int) -> DataFrame:
     )
 
 
-def _chained(sections: DataFrame, costs: EditCosts) -> DataFrame:
+def _best_ends(runs: DataFrame, most_runs: int) -> DataFrame:
+    """From the ``ways`` through each ``section``, its ``entry`` state and ``goal`` on the best way through all.
+
+    Spans of sections are joined and treated as sections in turn, until one is left of each conversation. Its ends
+    are known, and each level hands them down to the one below, so no group ever holds more than a span.
+    """
+    ways_type = to_arrow_type(DataType.fromDDL(_WAYS))
+
+    @F.arrow_udf(_WAYS)
+    def joined(spans: pa.Array) -> pa.Array:
+        return pa.array([edit_search.joined_crossings(span.as_py()) for span in spans], ways_type)
+
+    @F.arrow_udf(_WAYS)
+    def chain(spans: pa.Array, entries: pa.Array, goals: pa.Array) -> pa.Array:
+        given = ((value.as_py() for value in row) for row in zip(spans, entries, goals))
+        return pa.array([edit_search.best_chain(*row) for row in given], ways_type)
+
+    span = F.expr(f"section div {_SPAN_SECTIONS:d}").alias("span")
+    spans = runs.groupBy("conv_id", span).agg(F.sort_array(F.collect_list(F.struct("section", "ways"))).alias("runs"))
+    if most_runs <= _SPAN_SECTIONS:
+        spans = spans.withColumns({"entry": F.lit(EMPTY), "goal": F.lit(COMPLETE)})
+    else:
+        spans = stored(spans)
+        as_runs = spans.select("conv_id", F.col("span").alias("section"), joined("runs.ways").alias("ways"))
+        above = _best_ends(as_runs, math.ceil(most_runs / _SPAN_SECTIONS)).withColumnRenamed("section", "span")
+        spans = spans.join(never_broadcast(above), ["conv_id", "span"])
+    chained = computed_once(spans, chain=chain("runs.ways", "entry", "goal"))
+    return chained.select("conv_id", "span", F.posexplode("chain").alias("offset", "ends")).select(
+        "conv_id",
+        (F.col("span") * _SPAN_SECTIONS + F.col("offset")).alias("section"),
+        *(F.col("ends")[index].cast("int").alias(name) for index, name in enumerate(("entry", "goal"))),
+    )
+
+
+def _chained(sections: DataFrame, costs: EditCosts, most_sections: int) -> DataFrame:
     """Give each section the turn ``before`` it, and the ``entry`` state and ``goal`` of its part of the best script."""
+    ways_type = to_arrow_type(DataType.fromDDL(_WAYS))
 
-    @F.arrow_udf("array<array<int>>")
+    @F.arrow_udf(_WAYS)
     def crossings(outlines: pa.Array, is_last: pa.Array) -> pa.Array:
         runs = zip(map(_turns_in, outlines.to_pylist()), is_last.to_pylist())
-        ways = [edit_search.crossings(turns, costs, ends) for turns, ends in runs]
-        return pa.array(ways, pa.list_(pa.list_(pa.int32())))
-
-    def chain(runs: pa.Table) -> pa.Table:
-        runs = runs.sort_by("section")
-        entries, goals = zip(*edit_search.best_chain(runs["ways"].to_pylist()))
-        ends = {"entry": pa.array(entries, pa.int32()), "goal": pa.array(goals, pa.int32())}
-        return pa.table({name: runs[name] for name in ("conv_id", "section", "before")} | ends)
+        return pa.array([edit_search.crossings(turns, costs, ends) for turns, ends in runs], ways_type)
 
-    last = F.element_at("turns", -1).dropFields("text", "fault").alias("last")
-    runs = sections.select("conv_id", "section", last, crossings(_outline(), "is_last").alias("ways"))
-    runs = runs.withColumn("before", F.lag("last").over(Window.partitionBy("conv_id").orderBy("section")))
-    schema = "conv_id bigint, section bigint, before struct<turn: bigint, role: string>, entry int, goal int"
-    links = never_broadcast(runs.groupBy("conv_id").applyInArrow(chain, schema))
-    return sections.drop("is_last").join(links, ["conv_id", "section"]).withColumn("is_whole", F.lit(False))
+    key = ["conv_id", "section"]
+    ends = _best_ends(sections.select(*key, crossings(_outline(), "is_last").alias("ways")), most_sections)
+    last_turn = F.element_at("turns", -1).dropFields("text", "fault").alias("before")
+    handed_on = sections.select("conv_id", (F.col("section") + 1).alias("section"), last_turn)
+    linked = sections.join(never_broadcast(ends), key).join(never_broadcast(handed_on), key, "left")
+    return linked.drop("is_last").withColumn("is_whole", F.lit(False))
 
 
 def _with_scripts(sections: DataFrame, costs: EditCosts) -> DataFrame:
@@ -184,19 +216,21 @@ def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts(), secti
     if section_turns > _MOST_SECTION_TURNS:
         raise InputError(f"section_turns may be at most {_MOST_SECTION_TURNS}, not {section_turns}.")
     rows = texts_of(turns, F.col("turn").cast("bigint").alias("turn"), clean_text("role").alias("role"), key="conv_id")
-    long = materialize(rows.groupBy("conv_id").count().where(F.col("count") > section_turns).select("conv_id"))
-    if long.isEmpty():
+    sizes = materialize(rows.groupBy("conv_id").count().where(F.col("count") > section_turns))
+    long, (most_turns,) = sizes.select("conv_id"), sizes.agg(F.max("count")).first()
+    if most_turns is None:
         return _repaired(_whole_sections(rows), costs)
     whole = _whole_sections(lookup_join(rows, long, ["conv_id"], "left_anti"))
     cut = stored(_cut_sections(lookup_join(rows, long, ["conv_id"], "left_semi"), section_turns))
-    return _repaired(whole, costs).union(_repaired(_chained(cut, costs), costs))
+    chained = _chained(cut, costs, math.ceil(most_turns / section_turns))
+    return _repaired(whole, costs).union(_repaired(chained, costs))
 
 
 def repaired_turns(repaired: DataFrame) -> DataFrame:
     """Repaired conversations as rows of (``conv_id``, ``turn``, ``role``, ``text``) again, numbered from 0."""
-    split, size = repaired.where("not is_whole"), F.size("turns").cast("bigint")
-    first = F.sum(size).over(Window.partitionBy("conv_id").orderBy("section")) - size
-    numbered = split.join(split.select("conv_id", "section", first.alias("first")), ["conv_id", "section"])
+    split, size = stored(repaired.where("not is_whole")), F.size("turns")
+    counted = with_running(split, ["conv_id"], "section", {"first": sum_so_far(size)})
+    numbered = counted.withColumn("first", F.col("first") - size)
     sections = repaired.where("is_whole").withColumn("first", F.lit(0)).unionByName(numbered)
     spread = sections.select("conv_id", "first", F.posexplode("turns").alias("offset", "said"))
     return spread.select("conv_id", (F.col("first") + F.col("offset")).alias("turn"), "said.role", "said.text")

@@ -9,6 +9,7 @@ cheapest and, among the cheapest, the first in ASCII order.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -21,6 +22,9 @@ EMPTY, BRIEFED, ASKED, ANSWERED = STATES = range(4)
 # The goal of a run that ends its conversation.
 COMPLETE = -1
 
+# The entry state, the goal and the cost of a way through a run of turns.
+Crossing = tuple[int, int, int]
+
 
 @dataclass(frozen=True)
 class EditCosts:
@@ -119,8 +123,8 @@ def audit_of(script: Sequence[Edit]) -> str:
     return "".join(edit.letter for edit in script)
 
 
-def crossings(turns: Sequence[Turn], costs: EditCosts, is_last: bool) -> list[tuple[int, int, int]]:
-    """The (entry state, goal, cost) of every best way through one run of a longer conversation, by ASCII order."""
+def crossings(turns: Sequence[Turn], costs: EditCosts, is_last: bool) -> list[Crossing]:
+    """Every best way through one run of a longer conversation, by ASCII order."""
     found = []
     for goal in (COMPLETE,) if is_last else STATES:
         search = EditSearch(turns, costs, goal)
@@ -130,20 +134,31 @@ def crossings(turns: Sequence[Turn], costs: EditCosts, is_last: bool) -> list[tu
     return [crossing[1:] for crossing in sorted(found)]
 
 
-def best_chain(runs: Sequence[Sequence[tuple[int, int, int]]]) -> list[tuple[int, int]]:
+def joined_crossings(runs: Sequence[Sequence[Crossing]]) -> list[Crossing]:
+    """From the ``crossings`` of consecutive runs, those of all of them taken as one run."""
+
+    def extended(head: Sequence[Crossing], tail: Sequence[Crossing]) -> list[Crossing]:
+        ways = [(entry, goal, cost + more) for entry, via, cost in head for start, goal, more in tail if start == via]
+        least = {(entry, goal): cost for entry, goal, cost in sorted(ways, reverse=True)}
+        return [(entry, goal, cost) for entry, goal, cost in dict.fromkeys(ways) if cost == least[entry, goal]]
+
+    return list(reduce(extended, runs))
+
+
+def best_chain(runs: Sequence[Sequence[Crossing]], start: int = EMPTY, end: int = COMPLETE) -> list[tuple[int, int]]:
     """From the ``crossings`` of consecutive runs, the entry state and goal of each on the best way through all.
 
     No script of a run is the start of another, so of equally cheap ways the first run decides.
     """
-    to_go, choices = {COMPLETE: 0}, []
+    to_go, choices = {end: 0}, []
     for ways in reversed(runs):
         cheapest, goals = {}, {}
         for entry, goal, cost in ways:
-            if cost + to_go[goal] < cheapest.get(entry, math.inf):
+            if cost + to_go.get(goal, math.inf) < cheapest.get(entry, math.inf):
                 cheapest[entry], goals[entry] = cost + to_go[goal], goal
         to_go = cheapest
         choices.append(goals)
-    chain, state = [], EMPTY
+    chain, state = [], start
     for goals in reversed(choices):
         chain.append((state, goals[state]))
         state = goals[state]

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from splitframe.llm import conversation_repair, edit_search
 from splitframe.llm.conversation_repair import repair_conversations, repair_report, repaired_turns
 from splitframe.llm.edit_search import FAULTS, EditCosts, EditSearch, Turn, audit_of, best_chain, crossings
 from tests.compare import rows, values
@@ -46,6 +47,24 @@ def test_chained_runs_give_the_script_of_the_whole(runs, costs):
     assert "".join(pieces) == audit_of(EditSearch(sum(runs, []), costs).cheapest())
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(TURN, min_size=1, max_size=4), min_size=1, max_size=5), COSTS, st.booleans())
+def test_joined_runs_are_crossed_like_one_long_run(runs, costs, is_last):
+    parts = [crossings(run, costs, is_last and index == len(runs)) for index, run in enumerate(runs, 1)]
+    joined, whole = edit_search.joined_crossings(parts), crossings(sum(runs, []), costs, is_last)
+    assert sorted(joined, key=lambda way: way[0]) == sorted(whole, key=lambda way: way[0])
+
+
+def test_a_tree_of_several_levels_gives_the_edits_of_one_search(table, rng, monkeypatch, as_if_huge):
+    def turn(conv_id, number):
+        return conv_id, number, rng.choice(["user", "assistant", "system"]), f"{number}{rng.choice('..!x')}"
+
+    monkeypatch.setattr(conversation_repair, "_SPAN_SECTIONS", 4)
+    turns = table(TURNS, [turn(size, number) for size in (1, 3, 8, 9, 33, 120) for number in range(size)])
+    whole, cut = (repaired_turns(repair_conversations(turns, section_turns=size)) for size in (128, 2))
+    assert sorted(rows(cut)) == sorted(rows(whole))
+
+
 def test_a_conversation_repaired_by_hand(table):
     said = [(0, "system", "Be brief."), *[(1, "user", "Hi!")] * 2, (4, "user", "Hello.\n"), (5, "user", "So")]
     turns = table(TURNS, [(7, *turn) for turn in said])
