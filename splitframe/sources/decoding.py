@@ -75,7 +75,12 @@ def decode_files(files: DataFrame, key: str, content: str, decode: Decoder) -> D
 
 def decode_sparsely(files: DataFrame, content: str, decode: Decoder) -> DataFrame:
     """Whole files, named by ``file``, in the form that ``typed_table`` takes."""
-    stored = materialize_columns(decode_mixed_files(files, "file", content, [decode], F.lit(0), is_sparse=True))
+    decoded = decode_mixed_files(files, "file", content, [decode], F.lit(0), is_sparse=True)
+    return as_one_block(materialize_columns(decoded))
+
+
+def as_one_block(stored: DataFrame) -> DataFrame:
+    """Stored sparse records that are numbered through their whole ``file``, in the form that ``typed_table`` takes."""
     place = {"block": F.lit(0).cast("bigint"), "row_no": F.nullifzero("row_no")}
     return one_row_per_record(stored).drop("n_records").withColumns(place)
 

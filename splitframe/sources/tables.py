@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from splitframe.distributed.checkpoints import materialize_columns
 from splitframe.session import small_table
 from splitframe.sources.csv_tables import append_csv, read_csv, write_csv
-from splitframe.sources.decoding import decode_sparsely
+from splitframe.sources.decoding import as_one_block, decode_sparsely
 from splitframe.sources.file_sets import read_files
 from splitframe.sources.formats import JSON, PARQUET, SEPARATORS, XLSX, table_format
 from splitframe.sources.json_records import read_json_records
@@ -16,6 +17,7 @@ from splitframe.sources.positions import with_file_position
 from splitframe.sources.records import typed_table
 from splitframe.sources.rewriting import finish_rewrite
 from splitframe.sources.storage import LEDGER, Location
+from splitframe.sources.workbook_collections import largest_whole_workbook, split_workbooks
 from splitframe.sources.workbooks import decode_numbered_workbook, decode_workbook
 
 DECODERS = {JSON: decode_json, XLSX: decode_workbook}
@@ -23,14 +25,22 @@ DECODERS = {JSON: decode_json, XLSX: decode_workbook}
 _STAGED = ".staged"
 
 
+def _sheet_records(location: Location) -> DataFrame:
+    limit = largest_whole_workbook(location)
+    small = read_files(location, lambda _name, size: size <= limit).withColumnRenamed("name", "file")
+    whole = decode_sparsely(small, "content", decode_numbered_workbook)
+    split = split_workbooks(location, lambda _name, size: size > limit, is_sparse=True)
+    return whole if split is None else whole.unionByName(as_one_block(materialize_columns(split)))
+
+
 def read_table(
     spark: SparkSession, path: str, position: str | None = None, infer_types: bool = True
 ) -> DataFrame:
     """Read a file, or a folder of like files, as one typed table.
 
     The extension picks the reader: CSV, tab-separated (.tsv, .txt), workbook (.xlsx), JSON or
-    Parquet. Delimited files, Parquet, JSON with one object per line and large JSON arrays of objects
-    are split across tasks; workbooks and other JSON documents are read in parallel file by file. If the
+    Parquet. Delimited files, Parquet, JSON with one object per line, large JSON arrays of objects and
+    large workbooks are split across tasks; the other files are read in parallel file by file. If the
     table has no column ``position``, one is added that counts the rows from 1 in the order of the files.
     """
     location = Location(spark, path)
@@ -42,9 +52,7 @@ def read_table(
         return table if position in (None, *table.columns) else with_file_position(table, position)
     if file_format == JSON:
         return typed_table(read_json_records(location), position)
-    books = read_files(location).withColumnRenamed("name", "file")
-    sheets = decode_sparsely(books, "content", decode_numbered_workbook)
-    return typed_table(sheets, position, lambda numbered: numbered.partition(":")[2])
+    return typed_table(_sheet_records(location), position, lambda numbered: numbered.partition(":")[2])
 
 
 def find_table(spark: SparkSession, folder: str, name: str) -> str:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +15,15 @@ from splitframe.sources.csv_collections import split_large_files
 from splitframe.sources.decoding import decode_files, decode_mixed_files
 from splitframe.sources.delimited import as_records, split_files, typed_records
 from splitframe.sources.file_sets import FileTest, read_collection, read_files
-from splitframe.sources.formats import JSON, SEPARATORS, upload_format
+from splitframe.sources.formats import JSON, SEPARATORS, XLSX, upload_format
 from splitframe.sources.json_collections import split_json_files
 from splitframe.sources.storage import Location
 from splitframe.sources.tables import DECODERS
+from splitframe.sources.workbook_collections import largest_whole_workbook, split_workbooks
 
 UPLOAD_ID = "upload_id"
 
-_SPLITTABLE = (*SEPARATORS, JSON)
+_SPLITTABLE = (*SEPARATORS, JSON, XLSX)
 
 
 def read_uploads(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
@@ -60,7 +61,7 @@ def all_upload_records(uploads: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Uploads:
-    """A folder or packed table of uploads. A large delimited or JSON file of a folder is read by many tasks."""
+    """A folder or packed table of uploads. A large file of a folder is read by many tasks."""
 
     location: Location
     packed: bool = False
@@ -75,10 +76,16 @@ class Uploads:
         formats = [] if self.packed else [name for name in _SPLITTABLE if file_format in (None, name)]
         return reduce(DataFrame.unionByName, (part for part in map(self._split, formats) if part is not None), whole)
 
+    @cached_property
+    def _workbook_limit(self) -> int:
+        """Measured once, so that every file is either split or read whole even if the cluster changes."""
+        return largest_whole_workbook(self.location)
+
     def _is_large(self, formats: Iterable[str]) -> FileTest:
-        limit = int(WHOLE_FILE_BYTES.in_session(self.location.spark))
+        text_limit = int(WHOLE_FILE_BYTES.in_session(self.location.spark))
 
         def test(name: Column, size: Column) -> Column:
+            limit = F.when(upload_format(name) == XLSX, self._workbook_limit).otherwise(text_limit)
             return (size > limit) & F.coalesce(upload_format(name).isin(*formats), F.lit(False))
 
         return test
@@ -92,8 +99,8 @@ class Uploads:
 
     def _split(self, file_format: str) -> DataFrame | None:
         chosen = self._is_large([file_format])
-        if file_format == JSON:
-            records = split_json_files(self.location, chosen)
+        if file_format not in SEPARATORS:
+            records = (split_json_files if file_format == JSON else split_workbooks)(self.location, chosen)
             return None if records is None else records.withColumnRenamed("file", UPLOAD_ID)
         if (rows := split_large_files(self.location, chosen, SEPARATORS[file_format], infer_types=True)) is None:
             return None

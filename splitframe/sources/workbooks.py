@@ -12,9 +12,10 @@ import re
 import zipfile
 from array import array
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from itertools import repeat
+from typing import IO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -23,9 +24,17 @@ from splitframe.sources.decoding import NO_CELL, Cell, DecodedTable
 
 # The built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59), *range(71, 82)}
-_MOST_ROWS, _MOST_COLUMNS = 2**20, 2**14
+MOST_ROWS, _MOST_COLUMNS = 2**20, 2**14
 _ESCAPED_CHARACTER = re.compile("_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
+SHEET = "sheet"
+# Where the rows lie in a sheet's part, and the shared strings in theirs.
+ROWS_PATH, STRINGS_PATH = "*/{*}sheetData", "*"
+# The type of a cell whose text is still the index of a shared string.
+SHARED = "shared"
+UNREADABLE = "unreadable workbook"
+OUTSIDE_SHEET, UNKNOWN_STRING = "a cell lies outside the sheet", "no such shared string"
+
 _XML_BYTES_AT_ONCE = 2**15
 # A sheet of at most this many cells is kept while it is checked and measured, which spares a second reading.
 _KEPT_CELLS = 200_000
@@ -44,30 +53,39 @@ def _links(book: zipfile.ZipFile, part: str) -> dict[str, str]:
     return targets
 
 
-def _children(book: zipfile.ZipFile, part: str | None, path: str) -> Iterator[Element]:
-    """The children of the element at a path in a part, each cut off the tree as soon as it is whole."""
-    if part not in book.namelist():
-        return
+def children_in(stream: IO[bytes], path: str) -> Iterator[Element]:
+    """The children of the element at a path in a document, each cut off the tree as soon as it is whole."""
     builder = ElementTree.TreeBuilder()
     document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
-    with book.open(part) as stream:
-        while chunk := stream.read(_XML_BYTES_AT_ONCE):
-            parser.feed(chunk)
-            for parent in document.findall(path):
-                yield from parent[:-1]
-                del parent[:-1]
+    while chunk := stream.read(_XML_BYTES_AT_ONCE):
+        parser.feed(chunk)
+        for parent in document.findall(path):
+            yield from parent[:-1]
+            del parent[:-1]
     parser.close()
     yield from document.iterfind(f"{path}/*")
 
 
+def _children(book: zipfile.ZipFile, part: str | None, path: str) -> Iterator[Element]:
+    if part in book.namelist():
+        with book.open(part) as stream:
+            yield from children_in(stream, path)
+
+
 def _name(element: Element) -> str:
     return element.tag.rpartition("}")[2]
 
 
-def _rich_text(item: Element) -> str:
+def rich_text(item: Element) -> str:
     """The text of a string, or of all its runs, without any phonetic guide."""
     parts = (child for child in item if _name(child) in ("r", "t"))
-    return "".join(_rich_text(part) if len(part) else part.text or "" for part in parts)
+    return "".join(rich_text(part) if len(part) else part.text or "" for part in parts)
+
+
+def text_cell(stored: str) -> Cell:
+    """Stored text with its escapes undone and its outer spaces and tabs trimmed; ``NO_CELL`` if nothing is left."""
+    text = _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), stored).strip(" \t")
+    return (TEXT, text) if text else NO_CELL
 
 
 class _SharedStrings:
@@ -76,12 +94,12 @@ class _SharedStrings:
     def __init__(self, items: Iterable[Element]):
         self._data, self._bounds = bytearray(), array("Q", [0])
         for item in items:
-            self._data += _rich_text(item).encode()
+            self._data += rich_text(item).encode()
             self._bounds.append(len(self._data))
 
     def __getitem__(self, index: int) -> str:
-        if index < 0:
-            raise IndexError("no such shared string")
+        if not 0 <= index < len(self._bounds) - 1:
+            raise IndexError(UNKNOWN_STRING)
         return self._data[self._bounds[index] : self._bounds[index + 1]].decode()
 
 
@@ -99,17 +117,33 @@ def _date_styles(book: zipfile.ZipFile, part: str | None) -> set[int]:
 
 
 @dataclass(frozen=True)
-class _CellReader:
-    shared_strings: _SharedStrings
+class CellReader:
+    """How one workbook stores its values. Without its ``strings``, the cells that name one are ``SHARED``."""
+
     date_styles: set[int]
     counts_from_1904: bool
-
-    def read(self, cell: Element) -> Cell | None:
+    strings: _SharedStrings | None = None
+    _column_numbers: dict[str, int] = field(default_factory=dict)
+
+    def read_row(self, row: Element, previous_no: int) -> _SheetRow:
+        """A row's number, which is the next one unless it states its own, and its filled cells."""
+        row_no, column_no, cells, known = int(row.get("r", previous_no + 1)), 0, {}, self._column_numbers
+        for element in row:
+            if (letters := element.get("r", "").rstrip("0123456789")) not in known:
+                known[letters] = reduce(lambda n, letter: n * 26 + ord(letter) - 64, letters, 0)
+            column_no = known[letters] or column_no + 1
+            if not (0 < row_no <= MOST_ROWS and 0 < column_no <= _MOST_COLUMNS):
+                raise ValueError(OUTSIDE_SHEET)
+            if (cell := self._read(element)) is not None:
+                cells[column_no] = cell
+        return row_no, cells
+
+    def _read(self, cell: Element) -> Cell | None:
         """The cell's stored value; ``NO_CELL`` for an error or empty text, None if it holds nothing."""
         kind, stored = cell.get("t", "n"), None
         for child in cell:
             if (name := _name(child)) in ("v", "is"):
-                stored = child.text or "" if name == "v" else _rich_text(child)
+                stored = child.text or "" if name == "v" else rich_text(child)
         if stored is None or (not stored and kind == "n"):
             return None
         match kind:
@@ -121,9 +155,9 @@ class _CellReader:
                 return DATE, stored.partition("T")[0]
             case "n":
                 return self._number(stored, int(cell.get("s", 0)) in self.date_styles)
-        text = self.shared_strings[int(stored)] if kind == "s" else stored
-        text = _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text).strip(" \t")
-        return (TEXT, text) if text else NO_CELL
+            case "s":
+                return (SHARED, str(int(stored))) if self.strings is None else text_cell(self.strings[int(stored)])
+        return text_cell(stored)
 
     def _number(self, stored: str, is_date: bool) -> Cell:
         serial = float(stored)
@@ -139,32 +173,29 @@ class _CellReader:
         return DOUBLE, stored
 
 
+def find_first_sheet(book: zipfile.ZipFile) -> tuple[str, str | None, CellReader]:
+    """The parts that hold the first sheet in a workbook's own order and its shared strings, and their reader."""
+    main_part = _links(book, "")["officeDocument"]
+    workbook, links = ElementTree.fromstring(book.read(main_part)), _links(book, main_part)
+    reader = CellReader(
+        _date_styles(book, links.get("styles")),
+        any(p.get("date1904") in ("1", "true") for p in workbook.findall("{*}workbookPr")),
+    )
+    link_id = next(value for name, value in workbook.find("{*}sheets/{*}sheet").items() if name.endswith("}id"))
+    return book.getinfo(links[link_id]).filename, links.get("sharedStrings"), reader
+
+
 class _FirstSheet:
-    """The first sheet in a workbook's own order, whose filled rows can be streamed any number of times."""
+    """The first sheet of a workbook, whose filled rows can be streamed any number of times."""
 
     def __init__(self, book: zipfile.ZipFile):
-        main_part = _links(book, "")["officeDocument"]
-        workbook, links = ElementTree.fromstring(book.read(main_part)), _links(book, main_part)
-        self._reader = _CellReader(
-            _SharedStrings(_children(book, links.get("sharedStrings"), "*")),
-            _date_styles(book, links.get("styles")),
-            any(p.get("date1904") in ("1", "true") for p in workbook.findall("{*}workbookPr")),
-        )
-        link_id = next(value for name, value in workbook.find("{*}sheets/{*}sheet").items() if name.endswith("}id"))
-        self._book, self._part = book, book.getinfo(links[link_id]).filename
+        self._part, strings, reader = find_first_sheet(book)
+        self._book, self._reader = book, replace(reader, strings=_SharedStrings(_children(book, strings, STRINGS_PATH)))
 
     def __iter__(self) -> Iterator[_SheetRow]:
-        row_no, column_numbers = 0, {}
-        for row in _children(self._book, self._part, "*/{*}sheetData"):
-            row_no, column_no, cells = int(row.get("r", row_no + 1)), 0, {}
-            for element in row:
-                if (letters := element.get("r", "").rstrip("0123456789")) not in column_numbers:
-                    column_numbers[letters] = reduce(lambda n, letter: n * 26 + ord(letter) - 64, letters, 0)
-                column_no = column_numbers[letters] or column_no + 1
-                if not (0 < row_no <= _MOST_ROWS and 0 < column_no <= _MOST_COLUMNS):
-                    raise ValueError("a cell lies outside the sheet")
-                if (cell := self._reader.read(element)) is not None:
-                    cells[column_no] = cell
+        row_no = 0
+        for row in _children(self._book, self._part, ROWS_PATH):
+            row_no, cells = self._reader.read_row(row, row_no)
             if cells:
                 yield row_no, cells
 
@@ -190,7 +221,7 @@ def _surveyed(sheet: _FirstSheet) -> tuple[range, Iterable[_SheetRow]]:
 
 
 def _with_empty_rows(rows: Iterable[_SheetRow], left: int) -> Iterator[dict[int, Cell]]:
-    last_row = _MOST_ROWS
+    last_row = MOST_ROWS
     for row_no, cells in rows:
         yield from repeat({}, row_no - last_row - 1)
         yield {column_no - left: cell for column_no, cell in cells.items()}
@@ -205,11 +236,11 @@ def decode_workbook(content: bytes) -> DecodedTable:
         raise
     except Exception as error:
         # Damage can surface in the archive, the compression, the XML or any value within.
-        raise ValueError(f"unreadable workbook: {error}") from error
+        raise ValueError(f"{UNREADABLE}: {error}") from error
     rows = _with_empty_rows(filled, columns.start)
     top = next(rows, {})
     header = [top.get(offset, NO_CELL)[1] or "" for offset in range(len(columns))]
-    return DecodedTable("sheet", header, list(rows) if isinstance(filled, list) else rows)
+    return DecodedTable(SHEET, header, list(rows) if isinstance(filled, list) else rows)
 
 
 def decode_numbered_workbook(content: bytes) -> DecodedTable:
