@@ -1,5 +1,6 @@
 """Session set-up, and the settings that tune the library's physical plans."""
 
+import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -77,6 +78,8 @@ PROBE_FRACTION = Setting("spark.splitframe.probeFraction", 0.01)
 MIN_HOT_ROWS = Setting("spark.splitframe.minHotRows", 20_000)
 # A file of a collection, or a JSON array, of at most this size is parsed whole, by one task.
 WHOLE_FILE_BYTES = Setting("spark.splitframe.wholeFileBytes", 16 * 2**20)
+# About the most rows that one task is given where it has to sort or tell apart all that it gets.
+ROWS_PER_TASK = Setting("spark.splitframe.rowsPerTask", 1_000_000)
 # The buckets among which a stream's new output table deals the sessions of one day, or a million visits.
 BUCKETS_PER_DAY = Setting("spark.splitframe.bucketsPerDay", 8)
 
@@ -88,6 +91,11 @@ def parallelism(df: DataFrame) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(df: DataFrame, n_rows: int) -> int:
+    """The number of tasks that keeps every core busy and a task's share of so many rows within ``ROWS_PER_TASK``."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK.of(df)))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A table of a few Python rows. Going through Arrow keeps Python workers out of its plan."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
