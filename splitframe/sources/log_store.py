@@ -15,6 +15,7 @@ from splitframe.distributed.checkpoints import materialize
 from splitframe.distributed.ranks import with_rank
 from splitframe.operators.conform import with_log_time
 from splitframe.schemas import LEGACY_ORIGIN
+from splitframe.session import tasks_for
 from splitframe.sources.formats import PARQUET, format_by_name
 from splitframe.sources.source_store import ADOPTED, SourceStore, holds_deliveries
 from splitframe.sources.storage import Location
@@ -39,6 +40,12 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, _FILE_ORDER, infer_types=False)
 
 
+def _count_positions(events: DataFrame, n_events: int) -> int:
+    """The number of distinct positions. Few repeat, so they are dealt out before any task has to remember them."""
+    dealt = events.select("log_seq").repartition(tasks_for(events, n_events), "log_seq")
+    return dealt.distinct().count()
+
+
 @dataclass(frozen=True)
 class _Positioned:
     """Events with distinct positions from ``low`` to ``high``, and whether those are their own."""
@@ -52,9 +59,9 @@ class _Positioned:
     def of(cls, events: DataFrame) -> "_Positioned":
         """The events as they are or, if a position is missing or repeated, numbered from 1 in their order."""
         position = F.col("log_seq")
-        measured = events.agg(F.count("*"), F.count_distinct(position), F.min(position), F.max(position))
+        measured = events.agg(F.count("*"), F.count(position), F.min(position), F.max(position))
         n_events, n_positions, low, high = measured.first()
-        if n_positions == n_events:
+        if n_positions == n_events and _count_positions(events, n_events) == n_events:
             return cls(events, low, high, are_own=True)
         if not n_positions and order_hints(events) == [_FILE_ORDER]:
             return cls(events.withColumn("log_seq", F.col(_FILE_ORDER)), 1, n_events, are_own=False)

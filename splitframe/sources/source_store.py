@@ -15,6 +15,7 @@ from splitframe.functions.labels import source_from_path
 from splitframe.operators.conform import conform, with_known_source
 from splitframe.schemas import LEGACY_ORIGIN
 from splitframe.session import small_table
+from splitframe.sources.partitioned import overwrite_partitioned
 from splitframe.sources.storage import LEDGER, Location
 from splitframe.sources.tables import finish_replacement, read_table, replace_table
 from splitframe.vocabulary import REAL_USER, SIMULATED
@@ -64,8 +65,8 @@ class SourceStore:
         receipt = self._record("delivery", delivery)
         if receipt.exists():
             return
-        writer = self._as_delivery(self._admitted(rows, delivery), delivery).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite", partitionBy=LAYOUT)
+        delivered = self._as_delivery(self._admitted(rows, delivery), delivery)
+        overwrite_partitioned(delivered, self.path, LAYOUT, keep_other_folders=True)
         self._create_absent()
         receipt.write_text("")
 
