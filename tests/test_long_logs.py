@@ -3,7 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from splitframe import schemas
 from splitframe.plans import event_log
+from splitframe.streaming.event_log import ingest_event_log
+from splitframe.streaming.runner import Progress, read_stream
 from tests.compare import assert_same_rows
 from tests.work import recorded_work
 
@@ -30,3 +33,14 @@ def test_appending_neither_sorts_events_nor_gathers_their_positions(spark, tmp_p
     assert 0 < work.most_rows_in_a_task <= 2 * ROWS_PER_TASK
     assert_same_rows(spark.read.parquet(path).select(*long_log.columns), long_log.collect())
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_streamed_batch_is_neither_sorted_nor_gathered(spark, tmp_path, long_log):
+    inbox, path, progress = (str(tmp_path / name) for name in ("inbox", "log", "progress"))
+    long_log.write.parquet(inbox)
+    events = read_stream(spark, inbox, schemas.EVENT_LOG)
+    with recorded_work(spark, tmp_path / "work") as work:
+        ingest_event_log(events, path, Progress(progress), ["replay"]).awaitTermination()
+    assert "WriteFiles" in work.operators and "Sort" not in work.operators
+    assert 0 < work.most_rows_in_a_task <= 2 * ROWS_PER_TASK
+    assert_same_rows(spark.read.parquet(path).select(*long_log.columns), long_log.collect())
