@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from splitframe.distributed.skew import lookup_join
 from splitframe.session import overridden, small_table
 from splitframe.sources.file_sets import relative_name
+from splitframe.sources.partitioned import overwrite_partitioned
 from splitframe.sources.storage import Location
 
 _PATCH = ".patch"
@@ -63,8 +64,7 @@ def keep_matching_rows(
 
     patch, folders = table.with_suffix(_PATCH), outdated[0].split("/")[:-1]
     layout = [folder.partition("=")[0] for folder in folders]
-    writer = lookup_join(affected, wanted, keys, "left_semi").write.option("partitionOverwriteMode", "static")
-    writer.parquet((patch / "new").path, mode="overwrite", partitionBy=layout)
+    overwrite_partitioned(lookup_join(affected, wanted, keys, "left_semi"), (patch / "new").path, layout)
     if (patch / "new").any_data_file() is None:
         # A partitioned write of no rows leaves no file, and the table may have no other to carry its schema.
         no_rows = small_table(spark, [], affected.drop(*layout).schema)

@@ -13,6 +13,7 @@ from splitframe.sources.file_sets import read_files
 from splitframe.sources.formats import JSON, PARQUET, SEPARATORS, XLSX, table_format
 from splitframe.sources.json_records import read_json_records
 from splitframe.sources.json_tables import decode_json
+from splitframe.sources.partitioned import overwrite_partitioned
 from splitframe.sources.positions import with_file_position
 from splitframe.sources.records import typed_table
 from splitframe.sources.rewriting import finish_rewrite
@@ -109,9 +110,8 @@ def replace_table(df: DataFrame, path: str, file_format: str = PARQUET, partitio
     target = Location(df.sparkSession, path)
     staged = target.with_suffix(_STAGED)
     if file_format == PARQUET:
-        writer = df.write.option("partitionOverwriteMode", "static")
         partition_columns = list(partition_by) or _partition_columns(target)
-        writer.parquet(staged.path, mode="overwrite", partitionBy=partition_columns)
+        overwrite_partitioned(df, staged.path, partition_columns)
         if staged.any_data_file() is None and not partition_by:
             # A partitioned write of no rows leaves no file to carry the schema.
             no_rows = small_table(df.sparkSession, [], df.drop(*partition_columns).schema)

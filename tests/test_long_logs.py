@@ -44,3 +44,14 @@ def test_a_streamed_batch_is_neither_sorted_nor_gathered(spark, tmp_path, long_l
     assert "WriteFiles" in work.operators and "Sort" not in work.operators
     assert 0 < work.most_rows_in_a_task <= 2 * ROWS_PER_TASK
     assert_same_rows(spark.read.parquet(path).select(*long_log.columns), long_log.collect())
+
+
+def test_adopting_and_pruning_do_not_sort_the_log(spark, table, tmp_path, long_log):
+    path, manifest = str(tmp_path / "log"), str(tmp_path / "manifest")
+    long_log.write.parquet(path)
+    table("run_label string", ["full"]).write.parquet(manifest)
+    with recorded_work(spark, tmp_path / "work") as work:
+        event_log.log_store(spark, path, ["replay"]).create()
+        pruned = event_log.prune_event_log(spark, path, manifest)
+    assert "WriteFiles" in work.operators and "Sort" not in work.operators
+    assert_same_rows(pruned.select(*long_log.columns), long_log.where("run_label = 'full'").collect())
