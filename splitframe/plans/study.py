@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitframe import schemas
+from splitframe.distributed.checkpoints import materialize
+from splitframe.distributed.skew import lookup_join
 from splitframe.distributed.workers import run_together
 from splitframe.errors import InputError
 from splitframe.functions.text import or_empty
@@ -41,16 +43,20 @@ def run_report(log: DataFrame, summaries: DataFrame) -> DataFrame:
 def session_report(manifest: DataFrame, summaries: DataFrame, log: DataFrame, taken: DataFrame) -> DataFrame:
     """Per session and run: its rows in each store, its rows that a reader has ``taken``, and its last event."""
     keys = ["session_id", "run_label"]
-    tables = {"n_enrolments": manifest, "n_summaries": summaries, "n_log_events": log, "n_read": taken}
-    last_event = F.max(F.struct("log_seq", "event_name")).alias("last_event")
+    # Aggregating text would sort the whole log, so the event names are stood in for by numbers meanwhile.
+    names = materialize(log.select("event_name").distinct().withColumn("code", F.monotonically_increasing_id()))
+    coded = lookup_join(log.select(*keys, "log_seq", "event_name"), names, ["event_name"])
+    tables = {"n_enrolments": manifest, "n_summaries": summaries, "n_log_events": coded, "n_read": taken}
+    last_event = F.max_by("code", "log_seq").alias("code")
     tallies = (
-        nulls_as_empty(table, *keys).groupBy(*keys).agg(F.count("*").alias(name), *[last_event] * (table is log))
+        nulls_as_empty(table, *keys).groupBy(*keys).agg(F.count("*").alias(name), *[last_event] * (table is coded))
         for name, table in tables.items()
     )
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies).groupBy(*keys).agg(
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in tables),
-        or_empty(F.max("last_event")["event_name"]).alias("last_event_name"),
+    totals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies).groupBy(*keys).agg(
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in tables), F.max("code").alias("code")
     )
+    last_event_name = or_empty(F.col("event_name")).alias("last_event_name")
+    return lookup_join(totals, names, ["code"]).select(*keys, *tables, last_event_name)
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from splitframe import schemas
 from splitframe.errors import InputError
 from splitframe.plans.event_log import append_events, log_store
-from splitframe.session import small_table
+from splitframe.session import small_table, tasks_for
 from splitframe.sources.storage import Location
 from splitframe.streaming.runner import Progress, read_stream
 
@@ -27,14 +27,45 @@ def ingest_event_log(
     return progress.start(events, append)
 
 
+def _requiring_positions(events: DataFrame) -> DataFrame:
+    unknown = F.raise_error("An event has no log_seq. Append such events to a log, and read that with follow_log.")
+    return events.withColumn("log_seq", F.coalesce("log_seq", unknown))
+
+
 def once_each(events: DataFrame) -> DataFrame:
     """A stream of log events without those that it has passed before.
 
     Pruning or adopting a log puts old events into new files, so file names cannot tell what is new, and a
     highest position would lose late events. Spark keeps each position as state, spread evenly over all tasks.
     """
-    unknown = F.raise_error("An event has no log_seq. Append such events to a log, and read that with follow_log.")
-    return events.withColumn("log_seq", F.coalesce("log_seq", unknown)).dropDuplicates(["log_seq"])
+    return _requiring_positions(events).dropDuplicates(["log_seq"])
+
+
+def _not_taken_yet(batch: DataFrame, batch_id: int, record: Location) -> DataFrame:
+    """``once_each`` for one batch, by a ``record`` of the positions that each batch was the first to bring.
+
+    Positions are compared in bulk, and only with recorded ones in the batch's range. The events themselves are
+    shuffled only if some of them are new and others are not. A replayed batch replaces its own part of the record.
+    """
+    position, arrived = F.col("log_seq"), batch.select("log_seq")
+    reader = batch.sparkSession.read.schema(arrived.schema)
+    n_events, low, high = arrived.agg(F.count("*"), F.min(position), F.max(position)).first()
+    if not n_events:
+        return batch
+
+    met, n_met = arrived.withColumn("was_taken", F.lit(False)), n_events
+    if record.any_data_file():
+        earlier = reader.parquet(record.path).where((F.col("batch") < batch_id) & position.between(low, high))
+        met, n_met = met.union(earlier.select(position, F.lit(True))), n_events + earlier.count()
+    judged = met.repartition(tasks_for(met, n_met), position).groupBy(position).agg(F.max("was_taken").alias("is_old"))
+    own_part = record / f"batch={batch_id}"
+    judged.where(~F.col("is_old")).select(position).write.parquet(own_part.path, mode="overwrite")
+
+    new = reader.parquet(own_part.path)
+    if (n_new := new.count()) in (0, n_events):
+        return batch if n_new else batch.limit(0)
+    dealt, wanted = (table.repartition(tasks_for(batch, n_events), position) for table in (batch, new))
+    return dealt.join(wanted, "log_seq", "left_semi").dropDuplicates(["log_seq"]).select(*batch.columns)
 
 
 def follow_log(
@@ -73,17 +104,22 @@ def read_new_events(
 
     Files that an earlier read took are not opened again, and events that a rewrite has moved to other files
     are not taken again. After a reset of the log, reading starts anew. What a read takes is kept in
-    ``output_path``, one folder per batch, so a caller that fails afterwards has lost nothing.
+    ``output_path``, one folder per batch, so a caller that fails afterwards has lost nothing. The positions
+    taken are kept with the progress, so the caller may remove the output that it has dealt with.
     """
     output, taken = _since_reset(spark, log_path, output_path), []
     progress = Progress(_since_reset(spark, log_path, progress_path).path)
+    events, place = follow_log(spark, log_path, progress, schema=schema), Location(spark, progress.path)
+    # A reader that an earlier version started has its positions in Spark's state, and must go on with that.
+    has_state = (place / "state").exists()
 
     def keep(batch: DataFrame, batch_id: int) -> None:
         folder = output / f"batch={batch_id}"
-        batch.write.parquet(folder.path, mode="overwrite")
+        new = batch if has_state else _not_taken_yet(batch, batch_id, place / "positions")
+        new.write.parquet(folder.path, mode="overwrite")
         taken.append(folder.path)
 
-    progress.start(once_each(follow_log(spark, log_path, progress, schema=schema)), keep).awaitTermination()
+    progress.start(once_each(events) if has_state else _requiring_positions(events), keep).awaitTermination()
     return spark.read.schema(schema).parquet(*taken) if taken else small_table(spark, [], schema)
 
 
