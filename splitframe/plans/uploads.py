@@ -14,6 +14,7 @@ from splitframe.functions.text import non_empty, trimmed
 from splitframe.operators.missing import MISSING_LABEL
 from splitframe.sources.cell_types import BOOLEAN, NUMBERS, TEXT
 from splitframe.sources.csv_tables import write_csv
+from splitframe.sources.decoding import file_by_file
 from splitframe.sources.formats import CSV, upload_format
 from splitframe.sources.records import cells, data_rows, file_rows, one_row_per_record, rejected_files
 from splitframe.sources.storage import Location
@@ -61,7 +62,8 @@ def ingest_uploads(spark: SparkSession, input_path: str, output_dir: str, packed
     that gives the reason for each rejected or unsupported file.
     """
     uploads = Uploads(Location(spark, input_path).require(), packed)
-    records = materialize(uploads.records())
+    with file_by_file(spark):
+        records = materialize(uploads.records())
     files = materialize(_file_report(uploads.names(), records))
     result = IngestedUploads(cells(one_row_per_record(records), UPLOAD_ID), files)
     Location(spark, f"{output_dir}/cells").require_replaceable(result.cells)

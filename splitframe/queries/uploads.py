@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from splitframe.distributed.checkpoints import materialize, scratch_folder
 from splitframe.plans import uploads
 from splitframe.queries.inputs import table_path
+from splitframe.sources.decoding import file_by_file
 from splitframe.sources.formats import CSV, JSON, TSV, XLSX
 from splitframe.sources.json_tables import JSON_LINES, RECORD_ARRAY
 from splitframe.sources.records import cells, one_row_per_record
@@ -43,7 +44,9 @@ def read_tsv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_xlsx_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the first sheet of each uploaded workbook."""
-    return _valued_cells(one_row_per_record(materialize(_records(spark, data_dir, XLSX))))
+    with file_by_file(spark):
+        records = materialize(_records(spark, data_dir, XLSX))
+    return _valued_cells(one_row_per_record(records))
 
 
 def read_ndjson_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

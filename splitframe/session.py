@@ -1,8 +1,10 @@
 """Session set-up, and the settings that tune the library's physical plans."""
 
 import math
+import threading
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -20,6 +22,10 @@ _STARTUP_SETTINGS = {
 
 _SQL_DEFAULTS = {"spark.sql.session.timeZone": "UTC"}
 
+_lock = threading.Lock()
+_running: Counter[tuple] = Counter()
+_overrides: dict[tuple, ExitStack] = {}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in a single process."""
@@ -56,6 +62,25 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def jointly_overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """``overridden`` for blocks that may run side by side: the same settings last until the last of them ends."""
+    key = (spark, *settings.items())
+    with _lock:
+        if not _running[key]:
+            _overrides[key] = ExitStack()
+            _overrides[key].enter_context(overridden(spark, settings))
+        _running[key] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            _running[key] -= 1
+            if not _running[key]:
+                del _running[key]
+                _overrides.pop(key).close()
+
+
 @dataclass(frozen=True)
 class Setting:
     """A numeric Spark setting of this library. Settings change plans, never results."""

@@ -2,22 +2,25 @@
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager
 from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from splitframe.distributed.checkpoints import materialize_columns
 from splitframe.distributed.workers import ship_by_value
+from splitframe.session import jointly_overridden
 from splitframe.sources.records import one_row_per_record
 
 _CELL_COLUMNS = "kinds array<string>, texts array<string>"
 _RECORD_COLUMNS = f"reason string, layout string, header array<string>, row_no long, n_records long, {_CELL_COLUMNS}"
 _CELLS_PER_BATCH = 50_000
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**20)}
 
 # A cell's type and its text.
 Cell = tuple[str | None, str | None]
@@ -68,6 +71,14 @@ def _records(key: object, content: bytes | None, decode: Decoder, is_sparse: boo
             yield key, None, layout, names, row_no, n_records, *_kinds_and_texts(cells)
 
 
+def file_by_file(spark: SparkSession) -> AbstractContextManager[None]:
+    """Jobs that run within this block hand Python one file at a time, or about a megabyte of small ones.
+
+    By default Spark fills a batch with many files, which a worker has to hold while it decodes them in turn.
+    """
+    return jointly_overridden(spark, _SMALL_BATCHES)
+
+
 def decode_files(files: DataFrame, key: str, content: str, decode: Decoder) -> DataFrame:
     """Files in the form of ``splitframe.sources.records``, decoded in parallel without a shuffle."""
     return decode_mixed_files(files, key, content, [decode], F.lit(0))
@@ -76,7 +87,8 @@ def decode_files(files: DataFrame, key: str, content: str, decode: Decoder) -> D
 def decode_sparsely(files: DataFrame, content: str, decode: Decoder) -> DataFrame:
     """Whole files, named by ``file``, in the form that ``typed_table`` takes."""
     decoded = decode_mixed_files(files, "file", content, [decode], F.lit(0), is_sparse=True)
-    return as_one_block(materialize_columns(decoded))
+    with file_by_file(files.sparkSession):
+        return as_one_block(materialize_columns(decoded))
 
 
 def as_one_block(stored: DataFrame) -> DataFrame:

@@ -1,38 +1,14 @@
 """Writing a Parquet table into folders by column, without sorting its rows for that."""
 
-import threading
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from splitframe.session import overridden
+from splitframe.session import jointly_overridden
 
+# Spark reads the setting both to plan a write and to run it, so it must last until the session's last write ends.
 _OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
-_lock = threading.Lock()
-_running: Counter[SparkSession] = Counter()
-_overrides: dict[SparkSession, ExitStack] = {}
-
-
-@contextmanager
-def _files_kept_open(spark: SparkSession) -> Iterator[None]:
-    """Spark reads the setting both to plan a write and to run it, so it lasts until the session's last write ends."""
-    with _lock:
-        if not _running[spark]:
-            _overrides[spark] = ExitStack()
-            _overrides[spark].enter_context(overridden(spark, _OPEN_FILES))
-        _running[spark] += 1
-    try:
-        yield
-    finally:
-        with _lock:
-            _running[spark] -= 1
-            if not _running[spark]:
-                del _running[spark]
-                _overrides.pop(spark).close()
-
 
 def overwrite_partitioned(df: DataFrame, path: str, columns: Sequence[str], keep_other_folders: bool = False) -> None:
     """Replace a table or, with ``keep_other_folders``, just those of its folders that get rows.
@@ -41,5 +17,5 @@ def overwrite_partitioned(df: DataFrame, path: str, columns: Sequence[str], keep
     and sorts only what is left if it meets more folders than it may keep open.
     """
     writer = df.write.option("partitionOverwriteMode", "dynamic" if keep_other_folders else "static")
-    with _files_kept_open(df.sparkSession):
+    with jointly_overridden(df.sparkSession, _OPEN_FILES):
         writer.parquet(path, mode="overwrite", partitionBy=list(columns))

@@ -104,7 +104,8 @@ def _expanded(table: DataFrame, expand: Callable[..., Iterable[tuple]], columns:
 def _parsed(books: DataFrame) -> DataFrame:
     ship_by_value(__name__, decoding.__name__, workbooks.__name__, xml_blocks.__name__)
     blocks = _expanded(books, _blocks, _CUT_COLUMNS, 1).repartition(2 * parallelism(books), *_BLOCK)
-    return materialize_columns(_expanded(blocks, _items, _ITEM_COLUMNS, _ITEMS_PER_BATCH))
+    with decoding.file_by_file(books.sparkSession):
+        return materialize_columns(_expanded(blocks, _items, _ITEM_COLUMNS, _ITEMS_PER_BATCH))
 
 
 def _numbered(items: DataFrame) -> DataFrame:
